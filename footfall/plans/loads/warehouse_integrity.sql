@@ -1,55 +1,60 @@
-WITH checks AS (
-    SELECT 'dim_date' AS table_name,
-           MAP {'key_repeated': count(*) OVER (PARTITION BY date_id) > 1,
-                'date_id_missing': date_id IS NULL,
-                'day_of_week_long': length(day_of_week) > 10,
-                'day_of_week_short_long': length(day_of_week_short) > 10} AS broken
-    FROM dim_date_load
+WITH checks(table_name, rows_checked, failures) AS (
+    SELECT 'dim_date', count(*),
+           MAP {'key_repeated': count_if(copies > 1),
+                'date_id_missing': count_if(date_id IS NULL),
+                'day_of_week_long': count_if(length(day_of_week) > 10),
+                'day_of_week_short_long': count_if(length(day_of_week_short) > 10)}
+    FROM (SELECT *, count(*) OVER (PARTITION BY date_id) AS copies FROM dim_date_load)
     UNION ALL
-    SELECT 'dim_territory',
-           MAP {'key_repeated': count(*) OVER (PARTITION BY territory_id) > 1,
-                'territory_id_missing': territory_id IS NULL}
-    FROM dim_territory_load
+    SELECT 'dim_territory', count(*),
+           MAP {'key_repeated': count_if(copies > 1),
+                'territory_id_missing': count_if(territory_id IS NULL)}
+    FROM (SELECT *, count(*) OVER (PARTITION BY territory_id) AS copies FROM dim_territory_load)
     UNION ALL
-    SELECT 'dim_product',
-           MAP {'key_repeated': count(*) OVER (PARTITION BY product_id) > 1,
-                'product_id_missing': product_id IS NULL,
-                'product_name_long': length(product_name) > 100}
-    FROM dim_product_load
+    SELECT 'dim_product', count(*),
+           MAP {'key_repeated': count_if(copies > 1),
+                'product_id_missing': count_if(product_id IS NULL),
+                'product_name_long': count_if(length(product_name) > 100)}
+    FROM (SELECT *, count(*) OVER (PARTITION BY product_id) AS copies FROM dim_product_load)
     UNION ALL
-    SELECT 'dim_browser',
-           MAP {'key_repeated': count(*) OVER (PARTITION BY browser_id) > 1,
-                'browser_id_missing': browser_id IS NULL,
-                'browser_name_long': length(browser_name) > 100}
-    FROM stored_browsers
+    SELECT 'dim_browser', count(*),
+           MAP {'key_repeated': count_if(copies > 1),
+                'browser_id_missing': count_if(browser_id IS NULL),
+                'browser_name_long': count_if(length(browser_name) > 100)}
+    FROM (SELECT *, count(*) OVER (PARTITION BY browser_id) AS copies FROM stored_browsers)
     UNION ALL
-    SELECT 'dim_os',
-           MAP {'key_repeated': count(*) OVER (PARTITION BY os_id) > 1,
-                'os_id_missing': os_id IS NULL,
-                'os_name_long': length(os_name) > 100}
-    FROM stored_systems
+    SELECT 'dim_os', count(*),
+           MAP {'key_repeated': count_if(copies > 1),
+                'os_id_missing': count_if(os_id IS NULL),
+                'os_name_long': count_if(length(os_name) > 100)}
+    FROM (SELECT *, count(*) OVER (PARTITION BY os_id) AS copies FROM stored_systems)
     UNION ALL
-    SELECT 'fact_view',
-           MAP {'key_repeated': count(*) OVER (PARTITION BY product_id, territory_id, date_id, os_id,
-                                               browser_id, current_url, referrer_url, store_id) > 1,
-                'id_missing': id IS NULL,
-                'date_id_missing': date_id IS NULL,
-                'territory_id_missing': territory_id IS NULL,
-                'product_id_missing': product_id IS NULL,
-                'browser_id_missing': browser_id IS NULL,
-                'os_id_missing': os_id IS NULL,
-                'store_id_missing': store_id IS NULL,
-                'total_view_missing': total_view IS NULL,
-                'id_long': length(id) > 100,
-                'current_url_long': length(current_url) > 255,
-                'referrer_url_long': length(referrer_url) > 255,
-                'date_id_unknown': date_id NOT IN (SELECT date_id FROM dim_date_load),
-                'territory_id_unknown': territory_id NOT IN (SELECT territory_id FROM dim_territory_load),
-                'product_id_unknown': product_id NOT IN (SELECT product_id FROM dim_product_load),
-                'browser_id_unknown': browser_id NOT IN (SELECT browser_id FROM stored_browsers),
-                'os_id_unknown': os_id NOT IN (SELECT os_id FROM stored_systems)}
-    FROM stored_facts
+    SELECT 'fact_view', count(*),
+           MAP {'key_repeated': count_if(copies > 1),
+                'id_missing': count_if(id IS NULL),
+                'date_id_missing': count_if(date_id IS NULL),
+                'territory_id_missing': count_if(territory_id IS NULL),
+                'product_id_missing': count_if(product_id IS NULL),
+                'browser_id_missing': count_if(browser_id IS NULL),
+                'os_id_missing': count_if(os_id IS NULL),
+                'store_id_missing': count_if(store_id IS NULL),
+                'total_view_missing': count_if(total_view IS NULL),
+                'id_long': count_if(length(id) > 100),
+                'current_url_long': count_if(length(current_url) > 255),
+                'referrer_url_long': count_if(length(referrer_url) > 255),
+                'date_id_unknown': count_if(date_id NOT IN (SELECT date_id FROM dim_date_load)),
+                'territory_id_unknown':
+                    count_if(territory_id NOT IN (SELECT territory_id FROM dim_territory_load)),
+                'product_id_unknown':
+                    count_if(product_id NOT IN (SELECT product_id FROM dim_product_load)),
+                'browser_id_unknown':
+                    count_if(browser_id NOT IN (SELECT browser_id FROM stored_browsers)),
+                'os_id_unknown': count_if(os_id NOT IN (SELECT os_id FROM stored_systems))}
+    FROM (
+        SELECT *, count(*) OVER (PARTITION BY product_id, territory_id, date_id, os_id, browser_id,
+                                              current_url, referrer_url, store_id) AS copies
+        FROM stored_facts
+    )
 )
-SELECT table_name, key AS rule, count(*) AS rows_checked, count(*) FILTER (value) AS rows_failed
-FROM (SELECT table_name, unnest(map_entries(broken), recursive := true) FROM checks)
-GROUP BY ALL
+SELECT table_name, key AS rule, rows_checked, coalesce(value, 0)::BIGINT AS rows_failed
+FROM (SELECT table_name, rows_checked, unnest(map_entries(failures), recursive := true) FROM checks)

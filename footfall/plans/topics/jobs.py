@@ -9,13 +9,11 @@ from footfall.analytics import documents, topic_health
 from footfall.operators.decode import encode_documents, parse_documents
 from footfall.operators.offsets import group_positions, ranges_between, within_ranges
 from footfall.plans.inputs import Inputs
-from footfall.schema import POSITION, TableSpec
+from footfall.schema import MESSAGES, POSITION
 from footfall.sources.tables import Table
 from footfall.sources.workspace import new_folder
 from footfall.streaming.relay import Relay
 
-MESSAGES = TableSpec("messages", {"record_key": "binary", "payload": "binary"})
-
 
 def document_export(
     spark: SparkSession, data_dir: str, folder: str | None = None, export_name: str = "export"

@@ -172,3 +172,6 @@ FACT_BATCH_FIELDS = {
 
 INVALID_TABLE = _quarantine("invalid_table")
 REJECTED_TABLE = _quarantine("rejected_table")
+
+# A table that stands in for a topic.
+MESSAGES = TableSpec("messages", {"record_key": "binary", "payload": "binary"})

@@ -20,6 +20,8 @@ def build_session(
             "spark.sql.session.timeZone": "UTC",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
+            # Recording the Python call site of every expression triples the time to build a plan.
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
             **(settings or {}),
         }
     )

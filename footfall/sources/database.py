@@ -1,8 +1,10 @@
 """A relational database reached through JDBC: PostgreSQL 15 or later, or embedded Derby."""
 
+import logging
 import uuid
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import closing, contextmanager
+from functools import wraps
 from itertools import pairwise
 from urllib.parse import urlsplit
 
@@ -20,8 +22,31 @@ MAX_CONNECTIONS = 8
 INSERT_BATCH_ROWS = 5_000
 WRITE_ATTEMPTS = 3
 
+ADDED_LABELS = TableSpec("added_labels", {"label": "string"}, ("label",), (), {"label": 200})
+
 _DERBY_MAX_VARCHAR = 32_672
 
+log = logging.getLogger(__name__)
+
+
+def _repeated_on_failure(write: Callable[..., None]) -> Callable[..., None]:
+    """Try a write again if a Spark job of it fails.
+
+    A task that is lost just after its commit collides with its own rows when Spark runs it again.
+    The writes below start from what the database holds, so a new attempt gets past that.
+    """
+
+    @wraps(write)
+    def attempt(*args, **kwargs) -> None:
+        for _ in range(WRITE_ATTEMPTS - 1):
+            try:
+                return write(*args, **kwargs)
+            except Py4JJavaError:
+                log.warning("A database write failed and is tried again.", exc_info=True)
+        return write(*args, **kwargs)
+
+    return attempt
+
 
 class Database:
     """Tables of one database. ``properties`` are JDBC properties such as user and password."""
@@ -35,15 +60,19 @@ class Database:
         self._is_derby = url.startswith("jdbc:derby:")
 
     @classmethod
-    def from_settings(cls, spark: SparkSession) -> "Database":
+    def from_settings(cls, spark: SparkSession, required: bool = False) -> "Database":
         """The database named by ``spark.footfall.database.url``, ``.user`` and ``.password``.
 
-        Without an address, a new embedded one.
+        Without an address, a new embedded one, unless the address is ``required``.
         """
         names = ("url", "user", "password")
         settings = {name: spark.conf.get(f"{SETTINGS}.{name}", None) for name in names}
         given = {name: value for name, value in settings.items() if value}
-        return cls(spark, given.pop("url"), given) if "url" in given else cls.embedded(spark)
+        if "url" in given:
+            return cls(spark, given.pop("url"), given)
+        if required:
+            raise ValueError(f"Set {SETTINGS}.url to the database's JDBC address.")
+        return cls.embedded(spark)
 
     @classmethod
     def embedded(cls, spark: SparkSession) -> "Database":
@@ -67,10 +96,17 @@ class Database:
         if not self._has_table(spec.name):
             self._create(spec.name, spec, foreign_keys)
 
-    def execute(self, statement: str) -> None:
-        """Run one SQL statement in a transaction of its own."""
+    def execute(self, *statements: str) -> None:
+        """Run SQL statements in one transaction."""
         with self._connect() as connection, closing(connection.createStatement()) as runner:
-            runner.execute(statement)
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    runner.execute(statement)
+            except BaseException:
+                connection.rollback()
+                raise
+            connection.commit()
 
     def query(self, statement: str) -> DataFrame:
         """The result of a query that the database runs."""
@@ -89,21 +125,9 @@ class Database:
         parts += [f"{key} < {limits[0]}", f"{key} >= {limits[-1]}"]
         return self.spark.read.jdbc(self._url, table, predicates=parts, properties=self._properties)
 
+    @_repeated_on_failure
     def upsert(self, rows: DataFrame, spec: TableSpec) -> None:
-        """Make the table hold these rows, one per key. Only new and changed rows are sent.
-
-        A task that is lost just after its commit collides with its own rows when Spark runs it
-        again. Comparing anew leaves those rows out, so a failed attempt is simply repeated.
-        """
-        for attempts_left in reversed(range(WRITE_ATTEMPTS)):
-            try:
-                self._send_differences(rows, spec)
-                return
-            except Py4JJavaError:
-                if not attempts_left:
-                    raise
-
-    def _send_differences(self, rows: DataFrame, spec: TableSpec) -> None:
+        """Make the table hold these rows, one per key. Only new and changed rows are sent."""
         whole_row = F.struct(*spec.columns)
         stored = self.read(spec).select(*spec.key, whole_row.alias("_stored"))
         needs_merge = F.col("_stored").isNotNull()
@@ -120,29 +144,49 @@ class Database:
         if inserts:
             self._insert(differences.where(~F.col("_merge")).drop("_merge"), spec.name)
         if merges:
-            self._merge(differences.where("_merge").drop("_merge"), spec)
+            with self._staged(differences.where("_merge"), spec) as staging:
+                self.execute(self._merge_statement(spec, staging))
+
+    @_repeated_on_failure
+    def add_once(self, rows: DataFrame, spec: TableSpec, measure: str, label: str) -> None:
+        """Insert new keys and add ``measure`` to stored ones, unless this label has been added.
+
+        The label is recorded in the same transaction as the change, so a replay has no effect.
+        """
+        self.create_table(ADDED_LABELS)
+        entry = "'{}'".format(f"{spec.name}/{label}".replace("'", "''"))
+        if self.query(f'SELECT * FROM "{ADDED_LABELS.name}" WHERE "label" = {entry}').isEmpty():
+            with self._staged(rows, spec) as staging:
+                self.execute(
+                    f'INSERT INTO "{ADDED_LABELS.name}" VALUES ({entry})',
+                    self._merge_statement(spec, staging, additive=measure),
+                )
 
     def _insert(self, rows: DataFrame, table: str) -> None:
         writer = rows.write.options(batchsize=INSERT_BATCH_ROWS, numPartitions=MAX_CONNECTIONS)
         writer.jdbc(self._url, f'"{table}"', "append", self._properties)
 
-    def _merge(self, rows: DataFrame, spec: TableSpec) -> None:
+    def _merge_statement(self, spec: TableSpec, staging: str, additive: str | None = None) -> str:
         new = {name: f'CAST(s."{name}" AS {self._sql_type(spec, name)})' for name in spec.columns}
         same_key = " AND ".join(f't."{name}" = s."{name}"' for name in spec.key)
-        changes = [f'"{name}" = {value}' for name, value in new.items() if name not in spec.key]
-        with self._staging_table(spec) as staging:
-            self._insert(rows, staging)
-            self.execute(
-                f'MERGE INTO "{spec.name}" t USING "{staging}" s ON {same_key}'
-                f" WHEN MATCHED THEN UPDATE SET {', '.join(changes)}"
-                f" WHEN NOT MATCHED THEN INSERT ({_quoted(new)}) VALUES ({', '.join(new.values())})"
-            )
+        changes = [
+            f'"{name}" = t."{name}" + {value}' if name == additive else f'"{name}" = {value}'
+            for name, value in new.items()
+            if name not in spec.key
+        ]
+        return (
+            f'MERGE INTO "{spec.name}" t USING "{staging}" s ON {same_key}'
+            f" WHEN MATCHED THEN UPDATE SET {', '.join(changes)}"
+            f" WHEN NOT MATCHED THEN INSERT ({_quoted(new)}) VALUES ({', '.join(new.values())})"
+        )
 
     @contextmanager
-    def _staging_table(self, spec: TableSpec) -> Iterator[str]:
+    def _staged(self, rows: DataFrame, spec: TableSpec) -> Iterator[str]:
+        """Hold the rows in a table of their own within the block, and give its name."""
         name = f"staging_{uuid.uuid4().hex}"
         self._create(name, spec, staging=True)
         try:
+            self._insert(rows.select(*spec.columns), name)
             yield name
         finally:
             self.execute(f'DROP TABLE "{name}"')

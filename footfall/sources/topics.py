@@ -13,7 +13,11 @@ from pyspark.sql import functions as F
 from footfall.schema import RECORD_FIELDS, ddl
 from footfall.sources.workspace import Folder
 
+# The size of a micro-batch when none is asked for.
 BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
+BATCH_RECORDS_PER_CORE = 500_000
+
+_KAFKA_SCHEME = "kafka://"
 
 # Record columns and the names that Spark's Kafka connector has for them.
 _KAFKA_NAMES = {
@@ -122,6 +126,7 @@ class KafkaTopic:
 
     def stream(self, spark: SparkSession, batch_size: int | None = None) -> DataFrame:
         """The records as a stream of at most ``batch_size`` records per batch."""
+        batch_size = batch_size or BATCH_RECORDS_PER_CORE * spark.sparkContext.defaultParallelism
         return self._load(spark, spark.readStream, self.read_options(batch_size))
 
     def append(self, rows: DataFrame, label: str) -> bool:
@@ -138,6 +143,24 @@ class KafkaTopic:
         return from_kafka(reader.options(**options).load())
 
 
+def open_topic(spark: SparkSession, address: str) -> Topic:
+    """The topic at ``kafka://SERVERS/NAME``, or the Parquet records at any other path.
+
+    Kafka's client settings, credentials included, come from ``spark.footfall.kafka.*``.
+    """
+    if not address.startswith(_KAFKA_SCHEME):
+        return FileTopic(address)
+    servers, _, name = address.removeprefix(_KAFKA_SCHEME).partition("/")
+    if not servers or not name:
+        raise ValueError(f"Expected kafka://SERVERS/NAME, got {address!r}")
+    options = {
+        key.removeprefix("spark.footfall."): value
+        for key, value in spark.conf.getAll.items()
+        if key.startswith("spark.footfall.kafka.")
+    }
+    return KafkaTopic(servers, name, options)
+
+
 def from_kafka(rows: DataFrame) -> DataFrame:
     """Rows of Spark's Kafka connector as records."""
     return rows.select(

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from footfall.operators.decode import decode
 from footfall.operators.validate import invalid_events
 from footfall.schema import EVENT_FIELDS, INVALID_TABLE, LOAD_FIELDS, POSITION, TableSpec
+from footfall.sources.database import Database
 from footfall.sources.tables import Table
 from footfall.sources.topics import Topic
 from footfall.streaming.job import BatchId, StreamJob
+from footfall.warehouse.publish import publish_load
 from footfall.warehouse.star import Warehouse
 
 DECODED_EVENTS = TableSpec(
@@ -30,6 +32,20 @@ class WarehouseLoad(StreamJob):
         return self.warehouse.fact_view.read()
 
 
+class DatabaseLoad(WarehouseLoad):
+    """A load that also adds every batch to a database which holds the published dimensions."""
+
+    def __init__(
+        self, warehouse: Warehouse, database: Database, checkpoint: str | None = None
+    ) -> None:
+        super().__init__(warehouse, checkpoint)
+        self.database = database
+
+    def write_batch(self, rows: DataFrame, batch: BatchId) -> None:
+        super().write_batch(rows, batch)
+        publish_load(self.warehouse, batch.label, self.database)
+
+
 class InterruptedLoad(WarehouseLoad):
     """A load that fails at the worst moment, to rehearse recovery.
 

@@ -97,6 +97,12 @@ class Warehouse:
             self.rejected_table,
         ]
 
+    def read_star(self) -> dict[str, DataFrame]:
+        """The facts and their five dimensions, by table name."""
+        # Facts are read first, so a load that runs meanwhile cannot leave one without a member.
+        tables = [self.fact_view, *self.static_tables, self.dim_browser, self.dim_os]
+        return {table.spec.name: table.read() for table in tables}
+
     def set_up(
         self, country_lines: DataFrame, product_files: DataFrame, reset: bool = False
     ) -> None:
