@@ -49,8 +49,14 @@ def assign_segments(activity: DataFrame, segments: int = SEGMENTS) -> DataFrame:
         return activity.withColumn("segment", F.lit(0))
 
     def fit(seed: int) -> KMeansModel:
-        k_means = KMeans(k=segments, seed=seed, maxIter=MAX_ITERATIONS, weightCol="count")
-        return k_means.setPredictionCol("segment").fit(_with_features(points))
+        return KMeans(
+            k=min(segments, distinct),
+            seed=seed,
+            maxIter=MAX_ITERATIONS,
+            weightCol="count",
+            predictionCol="segment",
+            solver="row",
+        ).fit(_with_features(points))
 
     models = side_by_side(activity.sparkSession, *(partial(fit, seed) for seed in range(STARTS)))
     best = min(models, key=lambda model: model.summary.trainingCost)

@@ -75,6 +75,11 @@ class Table:
                 live.append(part)
         return live[::-1]
 
+    def generation(self) -> int:
+        """A number that changes whenever the table is replaced."""
+        snapshots = (part for part in self._newest_first() if part.label == _SNAPSHOT)
+        return next((part.number for part in snapshots if self._is_finished(part)), 0)
+
     def labels(self) -> list[str]:
         """Labels of the finished appends since the table was last replaced, oldest first."""
         return [part.label for part in reversed(self._appends()) if self._is_finished(part)]

@@ -22,6 +22,7 @@ class WarehouseLoad(StreamJob):
     """Counts or quarantines every record of a topic in a warehouse that has been set up."""
 
     def __init__(self, warehouse: Warehouse, checkpoint: str | None = None) -> None:
+        checkpoint = checkpoint or f"{warehouse.progress_folder}/checkpoint"
         super().__init__(warehouse.spark, warehouse.root, checkpoint)
         self.warehouse = warehouse
 

@@ -97,6 +97,11 @@ class Warehouse:
             self.rejected_table,
         ]
 
+    @property
+    def progress_folder(self) -> str:
+        """Where loads keep their checkpoints and positions; a new one after every reset."""
+        return f"{self.root}/progress-{self.invalid_table.generation()}"
+
     def read_star(self) -> dict[str, DataFrame]:
         """The facts and their five dimensions, by table name."""
         # Facts are read first, so a load that runs meanwhile cannot leave one without a member.
