@@ -1,4 +1,7 @@
-"""Reports on the fact table. Each sums the facts first and ranks or names only the sums."""
+"""Reports on the fact table. Each sums the facts first and ranks or names only the sums.
+
+Sums that are needed twice are stored, so every report scans the facts once.
+"""
 
 from collections.abc import Mapping
 
@@ -11,6 +14,7 @@ from footfall.functions.urls import clean_host
 from footfall.operators.joins import lookup, with_group_totals
 from footfall.operators.ordered import top_per_group
 from footfall.schema import FACT_VIEW
+from footfall.sources.workspace import materialize
 
 FLAT_VIEW_COLUMNS = (
     "id",
@@ -51,8 +55,7 @@ def region_totals(facts: DataFrame, territories: DataFrame) -> DataFrame:
         .when(F.grouping("country_code") == 1, "sub_region")
         .otherwise("country")
     )
-    share = F.try_divide("views", facts.agg(F.sum("total_view")).scalar())
-    return (
+    totals = materialize(
         lookup(_sum_views(facts, "territory_id", "product_id"), territories, ["territory_id"])
         .rollup(*places)
         .agg(
@@ -60,8 +63,9 @@ def region_totals(facts: DataFrame, territories: DataFrame) -> DataFrame:
             F.sum("views").alias("views"),
             F.count_distinct("product_id").alias("products"),
         )
-        .select("level", *places, "views", "products", share.alias("share"))
     )
+    share = F.try_divide("views", totals.where(F.col("level") == "all").select("views").scalar())
+    return totals.select("level", *places, "views", "products", share.alias("share"))
 
 
 def store_ranking(facts: DataFrame, territories: DataFrame) -> DataFrame:
@@ -118,20 +122,27 @@ def hour_profiles(facts: DataFrame, calendar: DataFrame) -> DataFrame:
 
 def weekday_grid(facts: DataFrame, calendar: DataFrame) -> DataFrame:
     """All 168 weekday hours of each store, with views and their mean per date of the period."""
-    dated = _dated(facts, calendar)
+    hour_of_week = F.weekday("day") * DAY_HOURS + F.col("hour")
+    cells = materialize(
+        _dated(facts, calendar)
+        .groupBy("store_id", hour_of_week.alias("cell"))
+        .agg(
+            F.sum("total_view").alias("views"),
+            F.min("day").alias("first"),
+            F.max("day").alias("last"),
+        )
+    )
+    period = cells.agg(F.struct(F.min("first").alias("first"), F.max("last").alias("last")))
     cell = F.col("cell")
     weekday = (cell / DAY_HOURS).cast("int")
-    period = dated.agg(F.struct(F.min("day").alias("first"), F.max("day").alias("last"))).scalar()
     days_to_weekday = F.pmod(weekday - F.weekday("period.first"), F.lit(WEEK_DAYS))
     days_after = F.datediff("period.last", "period.first") - days_to_weekday
     dates = F.floor(days_after / WEEK_DAYS) + 1
     views = F.zeroifnull(F.try_element_at("cells", cell))
-    hour_of_week = F.weekday("day") * DAY_HOURS + F.col("hour")
     return (
-        _sum_views(dated, "store_id", hour_of_week.alias("cell"))
-        .groupBy("store_id")
+        cells.groupBy("store_id")
         .agg(F.map_from_entries(F.collect_list(F.struct(cell, "views"))).alias("cells"))
-        .withColumn("period", period)
+        .withColumn("period", period.scalar())
         .withColumn("cell", F.explode(F.sequence(F.lit(0), F.lit(WEEK_HOURS - 1))))
         .select(
             "store_id",
@@ -174,11 +185,12 @@ def unviewed_products(
     facts: DataFrame, calendar: DataFrame, products: DataFrame, days: int = 28
 ) -> DataFrame:
     """Products without a fact in the ``days`` dates that end with the latest fact."""
-    dated = _dated(facts, calendar)
-    history = dated.groupBy("product_id").agg(
-        F.max("day").alias("last_viewed"), F.sum("total_view").alias("earlier_views")
+    history = materialize(
+        _dated(facts, calendar)
+        .groupBy("product_id")
+        .agg(F.max("day").alias("last_viewed"), F.sum("total_view").alias("earlier_views"))
     )
-    days_unviewed = F.datediff(dated.agg(F.max("day")).scalar(), "last_viewed")
+    days_unviewed = F.datediff(history.agg(F.max("last_viewed")).scalar(), "last_viewed")
     return (
         products.join(history, "product_id", "left")
         .where(F.col("last_viewed").isNull() | (days_unviewed >= days))

@@ -78,7 +78,7 @@ def hourly_flow(records: DataFrame, stall_hours: int = 2) -> DataFrame:
     )
     next_hour = F.lead(hour).over(Window.partitionBy(*PARTITION).orderBy(hour))
     return (
-        with_group_totals(hours, ["topic"], last_hour=F.max(hour))
+        with_group_totals(materialize(hours), ["topic"], last_hour=F.max(hour))
         .select(
             *PARTITION,
             F.timestamp_seconds(hour * HOUR).alias("hour_start"),

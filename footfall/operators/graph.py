@@ -11,8 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.joins import with_group_totals
+from footfall.session import cached
+from footfall.sizing import partitioned_by
 from footfall.sources.workspace import materialize, materialize_counted, materialize_measured
 
+# The links of a busier node are cut into pieces, which go to different tasks.
+LINKS_PER_PIECE = 50_000
+
 _LEVELS_PER_MERGE = 8
 
 
@@ -106,40 +111,65 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
 
     Whatever does not travel along an edge, the undamped part and the scores of dead ends, is
     shared equally by all nodes. As scores sum to 1, that amount follows from what did travel,
-    which is summed while each iteration is stored.
+    which is summed while each iteration is stored. Only scores are shuffled; the links stay put.
     """
-    ends = F.array(
-        F.struct(F.col("source").alias("node"), F.lit(0).cast("bigint").alias("weight")),
-        F.struct(F.col("target").alias("node"), F.col("weight").cast("bigint").alias("weight")),
+    nodes, size = materialize_counted(_numbered_nodes(edges))
+    received = nodes.select("id", "pieces", F.lit(0.0).alias("received")).limit(0)
+    shared = 1.0 / max(size, 1)
+    with cached(partitioned_by(materialize(_links(edges, nodes, damping)), "id", "piece")) as links:
+        for _ in range(iterations if size else 0):
+            # Adding the shared amount after the step lets every step reuse the same compiled code.
+            inflow = (F.col("passed") + shared * F.col("parts")).alias("received")
+            flows, (travelled,) = materialize_measured(_pass_on(received, links), F.sum(inflow))
+            received = flows.select("id", "pieces", inflow)
+            shared = (1.0 - travelled) / size
+    return nodes.join(received, "id", "left").select(
+        "node", (F.zeroifnull("received") + shared).alias("score"), "weight_in"
     )
+
+
+def _numbered_nodes(edges: DataFrame) -> DataFrame:
+    """Each node's numeric ``id``, its weights, and the ``pieces`` that its links are cut into."""
+    is_source, weight = F.col("end") == "source", F.col("weight")
     # Sorting makes the generated ids the same when a task is run again.
-    nodes, size = materialize_counted(
-        edges.select(F.inline(ends))
+    return (
+        edges.unpivot("weight", ["source", "target"], "end", "node")
         .groupBy("node")
-        .agg(F.sum("weight").alias("weight_in"))
+        .agg(
+            F.sum(F.when(is_source, 0).otherwise(weight)).alias("weight_in"),
+            F.sum(F.when(is_source, weight)).alias("weight_out"),
+            (F.floor(F.count_if(is_source) / LINKS_PER_PIECE) + 1).alias("pieces"),
+        )
         .sortWithinPartitions("node")
         .withColumn("id", F.monotonically_increasing_id())
     )
-    links = materialize(
-        _rename_ends(edges, nodes.select("node", "id"))
-        .transform(with_group_totals, ["source"], weight_out=F.sum("weight"))
+
+
+def _links(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
+    """The edges between ids, with the ``part`` of its source's score that each one carries."""
+    sources = nodes.select(F.col("node").alias("source"), "id", "pieces", "weight_out")
+    targets = nodes.select("node", "id", "pieces").toDF("target", "target_id", "target_pieces")
+    return (
+        edges.join(sources, "source")
+        .join(targets, "target")
         .select(
-            F.col("source").alias("id"),
-            "target",
+            "id",
+            F.pmod(F.xxhash64("target_id"), "pieces").alias("piece"),
+            "target_id",
+            "target_pieces",
             (F.col("weight") / F.col("weight_out") * damping).alias("part"),
         )
     )
-    received = nodes.select("id", F.lit(0.0).alias("received")).limit(0)
-    shared = 1.0 / max(size, 1)
-    for _ in range(iterations if size else 0):
-        passed = (F.zeroifnull("received") + shared) * F.col("part")
-        received, (travelled,) = materialize_measured(
-            links.join(received, "id", "left")
-            .groupBy(F.col("target").alias("id"))
-            .agg(F.sum(passed).alias("received")),
-            F.sum("received"),
+
+
+def _pass_on(received: DataFrame, links: DataFrame) -> DataFrame:
+    """Per target, what its sources ``passed`` on of what they received, and their ``parts``."""
+    per_piece = received.withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
+    return (
+        links.join(per_piece.drop("pieces").hint("merge"), ["id", "piece"], "left")
+        .groupBy(F.col("target_id").alias("id"), F.col("target_pieces").alias("pieces"))
+        .agg(
+            F.sum(F.zeroifnull("received") * F.col("part")).alias("passed"),
+            F.sum("part").alias("parts"),
         )
-        shared = (1.0 - travelled) / size
-    return nodes.join(received, "id", "left").select(
-        "node", (F.zeroifnull("received") + shared).alias("score"), "weight_in"
     )

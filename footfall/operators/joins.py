@@ -5,25 +5,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.sizing import fits_broadcast
+
 SALTS = 16
 
 _SALT = "_salt"
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """True if the rows' size is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
-
-
 def lookup(
     rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
     """Join many rows to a much smaller table; ``how`` is ``inner`` or one of the left joins.
 
     The table is broadcast only if its size allows it. Otherwise it is repeated :data:`SALTS`
-    times and each key's rows are spread over the copies. The salt comes from the input partition,
-    so a retried task sends its rows to the same place.
+    times and each key's rows are spread over the copies; adaptive execution splits any share that
+    is still too large. The salt comes from the input partition, so a retried task sends its rows
+    to the same place.
     """
     if fits_broadcast(dimension):
         return rows.join(F.broadcast(dimension), list(keys), how)

@@ -24,7 +24,7 @@ def calendar_extension(spark: SparkSession, data_dir: str, folder: str | None =
     warehouse = _warehouse(spark, folder)
     if not warehouse.dim_date.exists():
         warehouse.load_calendar()
-    events = decode(Inputs(spark, data_dir).records, VALIDATED_FIELDS)
+    events = decode(Inputs(spark, data_dir).messages, VALIDATED_FIELDS)
     return warehouse.extend_calendar(valid_events(events))
 
 
@@ -50,13 +50,13 @@ def dim_product_load(spark: SparkSession, data_dir: str, folder: str | None = No
 def dim_browser_upsert(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Add the browser families of valid events to the stored ones, which stay as they are."""
     inputs = Inputs(spark, data_dir)
-    return _add_families(_warehouse(spark, folder).dim_browser, inputs.browsers, inputs.records)
+    return _add_families(_warehouse(spark, folder).dim_browser, inputs.browsers, inputs.messages)
 
 
 def dim_os_upsert(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Add the operating systems of valid events to the stored ones, which stay as they are."""
     inputs = Inputs(spark, data_dir)
-    return _add_families(_warehouse(spark, folder).dim_os, inputs.systems, inputs.records)
+    return _add_families(_warehouse(spark, folder).dim_os, inputs.systems, inputs.messages)
 
 
 def _add_families(dimension: Table, stored: DataFrame, records: DataFrame) -> DataFrame:

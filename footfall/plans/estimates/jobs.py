@@ -29,4 +29,4 @@ def approx_frequent_urls(spark: SparkSession, data_dir: str, min_share: float =
 
 def approx_ingest_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate daily percentiles of the time that events take to reach the topic."""
-    return estimates.ingest_delays(Inputs(spark, data_dir).records)
+    return estimates.ingest_delays(Inputs(spark, data_dir).messages)

@@ -17,25 +17,25 @@ from footfall.warehouse.audits import balance_sheet
 
 def decode_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode each message into the twenty typed event fields, flagging broken payloads."""
-    return decode(Inputs(spark, data_dir).records).select(*POSITION, "malformed", *EVENT_FIELDS)
+    return decode(Inputs(spark, data_dir).messages).select(*POSITION, "malformed", *EVENT_FIELDS)
 
 
 def validate_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag every record valid or invalid, and name the rules it breaks."""
-    events = decode(Inputs(spark, data_dir).records, VALIDATED_FIELDS)
+    events = decode(Inputs(spark, data_dir).messages, VALIDATED_FIELDS)
     return flag_validity(events).select(*POSITION, "is_valid", "reasons")
 
 
 def enrich_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every valid event its territory, hour, browser and system, and fill in missing URLs."""
     inputs = Inputs(spark, data_dir)
-    return enrich(inputs.records, inputs.territories)
+    return enrich(inputs.messages, inputs.territories)
 
 
 def constraint_rejects(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store the valid events that the fact table would refuse, and return where and why."""
     inputs = Inputs(spark, data_dir)
-    screened = screen(decode(inputs.records, LOAD_FIELDS), inputs.products, inputs.calendar)
+    screened = screen(decode(inputs.messages, LOAD_FIELDS), inputs.products, inputs.calendar)
     rejected = Table(spark, folder or new_folder(spark, "rejects"), REJECTED_TABLE)
     rejected.replace(screened.where(F.col("outcome") == REJECTED))
     return rejected.read().select(*POSITION, "reasons")
@@ -44,7 +44,7 @@ def constraint_rejects(spark: SparkSession, data_dir: str, folder: str | None =
 def fact_view_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the fact rows that loading the topic would give, without writing anything."""
     inputs = Inputs(spark, data_dir)
-    events = decode(inputs.records, (*SCREENED_FIELDS, "user_agent"))
+    events = decode(inputs.messages, (*SCREENED_FIELDS, "user_agent"))
     screened = screen(events, inputs.products, inputs.calendar)
     return count_views(with_dimension_keys(screened, inputs.territories))
 
@@ -52,5 +52,5 @@ def fact_view_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_balance_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every record of each partition as invalid, rejected or loaded."""
     inputs = Inputs(spark, data_dir)
-    events = decode(inputs.records, SCREENED_FIELDS)
+    events = decode(inputs.messages, SCREENED_FIELDS)
     return balance_sheet(screen(events, inputs.products, inputs.calendar))

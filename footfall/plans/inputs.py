@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall import schema
 from footfall.operators.dimensions import hourly_calendar, product_members, territory_members
+from footfall.sizing import spread
 from footfall.sources.inputs import input_path, read_input
 from footfall.sources.topics import FileTopic
 
@@ -31,6 +32,11 @@ class Inputs:
     systems = _table("stored_systems", "The system dimension of an existing warehouse.")
     fact_batches = _table("fact_batches", "Unchecked fact rows that micro-batches handed over.")
 
+    @property
+    def messages(self) -> DataFrame:
+        """The message log for jobs that parse every payload, shared among all cores."""
+        return spread(self.records, "record_offset")
+
     @property
     def topic(self) -> FileTopic:
         """The message log as a source for streams."""

@@ -138,7 +138,7 @@ def quality_gate(
     """
     inputs = Inputs(spark, data_dir)
     checks = quality.daily_checks(
-        inputs.records, inputs.territories, inputs.products, inputs.calendar, limits
+        inputs.messages, inputs.territories, inputs.products, inputs.calendar, limits
     )
     verdict = quality.gate(checks, folder or new_folder(spark, "quality"))
     if not verdict.passed:
@@ -153,7 +153,7 @@ def event_archive(spark: SparkSession, data_dir: str, folder: str | None = None)
     """
     inputs = Inputs(spark, data_dir)
     path = f"{folder or new_folder(spark, 'archive')}/events"
-    with cached(archive.with_event_date(enrich(inputs.records, inputs.territories))) as events:
+    with cached(archive.with_event_date(enrich(inputs.messages, inputs.territories))) as events:
         archive.archive_days(events, path)
         latest = events.agg(F.max(archive.DATE_COLUMN)).first()[0]
         stored = archive.archive_days(events.where(F.col(archive.DATE_COLUMN) == latest), path)

@@ -10,6 +10,7 @@ from footfall.operators.decode import encode_documents, parse_documents
 from footfall.operators.offsets import group_positions, ranges_between, within_ranges
 from footfall.plans.inputs import Inputs
 from footfall.schema import MESSAGES, POSITION
+from footfall.sizing import spread
 from footfall.sources.tables import Table
 from footfall.sources.workspace import new_folder
 from footfall.streaming.relay import Relay
@@ -24,7 +25,7 @@ def document_export(
     ``python -m footfall export`` sends the same messages to Kafka.
     """
     messages = Table(spark, folder or new_folder(spark, "export"), MESSAGES)
-    messages.append(encode_documents(Inputs(spark, data_dir).documents), export_name)
+    messages.append(encode_documents(spread(Inputs(spark, data_dir).documents, "_id")), export_name)
     return parse_documents(messages.read())
 
 
@@ -36,7 +37,7 @@ def document_pages(spark: SparkSession, data_dir: str, page_size: int = 1_000) -
 def export_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare collection and topic: which documents were never sent, or sent more than once."""
     inputs = Inputs(spark, data_dir)
-    return documents.reconcile(inputs.documents, inputs.records)
+    return documents.reconcile(inputs.documents, inputs.messages)
 
 
 def topic_relay(
@@ -84,9 +85,9 @@ def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far events arrive out of order, to choose how long a stream should wait."""
-    return topic_health.lateness(Inputs(spark, data_dir).records)
+    return topic_health.lateness(Inputs(spark, data_dir).messages)
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which fields and JSON types really arrive, so that changes in the tracker are seen."""
-    return topic_health.schema_drift(Inputs(spark, data_dir).records)
+    return topic_health.schema_drift(Inputs(spark, data_dir).messages)

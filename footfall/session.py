@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.schema import ddl
 
+_COMPRESS_CACHE = "spark.sql.inMemoryColumnarStorage.compressed"
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -22,6 +24,8 @@ def build_session(
             "spark.ui.showConsoleProgress": "false",
             # Recording the Python call site of every expression triples the time to build a plan.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            # One micro-batch of the load compiles more classes than the default cache holds.
+            "spark.sql.codegen.cache.maxEntries": "2000",
             **(settings or {}),
         }
     )
@@ -33,6 +37,11 @@ def is_single_process(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def core_count(spark: SparkSession) -> int:
+    """How many tasks the cluster runs at once."""
+    return spark.sparkContext.defaultParallelism
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply settings within the block, except those that the user has chosen."""
@@ -49,7 +58,9 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows cached within the block. Blocks of a lost executor are computed again."""
-    rows.persist()
+    # Looking for an encoding of URLs and payloads costs as much as parsing them did.
+    with default_settings(rows.sparkSession, {_COMPRESS_CACHE: "false"}):
+        rows.persist()
     try:
         yield rows
     finally:

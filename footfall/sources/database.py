@@ -25,6 +25,11 @@ WRITE_ATTEMPTS = 3
 ADDED_LABELS = TableSpec("added_labels", {"label": "string"}, ("label",), (), {"label": 200})
 
 _DERBY_MAX_VARCHAR = 32_672
+# No log file in the working directory, and a page cache that holds the fact table's indexes.
+_DERBY_PROPERTIES = {
+    "derby.stream.error.method": "java.io.OutputStream.nullOutputStream",
+    "derby.storage.pageCacheSize": "32000",
+}
 
 log = logging.getLogger(__name__)
 
@@ -79,10 +84,8 @@ class Database:
         """A new Derby database in this process. It opens no port, so only local tasks see it."""
         if not is_single_process(spark):
             raise ValueError(f"Executors cannot reach an embedded database: set {SETTINGS}.url.")
-        # Keeps Derby from writing its log into the working directory.
-        spark._jvm.System.setProperty(
-            "derby.stream.error.method", "java.io.OutputStream.nullOutputStream"
-        )
+        for name, value in _DERBY_PROPERTIES.items():
+            spark._jvm.System.getProperties().putIfAbsent(name, value)
         folder = urlsplit(new_folder(spark, "database"))
         storage = "directory" if folder.scheme in ("", "file") else "memory"
         return cls(spark, f"jdbc:derby:{storage}:{folder.path};create=true")

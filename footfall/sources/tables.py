@@ -16,12 +16,17 @@ from pyspark.sql import functions as F
 
 from footfall.schema import TableSpec, ddl
 from footfall.session import cached, small_frame
+from footfall.sizing import MEBIBYTE
 from footfall.sources.workspace import Folder
 
 PARTS_PER_COMPACTION = 8
+MAX_COMPACTION_BYTES = 1_024 * MEBIBYTE
 
 _SNAPSHOT = "snapshot"
+_CLEARED = "cleared"
 _COMPACTED = "compacted"
+_REPLACING = (_SNAPSHOT, _CLEARED)
+_RESERVED = (*_REPLACING, _COMPACTED)
 _LABEL = r"[\w-]+"
 _PART_NAME = re.compile(rf"([0-9]+)-([0-9]+)-({_LABEL})")
 
@@ -77,7 +82,7 @@ class Table:
 
     def generation(self) -> int:
         """A number that changes whenever the table is replaced."""
-        snapshots = (part for part in self._newest_first() if part.label == _SNAPSHOT)
+        snapshots = (part for part in self._newest_first() if part.label in _REPLACING)
         return next((part.number for part in snapshots if self._is_finished(part)), 0)
 
     def labels(self) -> list[str]:
@@ -105,11 +110,11 @@ class Table:
 
     def clear(self) -> None:
         """Make the table exist without rows."""
-        self.replace(self._read([]))
+        self._write(self._read([]), _CLEARED, first=0)
 
     def append(self, rows: DataFrame, label: str) -> bool:
         """Add rows unless the label is already stored. Returns whether they were written."""
-        if label in (_SNAPSHOT, _COMPACTED) or not re.fullmatch(_LABEL, label):
+        if label in _RESERVED or not re.fullmatch(_LABEL, label):
             raise ValueError(f"{label!r} cannot be used as a label")
         if self.has(label):
             return False
@@ -129,10 +134,15 @@ class Table:
         self._rewrite(self.parts())
 
     def _compact_small_parts(self) -> None:
-        """Join the newest parts of like weight, which rewrites a row only log(appends) times."""
+        """Join the newest parts of like weight, so that a stream's small files do not pile up.
+
+        Large parts are left alone: no append waits for a rewrite of the whole table.
+        """
         newest = self.parts()[-PARTS_PER_COMPACTION:]
         writes = [part.number - part.first + 1 for part in newest]
-        if len(newest) == PARTS_PER_COMPACTION and writes[0] < PARTS_PER_COMPACTION * writes[-1]:
+        if len(newest) < PARTS_PER_COMPACTION or writes[0] >= PARTS_PER_COMPACTION * writes[-1]:
+            return
+        if sum(self._folder.size_of(part.name) for part in newest) <= MAX_COMPACTION_BYTES:
             self._rewrite(newest)
             self._compact_small_parts()
 
@@ -141,11 +151,11 @@ class Table:
             self._write(self._read(newest), _COMPACTED, first=newest[0].first)
 
     def _read(self, parts: list[Part]) -> DataFrame:
-        if not parts:
+        paths = [f"{self.path}/{part.name}" for part in parts if part.label != _CLEARED]
+        if not paths:
             return small_frame(self.spark, [], self._stored_columns)
-        paths = [f"{self.path}/{part.name}" for part in parts]
         rows = self.spark.read.schema(ddl(self._stored_columns)).parquet(*paths)
-        return self._merge(rows) if self._merge and len(parts) > 1 else rows
+        return self._merge(rows) if self._merge and len(paths) > 1 else rows
 
     def _write(self, rows: DataFrame, label: str, first: int | None = None) -> None:
         number = self._next_number()
@@ -167,10 +177,10 @@ class Table:
 
     def _appends(self) -> list[Part]:
         since_replaced = takewhile(
-            lambda part: part.label != _SNAPSHOT or not self._is_finished(part),
+            lambda part: part.label not in _REPLACING or not self._is_finished(part),
             self._newest_first(),
         )
-        return [part for part in since_replaced if part.label not in (_SNAPSHOT, _COMPACTED)]
+        return [part for part in since_replaced if part.label not in _RESERVED]
 
     def _find(self, label: str) -> Part | None:
         attempts = (part for part in self._appends() if part.label == label)

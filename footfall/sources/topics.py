@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.schema import RECORD_FIELDS, ddl
+from footfall.session import core_count
+from footfall.sizing import MEBIBYTE, MIN_SPLIT_BYTES, estimated_bytes, spread
 from footfall.sources.workspace import Folder
 
 # The size of a micro-batch when none is asked for.
-BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
+BATCH_BYTES_PER_CORE = 128 * MEBIBYTE
 BATCH_RECORDS_PER_CORE = 500_000
 
 _KAFKA_SCHEME = "kafka://"
@@ -63,15 +65,16 @@ class FileTopic:
 
         Without a size, batches grow with the cluster, so a backlog is never taken all at once.
         """
-        reader = spark.readStream.schema(ddl(RECORD_FIELDS))
+        reader, backlog = spark.readStream.schema(ddl(RECORD_FIELDS)), self.read(spark)
+        batch_bytes = estimated_bytes(backlog)
         if batch_size is None:
-            cores = spark.sparkContext.defaultParallelism
-            reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * cores)
+            reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * core_count(spark))
         else:
-            records = self.read(spark)
-            files = batch_size * len(records.inputFiles()) // max(1, records.count())
-            reader.option("maxFilesPerTrigger", max(1, files))
-        return reader.parquet(self._watched_path(spark))
+            files = len(backlog.inputFiles())
+            batch_files = max(1, batch_size * files // max(1, backlog.count()))
+            reader.option("maxFilesPerTrigger", batch_files)
+            batch_bytes //= max(1, files // batch_files)
+        return spread(reader.parquet(self._watched_path(spark)), "record_offset", batch_bytes)
 
     def _watched_path(self, spark: SparkSession) -> str:
         """A file stream needs a folder or a pattern, so a single file is named by a pattern."""
@@ -83,7 +86,9 @@ class FileTopic:
 
 def write_segments(records: DataFrame, path: str, records_per_file: int) -> FileTopic:
     """Copy records unchanged into files of limited length, to be streamed in small batches."""
-    records.write.option("maxRecordsPerFile", records_per_file).parquet(path)
+    # Small row groups let all cores share a batch that is a single file.
+    writer = records.write.option("parquet.block.size", MIN_SPLIT_BYTES)
+    writer.option("maxRecordsPerFile", records_per_file).parquet(path)
     return FileTopic(path)
 
 
@@ -126,7 +131,7 @@ class KafkaTopic:
 
     def stream(self, spark: SparkSession, batch_size: int | None = None) -> DataFrame:
         """The records as a stream of at most ``batch_size`` records per batch."""
-        batch_size = batch_size or BATCH_RECORDS_PER_CORE * spark.sparkContext.defaultParallelism
+        batch_size = batch_size or BATCH_RECORDS_PER_CORE * core_count(spark)
         return self._load(spark, spark.readStream, self.read_options(batch_size))
 
     def append(self, rows: DataFrame, label: str) -> bool:
@@ -137,9 +142,7 @@ class KafkaTopic:
     @staticmethod
     def _load(spark: SparkSession, reader, options: Mapping[str, str]) -> DataFrame:
         """Split the topic's few partitions into enough offset ranges to keep every core busy."""
-        reader = reader.format("kafka").option(
-            "minPartitions", spark.sparkContext.defaultParallelism
-        )
+        reader = reader.format("kafka").option("minPartitions", core_count(spark))
         return from_kafka(reader.options(**options).load())
 
 

@@ -1,5 +1,6 @@
 """Folders on the shared storage that the cluster names in ``spark.checkpoint.dir``."""
 
+import re
 import tempfile
 import uuid
 
@@ -10,6 +11,9 @@ from footfall.session import is_single_process
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The last piece of each path in a text like {file:/data/first,file:/data/second}.
+_NAME_IN_LISTING = re.compile(r"/([^/]+)(?:,[\w+.-]+:(?=/)|}\Z)")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach.
@@ -68,7 +72,8 @@ class Folder:
     """A read-only look at a path on any file system that Spark is configured for."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path_type = spark._jvm.org.apache.hadoop.fs.Path
+        self._java = spark._jvm.org.apache
+        self._path_type = self._java.hadoop.fs.Path
         self._path = self._path_type(path)
         self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -76,7 +81,14 @@ class Folder:
         """Names of the entries; none if the folder does not exist."""
         if not self._file_system.exists(self._path):
             return []
-        return [entry.getPath().getName() for entry in self._file_system.listStatus(self._path)]
+        # The listing leaves the JVM as one text, because a call per entry slows long streams down.
+        paths = self._java.hadoop.fs.FileUtil.stat2Paths(self._file_system.listStatus(self._path))
+        return _NAME_IN_LISTING.findall(self._java.commons.lang3.ArrayUtils.toString(paths))
+
+    def size_of(self, relative_path: str) -> int:
+        """Bytes in an entry and in everything below it."""
+        entry = self._path_type(self._path, relative_path)
+        return self._file_system.getContentSummary(entry).getLength()
 
     def contains(self, relative_path: str) -> bool:
         """True if the folder has such an entry."""

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from footfall.session import default_settings
+from footfall.session import core_count, default_settings
 from footfall.sources.topics import Topic
 
 # For state that grows with the data: keep it on disk and upload only each batch's changes.
@@ -65,7 +65,7 @@ class StreamJob(ABC):
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{trigger_seconds} seconds")
-        cores = str(self.spark.sparkContext.defaultParallelism)
+        cores = str(core_count(self.spark))
         settings = {"spark.sql.shuffle.partitions": cores, **self.state_settings}
         with default_settings(self.spark, settings):
             return writer.start(checkpointLocation=self.checkpoint)

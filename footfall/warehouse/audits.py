@@ -18,6 +18,7 @@ from footfall.operators.constraints import (
 from footfall.operators.ordered import CHUNK, counter_chunks, running_sum
 from footfall.schema import GRAIN, PARTITION, TableSpec
 from footfall.session import small_frame
+from footfall.sources.workspace import materialize
 
 
 def balance_sheet(screened: DataFrame) -> DataFrame:
@@ -90,7 +91,7 @@ def key_conflicts(stored: DataFrame, batch_rows: DataFrame) -> DataFrame:
 def replays(batch_rows: DataFrame) -> DataFrame:
     """Per batch, the rows and views that were handed over more than once."""
     copies, views = F.col("count"), F.col("total_view")
-    batches = (
+    batches = materialize(
         batch_rows.groupBy(*batch_rows.columns)
         .count()
         .groupBy("batch_id")

@@ -1,5 +1,6 @@
 """The star schema: five dimensions, the view counts, and tables for what could not be loaded."""
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from footfall.operators.enrich import with_dimension_keys
 from footfall.operators.facts import INHERITED, count_views, merge_by_grain
 from footfall.schema import LOAD_FIELDS, POSITION, TableSpec
 from footfall.session import cached, side_by_side, small_frame
+from footfall.sizing import spread
 from footfall.sources.tables import Table
 from footfall.sources.workspace import materialize
 
@@ -42,6 +44,8 @@ REFUSED_DOCUMENTS = TableSpec(
     key=("_id",),
 )
 
+log = logging.getLogger(__name__)
+
 
 class FactTable(Table):
     """The view counts. Rows of different loads add up by grain."""
@@ -175,28 +179,27 @@ class Warehouse:
             return
         events = self._screen(decode(records.select(*POSITION, "payload"), LOAD_FIELDS))
         with cached(_without_bulk(events, "payload", "user_agent", "ip")) as batch:
-            # Fills the cache, or the writes below would each start decoding.
-            batch.count()
+            browsers, systems = _take_stock(batch, f"Load {label}")
             invalid, rejected = (batch.where(batch.outcome == name) for name in (INVALID, REJECTED))
             side_by_side(
                 self.spark,
                 partial(self.invalid_table.append, invalid, label),
                 partial(self.rejected_table.append, rejected, label),
-                partial(self.dim_browser.insert_absent, _members(batch, schema.DIM_BROWSER)),
-                partial(self.dim_os.insert_absent, _members(batch, schema.DIM_OS)),
+                partial(self.dim_browser.insert_absent, browsers),
+                partial(self.dim_os.insert_absent, systems),
             )
             self.fact_view.add(count_views(batch), label)
 
     def rebuild(self, documents: DataFrame) -> None:
         """Replace the facts, browsers and systems by those of a whole document collection."""
-        events = self._screen(documents_as_events(documents).select("_id", *LOAD_FIELDS))
-        with cached(_without_bulk(events, "user_agent", "ip")) as batch:
-            batch.count()
+        events = documents_as_events(spread(documents, "_id")).select("_id", *LOAD_FIELDS)
+        with cached(_without_bulk(self._screen(events), "user_agent", "ip")) as batch:
+            browsers, systems = _take_stock(batch, "Rebuild")
             side_by_side(
                 self.spark,
                 partial(self.refused_documents.replace, batch.where(batch.outcome != ACCEPTED)),
-                partial(self.dim_browser.replace, _members(batch, schema.DIM_BROWSER)),
-                partial(self.dim_os.replace, _members(batch, schema.DIM_OS)),
+                partial(self.dim_browser.replace, browsers),
+                partial(self.dim_os.replace, systems),
             )
             self.fact_view.rebuild(count_views(batch))
 
@@ -226,8 +229,21 @@ def _refresh(table: Table, members: DataFrame) -> None:
     table.replace(members)
 
 
-def _members(screened: DataFrame, dimension: TableSpec) -> DataFrame:
-    return dimensions.members_of(screened.where(screened.outcome != INVALID), dimension)
+def _take_stock(screened: DataFrame, title: str) -> list[DataFrame]:
+    """Log the outcomes of cached events, and return the browsers and systems of the valid ones.
+
+    This one pass also fills the cache for the writes that follow. It collects a few hundred
+    counts at most, because the rule tables fix the number of families.
+    """
+    specs = schema.DIM_BROWSER, schema.DIM_OS
+    counts = screened.groupBy("outcome", *specs[0].columns, *specs[1].columns).count()
+    tally = counts.collect()
+    for outcome in (ACCEPTED, INVALID, REJECTED):
+        events = sum(row["count"] for row in tally if row.outcome == outcome)
+        log.info("%s: %d events %s", title, events, outcome)
+    valid = [row for row in tally if row.outcome != INVALID]
+    families = small_frame(screened.sparkSession, valid, dict(counts.dtypes))
+    return [dimensions.members_of(families, spec) for spec in specs]
 
 
 def _without_bulk(screened: DataFrame, *columns: str) -> DataFrame:

@@ -36,6 +36,12 @@ def test_page_importance_of_awkward_pages(spark, awkward_data):
     assert_rows(page_importance(spark, awkward_data), plain_page_rank(moves))
 
 
+def test_page_importance_is_the_same_when_hubs_are_split(spark, awkward_data, monkeypatch):
+    monkeypatch.setattr(graph, "LINKS_PER_PIECE", 1)
+    moves = rows_of(stated_result(awkward_data, "page_moves"))
+    assert_rows(page_importance(spark, awkward_data), plain_page_rank(moves))
+
+
 def test_click_depth_follows_a_long_chain_and_ignores_cycles(spark, data_of):
     chain = ["https://shop.fr/", *(f"https://shop.fr/{number}" for number in range(1, 21))]
     island = ["https://shop.fr/a", "https://shop.fr/b"]
