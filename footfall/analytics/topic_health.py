@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from footfall.functions import json
 from footfall.functions.clock import HOUR, is_plausible, period_no
+from footfall.functions.rules import broken_rules
 from footfall.operators.decode import decode
 from footfall.operators.joins import lookup, with_group_totals
 from footfall.operators.offsets import latest_positions
-from footfall.operators.ordered import CHUNK, counter_chunks, running_max
+from footfall.operators.ordered import CHUNK, counter_chunks, running_max, with_previous
+from footfall.operators.validate import VALIDATED_FIELDS, validity_counts
 from footfall.schema import EVENT_FIELDS, PARTITION, POSITION
 from footfall.sources.workspace import materialize
 
@@ -67,6 +69,18 @@ def consumer_lag(records: DataFrame, commits: DataFrame) -> DataFrame:
     )
 
 
+def rewinds(commits: DataFrame) -> DataFrame:
+    """The commits that moved a position back or withdrew it, so that records are read again."""
+    reader = ["group_name", *PARTITION]
+    previous, position = F.col("previous_offset"), F.col("next_offset")
+    return (
+        with_previous(commits, "previous_offset", "next_offset", F.col("commit_id"), reader)
+        .where(previous.isNotNull() & (position.isNull() | (position < previous)))
+        .select(*reader, "commit_id", "committed_at", previous, position)
+        .withColumn("offsets_back", previous - position)
+    )
+
+
 def hourly_flow(records: DataFrame, stall_hours: int = 2) -> DataFrame:
     """Volume per partition and hour, and the number of silent hours that follow each."""
     hour = F.col("hour_no")
@@ -138,6 +152,41 @@ def lateness(
     )
 
 
+def release_health(records: DataFrame) -> DataFrame:
+    """Per tracker release, its readable records, the rules they break, and when they arrived."""
+    return (
+        decode(records, ("api_version", *VALIDATED_FIELDS))
+        .where(~F.col("malformed"))
+        .groupBy("api_version")
+        .agg(
+            *validity_counts(),
+            F.min("appended_at").alias("first_seen"),
+            F.max("appended_at").alias("last_seen"),
+        )
+    )
+
+
+def resend_differences(records: DataFrame) -> DataFrame:
+    """The ids whose messages disagree, with the ``changed_fields`` in alphabetical order.
+
+    A field differs if its lowest and highest 64-bit hash do, so copies are never compared in pairs.
+    """
+
+    def differs(name: str) -> Column:
+        value = F.to_json(name) if name == "option" else F.col(name)
+        digest = F.xxhash64(value.isNull(), value)
+        return F.min(digest) != F.max(digest)
+
+    changes = {name: differs(name) for name in sorted(EVENT_FIELDS) if name != "_id"}
+    return (
+        decode(records)
+        .where(F.col("_id").isNotNull())
+        .groupBy("_id")
+        .agg(F.count("*").alias("messages"), broken_rules(changes).alias("changed_fields"))
+        .where(F.size("changed_fields") > 0)
+    )
+
+
 def schema_drift(records: DataFrame) -> DataFrame:
     """The top-level fields and JSON types that arrive, how often, and between which times."""
     marked = json.mark_strings(json.utf8_text(F.col("payload")))

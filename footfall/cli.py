@@ -8,12 +8,14 @@ from collections.abc import Callable, Sequence
 from contextlib import suppress
 from datetime import date, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from footfall.operators.decode import encode_documents
+from footfall.operators.enrich import enrich
 from footfall.plans.catalog import all_jobs
 from footfall.schema import MESSAGES
-from footfall.session import build_session
+from footfall.session import build_session, cached
 from footfall.sources import files
 from footfall.sources.database import Database
 from footfall.sources.tables import Table
@@ -21,8 +23,9 @@ from footfall.sources.topics import KafkaTopic, open_topic
 from footfall.streaming import aggregates, dedup, load, visits
 from footfall.streaming.job import StreamJob
 from footfall.streaming.relay import Relay
-from footfall.warehouse import publish, quality
+from footfall.warehouse import archive, publish, quality
 from footfall.warehouse.incremental import IncrementalLoad
+from footfall.warehouse.recovery import RejectRetry
 from footfall.warehouse.star import Warehouse
 
 TRIGGER_SECONDS = 20
@@ -50,19 +53,26 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("footfall").setLevel(logging.INFO)
     if arguments.command == "jobs":
-        for name, job in all_jobs().items():
-            print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
+        _describe_jobs(arguments.job)
         return 0
     return arguments.action(spark or build_session(arguments.master), arguments) or 0
 
 
+def _describe_jobs(chosen: str | None) -> None:
+    if chosen is None:
+        for name, job in all_jobs().items():
+            print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
+        return
+    job = all_jobs()[chosen]
+    print(inspect.getdoc(job))
+    for name, parameter in inspect.signature(job).parameters.items():
+        if parameter.default is not parameter.empty:
+            print(f"  --set {name}=...  (default: {parameter.default})")
+
+
 def _run(spark: SparkSession, arguments: Arguments) -> None:
     """Run a ready-made job on a data folder."""
-    result = all_jobs()[arguments.job](spark, arguments.data, **dict(arguments.set))
-    if arguments.output:
-        result.write.parquet(arguments.output)
-    else:
-        result.show(truncate=40)
+    _deliver(all_jobs()[arguments.job](spark, arguments.data, **dict(arguments.set)), arguments)
 
 
 def _init(spark: SparkSession, arguments: Arguments) -> None:
@@ -94,6 +104,41 @@ def _backfill(spark: SparkSession, arguments: Arguments) -> None:
     _set_up(spark, arguments).rebuild(files.read_documents(spark, arguments.documents))
 
 
+def _retry(spark: SparkSession, arguments: Arguments) -> None:
+    """Count the rejected events whose product or hour the dimensions have gained since."""
+    retry = RejectRetry(_existing_warehouse(spark, arguments))
+    retry.run(arguments.extend_calendar)
+    print(f"{retry.open_rejects().count()} events remain rejected.")
+
+
+def _compact(spark: SparkSession, arguments: Arguments) -> None:
+    """Add up the loads of the fact table once, so that its readers need not."""
+    _existing_warehouse(spark, arguments).fact_view.compact()
+
+
+def _sql(spark: SparkSession, arguments: Arguments) -> None:
+    """Run a Spark SQL query on the warehouse's tables."""
+    _existing_warehouse(spark, arguments).create_views()
+    _deliver(spark.sql(arguments.query), arguments)
+
+
+def _archive(spark: SparkSession, arguments: Arguments) -> None:
+    """Archive the valid events of a span of dates, which the topic must still hold in full."""
+    territories = _existing_warehouse(spark, arguments).dim_territory.read()
+    events = enrich(open_topic(spark, arguments.source).read(spark), territories)
+    wanted = F.col(archive.DATE_COLUMN).between(arguments.first_day, arguments.last_day)
+    with cached(archive.with_event_date(events).where(wanted)) as dated:
+        archive.archive_days(dated, arguments.archive)
+
+
+def _restore(spark: SparkSession, arguments: Arguments) -> None:
+    """Count all archived events into a warehouse that has no facts."""
+    warehouse = _existing_warehouse(spark, arguments)
+    if not warehouse.fact_view.read().isEmpty():
+        raise SystemExit(f"{arguments.warehouse} has facts, which a restore would count twice.")
+    archive.restore(spark.read.parquet(arguments.archive), warehouse)
+
+
 def _quality(spark: SparkSession, arguments: Arguments) -> int:
     """Check each day of the topic; the exit status is 1 if a check fails."""
     warehouse = _existing_warehouse(spark, arguments)
@@ -155,6 +200,13 @@ def _existing_warehouse(spark: SparkSession, arguments: Arguments) -> Warehouse:
     return warehouse
 
 
+def _deliver(result: DataFrame, arguments: Arguments) -> None:
+    if arguments.output:
+        result.write.parquet(arguments.output)
+    else:
+        result.show(truncate=40)
+
+
 def _follow(job: StreamJob, arguments: Arguments) -> None:
     source = open_topic(job.spark, arguments.source)
     trigger_seconds = None if arguments.once else arguments.trigger_seconds
@@ -176,7 +228,8 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="footfall", description=__doc__)
     parser.add_argument("--master", help="Spark master; by default that of the configuration")
     commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("jobs", help="List the ready-made jobs.")
+    listing = commands.add_parser("jobs", help="List the ready-made jobs, or describe one.")
+    listing.add_argument("job", nargs="?", choices=all_jobs(), metavar="JOB")
     paths = {
         "data": "folder with the input tables",
         "source": "kafka://SERVERS/TOPIC, or Parquet records",
@@ -185,6 +238,7 @@ def _parser() -> argparse.ArgumentParser:
         "countries": "the country file (CSV)",
         "products": "the product dictionary (JSON files)",
         "documents": "the document collection (JSON lines or .parquet)",
+        "archive": "folder of the archive",
         "folder": "folder for the job's tables and checkpoint",
     }
     repeatable = {"type": _assignment, "action": "append", "default": []}
@@ -214,7 +268,11 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run, "data")
     run.add_argument("job", choices=all_jobs(), metavar="JOB", help="see 'footfall jobs'")
     run.add_argument("--set", metavar="NAME=VALUE", help="a parameter of the job", **repeatable)
-    run.add_argument("--output", help="new folder for the result; by default it is shown")
+
+    sql = command("sql", _sql, "warehouse")
+    sql.add_argument("query")
+    for subparser in (run, sql):
+        subparser.add_argument("--output", help="new folder for the result; by default it is shown")
 
     set_up = ("warehouse", "countries", "products")
     init = command("init", _init, *set_up)
@@ -228,6 +286,15 @@ def _parser() -> argparse.ArgumentParser:
     command("load-new", _load_new, "source", "warehouse")
     command("backfill", _backfill, "documents", *set_up)
     command("publish", _publish, "warehouse")
+    command("compact", _compact, "warehouse")
+
+    retry = command("retry", _retry, "warehouse")
+    retry.add_argument("--extend-calendar", action="store_true", help="add missing hours first")
+
+    archiving = command("archive", _archive, "source", "warehouse", "archive")
+    for name in ("--first-day", "--last-day"):
+        archiving.add_argument(name, required=True, type=date.fromisoformat, metavar="YYYY-MM-DD")
+    command("restore", _restore, "archive", "warehouse")
 
     gate = command("quality", _quality, "source", "warehouse")
     gate.add_argument("--limit", metavar="CHECK=PERCENT", help="change a limit", **repeatable)

@@ -101,17 +101,17 @@ def recommend(
 def hit_rates(views: DataFrame, ranks: DataFrame, recommended: DataFrame) -> DataFrame:
     """One row: how many devices later viewed a recommended product, or a merely popular one.
 
-    Only devices that have training views and later view a product new to them are judged.
+    Only devices that have training views and later view a product new to them are tested.
     """
     later = views.where(~F.col("training")).select(*_VIEW)
-    judged = views.where("training").join(later, "device_id", "left_semi")
-    lists = {"model": recommended, "popular": recommend(judged, ranks)}
-    outcomes = judged.select("device_id", F.lit("judged").alias("outcome"))
+    tested = views.where("training").join(later, "device_id", "left_semi")
+    lists = {"model": recommended, "popular": recommend(tested, ranks)}
+    outcomes = tested.select("device_id", F.lit("tested").alias("outcome"))
     for name, listed in lists.items():
         hits = listed.join(later, list(_VIEW), "left_semi")
         outcomes = outcomes.union(hits.select("device_id", F.lit(name)))
-    counts = {name: F.count_if(F.col("outcome") == name) for name in ("judged", *lists)}
+    counts = {name: F.count_if(F.col("outcome") == name) for name in ("tested", *lists)}
     return outcomes.distinct().agg(
-        counts["judged"].alias("judged_devices"),
-        *(F.try_divide(counts[name], counts["judged"]).alias(f"{name}_hit_rate") for name in lists),
+        counts["tested"].alias("tested_devices"),
+        *(F.try_divide(counts[name], counts["tested"]).alias(f"{name}_hit_rate") for name in lists),
     )

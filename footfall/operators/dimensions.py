@@ -10,7 +10,9 @@ from footfall.functions.keys import UNKNOWN_MEMBER, hour_key, member_key
 from footfall.functions.rules import broken_rules
 from footfall.functions.text import whole_number
 from footfall.operators.joins import with_group_totals
+from footfall.operators.ordered import with_previous
 from footfall.schema import DIM_TERRITORY, MAX_NAME_LENGTH, TableSpec, ddl
+from footfall.sources.workspace import materialize
 
 CALENDAR_FIRST_DAY = date(2020, 1, 1)
 CALENDAR_LAST_DAY = date(2020, 12, 31)
@@ -163,8 +165,27 @@ def product_entries(files: DataFrame) -> DataFrame:
 def product_members(files: DataFrame) -> DataFrame:
     """The product dimension: for each id, the name of its last usable entry."""
     last_name = F.max_by("entry_value", F.struct("file_no", "entry_no"))
-    usable = product_entries(files).where(F.size("reasons") == 0)
-    return usable.groupBy("product_id").agg(last_name.alias("product_name"))
+    return _usable_entries(files).groupBy("product_id").agg(last_name.alias("product_name"))
+
+
+def product_history(files: DataFrame) -> DataFrame:
+    """Each name a product has had, from its ``first_file`` until it was ``replaced_in_file``."""
+    product, first_file = ["product_id"], F.col("first_file")
+    names = materialize(
+        _usable_entries(files)
+        .groupBy(*product, F.col("file_no").alias("first_file"))
+        .agg(F.max_by("entry_value", "entry_no").alias("product_name"))
+    )
+    changes = materialize(
+        with_previous(names, "old_name", "product_name", first_file, product)
+        .where(~F.col("product_name").eqNullSafe(F.col("old_name")))
+        .select(*product, "product_name", first_file)
+    )
+    return with_previous(changes, "replaced_in_file", "first_file", -first_file, product)
+
+
+def _usable_entries(files: DataFrame) -> DataFrame:
+    return product_entries(files).where(F.size("reasons") == 0)
 
 
 def product_problems(files: DataFrame) -> DataFrame:

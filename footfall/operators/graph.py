@@ -7,13 +7,17 @@ one step. No node's neighbours are ever gathered into a list.
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.joins import with_group_totals
 from footfall.session import cached
 from footfall.sizing import partitioned_by
-from footfall.sources.workspace import materialize, materialize_counted, materialize_measured
+from footfall.sources.workspace import (
+    checkpoint,
+    materialize,
+    materialize_counted,
+    materialize_measured,
+)
 
 # The links of a busier node are cut into pieces, which go to different tasks.
 LINKS_PER_PIECE = 50_000
@@ -29,15 +33,17 @@ def nodes_of(edges: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """``component``, an arbitrary member's name, for each ``node`` that is linked to another.
 
-    Uses randomised contraction (Bögeholz, Brand and Todor, ICDE 2020): every node merges into
-    the neighbour, or itself, with the lowest hash. The graph shrinks by a constant factor in each
-    step, so even a long chain takes only a logarithmic number of steps.
+    In each step every node merges into its lowest neighbour or itself. Going by name settles stars
+    at once. When that no longer halves the edges, nodes are ranked by changing hashes (Bögeholz,
+    Brand and Todor, ICDE 2020), with which even a long chain takes a logarithmic number of steps.
     """
-    merges = []
+    merges, by_name = [], True
     edges, remaining = materialize_counted(_simple_edges(edges))
     while remaining:
-        merges.append(materialize(_lowest_neighbours(edges, seed=len(merges))))
+        merges.append(materialize(_lowest_neighbours(edges, seed=None if by_name else len(merges))))
+        before = remaining
         edges, remaining = materialize_counted(_simple_edges(_rename_ends(edges, merges[-1])))
+        by_name = by_name and remaining <= before // 2
     if not merges:
         return edges.toDF("node", "component")
     return reduce(lambda later, earlier: _follow(earlier, later), reversed(merges))
@@ -54,14 +60,14 @@ def _simple_edges(edges: DataFrame) -> DataFrame:
     )
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    ranked_ends = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("name"))
-        for end in ("source", "target")
-    ]
+def _lowest_neighbours(edges: DataFrame, seed: int | None) -> DataFrame:
+    def ranked(end: str) -> Column:
+        rank = F.lit(0) if seed is None else F.xxhash64(F.lit(seed), end)
+        return F.struct(rank.alias("rank"), F.col(end).alias("name"))
+
     return (
         edges.select(
-            F.least(*ranked_ends).alias("lower"),
+            F.least(ranked("source"), ranked("target")).alias("lower"),
             F.explode(F.array("source", "target")).alias("node"),
         )
         .groupBy("node")
@@ -120,7 +126,9 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
         for _ in range(iterations if size else 0):
             # Adding the shared amount after the step lets every step reuse the same compiled code.
             inflow = (F.col("passed") + shared * F.col("parts")).alias("received")
-            flows, (travelled,) = materialize_measured(_pass_on(received, links), F.sum(inflow))
+            flows, (travelled,) = materialize_measured(
+                _pass_on(received, links), F.sum(inflow), keep=checkpoint
+            )
             received = flows.select("id", "pieces", inflow)
             shared = (1.0 - travelled) / size
     return nodes.join(received, "id", "left").select(

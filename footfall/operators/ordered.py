@@ -45,6 +45,16 @@ def running_max(
     return _running(rows, name, value, order, keys, F.max, F.greatest)
 
 
+def with_previous(
+    rows: DataFrame, name: str, value: str, counter: Column, keys: Sequence[str]
+) -> DataFrame:
+    """Like ``lag``: add the ``value`` of the row with the next lower ``counter`` in the group."""
+    chunked = counter_chunks(rows.withColumn("_counter", counter), "_counter")
+    entry = F.struct("_counter", value)
+    before = _running(chunked, name, entry, ["_counter"], keys, F.max, F.greatest, last_row=-1)
+    return before.withColumn(name, F.col(name)[value]).drop("_counter", CHUNK)
+
+
 def number_rows(rows: DataFrame, name: str, order: Order) -> DataFrame:
     """Number all rows from 1 in an order without ties."""
     return running_sum(range_chunks(rows, order), name, F.lit(1), order).drop(CHUNK)
@@ -68,10 +78,11 @@ def _running(
     keys: Sequence[str],
     aggregate: Callable[[Column], Column],
     combine: Callable[[Column, Column], Column],
+    last_row: int = Window.currentRow,
 ) -> DataFrame:
-    chunk = [*keys, CHUNK]
-    earlier = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    inside = Window.partitionBy(*chunk).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    chunk, first_row = [*keys, CHUNK], Window.unboundedPreceding
+    earlier = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(first_row, -1)
+    inside = Window.partitionBy(*chunk).orderBy(*order).rowsBetween(first_row, last_row)
     carried = (
         rows.groupBy(*chunk)
         .agg(aggregate(value).alias("_total"))

@@ -8,6 +8,9 @@ from footfall.functions.text import has_ipv4_shape
 
 VALIDATED_FIELDS = ("product_id", "local_time", "ip")
 
+# The columns that count the events which break each rule.
+RULE_COUNTS = {"bad_product": "product_id", "bad_time": "local_time", "bad_ip": "ip"}
+
 
 def validity_rules() -> Rules:
     """An event needs a product, a local time in whole seconds and an IPv4-shaped address."""
@@ -24,6 +27,16 @@ def is_invalid() -> Column:
     return breaks_any(validity_rules())
 
 
+def validity_counts() -> list[Column]:
+    """Aggregates: all ``records``, the ``invalid`` ones and the :data:`RULE_COUNTS`."""
+    rules = validity_rules()
+    return [
+        F.count("*").alias("records"),
+        F.count_if(is_invalid()).alias("invalid"),
+        *(F.count_if(rules[rule]).alias(name) for name, rule in RULE_COUNTS.items()),
+    ]
+
+
 def flag_validity(events: DataFrame) -> DataFrame:
     """Add ``reasons``, the broken rules, and ``is_valid``, either ``valid`` or ``invalid``."""
     return events.withColumn("reasons", broken_rules(validity_rules())).withColumn(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.operators.decode import decode
-from footfall.operators.dimensions import members_of, parse_countries
+from footfall.operators.dimensions import members_of, parse_countries, product_history
 from footfall.operators.enrich import with_families
 from footfall.operators.validate import VALIDATED_FIELDS, valid_events
 from footfall.plans.inputs import Inputs
@@ -20,7 +20,10 @@ def dim_date_load(spark: SparkSession, data_dir: str, folder: str | None = None)
 
 
 def calendar_extension(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Add the hours that valid events need but the calendar lacks, and return those hours."""
+    """Grow the date dimension by the hours that valid events fall into, so that they can load.
+
+    Returns the added calendar rows, each with the number of ``events`` that needed it.
+    """
     warehouse = _warehouse(spark, folder)
     if not warehouse.dim_date.exists():
         warehouse.load_calendar()
@@ -29,32 +32,59 @@ def calendar_extension(spark: SparkSession, data_dir: str, folder: str | None =
 
 
 def country_file_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the country file with all its typed fields and flag the malformed lines."""
+    """Inspect the country file before it is loaded.
+
+    Returns every line after the header with its eleven typed fields. A line is ``malformed`` if it
+    has another number of fields or a code that is no integer.
+    """
     return parse_countries(Inputs(spark, data_dir).country_lines).drop("line_text")
 
 
 def dim_territory_load(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Store one territory per code of the country file, plus the unknown member."""
+    """Build the territory dimension from the country file and return it as stored.
+
+    The first line of each two-letter code wins, whatever its case. A member -1 stands for hosts of
+    no country. Doubtful lines are listed in ``country_problems``.
+    """
     warehouse = _warehouse(spark, folder)
     warehouse.load_territories(Inputs(spark, data_dir).country_lines)
     return warehouse.dim_territory.read()
 
 
 def dim_product_load(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Store each product of the JSON dictionary with its newest usable name."""
+    """Build the product dimension from the JSON dictionary files and return it as stored.
+
+    A product takes the name of its newest usable entry. Broken files, ids that are no numbers and
+    names that are no text or too long are kept in ``product_problems``.
+    """
     warehouse = _warehouse(spark, folder)
     warehouse.load_products(Inputs(spark, data_dir).product_files)
     return warehouse.dim_product.read()
 
 
+def product_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every name that a product has had, so that older reports can still be understood.
+
+    A name holds from its ``first_file`` until ``replaced_in_file``, which is null for the current
+    one.
+    """
+    return product_history(Inputs(spark, data_dir).product_files)
+
+
 def dim_browser_upsert(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Add the browser families of valid events to the stored ones, which stay as they are."""
+    """Bring the browser dimension up to date with the topic's valid events, and return all of it.
+
+    Members are only ever added, so a name that was corrected by hand stays.
+    """
     inputs = Inputs(spark, data_dir)
     return _add_families(_warehouse(spark, folder).dim_browser, inputs.browsers, inputs.messages)
 
 
 def dim_os_upsert(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Add the operating systems of valid events to the stored ones, which stay as they are."""
+    """Bring the system dimension up to date with the topic's valid events, and return all of it.
+
+    Members are only ever added, so a name that was corrected by hand stays.
+    """
     inputs = Inputs(spark, data_dir)
     return _add_families(_warehouse(spark, folder).dim_os, inputs.systems, inputs.messages)
 

@@ -9,53 +9,92 @@ from footfall.sources.workspace import new_folder
 
 
 def user_agent_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Classify each distinct user agent into the warehouse's browser and system families."""
+    """Show which browser and system family the load assigns to each distinct user agent.
+
+    The first matching substring rule wins, and ``events`` says how much traffic it decides.
+    """
     return documents.agent_families(Inputs(spark, data_dir).documents)
 
 
 def user_agent_full_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name every user agent's browser, system and device, including apps, crawlers and TVs."""
+    """Describe each distinct user agent in more detail than the warehouse's dimensions do.
+
+    A wider set of rules also names crawlers, in-app browsers and tools, and adds the
+    ``device_kind``, such as phone, television or console.
+    """
     return documents.agent_catalog(Inputs(spark, data_dir).documents)
 
 
 def url_territories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map page hosts to territories, and show the traffic lost to upper case or ports."""
+    """Explain where each page host's traffic is booked.
+
+    Returns a row per host with its territory by the load's literal rule and by a cleaned code.
+    Where the two differ, upper case or a port sends the host's ``events`` to the unknown member.
+    """
     inputs = Inputs(spark, data_dir)
     return documents.host_territories(inputs.documents, inputs.territories)
 
 
 def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive the hash keys of all territory codes, browsers and systems, and flag collisions."""
+    """Check that the 32-bit hash keys tell all members in use apart.
+
+    Returns every territory code, browser and system of the collection with its key, and whether
+    another member of the same dimension ``collides`` with it.
+    """
     return documents.member_keys(Inputs(spark, data_dir).documents)
 
 
 def event_options(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flatten each event's nested product options into rows."""
+    """Unnest the product options, such as alloy or stone, for tools that cannot read arrays.
+
+    Options are numbered from 1 within their document. A document without any gets one row, numbered
+    0.
+    """
     return documents.option_rows(Inputs(spark, data_dir).documents)
 
 
 def option_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which option values shoppers choose for each product, and which reach the cart."""
+    """Learn which variants of a product people want.
+
+    Returns a row per product, option and value, ignoring case and padding, with how often it was
+    selected or put in the cart and its ``share`` among the option's values.
+    """
     return documents.option_popularity(Inputs(spark, data_dir).documents)
 
 
 def address_rule_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure per store what a mail rule and a strict IP rule would reject if switched on."""
+    """Try two stricter validity rules on past data before the load applies them.
+
+    Returns, per store, the mail addresses given and those that are ill-formed, and the IP addresses
+    of the wrong shape or with a group above 255.
+    """
     return documents.address_rules(Inputs(spark, data_dir).documents)
 
 
 def document_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile the text fields for missing values, variety and lengths the warehouse refuses."""
+    """Get to know a collection before loading it, one row per text field.
+
+    Counts nulls, empty texts, distinct values and values over 255 characters, and gives the
+    greatest length.
+    """
     return documents.text_profile(Inputs(spark, data_dir).documents)
 
 
 def document_dedup(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Store the collection without the events that the tracker sent again under a new id."""
+    """Store a clean collection, without the events that the tracker repeated under a new id.
+
+    Of documents equal in all other fields, the one with the lowest id is kept. Returns the main
+    fields of those kept and the number of ``copies`` that each stands for.
+    """
     kept = documents.without_copies(Inputs(spark, data_dir).documents)
     stored = store(kept, folder or new_folder(spark, "documents"), "kept_documents")
     return stored.select("_id", "time_stamp", "device_id", "collection", "product_id", "copies")
 
 
 def store_clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer each store's time zone, and how far visitors' clocks can be trusted for the hour."""
+    """Check the visitors' clocks, on which the hour of a fact depends.
+
+    Returns each store's most common offset from server time, in steps of 15 minutes, with the
+    number of events that agree with it and of those that are a day or more away.
+    """
     return documents.clock_offsets(Inputs(spark, data_dir).documents)

@@ -9,24 +9,38 @@ from footfall.sources.workspace import new_folder
 
 
 def approx_product_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate every product's distinct visitors, which the additive fact table cannot give."""
+    """Tell many views from many visitors, which summed view counts cannot.
+
+    Returns each product's exact views and its distinct devices, estimated to about one percent.
+    """
     return estimates.product_visitors(Inputs(spark, data_dir).documents)
 
 
 def approx_rolling_reach(
     spark: SparkSession, data_dir: str, folder: str | None = None, days: int = 7
 ) -> DataFrame:
-    """Store a small summary per store and day, and estimate a week's visitors from those alone."""
+    """Estimate how many devices each store reached in the ``days`` days up to each day.
+
+    One sketch of bounded size is stored per store and day, and the answer comes from those alone,
+    so other spans need no new pass over the events.
+    """
     summaries = estimates.daily_reach_summaries(Inputs(spark, data_dir).documents)
     stored = store(summaries, folder or new_folder(spark, "reach"), "daily_reach")
     return estimates.rolling_reach(stored, days)
 
 
 def approx_frequent_urls(spark: SparkSession, data_dir: str, min_share: float = 0.002) -> DataFrame:
-    """Find the most requested pages among very many distinct URLs."""
+    """List the URLs with at least ``min_share`` of all requests, without counting every URL.
+
+    A few with more than half that share may be listed too, and ``hits`` is an estimate.
+    """
     return estimates.frequent_urls(Inputs(spark, data_dir).documents, min_share)
 
 
 def approx_ingest_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate daily percentiles of the time that events take to reach the topic."""
+    """Watch how fresh the topic's data is.
+
+    Returns, per day of arrival, the estimated median, 95th and 99th percentile and the exact
+    maximum of the milliseconds from event to record.
+    """
     return estimates.ingest_delays(Inputs(spark, data_dir).messages)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.analytics.topic_health import release_health
 from footfall.operators.constraints import REJECTED, SCREENED_FIELDS, screen
 from footfall.operators.decode import decode
 from footfall.operators.enrich import enrich, with_dimension_keys
@@ -16,24 +17,50 @@ from footfall.warehouse.audits import balance_sheet
 
 
 def decode_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode each message into the twenty typed event fields, flagging broken payloads."""
+    """Turn the topic's raw bytes into typed columns, one row for every record.
+
+    A payload that is no JSON object is flagged ``malformed`` and has only nulls. A single value of
+    the wrong type costs just its own field.
+    """
     return decode(Inputs(spark, data_dir).messages).select(*POSITION, "malformed", *EVENT_FIELDS)
 
 
 def validate_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag every record valid or invalid, and name the rules it breaks."""
+    """Show which records the load would set aside as invalid, and why.
+
+    An event needs a ``product_id``, a ``local_time`` in whole seconds and an IPv4-shaped ``ip``.
+    Every record gets ``is_valid`` and the names of the rules it breaks.
+    """
     events = decode(Inputs(spark, data_dir).messages, VALIDATED_FIELDS)
     return flag_validity(events).select(*POSITION, "is_valid", "reasons")
 
 
+def tracker_release_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace invalid events back to the tracker release that sends them.
+
+    Returns a row per ``api_version`` with its readable records, how many break each validity rule,
+    and when the release was first and last seen.
+    """
+    return release_health(Inputs(spark, data_dir).messages)
+
+
 def enrich_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every valid event its territory, hour, browser and system, and fill in missing URLs."""
+    """Attach dimension keys to the valid events, one row each, as the load does before counting.
+
+    The territory follows from the last label of the page's host (-1 if unknown), the hour from the
+    visitor's clock, and browser and system from the user agent. Null URLs become ``Undefine``.
+    """
     inputs = Inputs(spark, data_dir)
     return enrich(inputs.messages, inputs.territories)
 
 
 def constraint_rejects(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Store the valid events that the fact table would refuse, and return where and why."""
+    """Catch valid events that would break the fact table, before they can fail a whole write.
+
+    Product and store must be 32-bit numbers, product and hour must be known, and URLs may have 255
+    characters. The offenders are stored with their payloads; their positions and reasons are
+    returned.
+    """
     inputs = Inputs(spark, data_dir)
     screened = screen(decode(inputs.messages, LOAD_FIELDS), inputs.products, inputs.calendar)
     rejected = Table(spark, folder or new_folder(spark, "rejects"), REJECTED_TABLE)
@@ -42,7 +69,10 @@ def constraint_rejects(spark: SparkSession, data_dir: str, folder: str | None =
 
 
 def fact_view_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute the fact rows that loading the topic would give, without writing anything."""
+    """Compute the fact rows that loading the topic would give, without writing anything.
+
+    Useful as a dry run after the dictionary or the country file has changed.
+    """
     inputs = Inputs(spark, data_dir)
     events = decode(inputs.messages, (*SCREENED_FIELDS, "user_agent"))
     screened = screen(events, inputs.products, inputs.calendar)
@@ -50,7 +80,11 @@ def fact_view_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_balance_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every record of each partition as invalid, rejected or loaded."""
+    """Prove that the load drops nothing silently.
+
+    Returns a row per partition whose ``records`` equal the sum of the ``invalid``, ``rejected`` and
+    ``loaded`` ones.
+    """
     inputs = Inputs(spark, data_dir)
     events = decode(inputs.messages, SCREENED_FIELDS)
     return balance_sheet(screen(events, inputs.products, inputs.calendar))

@@ -13,9 +13,10 @@ from footfall.warehouse.handover import FactInbox
 
 
 def fact_upsert(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Add the batches' views to the stored facts by grain; a replayed row never counts twice.
+    """Add handed-over view counts to the stored facts by grain, and return the merged table.
 
-    The batches are merged in two runs that both include the middle one, as after a restart.
+    A row that is handed over again counts once, and rows the table cannot hold are quarantined. The
+    batches are merged in two runs that both include the middle one, as after a restart.
     """
     inputs = Inputs(spark, data_dir)
     inbox = FactInbox(spark, folder or new_folder(spark, "warehouse"))
@@ -29,19 +30,31 @@ def fact_upsert(spark: SparkSession, data_dir: str, folder: str | None = None) -
 
 
 def fact_upsert_by_id(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Upsert by fact id as older warehouses do: views add up, the first writer keeps the rest."""
+    """Merge handed-over view counts by fact id, for consumers that rely on ids being unique.
+
+    Views add up and the first writer keeps the other columns. As ids leave the store out, one store
+    can be credited with another's views; :func:`fact_upsert` avoids that.
+    """
     inputs = Inputs(spark, data_dir)
     merged = merge_by_id(inputs.facts, accepted_batch_rows(inputs.fact_batches.distinct()))
     return store(merged, folder or new_folder(spark, "warehouse"), "fact_view_by_id")
 
 
 def fact_batch_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the distinct handed-over rows that break a required column, type or length."""
+    """List the handed-over rows that the fact table cannot hold, once each and with ``reasons``.
+
+    A row needs an id of at most 100 characters, numbers for product and store, and URLs of at most
+    255 characters.
+    """
     return refused_batch_rows(Inputs(spark, data_dir).fact_batches.distinct())
 
 
 def fact_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the five foreign keys of the handed-over rows; count the rows and views at stake."""
+    """Measure what enforcing the foreign keys would cost the handed-over rows.
+
+    Returns a row per dimension: the distinct rows whose key it has and lacks, the views of the
+    latter, and how many different keys are missing.
+    """
     inputs = Inputs(spark, data_dir)
     dimensions = {
         "product": inputs.products,
@@ -54,11 +67,19 @@ def fact_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the fact ids that stand for several grains, whose views an upsert by id would mix."""
+    """Find the ids under which an upsert by id would mix unrelated views.
+
+    Returns each id that stored and acceptable new rows use for several grains, with its number of
+    grains and stores and the views at stake.
+    """
     inputs = Inputs(spark, data_dir)
     return audits.key_conflicts(inputs.facts, inputs.fact_batches)
 
 
 def batch_replay_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find batches that came again after a stop, and the views a plain upsert would double."""
+    """Show the damage that replays would do to a fact table that simply adds whatever arrives.
+
+    Returns a row per batch with its rows as received and without copies, its true and
+    ``excess_views``, and the running total of true views.
+    """
     return audits.replays(Inputs(spark, data_dir).fact_batches)

@@ -16,7 +16,10 @@ from footfall.streaming.visits import LiveSessions, ViewToCart
 def stream_decode(
     spark: SparkSession, data_dir: str, folder: str | None = None, batch_size: int | None = None
 ) -> DataFrame:
-    """Keep a typed copy of the topic, so that later jobs need not parse JSON again."""
+    """Keep a typed copy of the topic, so that later jobs need not parse JSON again.
+
+    Returns one row per record, with ``malformed`` and the twenty event fields.
+    """
     job = DecodedEventLoad(spark, folder or new_folder(spark, "decoded-events"))
     return job.catch_up(Inputs(spark, data_dir).topic, batch_size)
 
@@ -24,7 +27,10 @@ def stream_decode(
 def stream_running_counts(
     spark: SparkSession, data_dir: str, folder: str | None = None, batch_size: int | None = None
 ) -> DataFrame:
-    """Keep live view totals per browser and operating system."""
+    """Feed a live dashboard with the valid events per browser and system so far.
+
+    Each total comes with the latest local time among its events.
+    """
     job = RunningCounts(spark, folder or new_folder(spark, "running-counts"))
     return job.catch_up(Inputs(spark, data_dir).topic, batch_size)
 
@@ -32,7 +38,11 @@ def stream_running_counts(
 def stream_dedup(
     spark: SparkSession, data_dir: str, folder: str | None = None, batch_size: int | None = None
 ) -> DataFrame:
-    """Pass each event id on once, although retries and repeated exports deliver it again."""
+    """Give consumers a stream in which every event id occurs once.
+
+    Returns one original record per id, however much later its copies came. Records without an id
+    are kept in ``without_id``.
+    """
     job = Deduplication(spark, folder or new_folder(spark, "first-copies"))
     return job.catch_up(Inputs(spark, data_dir).topic, batch_size)
 
@@ -40,7 +50,10 @@ def stream_dedup(
 def stream_trending_products(
     spark: SparkSession, data_dir: str, folder: str | None = None, batch_size: int | None = None
 ) -> DataFrame:
-    """Keep the five most viewed products of each day-long window, starting every six hours."""
+    """Follow what is popular right now: the top five products of day-long windows.
+
+    A window starts every six hours, and a view counts by its own time however late it arrives.
+    """
     job = TrendingProducts(spark, folder or new_folder(spark, "trending-products"))
     return job.catch_up(Inputs(spark, data_dir).topic, batch_size)
 
@@ -48,7 +61,11 @@ def stream_trending_products(
 def stream_sessions(
     spark: SparkSession, data_dir: str, folder: str | None = None, batch_size: int | None = None
 ) -> DataFrame:
-    """Build visits from the stream, merging out-of-order events and setting late ones aside."""
+    """Keep the visits up to date while events arrive, even out of order.
+
+    Returns a row per visit, open ones included, with its span, events and product views. Events
+    more than an hour away from their record's time are kept in ``untimely`` instead.
+    """
     job = LiveSessions(spark, folder or new_folder(spark, "live-sessions"))
     return job.catch_up(Inputs(spark, data_dir).topic, batch_size)
 
@@ -56,7 +73,11 @@ def stream_sessions(
 def stream_view_to_cart(
     spark: SparkSession, data_dir: str, folder: str | None = None, batch_size: int | None = None
 ) -> DataFrame:
-    """Match each cart event with the views of its product in the half hour before."""
+    """Measure live how long people look at a product before they put it in the cart.
+
+    Returns each timely cart event with its device's views of that product in the half hour before,
+    and the seconds since the first of them. Views may arrive after their cart.
+    """
     job = ViewToCart(spark, folder or new_folder(spark, "view-to-cart"))
     return job.catch_up(Inputs(spark, data_dir).topic, batch_size)
 
@@ -64,7 +85,11 @@ def stream_view_to_cart(
 def stream_device_state(
     spark: SparkSession, data_dir: str, folder: str | None = None, batch_size: int | None = None
 ) -> DataFrame:
-    """Keep each device's state, such as its last product and an abandoned cart, up to date."""
+    """Keep one current row per device, for example to remind people of an abandoned cart.
+
+    It holds the device's events, first and last time, last product, and whether a cart is still
+    open. Event time decides, so a late event never undoes a newer one.
+    """
     job = DeviceState(spark, folder or new_folder(spark, "device-state"))
     return job.catch_up(Inputs(spark, data_dir).topic, batch_size)
 
@@ -77,7 +102,11 @@ def stream_reject_alerts(
     min_records: int = 10,
     max_invalid_share: float = 0.5,
 ) -> DataFrame:
-    """Count invalid events per hour of arrival, and alert on hours in which most are invalid."""
+    """Notice a broken tracker within the hour.
+
+    Returns each hour of arrival with its invalid events by rule. An hour has an ``alert`` once it
+    has ``min_records`` records of which more than ``max_invalid_share`` are invalid.
+    """
     folder = folder or new_folder(spark, "reject-alerts")
     job = RejectAlerts(spark, folder, min_records, max_invalid_share)
     return job.catch_up(Inputs(spark, data_dir).topic, batch_size)

@@ -3,11 +3,12 @@
 import logging
 import math
 from collections.abc import Mapping
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.analytics import topic_health
 from footfall.operators.enrich import enrich
 from footfall.operators.offsets import group_positions
 from footfall.plans.inputs import Inputs
@@ -17,8 +18,9 @@ from footfall.sources.database import Database
 from footfall.sources.topics import write_segments
 from footfall.sources.workspace import new_folder
 from footfall.streaming.load import InterruptedLoad, InvalidEventLoad, WarehouseLoad
-from footfall.warehouse import archive, audits, publish, quality
+from footfall.warehouse import alerts, archive, audits, publish, quality
 from footfall.warehouse.incremental import IncrementalLoad
+from footfall.warehouse.recovery import RejectRetry
 from footfall.warehouse.star import Warehouse, table_sizes
 
 log = logging.getLogger(__name__)
@@ -27,9 +29,10 @@ log = logging.getLogger(__name__)
 def warehouse_init(
     spark: SparkSession, data_dir: str, folder: str | None = None, reset: bool = False
 ) -> DataFrame:
-    """Create the warehouse, load its static dimensions and count the rows of its seven tables.
+    """Prepare a folder for loading: create its tables and fill calendar, territories and products.
 
-    The set-up runs twice, as it does when a load restarts; the second time adds no row.
+    Loaded rows survive unless ``reset`` is set. The set-up runs twice, as it does when a load
+    restarts, and the result gives each of the seven tables' ``row_count`` afterwards.
     """
     inputs = Inputs(spark, data_dir)
     warehouse = _set_up(inputs, _set_up(inputs, folder, reset).root)
@@ -42,18 +45,21 @@ def warehouse_stream_load(
 ) -> DataFrame:
     """Stream the topic into the star schema and return the stored fact table.
 
-    Every record is either counted as a view or quarantined with its reasons. The job ends when it
-    has caught up; ``python -m footfall load`` runs the same stream without end.
+    Each micro-batch is decoded, checked and keyed. An event that cannot be counted goes with its
+    reasons to ``invalid_table`` or ``rejected_table``; every other one adds 1 to the ``total_view``
+    of its product, territory, hour, system, browser, URLs and store. The job ends when it has
+    caught up; ``python -m footfall load`` runs the same stream without end.
     """
     inputs = Inputs(spark, data_dir)
     return WarehouseLoad(_set_up(inputs, folder)).catch_up(inputs.topic, batch_size)
 
 
 def warehouse_stream_restart(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
-    """Rehearse a crash of the streaming load and count the rows of every table afterwards.
+    """Rehearse a crash of the streaming load, to show that recovery loses and doubles nothing.
 
     The load fails between its second batch's writes and their commit, is restarted, and is then
-    started once more with nothing new. The counts must be those of an undisturbed run.
+    started once more with nothing new. Returns the size of all eight tables and the sum of views,
+    which must be those of an undisturbed run.
     """
     inputs = Inputs(spark, data_dir)
     warehouse = _set_up(inputs, None)
@@ -70,13 +76,21 @@ def warehouse_stream_restart(spark: SparkSession, data_dir: str, batches: int =
 def invalid_table_load(
     spark: SparkSession, data_dir: str, folder: str | None = None, batch_size: int | None = None
 ) -> DataFrame:
-    """Stream every invalid event, with its reasons and original message, into the reject table."""
+    """Keep the unusable part of the stream for inspection, without running the whole load.
+
+    Returns the stored table: each invalid record's position, its load fields exactly as decoded,
+    the rules it broke and its original bytes.
+    """
     job = InvalidEventLoad(spark, folder or new_folder(spark, "invalid-events"))
     return job.catch_up(Inputs(spark, data_dir).topic, batch_size)
 
 
 def warehouse_backfill(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Rebuild the warehouse in one batch from the document collection; return the fact table."""
+    """Fill the warehouse from the document collection in one batch, bypassing the topic.
+
+    Documents pass the same rules as streamed events, and those that fail are kept in
+    ``refused_documents``. Earlier facts are replaced. Returns the new fact table.
+    """
     inputs = Inputs(spark, data_dir)
     warehouse = _set_up(inputs, folder)
     warehouse.rebuild(inputs.documents)
@@ -86,10 +100,10 @@ def warehouse_backfill(spark: SparkSession, data_dir: str, folder: str | None =
 def load_on_new_data(
     spark: SparkSession, data_dir: str, folder: str | None = None, group: str = "loader"
 ) -> DataFrame:
-    """Merge a consumer group's unread records into an existing warehouse; return its facts.
+    """Merge a consumer group's unread records into an existing warehouse; return all its facts.
 
-    The first run takes over the stored tables and the group's positions. Later runs on the same
-    folder write nothing unless new records have arrived.
+    Meant to be scheduled often. The first run takes over the stored tables and the group's
+    positions. Later runs on the same folder write nothing unless new records have arrived.
     """
     inputs = Inputs(spark, data_dir)
     warehouse = Warehouse(spark, folder or new_folder(spark, "warehouse"))
@@ -105,13 +119,26 @@ def load_on_new_data(
     return warehouse.fact_view.read()
 
 
+def rejected_reload(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Load the topic, add the hours that its rejects lack and count those too; return the facts.
+
+    On a later run with a newer dictionary, events of products that were unknown are counted too.
+    """
+    inputs = Inputs(spark, data_dir)
+    warehouse = _set_up(inputs, folder)
+    WarehouseLoad(warehouse).catch_up(inputs.topic)
+    RejectRetry(warehouse).run(extend_calendar=True)
+    return warehouse.fact_view.read()
+
+
 def warehouse_database_publish(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
-    """Publish the stored star schema to a database that enforces its keys; count what it holds.
+    """Copy the stored star schema into a SQL database with primary and foreign keys.
 
-    Rows that the database would refuse are quarantined in the folder. Publishing is done twice to
-    confirm that nothing is left to send. The address comes from ``spark.footfall.database.*``.
+    Rows that the database would refuse are quarantined in the folder first. Publishing is done
+    twice to confirm that nothing is left to send. The address comes from
+    ``spark.footfall.database.*``. Returns each table's size as the database reports it.
     """
     database = Database.from_settings(spark)
     quarantine = folder or new_folder(spark, "left-out")
@@ -122,7 +149,11 @@ def warehouse_database_publish(
 
 
 def warehouse_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the stored rows that break each key, required column, length limit and foreign key."""
+    """Audit a stored star schema against its declared constraints, which Parquet does not enforce.
+
+    Returns a row per table and rule (key, required column, length or foreign key) with the number
+    of rows checked and failed.
+    """
     return audits.integrity(Inputs(spark, data_dir).star, (*DIMENSIONS, FACT_VIEW))
 
 
@@ -132,9 +163,12 @@ def quality_gate(
     folder: str | None = None,
     limits: Mapping[str, float] = quality.DEFAULT_LIMITS,
 ) -> DataFrame:
-    """Check each day of the topic against limits in percent, and store and return the report.
+    """Check each day of arrivals, so that bad data is noticed before it reaches reports.
 
-    A failure is logged; ``python -m footfall quality`` turns it into an exit status.
+    Returns the stored report: a row per day and check, which has ``passed`` if the failing rows
+    stay within the check's limit in percent. Malformed, invalid and repeated records are measured
+    against all records; rejected ones and unknown territories against the valid ones. A failure is
+    logged; ``python -m footfall quality`` turns it into an exit status.
     """
     inputs = Inputs(spark, data_dir)
     checks = quality.daily_checks(
@@ -146,10 +180,36 @@ def quality_gate(
     return verdict.report
 
 
+def health_alerts(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    min_lost: int = 10,
+    max_pending: int = 1_000,
+) -> DataFrame:
+    """Raise alerts for silent partitions, lost offsets, lagging readers and failed quality checks.
+
+    Alerts are kept in the folder, and a run returns only those that are new.
+    """
+    inputs = Inputs(spark, data_dir)
+    records = inputs.records
+    checks = quality.daily_checks(
+        inputs.messages, inputs.territories, inputs.products, inputs.calendar
+    )
+    raised = [
+        alerts.stalled_ingestion(topic_health.hourly_flow(records)),
+        alerts.lost_offsets(topic_health.offset_gaps(records), min_lost),
+        alerts.lagging_consumers(topic_health.consumer_lag(records, inputs.commits), max_pending),
+        alerts.failed_checks(checks),
+    ]
+    return alerts.record_new(reduce(DataFrame.union, raised), folder or new_folder(spark, "alerts"))
+
+
 def event_archive(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Archive the enriched events in one folder per day, and summarize what the archive holds.
+    """Keep enriched events beyond the topic's retention, filed under the date of their local time.
 
     The latest day is then archived again, as a daily run does with a day that was still open.
+    Returns, from the archive itself, each date's events, distinct products and span of time.
     """
     inputs = Inputs(spark, data_dir)
     path = f"{folder or new_folder(spark, 'archive')}/events"
@@ -160,6 +220,19 @@ def event_archive(spark: SparkSession, data_dir: str, folder: str | None = None)
     return archive.archive_summary(stored)
 
 
+def archive_restore(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Archive the events and fill a warehouse from the archive alone; return its fact table.
+
+    This is the way back once the topic has dropped its old records.
+    """
+    inputs = Inputs(spark, data_dir)
+    warehouse = _set_up(inputs, folder)
+    with cached(archive.with_event_date(enrich(inputs.messages, inputs.territories))) as events:
+        stored = archive.archive_days(events, f"{warehouse.root}/archive")
+    archive.restore(stored, warehouse)
+    return warehouse.fact_view.read()
+
+
 def _set_up(inputs: Inputs, folder: str | None, reset: bool = False) -> Warehouse:
     warehouse = Warehouse(inputs.spark, folder or new_folder(inputs.spark, "warehouse"))
     warehouse.set_up(inputs.country_lines, inputs.product_files, reset)

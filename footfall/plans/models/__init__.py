@@ -1 +1 @@
-"""Jobs that train, store and judge models."""
+"""Jobs that train, store and evaluate models."""

@@ -1,4 +1,4 @@
-"""Train, store and judge models. Each job stores its quality report beside its result."""
+"""Train, store and evaluate models. Each job stores its quality report beside its result."""
 
 import logging
 from datetime import date
@@ -22,7 +22,11 @@ log = logging.getLogger(__name__)
 def cart_propensity(
     spark: SparkSession, data_dir: str, folder: str | None = None, cutoff: date = TRAINING_CUTOFF
 ) -> DataFrame:
-    """Learn from visits before the cutoff, then score each later visit's chance of a cart."""
+    """Score, from a visit's first event and the device's past, its chance of filling a cart.
+
+    A logistic regression is learnt from the visits before ``cutoff`` and stored. Returns the later
+    visits with their ``score`` and real outcome.
+    """
     folder = folder or new_folder(spark, "cart-propensity")
     sessions = materialize(propensity.session_features(Inputs(spark, data_dir).documents))
     is_training = F.col("start_ts") < epoch_seconds(cutoff)
@@ -37,7 +41,11 @@ def cart_propensity(
 def product_recommendations(
     spark: SparkSession, data_dir: str, folder: str | None = None, cutoff: date = TRAINING_CUTOFF
 ) -> DataFrame:
-    """Learn from views before the cutoff which ten unseen products to show each device."""
+    """Choose ten products for each device that it has not seen, from the views before ``cutoff``.
+
+    Products viewed close to the device's own come first, and popular ones fill the list. The
+    quality report compares the later hits with those of recommending only what is popular.
+    """
     folder = folder or new_folder(spark, "recommendations")
     views = materialize(recommendations.first_views(Inputs(spark, data_dir).documents, cutoff))
     training = views.where("training")
@@ -52,7 +60,11 @@ def product_recommendations(
 
 
 def visitor_segments(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Learn five groups of devices that behave alike, and store their centres and sizes."""
+    """Sort devices into five groups, such as passers-by and buyers, by k-means.
+
+    Returns each device's visits, views, selections, carts and purchases with its ``segment``. The
+    groups' centres and sizes are stored.
+    """
     activity = materialize(segments.device_activity(Inputs(spark, data_dir).documents))
     segmented = segments.assign_segments(activity)
     folder = folder or new_folder(spark, "segments")
@@ -67,7 +79,11 @@ def traffic_forecast(
     first_day: date = date(2020, 11, 6),
     training_weeks: int = 7,
 ) -> DataFrame:
-    """Learn each store's daily and weekly rhythm, and forecast the next week's hourly views."""
+    """Predict each store's product views for every hour of the week after the training weeks.
+
+    Returns the ``forecast`` beside the ``actual`` views. The quality report compares its error with
+    that of a flat mean.
+    """
     folder = folder or new_folder(spark, "forecast")
     horizon = forecast.Horizon(first_day, training_weeks)
     hourly = materialize(forecast.hourly_views(Inputs(spark, data_dir).documents, horizon))

@@ -9,60 +9,96 @@ from footfall.sources.workspace import new_folder
 
 
 def top_products_daily(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
-    """Report the most viewed products of each day."""
+    """Rank each day's ``top`` products by views over all stores.
+
+    The lower id wins a tie, and a product that the dictionary lacks is listed without a name.
+    """
     inputs = Inputs(spark, data_dir)
     return reports.top_products(inputs.facts, inputs.calendar, inputs.products, top)
 
 
 def region_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total the views by country, sub-region, region and overall."""
+    """Show where in the world the views come from.
+
+    Returns views, distinct products and the share of all views at four values of ``level``:
+    ``country``, ``sub_region``, ``region`` and ``all``.
+    """
     inputs = Inputs(spark, data_dir)
     return reports.region_totals(inputs.facts, inputs.territories)
 
 
 def store_ranking_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the countries by views, and the stores within each country."""
+    """Compare markets, and the stores that serve each of them.
+
+    Returns a row per territory and store with the views and rank of both; ties share a rank. Facts
+    of an unlisted territory count towards the unknown one.
+    """
     inputs = Inputs(spark, data_dir)
     return reports.store_ranking(inputs.facts, inputs.territories)
 
 
 def referrer_host_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which sites send each store its views."""
+    """Break each store's views down by the host that referred them.
+
+    The ``kind`` is ``direct`` without a referring host, ``internal`` if it is the page's own, and
+    ``external`` otherwise.
+    """
     return reports.referrer_shares(Inputs(spark, data_dir).facts)
 
 
 def product_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how each product's views spread over the hours of the day."""
+    """Show at what time of day each product is looked at.
+
+    Returns a row per product with its views in each of the 24 local hours and its ``peak_hour``.
+    """
     inputs = Inputs(spark, data_dir)
     return reports.hour_profiles(inputs.facts, inputs.calendar)
 
 
 def weekday_hour_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each store a full grid of views by weekday and hour."""
+    """Draw up each store's weekly rhythm, for example to plan campaigns or maintenance.
+
+    Every store gets all 168 hours of the week, with their views and the mean per such weekday in
+    the period that the facts cover.
+    """
     inputs = Inputs(spark, data_dir)
     return reports.weekday_grid(inputs.facts, inputs.calendar)
 
 
 def browser_os_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report views by browser and operating system for each hour of the day."""
+    """Show how the mix of browsers and systems shifts over the day.
+
+    Returns a row per local hour, browser and system, with its views and its share of that hour.
+    """
     inputs = Inputs(spark, data_dir)
     return reports.platform_hours(inputs.facts, inputs.calendar, inputs.browsers, inputs.systems)
 
 
 def product_weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track each product's views from week to week."""
+    """Spot products that are rising or fading.
+
+    Returns a row per product and week, starting on Monday, with its views, the ``growth`` on the
+    calendar week before and the total so far.
+    """
     inputs = Inputs(spark, data_dir)
     return reports.weekly_trend(inputs.facts, inputs.calendar)
 
 
 def unviewed_products(spark: SparkSession, data_dir: str, days: int = 28) -> DataFrame:
-    """List the dictionary's products that nobody has viewed lately."""
+    """Find candidates for removal: products without a fact in the last ``days`` days of the data.
+
+    Each comes with the date on which it was last viewed, if ever, and its earlier views.
+    """
     inputs = Inputs(spark, data_dir)
     return reports.unviewed_products(inputs.facts, inputs.calendar, inputs.products, days)
 
 
 def flat_view_export(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Join the facts to all five dimensions and store one wide table for reporting tools."""
+    """Store the star as one wide table, for reporting tools that cannot join.
+
+    Every fact appears once with the names of its members, which are null where a dimension lacks
+    one. A new export replaces the last.
+    """
     inputs = Inputs(spark, data_dir)
     wide = reports.flat_view(inputs.facts, inputs.star)
     return store(wide, folder or new_folder(spark, "export"), "flat_view")

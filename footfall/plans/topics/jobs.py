@@ -19,10 +19,11 @@ from footfall.streaming.relay import Relay
 def document_export(
     spark: SparkSession, data_dir: str, folder: str | None = None, export_name: str = "export"
 ) -> DataFrame:
-    """Write every document as one JSON message, and return the messages parsed back.
+    """Feed the topic from the collection: one JSON message per document, without a key.
 
-    An export counts only once it is complete, and one of the same name is not made again.
-    ``python -m footfall export`` sends the same messages to Kafka.
+    An export counts only once it is complete, and one of the same name is not made again. Returns
+    the stored messages with their fields parsed back. ``python -m footfall export`` sends the same
+    messages to Kafka.
     """
     messages = Table(spark, folder or new_folder(spark, "export"), MESSAGES)
     messages.append(encode_documents(spread(Inputs(spark, data_dir).documents, "_id")), export_name)
@@ -30,12 +31,20 @@ def document_export(
 
 
 def document_pages(spark: SparkSession, data_dir: str, page_size: int = 1_000) -> DataFrame:
-    """Cut the collection into stable ranges of ids, so that an export can be split and resumed."""
+    """Plan an export in pieces that can run in parallel or be repeated on their own.
+
+    Returns consecutive id ranges of ``page_size`` documents. Unlike paging by skip and limit, they
+    neither overlap nor leave a document out.
+    """
     return documents.key_ranges(Inputs(spark, data_dir).documents, page_size)
 
 
 def export_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare collection and topic: which documents were never sent, or sent more than once."""
+    """Check that an export delivered each document exactly once.
+
+    Every id of the collection or the topic gets its number of messages and of distinct payloads,
+    and a status: ``missing``, ``once``, ``repeated`` or ``topic_only``.
+    """
     inputs = Inputs(spark, data_dir)
     return documents.reconcile(inputs.documents, inputs.messages)
 
@@ -48,7 +57,11 @@ def topic_relay(
     group: str = "relay",
     target_topic: str = "airflow",
 ) -> DataFrame:
-    """Copy a group's unread messages to a second topic, ``batch_size`` per pull; return them."""
+    """Forward what a consumer group has not read yet to another topic, ``batch_size`` per pull.
+
+    Payloads pass unchanged, null ones are skipped, and the group's positions move only after the
+    messages are stored. Returns the forwarded messages with their source positions.
+    """
     inputs = Inputs(spark, data_dir)
     relay = Relay(spark, folder or new_folder(spark, "relay"), target_topic)
     relay.positions.start_from(group_positions(inputs.commits, group))
@@ -61,33 +74,73 @@ def bounded_pull(
     start: date | datetime = date(2020, 12, 1),
     end: date | datetime = date(2020, 12, 8),
 ) -> DataFrame:
-    """Pull each partition's messages between its first offsets at two times, to reprocess them."""
+    """Fetch the raw messages of a period, for example to examine an incident.
+
+    As with Kafka's lookup by time, each partition is read from its first offset at or after
+    ``start`` up to its first at or after ``end``, whatever the times in between. Null payloads are
+    left out.
+    """
     records = Inputs(spark, data_dir).records
     pulled = within_ranges(records, ranges_between(records, start, end))
     return pulled.where(F.col("payload").isNotNull()).select(*POSITION, "appended_at", "payload")
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many offsets and records each consumer group is behind in each partition."""
+    """Tell whether the topic's readers are keeping up.
+
+    Returns a row per group and partition with its last committed position, the offsets and records
+    still ahead of it, and the time of the oldest record that waits.
+    """
     inputs = Inputs(spark, data_dir)
     return topic_health.consumer_lag(inputs.records, inputs.commits)
 
 
+def consumer_rewinds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the commits after which a consumer group read records a second time.
+
+    Returns each commit that lowered a position, with the ``offsets_back``, or that withdrew it.
+    """
+    return topic_health.rewinds(Inputs(spark, data_dir).commits)
+
+
 def topic_flow_monitor(spark: SparkSession, data_dir: str, stall_hours: int = 2) -> DataFrame:
-    """Report each partition's hourly volume, and the silences that should raise an alert."""
+    """Notice when a partition stops receiving data.
+
+    Returns records and bytes per partition and hour, and the ``silent_hours`` that follow. An hour
+    followed by ``stall_hours`` or more of them is marked ``stalled``.
+    """
     return topic_health.hourly_flow(Inputs(spark, data_dir).records, stall_hours)
 
 
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the ranges of lost offsets, which the streaming load passes over without failing."""
+    """Make data loss visible, because the load skips missing offsets without complaint.
+
+    Returns each run of offsets without a record, its length, and the time of the record after it.
+    """
     return topic_health.offset_gaps(Inputs(spark, data_dir).records)
 
 
 def late_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how far events arrive out of order, to choose how long a stream should wait."""
+    """Give the evidence for choosing a watermark.
+
+    An event is late by how far it trails the newest one before it in its partition. Returns, per
+    partition, how many would be lost by waiting a minute, ten minutes, an hour or a day.
+    """
     return topic_health.lateness(Inputs(spark, data_dir).messages)
 
 
+def resend_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check whether repeated messages are true copies, before all but one of them are dropped.
+
+    Returns the event ids whose messages disagree, with the fields in which they do.
+    """
+    return topic_health.resend_differences(Inputs(spark, data_dir).messages)
+
+
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which fields and JSON types really arrive, so that changes in the tracker are seen."""
+    """Notice changes in the tracker that decoding would hide, such as renamed or retyped fields.
+
+    Returns a row per top-level field and JSON type with its records, when it was first and last
+    seen, and whether the event schema has ``declared`` it.
+    """
     return topic_health.schema_drift(Inputs(spark, data_dir).messages)

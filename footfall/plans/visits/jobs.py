@@ -9,32 +9,55 @@ from footfall.plans.inputs import Inputs
 
 
 def visit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut each device's events into visits at pauses of more than half an hour."""
+    """Group each device's events into visits, which end at a pause of more than half an hour.
+
+    Returns a row per visit with its span, its events and product views, whether it led to a
+    purchase, its store, and its first and last page. Events without a device or a plausible time
+    are left out.
+    """
     return visits.visits(Inputs(spark, data_dir).documents)
 
 
 def purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the visits that go, in order, from product view to cart, checkout and purchase."""
+    """Show at which step each store loses its customers.
+
+    Counts the visits that reach a product view, then the cart, then checkout, then a purchase, in
+    that order; ``conversion`` is the share of viewing visits that get through.
+    """
     return visits.purchase_funnel(Inputs(spark, data_dir).documents)
 
 
 def session_paths(spark: SparkSession, data_dir: str, top: int = 100) -> DataFrame:
-    """Find the most common routes that visits take through the shop."""
+    """Rank the ``top`` sequences of event kinds that visits follow, such as ``search>checkout``.
+
+    A kind that repeats directly is written once. Each path comes with its visits and their share.
+    """
     return paths.common_paths(Inputs(spark, data_dir).documents, top)
 
 
 def campaign_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Credit each purchase to the last campaign its device came through in the week before."""
+    """Decide which campaign earned each purchase, by the last-touch rule.
+
+    A purchase goes to the device's latest event with a ``utm_source`` in the seven days up to it.
+    Without one, its campaign columns are null.
+    """
     return visits.last_touches(Inputs(spark, data_dir).documents)
 
 
 def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many devices come back in each week after their first."""
+    """Measure loyalty: what share of each week's new devices is active in each later week.
+
+    Returns a row per ``cohort_week`` and ``weeks_later`` in which any of them was seen.
+    """
     return visits.retention(Inputs(spark, data_dir).documents)
 
 
 def recommendation_effect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare visits with and without shown recommendations, store by store."""
+    """Estimate whether showing recommendations leads to more carts.
+
+    Visits are grouped by whether their first event showed them. Returns, per store, the size and
+    cart rate of both groups, the ratio of the rates, and how often a recommendation was followed.
+    """
     return visits.recommendation_effect(Inputs(spark, data_dir).documents)
 
 
@@ -44,40 +67,67 @@ def traffic_anomalies(
     first_day: date = date(2020, 11, 6),
     last_day: date = date(2020, 12, 31),
 ) -> DataFrame:
-    """Flag the days on which a store's traffic is far from its usual level."""
+    """Point out sales and outages: days of the period on which a store's events are unusual.
+
+    A day is listed if it lies more than five median deviations from the store's median day.
+    """
     return anomalies.unusual_days(Inputs(spark, data_dir).documents, first_day, last_day)
 
 
 def crawler_devices(
     spark: SparkSession, data_dir: str, events_per_minute: int = audiences.CRAWLER_EVENTS_PER_MINUTE
 ) -> DataFrame:
-    """Find the automated devices that inflate view counts."""
+    """List the devices that are no people, so that analyses can leave them out.
+
+    A device counts if its user agent calls it a bot or if it sends ``events_per_minute`` events
+    within one clock minute.
+    """
     return audiences.crawler_report(Inputs(spark, data_dir).documents, events_per_minute)
 
 
 def co_viewed_products(spark: SparkSession, data_dir: str, min_sessions: int = 3) -> DataFrame:
-    """Find the pairs of products that people view in the same visit."""
+    """Find products that people compare: pairs viewed together in at least ``min_sessions`` visits.
+
+    A ``lift`` above 1 means that the pair meets more often than its popularity explains. Crawlers
+    are left out.
+    """
     return audiences.co_viewed(Inputs(spark, data_dir).documents, min_sessions)
 
 
 def similar_audiences(
     spark: SparkSession, data_dir: str, min_devices: int = 3, min_similarity: float = 0.2
 ) -> DataFrame:
-    """Find the pairs of products that are viewed by largely the same devices."""
+    """Find products that appeal to the same people, even across visits.
+
+    Returns every pair whose sets of viewing devices have ``min_devices`` members and a Jaccard
+    similarity of ``min_similarity`` or more. Crawlers are left out.
+    """
     documents = Inputs(spark, data_dir).documents
     return audiences.similar_audiences(documents, min_devices, min_similarity)
 
 
 def visitor_identities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the devices that belong to one visitor through shared accounts and mail addresses."""
+    """Recognise one person on several devices.
+
+    Devices are linked by a shared account or mail address, also through other devices. Each gets
+    the lowest device id of its group as ``visitor_id``, and the group's size.
+    """
     return audiences.visitors(Inputs(spark, data_dir).documents)
 
 
 def page_importance(spark: SparkSession, data_dir: str, iterations: int = 20) -> DataFrame:
-    """Rank the shop's pages by how visitors move between them."""
+    """Find the pages that the shop's navigation leads to, by PageRank.
+
+    A move from referrer to page within one host is a link, weighted by how often it was made.
+    Returns each page's ``score`` and the moves into it. The scores sum to 1.
+    """
     return pages.importance(Inputs(spark, data_dir).documents, iterations)
 
 
 def click_depth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find how many clicks each page lies from a home page, and the pages never reached."""
+    """Find pages that are buried or cut off.
+
+    A page's ``depth`` is the fewest observed moves that lead to it from any home page, and null if
+    there is no such route.
+    """
     return pages.click_depths(Inputs(spark, data_dir).documents)

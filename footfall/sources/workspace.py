@@ -3,6 +3,7 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -52,12 +53,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_measured(rows: DataFrame, *measures: Column) -> tuple[DataFrame, list]:
-    """Like :func:`materialize`, also returning aggregates that were taken during the write."""
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize` and quicker, but the optimizer does not learn the rows' size."""
+    spark = rows.sparkSession
+    folder = shared_folder(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
+    return rows.checkpoint()
+
+
+def materialize_measured(
+    rows: DataFrame, *measures: Column, keep: Callable[[DataFrame], DataFrame] = materialize
+) -> tuple[DataFrame, list]:
+    """Store rows with ``keep``; return them and aggregates that were taken during the write."""
     observation = Observation()
     names = [f"measure_{place}" for place in range(len(measures))]
     named = [measure.alias(name) for measure, name in zip(measures, names, strict=True)]
-    stored = materialize(rows.observe(observation, *named))
+    stored = keep(rows.observe(observation, *named))
     values = observation.get
     return stored, [values[name] for name in names]
 

@@ -12,13 +12,11 @@ from footfall.operators.decode import decode
 from footfall.operators.enrich import with_families
 from footfall.operators.ordered import top_per_group
 from footfall.operators.sessions import CART, PURCHASE, VIEW, is_kind, tracked
-from footfall.operators.validate import VALIDATED_FIELDS, is_invalid, valid_events, validity_rules
+from footfall.operators.validate import RULE_COUNTS, VALIDATED_FIELDS, valid_events, validity_counts
 from footfall.schema import TableSpec
 from footfall.sources.tables import Table, UpsertTable
 from footfall.streaming.job import LARGE_STATE, BatchId, StreamJob
 
-_RULE_COUNTS = {"bad_product": "product_id", "bad_time": "local_time", "bad_ip": "ip"}
-
 
 class RunningAggregate(StreamJob):
     """A job that upserts the groups each batch has changed into the table declared by ``spec``."""
@@ -143,7 +141,7 @@ class RejectAlerts(RunningAggregate):
         "hourly_rejects",
         {
             "hour_start": "timestamp",
-            **dict.fromkeys(["records", "invalid", *_RULE_COUNTS], "bigint"),
+            **dict.fromkeys(["records", "invalid", *RULE_COUNTS], "bigint"),
         },
         key=("hour_start",),
     )
@@ -157,15 +155,10 @@ class RejectAlerts(RunningAggregate):
         self.alerts = Table(spark, root, TableSpec("alerts", self.spec.columns, self.spec.key))
 
     def transform(self, records: DataFrame) -> DataFrame:
-        rules = validity_rules()
         return (
             decode(records, VALIDATED_FIELDS)
             .groupBy(hour_start(F.unix_seconds("appended_at")).alias("hour_start"))
-            .agg(
-                F.count("*").alias("records"),
-                F.count_if(is_invalid()).alias("invalid"),
-                *(F.count_if(rules[rule]).alias(name) for name, rule in _RULE_COUNTS.items()),
-            )
+            .agg(*validity_counts())
         )
 
     def write_batch(self, rows: DataFrame, batch: BatchId) -> None:

@@ -112,6 +112,12 @@ class Warehouse:
         tables = [self.fact_view, *self.static_tables, self.dim_browser, self.dim_os]
         return {table.spec.name: table.read() for table in tables}
 
+    def create_views(self) -> None:
+        """Let Spark SQL query the tables, as they are now, by their names."""
+        quarantines = {t.spec.name: t.read() for t in (self.invalid_table, self.rejected_table)}
+        for name, rows in {**self.read_star(), **quarantines}.items():
+            rows.createOrReplaceTempView(name)
+
     def set_up(
         self, country_lines: DataFrame, product_files: DataFrame, reset: bool = False
     ) -> None:
@@ -170,15 +176,19 @@ class Warehouse:
         )
 
     def load(self, records: DataFrame, label: str) -> None:
-        """Count or quarantine every record. Loading a label again changes no table twice.
+        """Decode a topic's records and load them as in :meth:`load_events`."""
+        self.load_events(decode(records, LOAD_FIELDS), label)
+
+    def load_events(self, events: DataFrame, label: str) -> None:
+        """Count or quarantine every decoded record. Loading a label again changes no table twice.
 
         The facts are written last, so they never point to a missing member, and their label
         shows that the whole load is done.
         """
         if self.fact_view.has(label):
             return
-        events = self._screen(decode(records.select(*POSITION, "payload"), LOAD_FIELDS))
-        with cached(_without_bulk(events, "payload", "user_agent", "ip")) as batch:
+        screened = self._screen(events.select(*POSITION, "payload", *LOAD_FIELDS))
+        with cached(_without_bulk(screened, "payload", "user_agent", "ip")) as batch:
             browsers, systems = _take_stock(batch, f"Load {label}")
             invalid, rejected = (batch.where(batch.outcome == name) for name in (INVALID, REJECTED))
             side_by_side(
@@ -191,7 +201,12 @@ class Warehouse:
             self.fact_view.add(count_views(batch), label)
 
     def rebuild(self, documents: DataFrame) -> None:
-        """Replace the facts, browsers and systems by those of a whole document collection."""
+        """Replace the facts, browsers and systems by those of a whole document collection.
+
+        The rejects of the replaced loads go with them, so that no retry counts them on top.
+        """
+        if self.rejected_table.labels():
+            self.rejected_table.clear()
         events = documents_as_events(spread(documents, "_id")).select("_id", *LOAD_FIELDS)
         with cached(_without_bulk(self._screen(events), "user_agent", "ip")) as batch:
             browsers, systems = _take_stock(batch, "Rebuild")

@@ -68,7 +68,10 @@ def test_backfill_reads_a_dump(spark, run, folder):
     [
         ("export --documents {dir}/dump.json --target {dir}/output", "messages"),
         ("relay --source {dir}/topic --target copy --folder {dir}/output --once", "relayed"),
-        ("stream decoded-events --source {dir}/topic --folder {dir}/output --once", "decoded_events"),
+        (
+            "stream decoded-events --source {dir}/topic --folder {dir}/output --once",
+            "decoded_events",
+        ),
     ],
 )
 def test_commands_that_copy_every_event(spark, run, folder, line, table):
@@ -81,3 +84,31 @@ def test_jobs_are_listed_and_take_parameters(spark, run, shop_data, folder, caps
     assert "top_products_daily" in capsys.readouterr().out
     run(f"run top_products_daily --data {shop_data} --set top=2 --output {folder}")
     assert_rows(spark.read.parquet(folder).select("place").distinct(), [(1,), (2,)])
+
+
+def test_a_job_is_described_with_its_parameters(run, capsys):
+    assert run("jobs unviewed_products") == 0
+    assert "--set days=...  (default: 28)" in capsys.readouterr().out
+
+
+def test_a_new_product_is_retried_compacted_and_queried(spark, run, tmp_path, capsys):
+    run(f"load --source {{dir}}/topic {SET_UP} --once")
+    (tmp_path / "products.json").write_text('{"99": "Brooch"}')
+    run(f"init {SET_UP}")
+    run("retry --warehouse {dir}/output")
+    assert "0 events remain rejected" in capsys.readouterr().out
+    run("compact --warehouse {dir}/output")
+    query = "SELECT product_name, total_view FROM fact_view JOIN dim_product USING (product_id)"
+    places = ["--warehouse", f"{tmp_path}/output", "--output", f"{tmp_path}/result"]
+    assert cli.main(["sql", query, *places], spark) == 0
+    assert_rows(spark.read.parquet(f"{tmp_path}/result"), [("Brooch", 1), ("Ring", 2)])
+
+
+def test_an_archive_restores_the_facts_once(spark, run, folder):
+    places = "--warehouse {dir}/output --archive {dir}/archive"
+    run(f"init {SET_UP}")
+    run(f"archive --source {{dir}}/topic {places} --first-day 2020-12-07 --last-day 2020-12-07")
+    run(f"restore {places}")
+    with pytest.raises(SystemExit, match="count twice"):
+        run(f"restore {places}")
+    assert_two_french_views(spark, folder)

@@ -1,4 +1,4 @@
-"""Models are judged on held-out data, with measures computed here and not by the library."""
+"""Models are measured on held-out data, with measures computed here and not by the library."""
 
 import math
 from collections import Counter, defaultdict
@@ -29,7 +29,9 @@ def with_other_future(data_of):
 
     def build(seconds):
         extra = [
-            made_up.event(_id=f"x{n}", device_id="new", time_stamp=seconds + 60 * n, collection=kind)
+            made_up.event(
+                _id=f"x{n}", device_id="new", time_stamp=seconds + 60 * n, collection=kind
+            )
             for n, kind in enumerate(made_up.KINDS * 5)
         ]
         return data_of(behavior_docs=made_up.awkward_tables()["behavior_docs"] + extra)
@@ -93,14 +95,14 @@ def test_recommendations_beat_the_most_popular_products(spark, large_shop_data,
     lists = checked_lists(jobs.product_recommendations(spark, large_shop_data, folder), seen)
     devices = Counter(product for products in seen.values() for product in products)
     ranking = sorted(devices, key=lambda product: (-devices[product], product))
-    judged = [device for device in seen if later[device] - seen[device]]
-    hits = sum(bool(lists[device] & later[device]) for device in judged)
+    tested = [device for device in seen if later[device] - seen[device]]
+    hits = sum(bool(lists[device] & later[device]) for device in tested)
     popular_hits = sum(
         not later[device].isdisjoint(islice((p for p in ranking if p not in seen[device]), 10))
-        for device in judged
+        for device in tested
     )
     assert hits >= 1.1 * popular_hits
-    expected = len(judged), hits / len(judged), popular_hits / len(judged)
+    expected = len(tested), hits / len(tested), popular_hits / len(tested)
     assert tuple(reported(spark, folder)) == pytest.approx(expected)
 
 

@@ -7,6 +7,7 @@ from itertools import accumulate, combinations
 import pytest
 from pyspark.sql import functions as F
 
+from footfall import sizing
 from footfall.operators import ordered, overlap
 from footfall.operators.joins import lookup, with_group_totals
 from footfall.operators.offsets import offset_ranges, within_ranges
@@ -61,7 +62,7 @@ def test_group_totals_let_a_hot_group_be_split(settings, skewed):
 def test_running_values_carry_across_chunks(spark, chunking):
     rng = random.Random(3)
     groups = {
-        key: [(place, rng.randrange(-50, 50)) for place in sorted(rng.sample(range(-99, 400), size))]
+        key: [(n, rng.randrange(-50, 50)) for n in sorted(rng.sample(range(-99, 400), size))]
         for key, size in {"hot": 200, "single": 1, "few": 9}.items()
     }
     rows = small_frame(
@@ -84,6 +85,29 @@ def test_running_values_carry_across_chunks(spark, chunking):
         assert_rows(result.select("key", "place", "value", "total"), expected)
 
 
+def test_the_previous_value_is_found_across_chunks(spark):
+    places = [-70_000, -1, 0, 1, 65_535, 65_536, 10**12]
+    values = [5, None, 3, 9, None, 1, 2]
+    rows = small_frame(
+        spark,
+        [("other", 7, 7), *(("key", *entry) for entry in zip(places, values, strict=True))],
+        {"key": "string", "place": "bigint", "value": "bigint"},
+    )
+    result = ordered.with_previous(rows, "previous", "value", F.col("place"), ["key"])
+    expected = [(7, None), *zip(places, [None, *values], strict=False)]
+    assert_rows(result.select("place", "previous"), expected)
+
+
+def test_only_a_scan_with_too_few_splits_is_spread(spark, skewed, monkeypatch):
+    monkeypatch.setattr(sizing, "core_count", lambda _: 8)
+    for size in (0, 100_000, 100 * sizing.MEBIBYTE, 10**14):
+        assert sizing.spread(skewed, "id", size) is skewed
+    spread = sizing.spread(skewed, "id", 3 * sizing.MEBIBYTE)
+    tasks = spread.groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) == 8
+    assert sum(rows for _, rows in tasks) == skewed.count()
+
+
 def test_many_offset_ranges_are_joined_with_the_same_result(spark, awkward_data):
     records = Inputs(spark, awkward_data).records
     middle = records.where(F.col("record_offset").between(100_000, 150_000))

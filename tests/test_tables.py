@@ -77,6 +77,24 @@ def test_compaction_keeps_sums_and_labels(spark, folder, rows, monkeypatch):
     assert_rows(table.read(), expected)
 
 
+def test_an_append_never_rewrites_large_parts(spark, folder, rows, monkeypatch):
+    monkeypatch.setattr(tables, "PARTS_PER_COMPACTION", 2)
+    monkeypatch.setattr(tables, "MAX_COMPACTION_BYTES", 100)
+    table = Table(spark, folder, COUNTS)
+    for label in "abc":
+        table.append(rows((label, 1)), label)
+    assert [part.label for part in table.parts()] == ["a", "b", "c"]
+
+
+@pytest.mark.parametrize("names", [[], ["only"], ["a,b", "c}", "d e"]])
+def test_a_folder_lists_any_names(spark, tmp_path, names):
+    parent = tmp_path / "odd, {name}"
+    parent.mkdir()
+    for name in names:
+        (parent / name).mkdir()
+    assert sorted(workspace.Folder(spark, str(parent)).names()) == names
+
+
 def test_upserts_keep_the_latest_row_even_if_it_has_nulls(spark, folder, rows):
     table = UpsertTable(spark, folder, COUNTS)
     table.append(rows(("a", 9), ("b", 1), (None, 1)), "first")

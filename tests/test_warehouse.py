@@ -15,6 +15,7 @@ from footfall.schema import DIMENSIONS, FACT_VIEW
 from footfall.sources.tables import Table
 from footfall.warehouse import archive, audits
 from footfall.warehouse.handover import FactInbox
+from footfall.warehouse.recovery import RejectRetry
 from footfall.warehouse.star import Warehouse, table_sizes
 from tests import made_up
 from tests.comparing import assert_as_stated, assert_rows, rows_of
@@ -63,6 +64,7 @@ def files_in(folder):
     [
         "warehouse_stream_load",
         "warehouse_backfill",
+        "archive_restore",
         "fact_upsert",
         "flat_view_export",
         "dim_territory_load",
@@ -162,3 +164,40 @@ def test_archiving_a_day_again_touches_no_other_day(spark, shop_with, folder):
     assert_rows(stored, rows_of(events))
     with pytest.raises(archive.ArchiveMismatchError):
         archive.check_counts(events, stored.where("record_offset > 0"))
+
+
+def test_a_retry_counts_each_recovered_event_once(spark, data_of, folder, crash_before_writing):
+    def shop_selling(*products):
+        files = [{"file_no": number, "body": f'{{"{number}": "Ring"}}'} for number in products]
+        records = made_up.records(event(product_id=name) for name in ("7", "8", "8", "9", "x"))
+        return data_of(topic_records=records, country_lines=COUNTRY_LINES, product_files=files)
+
+    jobs.warehouse_stream_load(spark, shop_selling(7), folder)
+    warehouse = Warehouse(spark, folder)
+    warehouse.load_products(Inputs(spark, shop_selling(8)).product_files)
+    crash_before_writing("fact_view", RejectRetry(warehouse).run)
+    warehouse.load_products(Inputs(spark, shop_selling(9)).product_files)
+    for _ in range(2):
+        retry = RejectRetry(warehouse)
+        retry.run()
+        facts = warehouse.fact_view.read()
+        assert_rows(facts.select("product_id", "total_view"), [(7, 1), (8, 2), (9, 1)])
+        assert_rows(retry.open_rejects().select("product_id"), [("x",)])
+
+
+def test_a_retry_adds_nothing_to_a_backfill(spark, awkward_data, folder):
+    jobs.rejected_reload(spark, awkward_data, folder)
+    rebuilt = rows_of(jobs.warehouse_backfill(spark, awkward_data, folder))
+    warehouse = Warehouse(spark, folder)
+    RejectRetry(warehouse).run()
+    assert_rows(warehouse.fact_view.read(), rebuilt)
+
+
+def test_an_alert_is_raised_once(spark, shop_with, folder):
+    def raised(*events):
+        alerts = jobs.health_alerts(spark, shop_with(*events), folder)
+        return alerts.select("alert", "subject", "amount")
+
+    broken = event(ip="")
+    assert_rows(raised(broken), [("quality_failed", "invalid", 1)])
+    assert_rows(raised(broken, broken, event(store_id="")), [("quality_failed", "rejected", 1)])
