@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.sizing import fits_broadcast
+from footfall.sizing import estimated_bytes, fits_broadcast, input_bytes
 
-SALTS = 16
+MAX_SALTS = 64
 
 _SALT = "_salt"
 
@@ -17,15 +17,17 @@ def lookup(
 ) -> DataFrame:
     """Join many rows to a much smaller table; ``how`` is ``inner`` or one of the left joins.
 
-    The table is broadcast only if its size allows it. Otherwise it is repeated :data:`SALTS`
-    times and each key's rows are spread over the copies; adaptive execution splits any share that
-    is still too large. The salt comes from the input partition, so a retried task sends its rows
-    to the same place.
+    The table is broadcast only if its size allows it. Otherwise each key's rows are spread over
+    copies of it, which together stay below a quarter of the input's size; adaptive execution
+    splits any share that is still too large. The salt comes from the input partition, so a retried
+    task sends its rows to the same place.
     """
     if fits_broadcast(dimension):
         return rows.join(F.broadcast(dimension), list(keys), how)
-    salted = rows.withColumn(_SALT, F.spark_partition_id() % SALTS)
-    copies = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    affordable = input_bytes(rows) // (4 * estimated_bytes(dimension) + 1)
+    salts = max(1, min(MAX_SALTS, affordable))
+    salted = rows.withColumn(_SALT, F.spark_partition_id() % salts)
+    copies = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted.join(copies, [*keys, _SALT], how).drop(_SALT)
 
 

@@ -16,7 +16,13 @@ MIN_SPLIT_BYTES = 4 * MEBIBYTE
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size of the rows. It derives from file sizes and is huge if unknown."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return _size_of(rows._jdf.queryExecution().optimizedPlan())
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the largest table that the rows come from, which joins do not inflate."""
+    tables = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return max(_size_of(tables.apply(place)) for place in range(tables.size()))
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -45,3 +51,7 @@ def spread(rows: DataFrame, key: str, size: int | None = None) -> DataFrame:
     size = estimated_bytes(rows) if size is None else size
     tasks, splits = task_count(rows.sparkSession, size), size // MIN_SPLIT_BYTES + 1
     return rows.repartition(tasks, key) if tasks >= 2 * splits else rows
+
+
+def _size_of(plan) -> int:
+    return int(str(plan.stats().sizeInBytes()))

@@ -14,6 +14,11 @@ def spark():
         "local[*]",
         {
             "spark.driver.memory": "4g",
+            # Thousands of tiny queries gain more from quick starts than from peak speed.
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            "spark.buffer.pageSize": "1m",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.ui.explainMode": "simple",
             "spark.log.level": "OFF",
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             "spark.sql.shuffle.partitions": "8",
@@ -52,6 +57,18 @@ def like_a_cluster(settings):
     )
 
 
+@pytest.fixture
+def small_skew_limits(like_a_cluster, settings):
+    """Let adaptive execution split the hot keys of small data."""
+    settings(
+        {
+            "spark.sql.shuffle.partitions": "40",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        }
+    )
+
+
 @pytest.fixture(scope="session")
 def shop_data():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")

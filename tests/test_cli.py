@@ -1,8 +1,10 @@
 import json
+from pathlib import Path
 
 import pytest
 
 from footfall import cli
+from footfall.plans.catalog import all_jobs
 from footfall.sources.database import Database
 from footfall.warehouse.publish import published_sizes
 from footfall.warehouse.star import Warehouse
@@ -112,3 +114,8 @@ def test_an_archive_restores_the_facts_once(spark, run, folder):
     with pytest.raises(SystemExit, match="count twice"):
         run(f"restore {places}")
     assert_two_french_views(spark, folder)
+
+
+def test_the_readme_names_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in all_jobs() if f"`{name}`" not in readme] == []

@@ -43,15 +43,16 @@ def test_salting_spreads_a_hot_key(spark, skewed):
     assert max(hot_rows for _, hot_rows in tasks) < 20_000 / 3
 
 
-@pytest.mark.usefixtures("like_a_cluster")
-def test_group_totals_let_a_hot_group_be_split(settings, skewed):
-    settings(
-        {
-            "spark.sql.shuffle.partitions": "40",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-        }
-    )
+@pytest.mark.usefixtures("small_skew_limits")
+def test_a_table_too_large_to_copy_still_lets_a_hot_key_be_split(spark, skewed):
+    sizes = spark.range(60_000).groupBy((F.col("id") % 50_000).alias("key")).count()
+    joined = lookup(skewed, sizes, ["key"])
+    assert "skew=true" in executed_plan(joined)
+    assert_rows(joined, rows_of(skewed.join(sizes, "key", "left")))
+
+
+@pytest.mark.usefixtures("small_skew_limits")
+def test_group_totals_let_a_hot_group_be_split(skewed):
     sized = with_group_totals(skewed, ["key"], size=F.count("*"))
     assert "skew=true" in executed_plan(sized)
     assert_rows(sized.select("key", "size").distinct(), rows_of(skewed.groupBy("key").count()))

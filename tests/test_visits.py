@@ -1,9 +1,10 @@
 import pytest
 
-from footfall.analytics import paths
+from footfall.analytics import paths, visits
 from footfall.plans.inputs import Inputs
 from footfall.plans.visits import jobs
 from tests.comparing import assert_as_stated, assert_rows, rows_of, stated_result
+from tests.inspecting import executed_plan
 from tests.made_up import START, documents, event
 
 KINDS = {"v": "view_product_detail", "a": "add_to_cart", "c": "checkout", "p": "purchase"}
@@ -38,6 +39,20 @@ def test_funnel_steps_count_only_in_order(spark, data_of, seconds_apart):
     )
 
 
+@pytest.mark.usefixtures("small_skew_limits")
+def test_the_funnel_splits_a_flood_of_carts_within_one_second(spark):
+    flood = spark.range(0, 30_000, numPartitions=8).selectExpr(
+        "md5(string(id)) AS _id",
+        "if(id % 3 = 0, 'flood', string(id % 50)) AS device_id",
+        f"bigint({START}) - int(id = 0) AS time_stamp",
+        "if(id = 0, 'view_product_detail', 'add_to_cart') AS collection",
+        "'1' AS store_id",
+    )
+    funnel = visits.purchase_funnel(flood)
+    assert "skew=true" in executed_plan(funnel)
+    assert_rows(funnel, [("1", 51, 1, 1, 0, 0, 0.0)])
+
+
 @pytest.mark.usefixtures("like_a_cluster")
 @pytest.mark.parametrize("top", [3, 100])
 def test_long_paths_are_spelled_out_when_they_could_rank(spark, awkward_data, monkeypatch, top):
