@@ -11,7 +11,7 @@ from footfall.operators.graph import connected_components
 from footfall.operators.joins import lookup, with_group_totals
 from footfall.operators.overlap import overlapping_pairs
 from footfall.operators.sessions import VIEW, is_kind, number_sessions, slot_summaries, tracked
-from footfall.sources.workspace import materialize, materialize_measured
+from footfall.sources.workspace import materialize
 
 CRAWLER_EVENTS_PER_MINUTE = 20
 
@@ -66,14 +66,14 @@ def co_viewed(documents: DataFrame, min_sessions: int = 3) -> DataFrame:
     item = F.when(is_product_view(), F.col("product_id")).alias("item")
     session = ("device_id", "session_no")
     item_no = F.row_number().over(Window.partitionBy(*session).orderBy("item"))
-    memberships, (session_count,) = materialize_measured(
+    memberships = materialize(
         number_sessions(slot_summaries(human_events(documents), item))
         .where(F.col("item").isNotNull())
         .select("item", *session)
         .distinct()
-        .select("item", F.concat_ws(":", *session).alias("group"), item_no.alias("item_no")),
-        F.count_if(F.col("item_no") == 1),
+        .select("item", F.concat_ws(":", *session).alias("group"), item_no.alias("item_no"))
     )
+    session_count = memberships.where(F.col("item_no") == 1).count()
     needed = F.lit(min_sessions)
     pairs = overlapping_pairs(
         memberships.drop("item_no"), min_sessions, lambda *_: needed, lambda _: needed

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.urls import is_home_page, is_web_address, page_of, raw_host
-from footfall.operators.graph import nodes_of, page_rank, shortest_depths
+from footfall.operators.propagation import page_rank, shortest_depths
 from footfall.sources.workspace import materialize
 
 
@@ -31,7 +31,5 @@ def importance(documents: DataFrame, iterations: int = 20, damping: float = 0.85
 
 def click_depths(documents: DataFrame) -> DataFrame:
     """The fewest observed clicks from a home page to each page; null if none leads there."""
-    edges = materialize(moves(documents).drop("weight"))
-    pages = nodes_of(edges)
-    depths = shortest_depths(edges, pages.where(is_home_page(F.col("node"))))
-    return pages.join(depths, "node", "left").withColumnRenamed("node", "page")
+    depths = shortest_depths(materialize(moves(documents)), is_home_page(F.col("node")))
+    return depths.withColumnRenamed("node", "page")

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.operators.sessions import number_sessions, slot, tracked
-from footfall.sources.workspace import materialize_measured
+from footfall.session import value_of
+from footfall.sources.workspace import materialize
 
 SEPARATOR = ">"
 UNKNOWN_STEP = "unknown"
@@ -24,23 +25,21 @@ def common_paths(
     pieces = _path_pieces(documents)
     order = [F.desc("sessions"), F.asc_nulls_first("path")]
     while True:
-        counts, (total, unspelled) = materialize_measured(
+        counts = materialize(
             _session_paths(pieces, spelled_length)
             .groupBy("path", "length")
-            .agg(F.count("*").alias("sessions")),
-            F.sum("sessions"),
-            F.count_if(F.col("path").isNull()),
+            .agg(F.count("*").alias("sessions"))
         )
         best = counts.orderBy(*order).limit(top)
-        needed = unspelled and best.where(best.path.isNull()).agg(F.max("length")).first()[0]
-        if not needed:
+        longest_unspelled = value_of(best.where(F.col("path").isNull()), F.max("length"))
+        if longest_unspelled is None:
             break
-        spelled_length = needed
+        spelled_length = longest_unspelled
     return best.select(
         "path",
         F.row_number().over(Window.orderBy(*order)).alias("place"),
         "sessions",
-        (F.col("sessions") / (total or 1)).alias("share"),
+        (F.col("sessions") / counts.agg(F.sum("sessions")).scalar()).alias("share"),
     )
 
 

@@ -11,8 +11,8 @@ from footfall.functions.text import is_filled, tidy
 from footfall.functions.urls import clean_host
 from footfall.functions.user_agents import os_family
 from footfall.operators.sessions import CART, first_of, holds_any, is_kind, sessionize, tracked
-from footfall.session import small_frame
-from footfall.sources.workspace import materialize_measured
+from footfall.session import small_frame, value_of
+from footfall.sources.workspace import materialize
 
 FEATURES = [
     "landing_kind",
@@ -73,12 +73,12 @@ def train(sessions: DataFrame) -> PipelineModel:
     prior = small_frame(
         sessions.sparkSession, [(0.0, 1), (1.0, 1)], {"label": "double", "count": "bigint"}
     )
-    cells, (weight,) = materialize_measured(
+    cells = materialize(
         sessions.groupBy(*FEATURES, F.col("carted").cast("double").alias("label"))
         .count()
-        .unionByName(prior, allowMissingColumns=True),
-        F.sum("count"),
+        .unionByName(prior, allowMissingColumns=True)
     )
+    weight = value_of(cells, F.sum("count"))
     hasher = FeatureHasher(
         inputCols=FEATURES,
         categoricalCols=FEATURES,

@@ -12,10 +12,11 @@ from footfall.operators.ordered import number_rows, top_per_group
 
 RECOMMENDATIONS = 10
 FOLLOWING_VIEWS = 4
-NEIGHBOURS = 20
 
 # Added to a product's total of co-views, so that a few chance meetings weigh little.
 SHRINKAGE = 100
+# A smaller share of a product's co-views is noise. As shares sum to 1 at most, few reach it.
+MIN_SHARE = 0.01
 # The score of the most popular product; small, as popularity only fills gaps and breaks ties.
 POPULARITY_SCORE = 1e-4
 
@@ -34,7 +35,7 @@ def first_views(documents: DataFrame, cutoff: date) -> DataFrame:
 
 
 def neighbours(views: DataFrame) -> DataFrame:
-    """For each product, the products most often viewed shortly before or after it.
+    """For each product, those that make up a notable share of the views just before or after it.
 
     A view is paired only with the next few of its device, so the work is linear in the views.
     """
@@ -53,11 +54,11 @@ def neighbours(views: DataFrame) -> DataFrame:
         .count()
         .transform(with_group_totals, ["seen"], total=F.sum("count"))
     )
-    return top_per_group(meetings, ["seen"], [F.desc("count"), "neighbour"], NEIGHBOURS).select(
+    return meetings.select(
         F.col("seen").alias("product_id"),
         "neighbour",
         (F.col("count") / (F.col("total") + SHRINKAGE)).alias("score"),
-    )
+    ).where(F.col("score") >= MIN_SHARE)
 
 
 def popularity(views: DataFrame) -> DataFrame:

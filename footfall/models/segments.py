@@ -18,7 +18,7 @@ from footfall.operators.sessions import (
     tracked,
 )
 from footfall.session import side_by_side
-from footfall.sources.workspace import materialize_counted
+from footfall.sources.workspace import materialize
 
 SEGMENTS = 5
 STARTS = 4
@@ -44,7 +44,8 @@ def assign_segments(activity: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     Devices with equal counts become one weighted point, so an iteration costs little however many
     devices there are. That leaves room to try several starts and keep the tightest result.
     """
-    points, distinct = materialize_counted(activity.groupBy(*COUNTS).count())
+    points = materialize(activity.groupBy(*COUNTS).count())
+    distinct = points.count()
     if distinct < 2:
         return activity.withColumn("segment", F.lit(0))
 

@@ -9,8 +9,6 @@ from footfall.functions import json
 from footfall.functions.clock import parse_wall_clock
 from footfall.schema import DOCUMENT_FIELDS, EVENT_FIELDS, ddl
 
-_STRING_STARTING_WITH_BRACKET = r'"(?:\[|\\u005[bB])'
-
 
 def decode(records: DataFrame, fields: Iterable[str] = EVENT_FIELDS) -> DataFrame:
     """Add ``malformed`` and the wanted event fields to records with a JSON ``payload``.
@@ -74,11 +72,10 @@ def _typed(name: str, raw: Column) -> Column:
 def _options(text: Column) -> Column:
     """The option array from its JSON text; a string that only looks like an array gives null.
 
-    The payload is read a second time only if it has a string that starts with a bracket.
+    The payload is read a second time only if one of its strings may start with a bracket.
     """
     payload = F.col("payload").cast("string")
     marked = F.from_json(json.mark_strings(payload), "` option` string")[" option"]
-    is_array = F.when(
-        payload.rlike(_STRING_STARTING_WITH_BRACKET), marked.startswith("[")
-    ).otherwise(text.startswith("["))
+    in_doubt = payload.contains('"[') | payload.contains("\\u005")
+    is_array = text.startswith("[") & (~in_doubt | marked.startswith("["))
     return F.when(is_array, F.from_json(text, EVENT_FIELDS["option"]))

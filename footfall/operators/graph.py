@@ -1,33 +1,15 @@
-"""Iterative graph algorithms on edge tables with the columns ``source`` and ``target``.
+"""Connected components of an edge table with the columns ``source`` and ``target``.
 
 Every step is stored in the shared folder, so plans stay short and a lost executor costs at most
 one step. No node's neighbours are ever gathered into a list.
 """
 
 from functools import reduce
-from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.session import cached
-from footfall.sizing import partitioned_by
-from footfall.sources.workspace import (
-    checkpoint,
-    materialize,
-    materialize_counted,
-    materialize_measured,
-)
-
-# The links of a busier node are cut into pieces, which go to different tasks.
-LINKS_PER_PIECE = 50_000
-
-_LEVELS_PER_MERGE = 8
-
-
-def nodes_of(edges: DataFrame) -> DataFrame:
-    """Every ``node`` at either end of an edge."""
-    return edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
+from footfall.sources.workspace import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -38,11 +20,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Brand and Todor, ICDE 2020), with which even a long chain takes a logarithmic number of steps.
     """
     merges, by_name = [], True
-    edges, remaining = materialize_counted(_simple_edges(edges))
+    edges = materialize(_simple_edges(edges))
+    remaining = edges.count()
     while remaining:
         merges.append(materialize(_lowest_neighbours(edges, seed=None if by_name else len(merges))))
-        before = remaining
-        edges, remaining = materialize_counted(_simple_edges(_rename_ends(edges, merges[-1])))
+        edges = materialize(_simple_edges(_rename_ends(edges, merges[-1])))
+        before, remaining = remaining, edges.count()
         by_name = by_name and remaining <= before // 2
     if not merges:
         return edges.toDF("node", "component")
@@ -86,98 +69,3 @@ def _follow(earlier: DataFrame, later: DataFrame) -> DataFrame:
     return earlier.join(later.toDF("component", "final"), "component", "left").select(
         "node", F.coalesce("final", "component").alias("component")
     )
-
-
-def shortest_depths(edges: DataFrame, starts: DataFrame) -> DataFrame:
-    """``depth``, the fewest edges from any of the ``starts``, for each reachable ``node``.
-
-    A breadth-first search that stores only the newly reached nodes at each level.
-    """
-    levels: list[DataFrame] = []
-    found = starts
-    for depth in count():
-        frontier, size = materialize_counted(found.withColumn("depth", F.lit(depth)))
-        levels.append(frontier)
-        reached = reduce(DataFrame.unionByName, levels)
-        if not size:
-            return reached
-        if len(levels) == _LEVELS_PER_MERGE:
-            reached = materialize(reached)
-            levels = [reached]
-        found = (
-            edges.join(frontier.select(F.col("node").alias("source")), "source", "left_semi")
-            .select(F.col("target").alias("node"))
-            .distinct()
-            .join(reached, "node", "left_anti")
-        )
-
-
-def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
-    """``score`` and incoming ``weight_in`` of each ``node``, for distinct edges with a ``weight``.
-
-    Whatever does not travel along an edge, the undamped part and the scores of dead ends, is
-    shared equally by all nodes. As scores sum to 1, that amount follows from what did travel,
-    which is summed while each iteration is stored. Only scores are shuffled; the links stay put.
-    """
-    nodes, size = materialize_counted(_numbered_nodes(edges))
-    received = nodes.select("id", "pieces", F.lit(0.0).alias("received")).limit(0)
-    shared = 1.0 / max(size, 1)
-    with cached(partitioned_by(materialize(_links(edges, nodes, damping)), "id", "piece")) as links:
-        for _ in range(iterations if size else 0):
-            # Adding the shared amount after the step lets every step reuse the same compiled code.
-            inflow = (F.col("passed") + shared * F.col("parts")).alias("received")
-            flows, (travelled,) = materialize_measured(
-                _pass_on(received, links), F.sum(inflow), keep=checkpoint
-            )
-            received = flows.select("id", "pieces", inflow)
-            shared = (1.0 - travelled) / size
-    return nodes.join(received, "id", "left").select(
-        "node", (F.zeroifnull("received") + shared).alias("score"), "weight_in"
-    )
-
-
-def _numbered_nodes(edges: DataFrame) -> DataFrame:
-    """Each node's numeric ``id``, its weights, and the ``pieces`` that its links are cut into."""
-    is_source, weight = F.col("end") == "source", F.col("weight")
-    # Sorting makes the generated ids the same when a task is run again.
-    return (
-        edges.unpivot("weight", ["source", "target"], "end", "node")
-        .groupBy("node")
-        .agg(
-            F.sum(F.when(is_source, 0).otherwise(weight)).alias("weight_in"),
-            F.sum(F.when(is_source, weight)).alias("weight_out"),
-            (F.floor(F.count_if(is_source) / LINKS_PER_PIECE) + 1).alias("pieces"),
-        )
-        .sortWithinPartitions("node")
-        .withColumn("id", F.monotonically_increasing_id())
-    )
-
-
-def _links(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
-    """The edges between ids, with the ``part`` of its source's score that each one carries."""
-    sources = nodes.select(F.col("node").alias("source"), "id", "pieces", "weight_out")
-    targets = nodes.select("node", "id", "pieces").toDF("target", "target_id", "target_pieces")
-    return (
-        edges.join(sources, "source")
-        .join(targets, "target")
-        .select(
-            "id",
-            F.pmod(F.xxhash64("target_id"), "pieces").alias("piece"),
-            "target_id",
-            "target_pieces",
-            (F.col("weight") / F.col("weight_out") * damping).alias("part"),
-        )
-    )
-
-
-def _pass_on(received: DataFrame, links: DataFrame) -> DataFrame:
-    """Per target, what its sources ``passed`` on of what they received, and their ``parts``."""
-    per_piece = received.withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
-    return (
-        links.join(per_piece.drop("pieces").hint("merge"), ["id", "piece"], "left")
-        .groupBy(F.col("target_id").alias("id"), F.col("target_pieces").alias("pieces"))
-        .agg(
-            F.sum(F.zeroifnull("received") * F.col("part")).alias("passed"),
-            F.sum("part").alias("parts"),
-        )
-    )

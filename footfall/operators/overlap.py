@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from footfall.operators.joins import join_summary, with_group_totals
 from footfall.operators.ordered import top_per_group
-from footfall.sources.workspace import materialize, materialize_measured
+from footfall.sources.workspace import materialize
 
 BLOCK_SIZE = 128
 MAX_SET_ASIDE = 32
@@ -37,12 +37,11 @@ def overlapping_pairs(
     """
     sized = with_group_totals(memberships, ["item"], size=F.count("*"))
     frequent = sized.where(F.col("size") >= min_size)
-    members, (widest,) = materialize_measured(
-        with_group_totals(frequent, ["group"], width=F.count("*")).where(F.col("width") > 1),
-        F.max("width"),
+    members = materialize(
+        with_group_totals(frequent, ["group"], width=F.count("*")).where(F.col("width") > 1)
     )
     enough = needed(F.col("size_a"), F.col("size_b"))
-    if widest is None or widest <= block_size:
+    if members.where(F.col("width") > block_size).isEmpty():
         pairs = _count_shared(members, enough, block_size)
     else:
         aside = materialize(_widest_groups(members, least_needed, block_size))

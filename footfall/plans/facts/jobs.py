@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from footfall.operators.constraints import accepted_batch_rows, refused_batch_rows
 from footfall.operators.facts import merge_by_id
 from footfall.plans.inputs import Inputs
+from footfall.session import value_of
 from footfall.sources.tables import store
 from footfall.sources.workspace import new_folder
 from footfall.warehouse import audits
@@ -23,7 +24,7 @@ def fact_upsert(spark: SparkSession, data_dir: str, folder: str | None = None) -
     if not inbox.facts.exists():
         inbox.facts.inherit(inputs.facts)
     rows, batch_id = inputs.fact_batches, F.col("batch_id")
-    middle = rows.agg(F.percentile_approx(batch_id, 0.5, 100)).first()[0]
+    middle = value_of(rows, F.percentile_approx(batch_id, 0.5, 100))
     inbox.merge(rows.where(batch_id <= middle))
     inbox.merge(rows.where(batch_id >= middle))
     return inbox.facts.read()

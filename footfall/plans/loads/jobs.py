@@ -13,7 +13,7 @@ from footfall.operators.enrich import enrich
 from footfall.operators.offsets import group_positions
 from footfall.plans.inputs import Inputs
 from footfall.schema import DIMENSIONS, FACT_VIEW
-from footfall.session import cached, side_by_side
+from footfall.session import cached, side_by_side, value_of
 from footfall.sources.database import Database
 from footfall.sources.topics import write_segments
 from footfall.sources.workspace import new_folder
@@ -215,7 +215,7 @@ def event_archive(spark: SparkSession, data_dir: str, folder: str | None = None)
     path = f"{folder or new_folder(spark, 'archive')}/events"
     with cached(archive.with_event_date(enrich(inputs.messages, inputs.territories))) as events:
         archive.archive_days(events, path)
-        latest = events.agg(F.max(archive.DATE_COLUMN)).first()[0]
+        latest = value_of(events, F.max(archive.DATE_COLUMN))
         stored = archive.archive_days(events.where(F.col(archive.DATE_COLUMN) == latest), path)
     return archive.archive_summary(stored)
 

@@ -25,10 +25,14 @@ def input_bytes(rows: DataFrame) -> int:
     return max(_size_of(tables.apply(place)) for place in range(tables.size()))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """True if the rows' size is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
+    """True if the rows' size is within the :func:`broadcast_limit`."""
+    return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
 
 
 def task_count(spark: SparkSession, size: int) -> int:

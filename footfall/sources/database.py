@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from footfall.functions.rules import any_of
 from footfall.schema import TableSpec
-from footfall.session import is_single_process
-from footfall.sources.workspace import materialize_measured, new_folder
+from footfall.session import is_single_process, small_frame
+from footfall.sources.workspace import materialize, new_folder
 
 SETTINGS = "spark.footfall.database"
 MAX_CONNECTIONS = 8
@@ -118,11 +118,12 @@ class Database:
     def read(self, spec: TableSpec) -> DataFrame:
         """A whole table, read in parallel by ranges of its first key column."""
         key, table = f'"{spec.key[0]}"', f'"{spec.name}"'
-        if spec.columns[spec.key[0]] == "string":
+        low, high = (self._value(f"SELECT {end}({key}) FROM {table}") for end in ("MIN", "MAX"))
+        if low is None:
+            return small_frame(self.spark, [], spec.columns)
+        if isinstance(low, str):
             limits = [f"'{digit:x}'" for digit in range(0, 16, 16 // MAX_CONNECTIONS)][1:]
         else:
-            span = self.query(f"SELECT MIN({key}) AS lo, MAX({key}) AS hi FROM {table}").first()
-            low, high = (value or 0 for value in span)
             limits = list(range(low, high + 1, (high - low) // MAX_CONNECTIONS + 1))
         parts = [f"{key} >= {lower} AND {key} < {upper}" for lower, upper in pairwise(limits)]
         parts += [f"{key} < {limits[0]}", f"{key} >= {limits[-1]}"]
@@ -137,17 +138,16 @@ class Database:
         if self._is_derby:
             # Spark hands null text to Derby as a CLOB, which a VARCHAR column refuses.
             needs_merge |= any_of([F.col(name).isNull() for name in spec.columns])
-        differences, (inserts, merges) = materialize_measured(
+        differences = materialize(
             rows.join(stored, list(spec.key), "left")
             .where(~whole_row.eqNullSafe(F.col("_stored")))
-            .select(*spec.columns, needs_merge.alias("_merge")),
-            F.count_if(~F.col("_merge")),
-            F.count_if("_merge"),
+            .select(*spec.columns, needs_merge.alias("_merge"))
         )
-        if inserts:
-            self._insert(differences.where(~F.col("_merge")).drop("_merge"), spec.name)
-        if merges:
-            with self._staged(differences.where("_merge"), spec) as staging:
+        inserts, merges = differences.where(~F.col("_merge")), differences.where("_merge")
+        if not inserts.isEmpty():
+            self._insert(inserts.drop("_merge"), spec.name)
+        if not merges.isEmpty():
+            with self._staged(merges, spec) as staging:
                 self.execute(self._merge_statement(spec, staging))
 
     @_repeated_on_failure
@@ -158,7 +158,7 @@ class Database:
         """
         self.create_table(ADDED_LABELS)
         entry = "'{}'".format(f"{spec.name}/{label}".replace("'", "''"))
-        if self.query(f'SELECT * FROM "{ADDED_LABELS.name}" WHERE "label" = {entry}').isEmpty():
+        if not self._value(f'SELECT COUNT(*) FROM "{ADDED_LABELS.name}" WHERE "label" = {entry}'):
             with self._staged(rows, spec) as staging:
                 self.execute(
                     f'INSERT INTO "{ADDED_LABELS.name}" VALUES ({entry})',
@@ -216,6 +216,12 @@ class Database:
         # Derby counts UTF-16 units, of which a code point may take two.
         return f"VARCHAR({2 * limit if limit else _DERBY_MAX_VARCHAR})"
 
+    def _value(self, aggregate_query: str) -> object:
+        with self._connect() as connection, closing(connection.createStatement()) as runner:
+            result = runner.executeQuery(aggregate_query)
+            result.next()
+            return result.getObject(1)
+
     def _has_table(self, name: str) -> bool:
         with self._connect() as connection:
             found = connection.getMetaData().getTables(None, connection.getSchema(), name, None)

@@ -3,10 +3,10 @@ from collections import Counter
 
 import pytest
 
-from footfall.operators import graph
+from footfall.operators import graph, propagation
 from footfall.plans.visits.jobs import click_depth, page_importance, visitor_identities
 from tests import made_up
-from tests.comparing import assert_rows, rows_of, stated_result
+from tests.comparing import assert_as_stated, assert_rows, rows_of, stated_result
 
 
 def plain_page_rank(moves):
@@ -36,10 +36,12 @@ def test_page_importance_of_awkward_pages(spark, awkward_data):
     assert_rows(page_importance(spark, awkward_data), plain_page_rank(moves))
 
 
-def test_page_importance_is_the_same_when_hubs_are_split(spark, awkward_data, monkeypatch):
-    monkeypatch.setattr(graph, "LINKS_PER_PIECE", 1)
+@pytest.mark.usefixtures("like_a_cluster")
+def test_results_are_the_same_when_hubs_are_split(spark, awkward_data, monkeypatch):
+    monkeypatch.setattr(propagation, "LINKS_PER_PIECE", 1)
     moves = rows_of(stated_result(awkward_data, "page_moves"))
     assert_rows(page_importance(spark, awkward_data), plain_page_rank(moves))
+    assert_as_stated(click_depth(spark, awkward_data), awkward_data, "click_depth")
 
 
 def test_click_depth_follows_a_long_chain_and_ignores_cycles(spark, data_of):

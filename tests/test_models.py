@@ -9,8 +9,10 @@ import numpy as np
 import pytest
 
 from footfall.functions.clock import epoch_seconds
+from footfall.models import propensity
 from footfall.models.segments import COUNTS
 from footfall.plans.catalog import sql_for
+from footfall.plans.inputs import Inputs
 from footfall.plans.models import jobs
 from tests import made_up
 from tests.comparing import assert_rows, rows_of, run_sql, stated_result
@@ -66,6 +68,12 @@ def test_cart_scores_ignore_other_later_sessions(spark, awkward_data, with_other
     assert_rows(changed.where("device_id <> 'new'"), rows_of(scored))
 
 
+def test_a_model_scores_without_being_stored_first(spark, awkward_data):
+    sessions = propensity.session_features(Inputs(spark, awkward_data).documents)
+    scored = propensity.score(propensity.train(sessions), sessions)
+    assert scored.where("score BETWEEN 0 AND 1").count() == sessions.count()
+
+
 def seen_before_and_after(data_dir):
     before, after = defaultdict(set), defaultdict(set)
     for device, _, product, seconds in rows_of(stated_result(data_dir, "human_views")):

@@ -113,9 +113,9 @@ def test_constraints_are_stored_with_the_files(spark, folder):
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
-    stored, count = workspace.materialize_counted(spark.range(5))
+    stored = workspace.materialize(spark.range(5))
     shared = Path(workspace.shared_folder(spark).removeprefix("file:"))
-    assert count == 5
+    assert stored.count() == 5
     assert all(str(shared) in path for path in stored.inputFiles())
 
 
