@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.columns import computed_once
 from footfall.functions.urls import is_home_page, is_web_address, page_of, raw_host
 from footfall.operators.propagation import page_rank, shortest_depths
 from footfall.sources.workspace import materialize
@@ -10,14 +11,12 @@ from footfall.sources.workspace import materialize
 
 def moves(documents: DataFrame) -> DataFrame:
     """Edges between different pages of one host, weighted by how often they were followed."""
+    referrer, current = F.col("referrer_url"), F.col("current_url")
     source, target = F.col("source"), F.col("target")
     return (
-        documents.select(
-            page_of(F.col("referrer_url")).alias("source"),
-            page_of(F.col("current_url")).alias("target"),
-        )
-        .where(is_web_address(source) & is_web_address(target))
-        .where((raw_host(source) == raw_host(target)) & (source != target))
+        documents.where(is_web_address(referrer) & is_web_address(current))
+        .select(computed_once(page_of(referrer).alias("source"), page_of(current).alias("target")))
+        .where((source != target) & (raw_host(source) == raw_host(target)))
         .groupBy(source, target)
         .agg(F.count("*").alias("weight"))
     )

@@ -29,7 +29,15 @@ def screen(events: DataFrame, products: DataFrame, calendar: DataFrame) -> DataF
         F.col("product_id").alias("_product"), F.lit(True).alias("_product_known")
     )
     known_hours = calendar.select(F.col("date_id").alias("_hour"), F.lit(True).alias("_hour_known"))
-    checked = (
+    validity, constraints = validity_rules(), _event_rules()
+    refusal = F.when(breaks_any(validity), INVALID).when(breaks_any(constraints), REJECTED)
+    # Lists of reasons are built only for the few events that have any.
+    reasons = (
+        F.when(F.col("outcome") == INVALID, broken_rules(validity))
+        .when(F.col("outcome") == REJECTED, broken_rules(constraints))
+        .otherwise(broken_rules({}))
+    )
+    return (
         events.withColumns(
             {
                 "_product": whole_number(F.col("product_id")),
@@ -38,15 +46,8 @@ def screen(events: DataFrame, products: DataFrame, calendar: DataFrame) -> DataF
         )
         .transform(lookup, known_products, ["_product"])
         .transform(lookup, known_hours, ["_hour"])
-        .withColumns(
-            {"_invalid": broken_rules(validity_rules()), "_refused": broken_rules(_event_rules())}
-        )
-    )
-    invalid, refused = F.size("_invalid") > 0, F.size("_refused") > 0
-    return checked.select(
-        *events.columns,
-        F.when(invalid, INVALID).when(refused, REJECTED).otherwise(ACCEPTED).alias("outcome"),
-        F.when(invalid, F.col("_invalid")).otherwise(F.col("_refused")).alias("reasons"),
+        .withColumn("outcome", refusal.otherwise(ACCEPTED))
+        .select(*events.columns, "outcome", reasons.alias("reasons"))
     )
 
 

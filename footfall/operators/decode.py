@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions import json
 from footfall.functions.clock import parse_wall_clock
+from footfall.functions.columns import computed_once
 from footfall.schema import DOCUMENT_FIELDS, EVENT_FIELDS, ddl
 
 
@@ -21,15 +22,11 @@ def decode(records: DataFrame, fields: Iterable[str] = EVENT_FIELDS) -> DataFram
     raw_types = {name: "variant" if name == "time_stamp" else "string" for name in fields}
     raw_struct = f"struct<{ddl({**raw_types, json.END_FIELD: 'string'})}>"
     raw = F.col("_raw")
-    event = F.struct(
-        raw.isNull().alias("malformed"), *(_typed(name, raw[name]).alias(name) for name in fields)
-    )
-    # Filters cannot be pushed through a generator. Without it, Catalyst would copy the JSON
-    # parsing into every later condition on a decoded field.
+    typed = [_typed(name, raw[name]).alias(name) for name in fields]
     return (
         records.withColumn("_raw", json.parse(json.utf8_text(F.col("payload")), raw_struct))
         .withColumn("_raw", json.parsed_object(raw))
-        .select(*records.columns, F.inline(F.array(event)))
+        .select(*records.columns, computed_once(raw.isNull().alias("malformed"), *typed))
     )
 
 

@@ -50,11 +50,15 @@ def spread(rows: DataFrame, key: str, size: int | None = None) -> DataFrame:
     """Before costly work on each row, deal out a scan that would leave most cores idle.
 
     Only inputs of a few mebibytes per core at most are shuffled; larger ones have enough splits.
-    ``key`` must be nearly unique. For a stream, give the ``size`` of a batch.
+    ``key`` must be nearly unique. For a stream, give the ``size`` of a batch; as later batches may
+    be larger, a stream is dealt out to all cores or not at all.
     """
+    spark = rows.sparkSession
     size = estimated_bytes(rows) if size is None else size
-    tasks, splits = task_count(rows.sparkSession, size), size // MIN_SPLIT_BYTES + 1
-    return rows.repartition(tasks, key) if tasks >= 2 * splits else rows
+    tasks, splits = task_count(spark, size), size // MIN_SPLIT_BYTES + 1
+    if tasks < 2 * splits:
+        return rows
+    return rows.repartition(core_count(spark) if rows.isStreaming else tasks, key)
 
 
 def _size_of(plan) -> int:

@@ -191,13 +191,17 @@ class Warehouse:
         with cached(_without_bulk(screened, "payload", "user_agent", "ip")) as batch:
             browsers, systems = _take_stock(batch, f"Load {label}")
             invalid, rejected = (batch.where(batch.outcome == name) for name in (INVALID, REJECTED))
-            side_by_side(
+            is_first_try, *_ = side_by_side(
                 self.spark,
-                partial(self.invalid_table.append, invalid, label),
                 partial(self.rejected_table.append, rejected, label),
+                partial(self.invalid_table.append, invalid, label),
                 partial(self.dim_browser.insert_absent, browsers),
                 partial(self.dim_os.insert_absent, systems),
             )
+            # The dimensions may have grown since an earlier try; what that rejected stays rejected.
+            if not is_first_try:
+                stored = self.rejected_table.read_append(label)
+                batch = batch.join(stored, list(POSITION), "left_anti")
             self.fact_view.add(count_views(batch), label)
 
     def rebuild(self, documents: DataFrame) -> None:
@@ -240,7 +244,13 @@ def table_sizes(tables: list[Table]) -> DataFrame:
 def _refresh(table: Table, members: DataFrame) -> None:
     """Store the members. Those that have left the source stay, as facts may point to them."""
     if table.exists():
-        members = members.unionByName(table.read().join(members, list(table.spec.key), "left_anti"))
+        key, whole_row = list(table.spec.key), F.struct(*table.spec.columns)
+        members = (
+            members.select(*key, whole_row.alias("new"))
+            .join(table.read().select(*key, whole_row.alias("old")), key, "full")
+            .select(F.coalesce("new", "old").alias("member"))
+            .select("member.*")
+        )
     table.replace(members)
 
 

@@ -201,3 +201,17 @@ def test_an_alert_is_raised_once(spark, shop_with, folder):
     broken = event(ip="")
     assert_rows(raised(broken), [("quality_failed", "invalid", 1)])
     assert_rows(raised(broken, broken, event(store_id="")), [("quality_failed", "rejected", 1)])
+
+
+def test_a_product_that_appears_during_a_crash_counts_once(
+    spark, shop_with, data_of, folder, crash_before_writing
+):
+    inputs, warehouse = Inputs(spark, shop_with(event(product_id="9"))), Warehouse(spark, folder)
+    warehouse.set_up(inputs.country_lines, inputs.product_files)
+    crash_before_writing("fact_view", lambda: warehouse.load(inputs.records, "batch"))
+    newer = data_of(product_files=[{"file_no": 2, "body": '{"8": "Necklace", "9": "Brooch"}'}])
+    warehouse.load_products(Inputs(spark, newer).product_files)
+    assert_rows(warehouse.dim_product.read(), [(7, "Ring"), (8, "Necklace"), (9, "Brooch")])
+    warehouse.load(inputs.records, "batch")
+    RejectRetry(warehouse).run()
+    assert_rows(warehouse.fact_view.read().select("product_id", "total_view"), [(9, 1)])
