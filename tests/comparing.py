@@ -35,8 +35,7 @@ def stated_result(data_dir: str, name: str) -> pa.Table:
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows as plain tuples, in an order that depends only on their values."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
-    return in_order(tuple(map(_plain, row.values())) for row in table.to_pylist())
+    return in_order(tuple(map(_plain, row.values())) for row in _as_table(result).to_pylist())
 
 
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
@@ -51,10 +50,14 @@ def assert_rows(actual: DataFrame | pa.Table, expected: Iterable[tuple]) -> None
     assert len(got) == len(wanted), f"{len(got)} rows instead of {len(wanted)}"
 
 
-def assert_as_stated(actual: DataFrame, data_dir: str, name: str) -> None:
-    expected = stated_result(data_dir, name)
-    assert actual.columns == expected.column_names, f"{actual.columns} != {expected.column_names}"
-    assert_rows(actual, rows_of(expected))
+def assert_as_stated(actual: DataFrame | pa.Table, data_dir: str, name: str) -> None:
+    got, wanted = _as_table(actual), stated_result(data_dir, name)
+    assert got.column_names == wanted.column_names, f"{got.column_names} != {wanted.column_names}"
+    assert_rows(got, rows_of(wanted))
+
+
+def _as_table(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
 
 
 def _plain(value):

@@ -46,15 +46,18 @@ def settings(spark):
             spark.conf.set(key, value)
 
 
-@pytest.fixture
-def like_a_cluster(settings):
+@pytest.fixture(scope="session")
+def cluster_settings():
     """Make small data take the routes of large data: no broadcasts, and many partitions."""
-    settings(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        }
-    )
+    return {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+
+
+@pytest.fixture
+def like_a_cluster(settings, cluster_settings):
+    settings(cluster_settings)
 
 
 @pytest.fixture
