@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from footfall.sizing import estimated_bytes, fits_broadcast, input_bytes
 
 MAX_SALTS = 64
+MAX_HOT_KEYS = 10_000
+ROWS_PER_SALT = 100_000
 
 _SALT = "_salt"
+_SALTS = "_salts"
 
 
 def lookup(
@@ -31,6 +34,39 @@ def lookup(
     return salted.join(copies, [*keys, _SALT], how).drop(_SALT)
 
 
+def join_salted(
+    rows: DataFrame,
+    summary: DataFrame,
+    keys: Sequence[str],
+    salt_by: str | Column,
+    how: str = "inner",
+    size: str | None = None,
+    rows_per_salt: int = ROWS_PER_SALT,
+) -> DataFrame:
+    """Join rows to a table of any size with few rows per key, cutting hot keys into pieces.
+
+    The rows of the :data:`MAX_HOT_KEYS` largest keys are dealt out by their value of ``salt_by``,
+    and each piece meets a copy of the key's summary. Every other key holds less than a
+    ten-thousandth of the rows. If the summary has each key's number of rows in a column, name it
+    as ``size`` to save counting them.
+    """
+    sizes = summary.select(*keys, size) if size else rows.groupBy(*keys).count()
+    hot = (
+        sizes.select(*keys, F.ceil(F.col(size or "count") / rows_per_salt).alias(_SALTS))
+        .where(F.col(_SALTS) > 1)
+        .orderBy(F.desc(_SALTS), *keys)
+        .limit(MAX_HOT_KEYS)
+    )
+    salts = F.coalesce(_SALTS, F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(F.broadcast(hot), list(keys), "left").withColumn(_SALT, salt).drop(_SALTS)
+
+    pieces = salted(rows, F.pmod(F.xxhash64(salt_by), salts))
+    copies = salted(summary, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return pieces.join(copies, [*keys, _SALT], how).drop(_SALT)
+
+
 def join_summary(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
