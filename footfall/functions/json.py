@@ -1,11 +1,21 @@
 """Strict reading of JSON objects on top of ``from_json``."""
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-END_FIELD = "footfall_end_of_text"
+# Chosen anew by every process, so that no input can contain it.
+_MARK = uuid.uuid4().hex
+
+END_FIELD = f"end_{_MARK}"
 ENTRIES = "map<string,string>"
 
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_PLAIN_INTEGER = r"(?:0|-?[1-9][0-9]{0,18}+)(?![0-9.eE])"
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?(?=\s*+[,}\]])"
+_NEXT_OTHER_NUMBER = rf'\G((?:{_STRING}|[^"0-9-]++|{_PLAIN_INTEGER})*+)({_NUMBER})'
+
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -32,6 +42,26 @@ def parsed_object(parsed: Column) -> Column:
     return F.when(parsed["error"].isNull() & reached_end, F.get(items, 0))
 
 
+def shielded(text: Column, integer_field: str) -> Column:
+    """Rewrite the rare JSON texts that ``from_json`` would alter or refuse; see :func:`unshielded`.
+
+    It would respell fractions and refuse very long numbers, so those become marked strings. And it
+    would refuse some objects as the value of a field that is read as a variant, so an object or
+    array in ``integer_field`` moves to a marked field of its own.
+    """
+    has_container = rf'(?=[{{\[])(?<="{integer_field}"\s{{0,16}}:\s{{0,16}})'
+    is_rare = text.rlike(rf"[:,\[]\s*+(?!\")(?:(?!{_PLAIN_INTEGER}){_NUMBER}|{has_container})")
+    quoted = F.regexp_replace(text, _NEXT_OTHER_NUMBER, f'$1"{_MARK}$2_{_MARK}"')
+    moved = F.regexp_replace(quoted, has_container, f'null,"{_MARK}":')
+    return F.when(is_rare, moved).otherwise(text)
+
+
+def unshielded(value: Column) -> Column:
+    """The original of a value that was read as a string from :func:`shielded` JSON."""
+    marks = f'null,"{_MARK}":|_{_MARK}"?|"?{_MARK}'
+    return F.when(value.contains(_MARK), F.regexp_replace(value, marks, "")).otherwise(value)
+
+
 def utf8_text(payload: Column) -> Column:
     """Bytes as text; null if they are not valid UTF-8."""
     return F.try_validate_utf8(payload.cast("string"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from footfall.functions import json
 from footfall.functions.clock import parse_wall_clock
 from footfall.functions.columns import computed_once
-from footfall.schema import DOCUMENT_FIELDS, EVENT_FIELDS, ddl
+from footfall.schema import DOCUMENT_FIELDS, EVENT_FIELDS, OPTION_FIELDS, ddl
 
 
 def decode(records: DataFrame, fields: Iterable[str] = EVENT_FIELDS) -> DataFrame:
@@ -24,7 +24,8 @@ def decode(records: DataFrame, fields: Iterable[str] = EVENT_FIELDS) -> DataFram
     raw = F.col("_raw")
     typed = [_typed(name, raw[name]).alias(name) for name in fields]
     return (
-        records.withColumn("_raw", json.parse(json.utf8_text(F.col("payload")), raw_struct))
+        records.withColumn("_raw", json.utf8_text(F.col("payload")))
+        .withColumn("_raw", json.parse(json.shielded(raw, "time_stamp"), raw_struct))
         .withColumn("_raw", json.parsed_object(raw))
         .select(*records.columns, computed_once(raw.isNull().alias("malformed"), *typed))
     )
@@ -63,7 +64,7 @@ def _typed(name: str, raw: Column) -> Column:
         return parse_wall_clock(raw)
     if name == "option":
         return _options(raw)
-    return raw
+    return json.unshielded(raw)
 
 
 def _options(text: Column) -> Column:
@@ -75,4 +76,9 @@ def _options(text: Column) -> Column:
     marked = F.from_json(json.mark_strings(payload), "` option` string")[" option"]
     in_doubt = payload.contains('"[') | payload.contains("\\u005")
     is_array = text.startswith("[") & (~in_doubt | marked.startswith("["))
-    return F.when(is_array, F.from_json(text, EVENT_FIELDS["option"]))
+
+    def restored(option: Column) -> Column:
+        fields = (json.unshielded(option[name]).alias(name) for name in OPTION_FIELDS)
+        return F.when(option.isNotNull(), F.struct(*fields))
+
+    return F.when(is_array, F.transform(F.from_json(text, EVENT_FIELDS["option"]), restored))

@@ -30,6 +30,8 @@ def test_anything_but_one_complete_object_is_malformed(decoded, fields):
         *("{'_id': 'a'}", '{"_id": "a",}', '{"_id": "a", "x": NaN}', '{"_id": "a", "x": 01}'),
         *('{"_id": "a", "ip": "\\q"}', '{"_id": "a", "ip": "\t"}', b'{"_id": "a", "x": "\xff"}'),
         '{"_id": "a", "time_stamp": [1,}',
+        good + ',{"footfall_end_of_text":""}]} junk',
+        *('{"_id": 1.5, 2.5: 1}', '{"_id": 01.5}', '{"_id": 1.5.5}', '{"_id": 1e}', '{"_id": -.5}'),
     ]
     for row in decoded(payloads, fields):
         assert row.malformed, row.payload
@@ -43,7 +45,9 @@ def test_text_fields_take_any_value_as_compact_json(decoded):
         "null": None,
         "false": "false",
         "12": "12",
-        "-1.5": "-1.5",
+        **{number: number for number in ("-1.5", "12345678.5", "1e999", "1.50", "-0", "9" * 1_100)},
+        '"x:1.50]"': "x:1.50]",
+        '[1E2, {"time_stamp": [0.10]}]': '[1E2,{"time_stamp":[0.10]}]',
         '{"a": [1, "b c"]}': '{"a":[1,"b c"]}',
     }
     rows = decoded(f' {{"ip": {value}, "IP": "other"}}\n' for value in values)
@@ -52,6 +56,7 @@ def test_text_fields_take_any_value_as_compact_json(decoded):
 
 def test_time_stamp_must_be_a_json_integer(decoded):
     others = ['"12"', "12.0", "1e3", "true", "[12]", '{"a": 1}', str(2**63), "null", '""']
+    others += ['{"a": 1, "a": 2}', '[{"a": 1, "a": 2}]', "1e999", "9" * 1_100]
     numbers = [12, -(2**63), 2**63 - 1]
     rows = decoded(f'{{"time_stamp": {value}, "ip": "kept"}}' for value in others + numbers)
     assert [row.time_stamp for row in rows] == [None] * len(others) + numbers
@@ -62,9 +67,9 @@ def test_option_must_be_an_array_of_objects_or_nulls(decoded):
     others = ['""', '"[]"', '"\\u005b{}]"', "{}", "3", "[1]", '[""]', "[[]]", '[{}, "a", {}]']
     arrays = {
         "[]": [],
-        '[null, {"option_id": 1, "option_id": 2, "value_id": [true], "x": 0}]': [
+        '[null, {"option_id": 1, "option_id": 2.50, "value_id": [true], "x": 0}]': [
             None,
-            (None, "2", None, "[true]"),
+            (None, "2.50", None, "[true]"),
         ],
     }
     rows = decoded(f'{{"option": {value}, "ip": "[kept"}}' for value in [*others, *arrays])
