@@ -1,15 +1,13 @@
 """Who the visitors are: crawlers, people with several devices, and shared tastes."""
 
-from fractions import Fraction
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import MINUTE, period_no
 from footfall.functions.text import empty_to_null, is_filled, matches, tidy
 from footfall.operators.graph import connected_components
 from footfall.operators.joins import lookup, with_group_totals
-from footfall.operators.overlap import overlapping_pairs
+from footfall.operators.overlap import overlapping_pairs, similar_pairs
 from footfall.operators.sessions import VIEW, is_kind, number_sessions, slot_summaries, tracked
 from footfall.sources.workspace import materialize
 
@@ -65,19 +63,16 @@ def co_viewed(documents: DataFrame, min_sessions: int = 3) -> DataFrame:
     """Pairs of products that people view in the same session, with their lift over chance."""
     item = F.when(is_product_view(), F.col("product_id")).alias("item")
     session = ("device_id", "session_no")
-    item_no = F.row_number().over(Window.partitionBy(*session).orderBy("item"))
     memberships = materialize(
         number_sessions(slot_summaries(human_events(documents), item))
         .where(F.col("item").isNotNull())
         .select("item", *session)
         .distinct()
-        .select("item", F.concat_ws(":", *session).alias("group"), item_no.alias("item_no"))
+        .select("item", F.concat_ws(":", *session).alias("group"))
     )
-    session_count = memberships.where(F.col("item_no") == 1).count()
+    session_count = memberships.select("group").distinct().count()
     needed = F.lit(min_sessions)
-    pairs = overlapping_pairs(
-        memberships.drop("item_no"), min_sessions, lambda *_: needed, lambda _: needed
-    )
+    pairs = overlapping_pairs(memberships, min_sessions, lambda *_: needed, lambda _: needed)
     return pairs.select(
         F.col("item_a").alias("product_a"),
         F.col("item_b").alias("product_b"),
@@ -89,15 +84,10 @@ def co_viewed(documents: DataFrame, min_sessions: int = 3) -> DataFrame:
 def similar_audiences(
     documents: DataFrame, min_devices: int = 3, min_similarity: float = 0.2
 ) -> DataFrame:
-    """All pairs of products whose sets of viewing devices reach a Jaccard similarity."""
-    part, whole = Fraction(str(min_similarity)).as_integer_ratio()
-
-    def needed(size_a: Column, size_b: Column) -> Column:
-        return F.ceil((size_a + size_b) * part / (part + whole))
-
-    def least_needed(size: Column) -> Column:
-        return needed(size, F.greatest(F.lit(min_devices), F.ceil(size * part / whole)))
+    """Pairs of products whose sets of viewing devices reach a Jaccard similarity.
 
+    A pair can be missed only if all devices that it shares have viewed very many products.
+    """
     memberships = (
         human_events(documents)
         .where(is_product_view())
@@ -105,7 +95,7 @@ def similar_audiences(
         .distinct()
     )
     shared = F.col("shared")
-    return overlapping_pairs(memberships, min_devices, needed, least_needed).select(
+    return similar_pairs(memberships, min_devices, min_similarity).select(
         F.col("item_a").alias("product_a"),
         F.col("item_b").alias("product_b"),
         shared.alias("shared_devices"),

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from footfall.functions import clock
 from footfall.functions.text import tidy
 from footfall.operators import sessions
+from footfall.operators.joins import join_salted
 from footfall.operators.ordered import range_chunks, running_max
 from footfall.operators.sessions import (
     CART,
@@ -64,7 +65,7 @@ def purchase_funnel(documents: DataFrame) -> DataFrame:
     cart = F.min(F.when(is_kind(CART) & (order > F.col("first_view")), order))
     checkout = F.when(is_kind(CHECKOUT), order)
     progress = (
-        middle_steps.join(slots.where("has_middle_step"), ["device_id", "slot"])
+        join_salted(middle_steps, slots.where("has_middle_step"), ["device_id", "slot"], order)
         .groupBy(*_SESSION, "store_id")
         .agg(
             cart.isNotNull().alias("carted"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from footfall.functions.keys import hour_key
 from footfall.functions.rules import Rules, breaks_any, broken_rules
 from footfall.functions.text import whole_number
-from footfall.operators.joins import join_summary, lookup
+from footfall.operators.joins import flag_members, join_summary, lookup
 from footfall.operators.validate import VALIDATED_FIELDS, validity_rules
 from footfall.schema import MAX_ID_LENGTH, MAX_URL_LENGTH, TableSpec
 
@@ -25,10 +25,8 @@ def screen(events: DataFrame, products: DataFrame, calendar: DataFrame) -> DataF
     An event is ``invalid`` if it breaks a validity rule, else ``rejected`` if the fact table's
     types, lengths or foreign keys would refuse it, else ``accepted``.
     """
-    known_products = products.select(
-        F.col("product_id").alias("_product"), F.lit(True).alias("_product_known")
-    )
-    known_hours = calendar.select(F.col("date_id").alias("_hour"), F.lit(True).alias("_hour_known"))
+    known_products = products.select(F.col("product_id").alias("_product"))
+    known_hours = calendar.select(F.col("date_id").alias("_hour"))
     validity, constraints = validity_rules(), _event_rules()
     refusal = F.when(breaks_any(validity), INVALID).when(breaks_any(constraints), REJECTED)
     # Lists of reasons are built only for the few events that have any.
@@ -44,8 +42,8 @@ def screen(events: DataFrame, products: DataFrame, calendar: DataFrame) -> DataF
                 "_hour": hour_key(F.unix_seconds("local_time")),
             }
         )
-        .transform(lookup, known_products, ["_product"])
-        .transform(lookup, known_hours, ["_hour"])
+        .transform(flag_members, known_products, "_product", "_product_known")
+        .transform(flag_members, known_hours, "_hour", "_hour_known")
         .withColumn("outcome", refusal.otherwise(ACCEPTED))
         .select(*events.columns, "outcome", reasons.alias("reasons"))
     )
@@ -99,9 +97,9 @@ def _url_rules() -> Rules:
 def _event_rules() -> Rules:
     return {
         "product_not_number": F.col("_product").isNull(),
-        "product_unknown": F.col("_product").isNotNull() & F.col("_product_known").isNull(),
+        "product_unknown": F.col("_product").isNotNull() & ~F.col("_product_known"),
         "store_not_number": whole_number(F.col("store_id")).isNull(),
-        "date_unknown": F.col("_hour_known").isNull(),
+        "date_unknown": ~F.col("_hour_known"),
         **_url_rules(),
     }
 

@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.operators.joins import join_salted
 from footfall.sources.workspace import materialize
 
 
@@ -29,7 +30,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         by_name = by_name and remaining <= before // 2
     if not merges:
         return edges.toDF("node", "component")
-    return reduce(lambda later, earlier: _follow(earlier, later), reversed(merges))
+    steps = [step.drop("edges") for step in reversed(merges)]
+    return reduce(lambda later, earlier: _follow(earlier, later), steps)
 
 
 def _simple_edges(edges: DataFrame) -> DataFrame:
@@ -54,18 +56,19 @@ def _lowest_neighbours(edges: DataFrame, seed: int | None) -> DataFrame:
             F.explode(F.array("source", "target")).alias("node"),
         )
         .groupBy("node")
-        .agg(F.min("lower")["name"].alias("component"))
+        .agg(F.min("lower")["name"].alias("component"), F.count("*").alias("edges"))
     )
 
 
 def _rename_ends(edges: DataFrame, names: DataFrame) -> DataFrame:
-    """Replace both ends of the edges using a table of two columns, old name and new name."""
-    for end in ("source", "target"):
-        edges = edges.join(names.toDF(end, "_new"), end).drop(end).withColumnRenamed("_new", end)
+    """Replace both ends of the edges by their components; the edges of a hub are salted."""
+    for end, other in (("source", "target"), ("target", "source")):
+        of_end = names.withColumnRenamed("node", end)
+        renamed = join_salted(edges, of_end, [end], other, size="edges")
+        edges = renamed.select(F.col("component").alias(end), other)
     return edges
 
 
 def _follow(earlier: DataFrame, later: DataFrame) -> DataFrame:
-    return earlier.join(later.toDF("component", "final"), "component", "left").select(
-        "node", F.coalesce("final", "component").alias("component")
-    )
+    followed = join_salted(earlier, later.toDF("component", "final"), ["component"], "node", "left")
+    return followed.select("node", F.coalesce("final", "component").alias("component"))

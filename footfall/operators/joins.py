@@ -5,14 +5,26 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.sizing import estimated_bytes, fits_broadcast, input_bytes
+from footfall.session import small_frame
+from footfall.sizing import (
+    MAX_TASK_BYTES,
+    broadcast_limit,
+    estimated_bytes,
+    fits_broadcast,
+    input_bytes,
+    is_stored,
+)
+from footfall.sources.workspace import materialize
 
 MAX_SALTS = 64
+MAX_LISTED_KEYS = 2_000
 MAX_HOT_KEYS = 10_000
 ROWS_PER_SALT = 100_000
 
 _SALT = "_salt"
 _SALTS = "_salts"
+# The optimizer gives a source without statistics, such as a batch from Kafka, a larger size still.
+_UNKNOWN_SIZE = 2**60
 
 
 def lookup(
@@ -20,18 +32,42 @@ def lookup(
 ) -> DataFrame:
     """Join many rows to a much smaller table; ``how`` is ``inner`` or one of the left joins.
 
-    The table is broadcast only if its size allows it. Otherwise each key's rows are spread over
-    copies of it, which together stay below a quarter of the input's size; adaptive execution
-    splits any share that is still too large. The salt comes from the input partition, so a retried
-    task sends its rows to the same place.
+    The table is broadcast only if its size allows it; a computed table of doubtful size is stored
+    first to find out. Otherwise each key's rows are spread over copies of the table, which together
+    stay below a quarter of the input's size. Where that leaves too few copies, only the hot keys
+    are copied, by :func:`join_salted`. The salt comes from the input partition, so a retried task
+    sends its rows to the same place.
     """
+    may_broadcast = broadcast_limit(rows.sparkSession) > 0
+    if may_broadcast and not (fits_broadcast(dimension) or is_stored(dimension)):
+        dimension = materialize(dimension)
     if fits_broadcast(dimension):
         return rows.join(F.broadcast(dimension), list(keys), how)
-    affordable = input_bytes(rows) // (4 * estimated_bytes(dimension) + 1)
-    salts = max(1, min(MAX_SALTS, affordable))
-    salted = rows.withColumn(_SALT, F.spark_partition_id() % salts)
-    copies = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return salted.join(copies, [*keys, _SALT], how).drop(_SALT)
+    size, task = input_bytes(rows), F.spark_partition_id()
+    affordable = size // (4 * estimated_bytes(dimension) + 1) if size < _UNKNOWN_SIZE else 0
+    if affordable < MAX_SALTS and size > MAX_TASK_BYTES:
+        return join_salted(rows, dimension, keys, task, how)
+    salts = F.lit(max(1, min(MAX_SALTS, affordable)))
+    rows, dimension = rows.withColumn(_SALTS, salts), dimension.withColumn(_SALTS, salts)
+    return _join_by_salt(rows, dimension, keys, task, how)
+
+
+def flag_members(rows: DataFrame, dimension: DataFrame, key: str, flag: str) -> DataFrame:
+    """Add ``flag``: true if the dimension, which has one row per ``key``, has the row's key.
+
+    If the dimension is too large to broadcast, only the rows' distinct keys are joined with it.
+    Those that it lacks are usually few, and then the rows themselves are not shuffled.
+    """
+    members, is_listed = dimension.select(key), F.col(flag).isNotNull()
+    if fits_broadcast(members):
+        listed = lookup(rows, members.withColumn(flag, F.lit(True)), [key])
+        return listed.withColumn(flag, is_listed)
+    strangers = materialize(rows.select(key).dropna().distinct().join(members, key, "left_anti"))
+    few = [row[key] for row in strangers.take(MAX_LISTED_KEYS + 1)]
+    if len(few) <= MAX_LISTED_KEYS:
+        return rows.withColumn(flag, F.col(key).isNotNull() & ~F.col(key).isin(few))
+    listed = lookup(rows, strangers.withColumn(flag, F.lit(True)), [key])
+    return listed.withColumn(flag, F.col(key).isNotNull() & ~is_listed)
 
 
 def join_salted(
@@ -48,23 +84,32 @@ def join_salted(
     The rows of the :data:`MAX_HOT_KEYS` largest keys are dealt out by their value of ``salt_by``,
     and each piece meets a copy of the key's summary. Every other key holds less than a
     ten-thousandth of the rows. If the summary has each key's number of rows in a column, name it
-    as ``size`` to save counting them.
+    as ``size`` to save counting them. A summary that is known to be small is just broadcast.
     """
-    sizes = summary.select(*keys, size) if size else rows.groupBy(*keys).count()
-    hot = (
-        sizes.select(*keys, F.ceil(F.col(size or "count") / rows_per_salt).alias(_SALTS))
-        .where(F.col(_SALTS) > 1)
-        .orderBy(F.desc(_SALTS), *keys)
-        .limit(MAX_HOT_KEYS)
-    )
-    salts = F.coalesce(_SALTS, F.lit(1))
-
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        return side.join(F.broadcast(hot), list(keys), "left").withColumn(_SALT, salt).drop(_SALTS)
-
-    pieces = salted(rows, F.pmod(F.xxhash64(salt_by), salts))
-    copies = salted(summary, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return pieces.join(copies, [*keys, _SALT], how).drop(_SALT)
+    if fits_broadcast(summary):
+        return rows.join(F.broadcast(summary), list(keys), how)
+    # A hash of the key's text stands for it, so that null and any type of number match too.
+    name = F.xxhash64(*(F.col(key).cast("string") for key in keys))
+    salts = F.ceil(F.col(size or "count") / rows_per_salt)
+    sizes = summary if size else rows.groupBy(*keys).count()
+    hot = dict(sizes.where(salts > 1).orderBy(F.desc(salts)).select(name, salts).take(MAX_HOT_KEYS))
+
+    def with_salts(side: DataFrame) -> DataFrame:
+        if not hot:
+            return side.withColumn(_SALTS, F.lit(1))
+        table = small_frame(side.sparkSession, list(hot.items()), {"_hot": "long", _SALTS: "long"})
+        marked = side.join(F.broadcast(table), name == F.col("_hot"), "left")
+        return marked.withColumn(_SALTS, F.coalesce(_SALTS, F.lit(1))).drop("_hot")
+
+    return _join_by_salt(with_salts(rows), with_salts(summary), keys, F.xxhash64(salt_by), how)
+
+
+def _join_by_salt(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], number: Column, how: str
+) -> DataFrame:
+    salted = rows.withColumn(_SALT, F.pmod(number, _SALTS))
+    copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.col(_SALTS) - 1)))
+    return salted.drop(_SALTS).join(copies.drop(_SALTS), [*keys, _SALT], how).drop(_SALT)
 
 
 def join_summary(

@@ -1,26 +1,35 @@
-"""An exact join of items that share enough groups, such as products viewed in the same visits.
+"""Joins of items that share enough groups, such as products viewed in the same visits.
 
-Listing the pairs of every group is quadratic in the largest group. This join avoids it by prefix
-filtering (Chaudhuri, Ganti and Kaushik, ICDE 2006): an item that must share ``k`` groups with a
-partner can set its ``k - 1`` widest groups aside, because the narrowest group that the two share
-is then still kept by both. Partners are found in the kept groups, and the groups set aside are
-only probed for the pairs found. Nothing is capped or sampled.
+Listing the pairs of every group is quadratic in the largest group. The exact join lessens
+that by prefix filtering (Chaudhuri, Ganti and Kaushik, ICDE 2006): an item that must share ``k``
+groups with a partner can set its ``k - 1`` widest groups aside, because the narrowest group that
+the two share is then still kept by both. Partners are found in the kept groups, and the groups set
+aside are only probed for the pairs found. Nothing is capped or sampled.
+
+Where a few misses are allowed, wide groups are not paired at all, and MinHash finds their pairs.
 """
 
+import logging
+import math
 from collections.abc import Callable
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.joins import join_summary, with_group_totals
+from footfall.operators.joins import join_salted, join_summary, with_group_totals
 from footfall.operators.ordered import top_per_group
+from footfall.session import value_of
 from footfall.sources.workspace import materialize
 
 BLOCK_SIZE = 128
 MAX_SET_ASIDE = 32
+MINIMA_PER_BAND = 3
 
 _PAIR = ("item_a", "item_b", "size_a", "size_b")
 
+log = logging.getLogger(__name__)
+
 
 def overlapping_pairs(
     memberships: DataFrame,
@@ -35,21 +44,92 @@ def overlapping_pairs(
     groups. Both items need ``min_size`` groups and must share ``needed(size_a, size_b)`` of them.
     ``least_needed(size)`` is a lower bound of that over all possible partners of an item.
     """
-    sized = with_group_totals(memberships, ["item"], size=F.count("*"))
-    frequent = sized.where(F.col("size") >= min_size)
-    members = materialize(
-        with_group_totals(frequent, ["group"], width=F.count("*")).where(F.col("width") > 1)
-    )
+    members = _sized(memberships, min_size)
     enough = needed(F.col("size_a"), F.col("size_b"))
     if members.where(F.col("width") > block_size).isEmpty():
-        pairs = _count_shared(members, enough, block_size)
+        pairs = _count_shared(_announced(members), enough, block_size)
     else:
         aside = materialize(_widest_groups(members, least_needed, block_size))
-        kept = members.join(aside, ["item", "group"], "left_anti")
+        kept = _announced(members.join(aside, ["item", "group"], "left_anti"))
         pairs = _add_set_aside(_count_shared(kept, enough, block_size), aside, members)
     return pairs.where(F.col("shared") >= enough)
 
 
+def similar_pairs(
+    memberships: DataFrame,
+    min_size: int,
+    min_similarity: float,
+    miss_chance: float = 0.03,
+    block_size: int = BLOCK_SIZE,
+) -> DataFrame:
+    """Like :func:`overlapping_pairs`, for items whose groups reach a Jaccard similarity.
+
+    All counts are exact, and so are all pairs that share a group of up to ``block_size`` items. A
+    pair that shares only wider groups is missed with ``miss_chance`` if it just reaches the
+    similarity, far less often if it is more alike, and never if its groups are the same.
+    """
+    part, whole = Fraction(str(min_similarity)).as_integer_ratio()
+    enough = F.ceil((F.col("size_a") + F.col("size_b")) * part / (part + whole))
+    members = _sized(memberships, min_size)
+    wide = members.where(F.col("width") > block_size)
+    pairs = _count_shared(members.where(F.col("width") <= block_size), enough, block_size)
+    if not wide.isEmpty():
+        bands = math.ceil(-math.log(miss_chance) / min_similarity**MINIMA_PER_BAND)
+        buckets = _sized_buckets(wide, min_similarity, bands)
+        guessed = _count_shared(buckets, enough, block_size).withColumn("shared", F.lit(0))
+        pairs = pairs.union(guessed).groupBy(*_PAIR).agg(F.sum("shared").alias("shared"))
+        pairs = _add_wide(materialize(pairs), wide)
+    return pairs.where(F.col("shared") >= enough)
+
+
+def _sized(memberships: DataFrame, min_size: int) -> DataFrame:
+    """The memberships that can matter, with their item's ``size`` and their group's ``width``."""
+    sized = with_group_totals(memberships, ["item"], size=F.count("*"))
+    return _with_widths(sized.where(F.col("size") >= min_size))
+
+
+def _with_widths(members: DataFrame) -> DataFrame:
+    return materialize(with_group_totals(members, ["group"], width=F.count("*")).where("width > 1"))
+
+
+def _announced(members: DataFrame) -> DataFrame:
+    """Log how many pairs the groups hold, so that a hopeless job can be stopped in time."""
+    if log.isEnabledFor(logging.INFO):
+        widths, width = members.groupBy("group").count(), F.col("count").cast("double")
+        log.info("Counting %.3g pairs.", value_of(widths, F.sum(width * (width - 1) / 2)) or 0)
+    return members
+
+
+def _sized_buckets(wide: DataFrame, min_similarity: float, bands: int) -> DataFrame:
+    """Memberships in MinHash buckets of the wide groups.
+
+    Leaving the narrow groups out only makes items that share none of them more alike.
+    """
+    minima = [F.min(F.xxhash64("group", "band", F.lit(n))) for n in range(MINIMA_PER_BAND)]
+    buckets = (
+        with_group_totals(wide, ["item"], wide_groups=F.count("*"))
+        .where(F.col("wide_groups") >= F.floor(F.col("size") * min_similarity))
+        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+        .groupBy("item", "size", "band")
+        .agg(F.xxhash64(*minima).alias("group"))
+    )
+    return _with_widths(buckets.drop("band"))
+
+
+def _add_wide(pairs: DataFrame, wide: DataFrame) -> DataFrame:
+    """Complete the counts: probe each wide group of a pair's smaller item for the other item."""
+    a_is_smaller, groups = F.col("size_a") <= F.col("size_b"), wide.select("item", "group")
+    smaller = F.when(a_is_smaller, F.col("item_a")).otherwise(F.col("item_b"))
+    larger = F.when(a_is_smaller, F.col("item_b")).otherwise(F.col("item_a"))
+    return (
+        join_salted(pairs.withColumn("item", smaller), groups, ["item"], larger, "left")
+        .withColumn("item", larger)
+        .join(groups.withColumn("found", F.lit(True)), ["item", "group"], "left")
+        .groupBy(*_PAIR)
+        .agg((F.max("shared") + F.count("found")).alias("shared"))
+    )
+
+
 def _widest_groups(
     members: DataFrame, least_needed: Callable[[Column], Column], block_size: int
 ) -> DataFrame:

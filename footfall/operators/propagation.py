@@ -7,10 +7,12 @@ what a lost executor costs.
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.operators.joins import join_salted
 from footfall.session import cached
 from footfall.sizing import broadcast_limit, partitioned_by
 from footfall.sources.workspace import materialize
@@ -27,26 +29,19 @@ def shortest_depths(edges: DataFrame, is_start: Column) -> DataFrame:
     """``depth``, the fewest edges from any ``node`` that meets ``is_start``; null without a route.
 
     ``edges`` are distinct pairs of ``source`` and ``target`` with a ``weight``. This is a
-    breadth-first search: only newly reached nodes follow their edges, and a link of length 0 from
-    each node to itself carries its depth on.
+    breadth-first search: only the frontier is sent along its edges, so each edge is followed once.
     """
     nodes = materialize(_numbered_nodes(edges))
-    loops = nodes.select(F.struct("*").alias("source"), F.struct("*").alias("target"))
-    links = _links(_between_nodes(edges, nodes), length=F.lit(1)).union(
-        _links(loops, length=F.lit(0))
-    )
-    reached = nodes.where(is_start).select("id", "pieces")
-    reached = reached.withColumns({"depth": F.lit(0), "is_new": F.lit(True)})
-    length = F.col("length")
-    with _sender(materialize(links), nodes.count()) as send:
-        while not reached.where("is_new").isEmpty():
-            for _ in range(STEPS_PER_STORE):
-                arrivals = send(reached).where(F.col("is_new") | (length == 0))
-                reached = arrivals.groupBy("id", "pieces").agg(
-                    F.min(F.col("depth") + length).alias("depth"),
-                    F.bool_and(length > 0).alias("is_new"),
-                )
-            reached = materialize(reached)
+    depth = F.col("depth")
+    reached = frontier = nodes.where(is_start).select("id", "pieces", F.lit(0).alias("depth"))
+    with _sender(materialize(_links(_between_nodes(edges, nodes))), nodes.count()) as send:
+        for step in count(1):
+            if frontier.isEmpty():
+                break
+            arrivals = send(frontier).select("id", "pieces", depth + 1)
+            nearest = reached.union(arrivals).groupBy("id", "pieces").min("depth")
+            reached = materialize(nearest.toDF(*reached.columns))
+            frontier = reached.where(depth == step)
     return nodes.join(reached, "id", "left").select("node", "depth")
 
 
@@ -97,6 +92,7 @@ def _numbered_nodes(edges: DataFrame) -> DataFrame:
         .agg(
             F.sum(F.when(is_source, 0).otherwise(weight)).alias("weight_in"),
             F.sum(F.when(is_source, weight)).alias("weight_out"),
+            F.count("*").alias("links"),
             (F.floor(F.count_if(is_source) / LINKS_PER_PIECE) + 1).alias("pieces"),
         )
         .sortWithinPartitions("node")
@@ -106,9 +102,11 @@ def _numbered_nodes(edges: DataFrame) -> DataFrame:
 
 def _between_nodes(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """The edges with the whole numbered node, as a struct, in ``source`` and ``target``."""
-    for end in ("source", "target"):
+    for end, other in (("source", "target"), ("target", "source")):
         described = nodes.select("node", F.struct("*").alias(end))
-        edges = edges.withColumnRenamed(end, "node").join(described, "node").drop("node")
+        edges = join_salted(
+            edges.withColumnRenamed(end, "node"), described, ["node"], other, size=f"{end}.links"
+        ).drop("node")
     return edges
 
 

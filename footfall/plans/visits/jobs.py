@@ -99,8 +99,9 @@ def similar_audiences(
 ) -> DataFrame:
     """Find products that appeal to the same people, even across visits.
 
-    Returns every pair whose sets of viewing devices have ``min_devices`` members and a Jaccard
-    similarity of ``min_similarity`` or more. Crawlers are left out.
+    Returns pairs whose sets of viewing devices have ``min_devices`` members and a Jaccard
+    similarity of ``min_similarity`` or more. Crawlers are left out. Of the pairs that share only
+    devices with very many products, up to three in a hundred are missed.
     """
     documents = Inputs(spark, data_dir).documents
     return audiences.similar_audiences(documents, min_devices, min_similarity)

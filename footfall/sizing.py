@@ -10,6 +10,9 @@ MEBIBYTE = 1024 * 1024
 MIN_TASK_BYTES = MEBIBYTE // 4
 MAX_TASK_BYTES = 64 * MEBIBYTE
 
+# How many times larger than its compressed input a computed table is assumed to be at most.
+MAX_EXPANSION = 32
+
 # By default, Spark does not cut files into smaller splits than this.
 MIN_SPLIT_BYTES = 4 * MEBIBYTE
 
@@ -31,8 +34,20 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """True if the rows' size is within the :func:`broadcast_limit`."""
-    return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
+    """True if the rows are known to be within the :func:`broadcast_limit`.
+
+    The optimizer only guesses the size of computed rows, so those must come from far smaller files.
+    """
+    size = estimated_bytes(rows) if is_stored(rows) else MAX_EXPANSION * input_bytes(rows)
+    return size <= broadcast_limit(rows.sparkSession)
+
+
+def is_stored(rows: DataFrame) -> bool:
+    """True if the rows are just picked from files or literals, so that their size is known."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() in ("Project", "Filter"):
+        plan = plan.child()
+    return plan.children().isEmpty()
 
 
 def task_count(spark: SparkSession, size: int) -> int:
