@@ -11,6 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from footfall.functions.user_agents import OTHER
+from footfall.schema import MAX_NAME_LENGTH
 
 AS_WRITTEN = None
 
@@ -100,7 +101,7 @@ SYSTEMS: Sequence[CatalogRule] = (
 
 DEVICE_KINDS: Sequence[CatalogRule] = (
     *((pattern, "crawler") for pattern, _ in CRAWLERS),
-    (r"(?i)tv\b|telly|television|bravia|netcast|web0s|roku|crkey|(?-i)\bAFT[A-Z]", "television"),
+    (r"(?i)tv\b|television|bravia|netcast|web0s|roku|crkey|(?-i)\bAFT[A-Z]", "television"),
     (r"Xbox|PlayStation|Nintendo", "console"),
     (r"iPad|Tablet(?! PC)|PlayBook|Kindle|Android(?!.*Mobi)", "tablet"),
     (r"Mobi|iPhone|iPod|Windows Phone|BlackBerry|Symbian|Opera Mini", "phone"),
@@ -109,7 +110,7 @@ DEVICE_KINDS: Sequence[CatalogRule] = (
 
 
 def first_match(user_agent: Column, rules: Sequence[CatalogRule], default: str = OTHER) -> Column:
-    """The family that the first matching rule gives, or the default."""
+    """The family that the first matching rule gives, or the default; it fits a dimension's name."""
     candidates = [
         F.when(
             user_agent.rlike(pattern),
@@ -117,13 +118,23 @@ def first_match(user_agent: Column, rules: Sequence[CatalogRule], default: str =
         )
         for pattern, name in rules
     ]
-    return F.coalesce(*candidates, F.lit(default))
+    return F.left(F.coalesce(*candidates, F.lit(default)), F.lit(MAX_NAME_LENGTH))
+
+
+def browser_family(user_agent: Column) -> Column:
+    """The crawler, app or browser that a user agent names."""
+    return first_match(user_agent, [*CRAWLERS, *IN_APP_BROWSERS, *BROWSERS])
+
+
+def os_family(user_agent: Column) -> Column:
+    """The operating system that a user agent names."""
+    return first_match(user_agent, SYSTEMS)
 
 
 def describe_agent(user_agent: Column) -> dict[str, Column]:
     """``browser_name``, ``os_name`` and ``device_kind`` of a user agent."""
     return {
-        "browser_name": first_match(user_agent, [*CRAWLERS, *IN_APP_BROWSERS, *BROWSERS]),
-        "os_name": first_match(user_agent, SYSTEMS),
+        "browser_name": browser_family(user_agent),
+        "os_name": os_family(user_agent),
         "device_kind": first_match(user_agent, DEVICE_KINDS, default="other"),
     }

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions import agent_catalog
 from footfall.functions.keys import UNKNOWN_MEMBER, hour_key, member_key
 from footfall.functions.urls import last_label, raw_host
 from footfall.functions.user_agents import browser_family, os_family
@@ -11,7 +12,22 @@ from footfall.operators.joins import lookup
 from footfall.operators.validate import valid_events
 from footfall.schema import LOAD_FIELDS, MISSING_URL, POSITION
 
-DERIVED_COLUMNS = ("territory_id", "date_id", "browser_name", "browser_id", "os_name", "os_id")
+DERIVED_COLUMNS = {
+    "territory_id": "bigint",
+    "date_id": "bigint",
+    "browser_name": "string",
+    "browser_id": "bigint",
+    "os_name": "string",
+    "os_id": "bigint",
+}
+
+# How browsers and systems are named: by a few rules, or by the catalogue that knows crawlers,
+# apps and televisions too.
+CATALOGS = {
+    "short": (browser_family, os_family),
+    "full": (agent_catalog.browser_family, agent_catalog.os_family),
+}
+DEFAULT_CATALOG = "short"
 
 
 def url_code() -> Column:
@@ -30,20 +46,20 @@ def with_territory(
     return found.withColumn(name, F.coalesce(name, F.lit(UNKNOWN_MEMBER))).drop("_code")
 
 
-def with_families(events: DataFrame) -> DataFrame:
+def with_families(events: DataFrame, catalog: str = DEFAULT_CATALOG) -> DataFrame:
     """Add the name and key of the browser and of the operating system in ``user_agent``."""
-    user_agent = F.col("user_agent")
-    return events.withColumns(
-        {"browser_name": browser_family(user_agent), "os_name": os_family(user_agent)}
-    ).withColumns(
+    browser, system = (name_of(F.col("user_agent")) for name_of in CATALOGS[catalog])
+    return events.withColumns({"browser_name": browser, "os_name": system}).withColumns(
         {"browser_id": member_key(F.col("browser_name")), "os_id": member_key(F.col("os_name"))}
     )
 
 
-def with_dimension_keys(events: DataFrame, territories: DataFrame) -> DataFrame:
+def with_dimension_keys(
+    events: DataFrame, territories: DataFrame, catalog: str = DEFAULT_CATALOG
+) -> DataFrame:
     """Add all :data:`DERIVED_COLUMNS`. No event is dropped or repeated."""
-    located = with_territory(events, territories, url_code())
-    return with_families(located).withColumn("date_id", hour_key(F.unix_seconds("local_time")))
+    named = with_families(with_territory(events, territories, url_code()), catalog)
+    return named.withColumn("date_id", hour_key(F.unix_seconds("local_time")))
 
 
 def fill_missing_urls(events: DataFrame) -> DataFrame:
@@ -51,7 +67,7 @@ def fill_missing_urls(events: DataFrame) -> DataFrame:
     return events.fillna(MISSING_URL, ["current_url", "referrer_url"])
 
 
-def enrich(records: DataFrame, territories: DataFrame) -> DataFrame:
+def enrich(records: DataFrame, territories: DataFrame, catalog: str = DEFAULT_CATALOG) -> DataFrame:
     """The valid records with their load fields, dimension keys and filled-in URLs."""
-    events = with_dimension_keys(valid_events(decode(records, LOAD_FIELDS)), territories)
+    events = with_dimension_keys(valid_events(decode(records, LOAD_FIELDS)), territories, catalog)
     return fill_missing_urls(events).select(*POSITION, *LOAD_FIELDS, *DERIVED_COLUMNS)
