@@ -10,11 +10,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions import json
-from footfall.functions.clock import HOUR, is_plausible, period_no
+from footfall.functions.clock import HOUR, epoch_seconds, is_plausible, period_no
 from footfall.functions.rules import broken_rules
 from footfall.operators.decode import decode
 from footfall.operators.joins import lookup, with_group_totals
-from footfall.operators.offsets import latest_positions
+from footfall.operators.offsets import Moment, latest_positions
 from footfall.operators.ordered import CHUNK, counter_chunks, running_max, with_previous
 from footfall.operators.validate import VALIDATED_FIELDS, validity_counts
 from footfall.schema import EVENT_FIELDS, PARTITION, POSITION
@@ -25,14 +25,14 @@ def consumer_lag(records: DataFrame, commits: DataFrame) -> DataFrame:
     """How far each group that reads a topic is behind in each of its partitions.
 
     Chunks past a group's position count as a whole. Only the chunk that holds the position is
-    looked at record by record, so further groups cost almost nothing.
+    looked at record by record, so further groups cost almost nothing. The positions are stored
+    first, because the optimizer would take them to be as large as the log of commits.
     """
     reader = ["group_name", *PARTITION]
     offset, committed = F.col("record_offset"), F.col("committed_offset")
     chunked = counter_chunks(records.select(*POSITION, "appended_at"), "record_offset")
-    positions = counter_chunks(latest_positions(commits), "next_offset").withColumnRenamed(
-        "next_offset", "committed_offset"
-    )
+    latest = materialize(latest_positions(commits).toDF(*reader, "committed_offset"))
+    positions = counter_chunks(latest, "committed_offset")
     all_unread = committed.isNull() | (F.col(CHUNK) > F.col("position_chunk"))
     later_chunks = (
         chunked.groupBy(*PARTITION, CHUNK)
@@ -42,7 +42,7 @@ def consumer_lag(records: DataFrame, commits: DataFrame) -> DataFrame:
             F.max(offset).alias("highest"),
             F.min("appended_at").alias("oldest"),
         )
-        .transform(lookup, commits.select("group_name", "topic").distinct(), ["topic"], "inner")
+        .transform(lookup, latest.select("group_name", "topic").distinct(), ["topic"], "inner")
         .transform(lookup, positions.withColumnRenamed(CHUNK, "position_chunk"), reader)
         .groupBy(*reader, committed)
         .agg(
@@ -81,9 +81,14 @@ def rewinds(commits: DataFrame) -> DataFrame:
     )
 
 
-def hourly_flow(records: DataFrame, stall_hours: int = 2) -> DataFrame:
-    """Volume per partition and hour, and the number of silent hours that follow each."""
+def hourly_flow(records: DataFrame, stall_hours: int = 2, as_of: Moment | None = None) -> DataFrame:
+    """Volume per partition and hour, and the number of silent hours that follow each.
+
+    Silence is counted up to the topic's last hour or, if later, the last full hour before
+    ``as_of``. Only with that time does a topic show as stalled when all its partitions stop.
+    """
     hour = F.col("hour_no")
+    last_hour = F.greatest(F.max(hour), F.lit(epoch_seconds(as_of) // HOUR - 1 if as_of else None))
     hours = records.groupBy(
         *PARTITION, period_no(F.unix_seconds("appended_at"), HOUR).alias("hour_no")
     ).agg(
@@ -92,7 +97,7 @@ def hourly_flow(records: DataFrame, stall_hours: int = 2) -> DataFrame:
     )
     next_hour = F.lead(hour).over(Window.partitionBy(*PARTITION).orderBy(hour))
     return (
-        with_group_totals(materialize(hours), ["topic"], last_hour=F.max(hour))
+        with_group_totals(materialize(hours), ["topic"], last_hour=last_hour)
         .select(
             *PARTITION,
             F.timestamp_seconds(hour * HOUR).alias("hour_start"),

@@ -5,29 +5,32 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
-from contextlib import suppress
-from datetime import date, datetime
+from contextlib import nullcontext, suppress
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from footfall.operators.decode import encode_documents
-from footfall.operators.enrich import enrich
+from footfall.operators.enrich import CATALOGS
 from footfall.plans.catalog import all_jobs
-from footfall.schema import MESSAGES
-from footfall.session import build_session, cached
+from footfall.schema import JOB_ATTEMPTS, MESSAGES, TableSpec
+from footfall.session import build_session, small_frame
 from footfall.sources import files
 from footfall.sources.database import Database
+from footfall.sources.inputs import INPUT_TABLES
 from footfall.sources.tables import Table
 from footfall.sources.topics import KafkaTopic, open_topic
 from footfall.streaming import aggregates, dedup, load, visits
 from footfall.streaming.job import StreamJob
 from footfall.streaming.relay import Relay
-from footfall.warehouse import archive, publish, quality
-from footfall.warehouse.incremental import IncrementalLoad
+from footfall.warehouse import alerts, archive, publish, quality
+from footfall.warehouse.corrections import Retraction, restate_families
+from footfall.warehouse.incremental import load_unread
 from footfall.warehouse.recovery import RejectRetry
+from footfall.warehouse.schedule import ScheduledRun
 from footfall.warehouse.star import Warehouse
 
+BROKEN_LINES = TableSpec("broken_lines", {"payload": "binary"})
+
 TRIGGER_SECONDS = 20
 LOAD_BATCH_SIZE = 1_000
 RELAY_BATCH_SIZE = 10
@@ -55,7 +58,11 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     if arguments.command == "jobs":
         _describe_jobs(arguments.job)
         return 0
-    return arguments.action(spark or build_session(arguments.master), arguments) or 0
+    spark, watch = spark or build_session(arguments.master), nullcontext()
+    if "warehouse" in arguments and arguments.command != "sql":
+        watch = alerts.recording_failure(spark, arguments.warehouse, arguments.command)
+    with watch:
+        return arguments.action(spark, arguments) or 0
 
 
 def _describe_jobs(chosen: str | None) -> None:
@@ -70,9 +77,11 @@ def _describe_jobs(chosen: str | None) -> None:
             print(f"  --set {name}=...  (default: {parameter.default})")
 
 
-def _run(spark: SparkSession, arguments: Arguments) -> None:
-    """Run a ready-made job on a data folder."""
-    _deliver(all_jobs()[arguments.job](spark, arguments.data, **dict(arguments.set)), arguments)
+def _run(spark: SparkSession, arguments: Arguments) -> int:
+    """Run a ready-made job on a data folder; the exit status is 1 if one of its checks fails."""
+    result = all_jobs()[arguments.job](spark, arguments.data, **dict(arguments.set))
+    _deliver(result, arguments)
+    return int("passed" in result.columns and not result.where("NOT passed").isEmpty())
 
 
 def _init(spark: SparkSession, arguments: Arguments) -> None:
@@ -86,16 +95,14 @@ def _load(spark: SparkSession, arguments: Arguments) -> None:
     job = load.WarehouseLoad(warehouse, arguments.checkpoint)
     if arguments.publish:
         database = Database.from_settings(spark, required=True)
-        static = {table.spec.name: table.read() for table in warehouse.static_tables}
-        publish.publish(static, database)
+        publish.publish_warehouse(warehouse, database)
         job = load.DatabaseLoad(warehouse, database, arguments.checkpoint)
     _follow(job, arguments)
 
 
 def _load_new(spark: SparkSession, arguments: Arguments) -> None:
-    """Load the topic's unread records in one batch, if there are any."""
-    records = open_topic(spark, arguments.source).read(spark)
-    loaded = IncrementalLoad(_existing_warehouse(spark, arguments)).run(records)
+    """Load the topic's unread records, if there are any."""
+    loaded = load_unread(_existing_warehouse(spark, arguments), open_topic(spark, arguments.source))
     print("Loaded new records." if loaded else "Nothing new.")
 
 
@@ -112,7 +119,7 @@ def _retry(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def _compact(spark: SparkSession, arguments: Arguments) -> None:
-    """Add up the loads of the fact table once, so that its readers need not."""
+    """Add up the loads of the fact table's unsettled days, so that its readers need not."""
     _existing_warehouse(spark, arguments).fact_view.compact()
 
 
@@ -123,44 +130,80 @@ def _sql(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def _archive(spark: SparkSession, arguments: Arguments) -> None:
-    """Archive the valid events of a span of dates, which the topic must still hold in full."""
-    territories = _existing_warehouse(spark, arguments).dim_territory.read()
-    events = enrich(open_topic(spark, arguments.source).read(spark), territories)
-    wanted = F.col(archive.DATE_COLUMN).between(arguments.first_day, arguments.last_day)
-    with cached(archive.with_event_date(events).where(wanted)) as dated:
-        archive.archive_days(dated, arguments.archive)
+    """Add the topic's valid events that are not archived yet to their dates."""
+    warehouse, source = _existing_warehouse(spark, arguments), open_topic(spark, arguments.source)
+    archive.archive_unread(warehouse, source, arguments.archive)
 
 
 def _restore(spark: SparkSession, arguments: Arguments) -> None:
-    """Count all archived events into a warehouse that has no facts."""
+    """Count the archived events that the warehouse has not loaded."""
     warehouse = _existing_warehouse(spark, arguments)
-    if not warehouse.fact_view.read().isEmpty():
-        raise SystemExit(f"{arguments.warehouse} has facts, which a restore would count twice.")
-    archive.restore(spark.read.parquet(arguments.archive), warehouse)
+    if not (warehouse.has_positions() or warehouse.fact_view.read().isEmpty()):
+        raise SystemExit(f"{warehouse.root} has facts from no topic; a restore may count twice.")
+    archive.restore(archive.read_archive(spark, arguments.archive), warehouse)
+
+
+def _retract(spark: SparkSession, arguments: Arguments) -> None:
+    """Take the views of crawlers and of resent messages back out of the facts."""
+    retraction = Retraction(_existing_warehouse(spark, arguments))
+    retraction.run(open_topic(spark, arguments.source).read(spark))
+    print(f"{retraction.retracted.read().count()} views have been taken back in all.")
+
+
+def _restate(spark: SparkSession, arguments: Arguments) -> None:
+    """Re-key the archived events' views by another user-agent catalogue, and load with it."""
+    stored = archive.read_archive(spark, arguments.archive)
+    restate_families(_existing_warehouse(spark, arguments), stored, arguments.catalog)
+
+
+def _schedule(spark: SparkSession, arguments: Arguments) -> int:
+    """Relay, load, check and archive what is new; the exit status is 1 if a check fails."""
+    warehouse, source = _existing_warehouse(spark, arguments), open_topic(spark, arguments.source)
+    schedule = ScheduledRun(source, arguments.local, warehouse, arguments.archive)
+    status = schedule.run(arguments.until)
+    if status.error:
+        raise RuntimeError(f"The {status.failed_stage} stage failed.") from status.error
+    print("Failed checks:", ", ".join(status.failed_checks) or "none")
+    return int(not status.passed)
 
 
 def _quality(spark: SparkSession, arguments: Arguments) -> int:
     """Check each day of the topic; the exit status is 1 if a check fails."""
     warehouse = _existing_warehouse(spark, arguments)
-    checks = quality.daily_checks(
-        open_topic(spark, arguments.source).read(spark),
-        warehouse.dim_territory.read(),
-        warehouse.dim_product.read(),
-        warehouse.dim_date.read(),
-        {**quality.DEFAULT_LIMITS, **dict(arguments.limit)},
-    )
-    verdict = quality.gate(checks, warehouse.root)
+    records = open_topic(spark, arguments.source).read(spark)
+    limits = {**quality.DEFAULT_LIMITS, **dict(arguments.limit)}
+    verdict = quality.gate(quality.checks_for(warehouse, records, limits), warehouse.root)
     if verdict.passed:
         return 0
     verdict.report.where("NOT passed").orderBy("day", ascending=False).show()
     return 1
 
 
+def _alerts(spark: SparkSession, arguments: Arguments) -> int:
+    """Show new alerts about a topic and its warehouse; the exit status is 1 if there are any."""
+    warehouse, source = _existing_warehouse(spark, arguments), open_topic(spark, arguments.source)
+    reached, records = warehouse.positions(), source.read(spark)
+    commits = [
+        (0, "warehouse", *span.partition, reached.get(span.partition), None)
+        for span in source.ranges(spark)
+    ]
+    found = alerts.current_alerts(
+        records,
+        small_frame(spark, commits, INPUT_TABLES["group_commits"]),
+        quality.checks_for(warehouse, records),
+        Table(spark, warehouse.root, JOB_ATTEMPTS).read(),
+        arguments.as_of or datetime.now(UTC),
+        max_pending=arguments.max_pending,
+    )
+    new = alerts.record_new(found, warehouse.root)
+    _deliver(new, arguments)
+    return int(not new.isEmpty())
+
+
 def _publish(spark: SparkSession, arguments: Arguments) -> None:
     """Bring the database in spark.footfall.database.url up to date with the warehouse."""
     database = Database.from_settings(spark, required=True)
-    warehouse = _existing_warehouse(spark, arguments)
-    publish.publish(publish.publishable(warehouse.read_star(), warehouse.root), database)
+    publish.publish_warehouse(_existing_warehouse(spark, arguments), database)
     publish.published_sizes(database).show()
 
 
@@ -168,8 +211,13 @@ def _export(spark: SparkSession, arguments: Arguments) -> None:
     """Send every document as a JSON message to Kafka or to a folder."""
     target = open_topic(spark, arguments.target)
     outbox = target if isinstance(target, KafkaTopic) else Table(spark, arguments.target, MESSAGES)
-    documents = files.read_documents(spark, arguments.documents)
-    outbox.append(encode_documents(documents), arguments.name)
+    if outbox is target and not arguments.quarantine:
+        raise SystemExit("An export to Kafka needs --quarantine, a folder for broken lines.")
+    messages = files.read_messages(spark, arguments.documents)
+    broken = Table(spark, arguments.quarantine or arguments.target, BROKEN_LINES)
+    broken.append(messages.where("malformed"), arguments.name)
+    outbox.append(messages.where("NOT malformed"), arguments.name)
+    print(f"{broken.read_append(arguments.name).count()} broken lines are in {broken.path}.")
 
 
 def _relay(spark: SparkSession, arguments: Arguments) -> None:
@@ -234,6 +282,7 @@ def _parser() -> argparse.ArgumentParser:
         "data": "folder with the input tables",
         "source": "kafka://SERVERS/TOPIC, or Parquet records",
         "target": "kafka://SERVERS/TOPIC, or its stand-in",
+        "local": "folder of the local topic",
         "warehouse": "folder of the warehouse",
         "countries": "the country file (CSV)",
         "products": "the product dictionary (JSON files)",
@@ -271,8 +320,6 @@ def _parser() -> argparse.ArgumentParser:
 
     sql = command("sql", _sql, "warehouse")
     sql.add_argument("query")
-    for subparser in (run, sql):
-        subparser.add_argument("--output", help="new folder for the result; by default it is shown")
 
     set_up = ("warehouse", "countries", "products")
     init = command("init", _init, *set_up)
@@ -291,16 +338,29 @@ def _parser() -> argparse.ArgumentParser:
     retry = command("retry", _retry, "warehouse")
     retry.add_argument("--extend-calendar", action="store_true", help="add missing hours first")
 
-    archiving = command("archive", _archive, "source", "warehouse", "archive")
-    for name in ("--first-day", "--last-day"):
-        archiving.add_argument(name, required=True, type=date.fromisoformat, metavar="YYYY-MM-DD")
+    command("archive", _archive, "source", "warehouse", "archive")
     command("restore", _restore, "archive", "warehouse")
+    command("retract", _retract, "source", "warehouse")
+
+    restate = command("restate", _restate, "archive", "warehouse")
+    restate.add_argument("--catalog", choices=CATALOGS, default="full")
+
+    moment = {"type": datetime.fromisoformat, "metavar": "TIME"}
+    schedule = command("schedule", _schedule, "source", "local", "warehouse", "archive")
+    schedule.add_argument("--until", help="stop before the first records of this time", **moment)
+
+    watch = command("alerts", _alerts, "source", "warehouse")
+    watch.add_argument("--as-of", help="measure silence up to this time; by default now", **moment)
+    watch.add_argument("--max-pending", type=int, default=alerts.MAX_PENDING, metavar="RECORDS")
+    for subparser in (run, sql, watch):
+        subparser.add_argument("--output", help="new folder for the result; by default it is shown")
 
     gate = command("quality", _quality, "source", "warehouse")
     gate.add_argument("--limit", metavar="CHECK=PERCENT", help="change a limit", **repeatable)
 
     export = command("export", _export, "documents", "target")
     export.add_argument("--name", default="export", help="a folder takes each name only once")
+    export.add_argument("--quarantine", help="folder for broken lines; by default the target")
 
     add_pace(command("relay", _relay, "source", "target", "folder"), RELAY_BATCH_SIZE)
 

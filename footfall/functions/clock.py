@@ -28,6 +28,12 @@ def epoch_seconds(moment: date | datetime) -> int:
     return int((moment if moment.tzinfo else moment.replace(tzinfo=UTC)).timestamp())
 
 
+def date_of(seconds: int) -> date:
+    """The date of a time; the first or last date that Python has if it lies beyond those."""
+    day_no = date(1970, 1, 1).toordinal() + seconds // DAY
+    return date.fromordinal(min(max(day_no, 1), date.max.toordinal()))
+
+
 def is_plausible(seconds: Column) -> Column:
     """True for epoch seconds in 2000-2099, which rules out 0, -1 and milliseconds."""
     return seconds.between(epoch_seconds(date(2000, 1, 1)), epoch_seconds(date(2100, 1, 1)) - 1)

@@ -38,6 +38,13 @@ def hour_key(seconds: Column) -> Column:
     )
 
 
+def day_of_hour_key(key: Column) -> Column:
+    """The date in an :func:`hour_key`; null if the key names none."""
+    digits = F.lpad((key % 100_000_000).cast("string"), 8, "0")
+    year, month, day = (F.substring(digits, *place) for place in ((5, 4), (3, 2), (1, 2)))
+    return F.concat_ws("-", year, month, day).try_cast("date")
+
+
 def fact_id() -> Column:
     """Id of a fact row: the hex MD5 of its :data:`FACT_ID_PARTS` run together."""
     return F.md5(F.concat_ws("", *FACT_ID_PARTS))

@@ -1,6 +1,6 @@
 """Count views at the fact table's grain, and merge counts from different loads."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.keys import fact_id
@@ -10,18 +10,25 @@ from footfall.operators.enrich import fill_missing_urls
 from footfall.schema import FACT_VIEW, GRAIN
 
 INHERITED = "inherited"
+CORRECTED = "corrected"
 
 
 def count_views(screened: DataFrame) -> DataFrame:
     """Fact rows for the accepted ones among screened events that have their dimension keys."""
-    return (
-        screened.where(F.col("outcome") == ACCEPTED)
-        .transform(fill_missing_urls)
-        .withColumns({name: whole_number(F.col(name)) for name in ("product_id", "store_id")})
-        .groupBy(*GRAIN)
-        .agg(F.count("*").alias("total_view"))
-        .select(fact_id().alias("id"), *GRAIN, "total_view")
-    )
+    return count_by_grain(with_grain(screened.where(F.col("outcome") == ACCEPTED)))
+
+
+def with_grain(events: DataFrame) -> DataFrame:
+    """Give keyed events the URLs, product and store as the fact table stores them."""
+    numbers = {name: whole_number(F.col(name)) for name in ("product_id", "store_id")}
+    return fill_missing_urls(events).withColumns(numbers)
+
+
+def count_by_grain(rows: DataFrame, views: Column | None = None) -> DataFrame:
+    """Fact rows for rows that have a grain and stand for one view each, or for ``views``."""
+    total = F.count("*") if views is None else F.sum(views)
+    counted = rows.groupBy(*GRAIN).agg(total.alias("total_view"))
+    return counted.select(fact_id().alias("id"), *GRAIN, "total_view")
 
 
 def merge_by_grain(facts: DataFrame) -> DataFrame:
@@ -29,13 +36,21 @@ def merge_by_grain(facts: DataFrame) -> DataFrame:
 
     A grain keeps its smallest id. Rows taken over from an existing warehouse are flagged
     ``inherited``, and their ids come first because other systems may already point to them.
+    A grain whose views a correction has brought down to zero is dropped.
     """
     inherited_id = F.min(F.when(F.col(INHERITED), F.col("id")))
-    return facts.groupBy(*GRAIN).agg(
+    merged = facts.groupBy(*GRAIN).agg(
         F.coalesce(inherited_id, F.min("id")).alias("id"),
         F.sum("total_view").alias("total_view"),
         F.max(INHERITED).alias(INHERITED),
+        F.max(CORRECTED).alias(CORRECTED),
     )
+    return merged.where(~F.col(CORRECTED) | (F.col("total_view") != 0))
+
+
+def with_origin(facts: DataFrame, inherited: bool = False, corrected: bool = False) -> DataFrame:
+    """Add the flags that :func:`merge_by_grain` needs."""
+    return facts.withColumns({INHERITED: F.lit(inherited), CORRECTED: F.lit(corrected)})
 
 
 def merge_by_id(stored: DataFrame, added: DataFrame) -> DataFrame:

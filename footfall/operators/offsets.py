@@ -1,17 +1,54 @@
-"""Positions of consumer groups and ranges of offsets in a topic."""
+"""Positions of readers and ranges of offsets in a topic.
 
+Like Spark's own offset log, these have one entry per partition and are kept as plain values.
+"""
+
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, datetime
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import epoch_seconds
 from footfall.functions.rules import any_of
-from footfall.operators.joins import lookup
 from footfall.schema import PARTITION
+from footfall.session import small_frame
 
 MAX_PUSHED_RANGES = 128
 
+RANGE_COLUMNS = {
+    "topic": "string",
+    "partition_no": "bigint",
+    "first_offset": "bigint",
+    "next_offset": "bigint",
+}
+
+_LOWEST_OFFSET = -(2**63)
+
+# For a topic and partition, the first offset that has not been read.
+Positions = Mapping[tuple[str, int], int]
+Moment = date | datetime
+
+
+class OffsetRange(NamedTuple):
+    """A partition's offsets from ``first_offset`` up to, not including, ``next_offset``."""
+
+    topic: str
+    partition_no: int
+    first_offset: int
+    next_offset: int
+
+    @property
+    def partition(self) -> tuple[str, int]:
+        """The key of this range in :data:`Positions`."""
+        return self.topic, self.partition_no
+
+    @property
+    def length(self) -> int:
+        """The number of offsets; not all of them need hold a record."""
+        return self.next_offset - self.first_offset
+
 
 def latest_positions(commits: DataFrame) -> DataFrame:
     """``next_offset`` of each group's last commit per partition, even if it is lower or null."""
@@ -20,67 +57,89 @@ def latest_positions(commits: DataFrame) -> DataFrame:
     )
 
 
-def group_positions(commits: DataFrame, group: str) -> DataFrame:
-    """The latest positions of one consumer group."""
-    return latest_positions(commits.where(F.col("group_name") == group)).drop("group_name")
+def group_positions(commits: DataFrame, group: str) -> Positions:
+    """The positions that one consumer group has committed and not withdrawn."""
+    latest = latest_positions(commits.where(F.col("group_name") == group)).dropna()
+    return {(row.topic, row.partition_no): row.next_offset for row in latest.collect()}
 
 
-def unread_records(records: DataFrame, positions: DataFrame) -> DataFrame:
-    """The records at or past their partition's position; all of a partition that has none."""
-    position = F.col("next_offset")
-    return (
-        lookup(records, positions.select(*PARTITION, position), PARTITION)
-        .where(position.isNull() | (F.col("record_offset") >= position))
-        .select(*records.columns)
-    )
+def ends_of(ranges: Iterable[OffsetRange]) -> Positions:
+    """The positions of a reader that has read these ranges."""
+    return {span.partition: span.next_offset for span in ranges}
 
 
-def offset_ranges(records: DataFrame) -> DataFrame:
-    """Per partition, the records' ``first_offset`` and the ``next_offset`` after their last."""
-    return records.groupBy(*PARTITION).agg(
-        F.min("record_offset").alias("first_offset"),
-        (F.max("record_offset") + 1).alias("next_offset"),
-    )
+def unread_ranges(ranges: Iterable[OffsetRange], positions: Positions) -> list[OffsetRange]:
+    """What is left of the ranges at or past the positions."""
+    left = []
+    for span in ranges:
+        first = max(span.first_offset, positions.get(span.partition, _LOWEST_OFFSET))
+        if first < span.next_offset:
+            left.append(span._replace(first_offset=first))
+    return left
 
 
-def ranges_between(records: DataFrame, start: date | datetime, end: date | datetime) -> DataFrame:
-    """Offset ranges from each partition's first record at ``start`` to its first at ``end``."""
-    since_start, since_end = (
-        F.col("appended_at") >= F.timestamp_seconds(F.lit(epoch_seconds(moment)))
-        for moment in (start, end)
-    )
+def offset_ranges(
+    records: DataFrame, start: Moment | None = None, end: Moment | None = None
+) -> list[OffsetRange]:
+    """Each partition's range, from its first record at ``start`` up to its first at ``end``.
+
+    Without an end, or without a record that late, the range runs to the partition's end.
+    """
     offset = F.col("record_offset")
-    return (
-        records.where(since_start | since_end)
-        .groupBy(*PARTITION)
-        .agg(
-            F.min(F.when(since_start, offset)).alias("first_offset"),
-            F.coalesce(F.min(F.when(since_end, offset)), F.max(offset) + 1).alias("next_offset"),
-        )
-        .where(F.col("first_offset") < F.col("next_offset"))
+
+    def first_at(moment: Moment) -> Column:
+        has_come = F.col("appended_at") >= F.timestamp_seconds(F.lit(epoch_seconds(moment)))
+        return F.min(F.when(has_come, offset))
+
+    bounds = records.groupBy(*PARTITION).agg(
+        first_at(start) if start else F.min(offset),
+        F.coalesce(first_at(end) if end else F.lit(None), F.max(offset) + 1),
     )
+    ranges = (OffsetRange(*row) for row in bounds.collect() if None not in row[2:])
+    return sorted(span for span in ranges if span.length > 0)
 
 
 def within_ranges(
-    records: DataFrame, ranges: DataFrame, max_pushed: int = MAX_PUSHED_RANGES
+    records: DataFrame, ranges: Sequence[OffsetRange], max_pushed: int = MAX_PUSHED_RANGES
 ) -> DataFrame:
-    """The records from their partition's ``first_offset`` up to, not including, ``next_offset``.
+    """The records in the ranges, of which a partition has one at most.
 
-    Up to ``max_pushed`` ranges become a filter, with which the scan skips the payloads outside
-    them. More ranges are joined.
+    The scan skips the payloads outside them: up to ``max_pushed`` ranges are pushed into it as they
+    are, and of more ranges the lowest and the highest offset.
     """
-    offset = F.col("record_offset")
-    few = ranges.take(max_pushed + 1)
-    if len(few) > max_pushed:
+    if len(ranges) > max_pushed:
+        lowest, end = min(span.first_offset for span in ranges), max(ends_of(ranges).values())
+        records = records.where(F.col("record_offset").between(lowest, end - 1))
+    return _matched(records, ranges, max_pushed, keep=True)
+
+
+def unread_records(records: DataFrame, positions: Positions) -> DataFrame:
+    """The records at or past their partition's position; all of a partition that has none."""
+    return _matched(records, _before(positions), MAX_PUSHED_RANGES, keep=False)
+
+
+def read_records(records: DataFrame, positions: Positions) -> DataFrame:
+    """The records before their partition's position."""
+    return within_ranges(records, _before(positions))
+
+
+def _before(positions: Positions) -> list[OffsetRange]:
+    return [OffsetRange(*partition, _LOWEST_OFFSET, end) for partition, end in positions.items()]
+
+
+def _matched(
+    records: DataFrame, ranges: Sequence[OffsetRange], max_pushed: int, keep: bool
+) -> DataFrame:
+    def is_in(span: OffsetRange | DataFrame) -> Column:
         return (
-            lookup(records, ranges, PARTITION, "inner")
-            .where((offset >= F.col("first_offset")) & (offset < F.col("next_offset")))
-            .select(*records.columns)
+            (records["topic"] == span.topic)
+            & (records["partition_no"] == span.partition_no)
+            & (records["record_offset"] >= span.first_offset)
+            & (records["record_offset"] < span.next_offset)
         )
-    in_range = [
-        (F.col("topic") == row.topic)
-        & (F.col("partition_no") == row.partition_no)
-        & offset.between(row.first_offset, row.next_offset - 1)
-        for row in few
-    ]
-    return records.where(any_of(in_range))
+
+    if len(ranges) <= max_pushed:
+        in_any = any_of([is_in(span) for span in ranges])
+        return records.where(in_any if keep else ~in_any)
+    table = F.broadcast(small_frame(records.sparkSession, ranges, RANGE_COLUMNS))
+    return records.join(table, is_in(table), "left_semi" if keep else "left_anti")

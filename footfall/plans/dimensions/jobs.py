@@ -22,7 +22,7 @@ def dim_date_load(spark: SparkSession, data_dir: str, folder: str | None = None)
 def calendar_extension(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Grow the date dimension by the hours that valid events fall into, so that they can load.
 
-    Returns the added calendar rows, each with the number of ``events`` that needed it.
+    Returns the rows for the hours outside 2020, each with the number of ``events`` that need it.
     """
     warehouse = _warehouse(spark, folder)
     if not warehouse.dim_date.exists():

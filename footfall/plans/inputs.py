@@ -31,6 +31,7 @@ class Inputs:
     browsers = _table("stored_browsers", "The browser dimension of an existing warehouse.")
     systems = _table("stored_systems", "The system dimension of an existing warehouse.")
     fact_batches = _table("fact_batches", "Unchecked fact rows that micro-batches handed over.")
+    attempts = _table("job_attempts", "The scheduler's log of attempts to run a job.")
 
     @property
     def messages(self) -> DataFrame:

@@ -10,3 +10,9 @@ FROM consumer_lag WHERE pending_records > 1000
 UNION ALL
 SELECT 'quality_failed', check_name, day::TIMESTAMP, rows_failed
 FROM quality_gate WHERE NOT passed
+UNION ALL
+SELECT 'job_failed', concat_ws('/', job_name, run_id),
+       make_timestamp(min(epoch_us(ended_at)) FILTER (outcome = 'failed')), count(*) FILTER (outcome = 'failed')
+FROM job_attempts
+GROUP BY job_name, run_id
+HAVING last(outcome ORDER BY ended_at, attempt_id) = 'failed' AND count(*) FILTER (outcome = 'succeeded') = 0

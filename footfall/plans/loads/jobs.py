@@ -3,24 +3,29 @@
 import logging
 import math
 from collections.abc import Mapping
-from functools import partial, reduce
+from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.analytics import topic_health
+from footfall.operators.decode import documents_as_events
 from footfall.operators.enrich import enrich
-from footfall.operators.offsets import group_positions
+from footfall.operators.joins import lookup
+from footfall.operators.offsets import Moment, group_positions
 from footfall.plans.inputs import Inputs
 from footfall.schema import DIMENSIONS, FACT_VIEW
-from footfall.session import cached, side_by_side, value_of
-from footfall.sources.database import Database
-from footfall.sources.topics import write_segments
-from footfall.sources.workspace import new_folder
+from footfall.session import side_by_side, small_frame, value_of
+from footfall.sizing import spread
+from footfall.sources.database import Database, FolderDatabase, has_address
+from footfall.sources.topics import default_batch_size
+from footfall.sources.workspace import materialize, new_folder
 from footfall.streaming.load import InterruptedLoad, InvalidEventLoad, WarehouseLoad
 from footfall.warehouse import alerts, archive, audits, publish, quality
-from footfall.warehouse.incremental import IncrementalLoad
+from footfall.warehouse.corrections import Retraction, restate_families
+from footfall.warehouse.incremental import load_unread
 from footfall.warehouse.recovery import RejectRetry
+from footfall.warehouse.schedule import ScheduledRun
 from footfall.warehouse.star import Warehouse, table_sizes
 
 log = logging.getLogger(__name__)
@@ -63,13 +68,14 @@ def warehouse_stream_restart(spark: SparkSession, data_dir: str, batches: int =
     """
     inputs = Inputs(spark, data_dir)
     warehouse = _set_up(inputs, None)
-    source = inputs.topic
-    batch_size = max(1, math.ceil(inputs.records.count() / batches))
-    if len(inputs.records.inputFiles()) < batches:
-        source = write_segments(inputs.records, f"{warehouse.root}/segments", batch_size)
-    InterruptedLoad(warehouse, failing_batch=1).run_until_failure(source, batch_size)
+    records = inputs.records.count()
+    batch_size = min(max(1, math.ceil(records / batches)), default_batch_size(spark))
+    if records:
+        doomed = InterruptedLoad(warehouse, written_batches=2 if records > batch_size else 1)
+        doomed.run_until_failure(inputs.topic, batch_size)
     for _ in range(2):
-        WarehouseLoad(Warehouse(spark, warehouse.root)).catch_up(source, batch_size)
+        restarted = WarehouseLoad(Warehouse(spark, warehouse.root))
+        restarted.start(inputs.topic, batch_size).awaitTermination()
     return table_sizes([*warehouse.static_tables, *warehouse.loaded_tables])
 
 
@@ -93,7 +99,7 @@ def warehouse_backfill(spark: SparkSession, data_dir: str, folder: str | None =
     """
     inputs = Inputs(spark, data_dir)
     warehouse = _set_up(inputs, folder)
-    warehouse.rebuild(inputs.documents)
+    warehouse.rebuild(documents_as_events(spread(inputs.documents, "_id")))
     return warehouse.fact_view.read()
 
 
@@ -107,15 +113,14 @@ def load_on_new_data(
     """
     inputs = Inputs(spark, data_dir)
     warehouse = Warehouse(spark, folder or new_folder(spark, "warehouse"))
-    load = IncrementalLoad(warehouse)
-    if not load.positions.exists():
+    if not warehouse.has_positions():
         side_by_side(
             spark,
             partial(warehouse.inherit, inputs.facts, inputs.browsers, inputs.systems),
             partial(warehouse.load_static_tables, inputs.country_lines, inputs.product_files),
         )
-        load.positions.start_from(group_positions(inputs.commits, group))
-    load.run(inputs.records)
+        warehouse.start_from(group_positions(inputs.commits, group))
+    load_unread(warehouse, inputs.topic)
     return warehouse.fact_view.read()
 
 
@@ -168,7 +173,7 @@ def quality_gate(
     Returns the stored report: a row per day and check, which has ``passed`` if the failing rows
     stay within the check's limit in percent. Malformed, invalid and repeated records are measured
     against all records; rejected ones and unknown territories against the valid ones. A failure is
-    logged; ``python -m footfall quality`` turns it into an exit status.
+    logged, and gives ``footfall run`` and ``footfall quality`` the exit status 1.
     """
     inputs = Inputs(spark, data_dir)
     checks = quality.daily_checks(
@@ -184,25 +189,23 @@ def health_alerts(
     spark: SparkSession,
     data_dir: str,
     folder: str | None = None,
-    min_lost: int = 10,
-    max_pending: int = 1_000,
+    min_lost: int = alerts.MIN_LOST,
+    max_pending: int = alerts.MAX_PENDING,
+    as_of: Moment | None = None,
 ) -> DataFrame:
-    """Raise alerts for silent partitions, lost offsets, lagging readers and failed quality checks.
+    """Raise alerts for silent partitions, lost offsets, lagging readers, bad data and failed jobs.
 
-    Alerts are kept in the folder, and a run returns only those that are new.
+    Alerts are kept in the folder, and a run returns only those that are new. Give the time
+    ``as_of`` to notice a topic that has stopped altogether.
     """
     inputs = Inputs(spark, data_dir)
-    records = inputs.records
     checks = quality.daily_checks(
         inputs.messages, inputs.territories, inputs.products, inputs.calendar
     )
-    raised = [
-        alerts.stalled_ingestion(topic_health.hourly_flow(records)),
-        alerts.lost_offsets(topic_health.offset_gaps(records), min_lost),
-        alerts.lagging_consumers(topic_health.consumer_lag(records, inputs.commits), max_pending),
-        alerts.failed_checks(checks),
-    ]
-    return alerts.record_new(reduce(DataFrame.union, raised), folder or new_folder(spark, "alerts"))
+    found = alerts.current_alerts(
+        inputs.records, inputs.commits, checks, inputs.attempts, as_of, min_lost, max_pending
+    )
+    return alerts.record_new(found, folder or new_folder(spark, "alerts"))
 
 
 def event_archive(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -211,28 +214,114 @@ def event_archive(spark: SparkSession, data_dir: str, folder: str | None = None)
     The latest day is then archived again, as a daily run does with a day that was still open.
     Returns, from the archive itself, each date's events, distinct products and span of time.
     """
-    inputs = Inputs(spark, data_dir)
     path = f"{folder or new_folder(spark, 'archive')}/events"
-    with cached(archive.with_event_date(enrich(inputs.messages, inputs.territories))) as events:
-        archive.archive_days(events, path)
-        latest = value_of(events, F.max(archive.DATE_COLUMN))
-        stored = archive.archive_days(events.where(F.col(archive.DATE_COLUMN) == latest), path)
+    events = _dated_events(Inputs(spark, data_dir))
+    archive.archive_days(events, path)
+    latest = value_of(events, F.max(archive.DATE_COLUMN))
+    stored = archive.archive_days(events.where(F.col(archive.DATE_COLUMN) == latest), path)
     return archive.archive_summary(stored)
 
 
 def archive_restore(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Archive the events and fill a warehouse from the archive alone; return its fact table.
 
-    This is the way back once the topic has dropped its old records.
+    This is the way back once the topic has dropped its old records. Later loads go on after the
+    restored events.
     """
     inputs = Inputs(spark, data_dir)
     warehouse = _set_up(inputs, folder)
-    with cached(archive.with_event_date(enrich(inputs.messages, inputs.territories))) as events:
-        stored = archive.archive_days(events, f"{warehouse.root}/archive")
+    stored = archive.archive_days(_dated_events(inputs), f"{warehouse.root}/archive")
     archive.restore(stored, warehouse)
     return warehouse.fact_view.read()
 
 
+def scheduled_warehouse_run(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    first_until: Moment = datetime(2020, 12, 15, 12),
+) -> DataFrame:
+    """Run the scheduled job three times: up to ``first_until``, for the rest, and for nothing new.
+
+    Each run relays unread records to a local topic, loads them, checks their days and archives
+    them. Returns the totals that are stored after each run. ``footfall schedule`` makes one run.
+    """
+    inputs = Inputs(spark, data_dir)
+    warehouse = _set_up(inputs, folder)
+    root = warehouse.root
+    schedule, rows = ScheduledRun(inputs.topic, f"{root}/topic", warehouse, f"{root}/archive"), []
+    for run_no, until in enumerate([first_until, None, None], start=1):
+        status = schedule.run(until)
+        if status.error:
+            raise RuntimeError(f"Run {run_no} failed in {status.failed_stage}.") from status.error
+        totals = schedule.totals() | {"failed_checks": len(status.failed_checks)}
+        rows.append((run_no, *totals.values()))
+    return small_frame(spark, rows, {"run_no": "int"} | dict.fromkeys(totals, "bigint"))
+
+
+def invalid_table_publish(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
+    """Copy the invalid events into a database's typed reject table, and return that table.
+
+    Events that it cannot hold are quarantined in the folder. Publishing is done twice, and the
+    second time sends nothing. Without ``spark.footfall.database.url``, a folder stands in for the
+    database.
+    """
+    folder = folder or new_folder(spark, "invalid-events")
+    load = InvalidEventLoad(spark, folder)
+    load.catch_up(Inputs(spark, data_dir).topic)
+    stand_in = FolderDatabase(spark, f"{folder}/database")
+    database = Database.from_settings(spark) if has_address(spark) else stand_in
+    for _ in range(2):
+        publish.publish_invalid(load.table, database, folder)
+    return database.read(publish.PUBLISHED_INVALID)
+
+
+def view_retraction(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Load the topic, then take the views of crawlers and of resent messages out of the facts.
+
+    The correction runs twice, and the second time finds nothing left. Returns each grain that lost
+    views, with how many it lost and how many it has kept.
+    """
+    inputs = Inputs(spark, data_dir)
+    warehouse = _set_up(inputs, folder)
+    load_unread(warehouse, inputs.topic)
+    retraction = Retraction(warehouse)
+    for _ in range(2):
+        retraction.run(inputs.messages)
+    return retraction.report()
+
+
+def agent_family_restatement(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    switch_at: Moment = datetime(2020, 12, 15, 12),
+) -> DataFrame:
+    """Switch a running warehouse to the full catalogue of browsers and systems, keeping all views.
+
+    The records before ``switch_at`` are loaded by the short rules and then re-keyed from the
+    archive; the later ones are loaded by the catalogue. Returns the facts with their family names.
+    """
+    inputs = Inputs(spark, data_dir)
+    warehouse = _set_up(inputs, folder)
+    _, stored = side_by_side(
+        spark,
+        partial(load_unread, warehouse, inputs.topic, until=switch_at),
+        lambda: archive.archive_days(_dated_events(inputs), f"{warehouse.root}/archive"),
+    )
+    restate_families(warehouse, stored)
+    load_unread(warehouse, inputs.topic)
+    named = lookup(warehouse.fact_view.read(), warehouse.dim_browser.read(), ["browser_id"])
+    named = lookup(named, warehouse.dim_os.read(), ["os_id"])
+    return named.select(*FACT_VIEW.columns, "browser_name", "os_name")
+
+
+def _dated_events(inputs: Inputs) -> DataFrame:
+    return materialize(archive.with_event_date(enrich(inputs.messages, inputs.territories)))
+
+
 def _set_up(inputs: Inputs, folder: str | None, reset: bool = False) -> Warehouse:
     warehouse = Warehouse(inputs.spark, folder or new_folder(inputs.spark, "warehouse"))
     warehouse.set_up(inputs.country_lines, inputs.product_files, reset)

@@ -8,7 +8,13 @@ WITH checks(table_name, rows_checked, failures) AS (
     UNION ALL
     SELECT 'dim_territory', count(*),
            MAP {'key_repeated': count_if(copies > 1),
-                'territory_id_missing': count_if(territory_id IS NULL)}
+                'territory_id_missing': count_if(territory_id IS NULL),
+                'country_code_long': count_if(length(country_code) > 10),
+                'country_name_long': count_if(length(country_name) > 100),
+                'iso_3166_2_long': count_if(length(iso_3166_2) > 30),
+                'region_long': count_if(length(region) > 100),
+                'sub_region_long': count_if(length(sub_region) > 100),
+                'intermediate_region_long': count_if(length(intermediate_region) > 100)}
     FROM (SELECT *, count(*) OVER (PARTITION BY territory_id) AS copies FROM dim_territory_load)
     UNION ALL
     SELECT 'dim_product', count(*),

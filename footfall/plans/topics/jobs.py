@@ -7,13 +7,17 @@ from pyspark.sql import functions as F
 
 from footfall.analytics import documents, topic_health
 from footfall.operators.decode import encode_documents, parse_documents
-from footfall.operators.offsets import group_positions, ranges_between, within_ranges
+from footfall.operators.offsets import group_positions, unread_ranges
 from footfall.plans.inputs import Inputs
 from footfall.schema import MESSAGES, POSITION
 from footfall.sizing import spread
-from footfall.sources.tables import Table
+from footfall.sources.tables import Table, store
+from footfall.sources.topics import LiveTopic, open_topic
 from footfall.sources.workspace import new_folder
 from footfall.streaming.relay import Relay
+from footfall.warehouse.incremental import plan_batches
+
+SOURCE_SETTING = "spark.footfall.source"
 
 
 def document_export(
@@ -64,7 +68,7 @@ def topic_relay(
     """
     inputs = Inputs(spark, data_dir)
     relay = Relay(spark, folder or new_folder(spark, "relay"), target_topic)
-    relay.positions.start_from(group_positions(inputs.commits, group))
+    relay.start_from(group_positions(inputs.commits, group))
     return relay.catch_up(inputs.topic, batch_size)
 
 
@@ -73,18 +77,39 @@ def bounded_pull(
     data_dir: str,
     start: date | datetime = date(2020, 12, 1),
     end: date | datetime = date(2020, 12, 8),
+    source: str | None = None,
 ) -> DataFrame:
     """Fetch the raw messages of a period, for example to examine an incident.
 
     As with Kafka's lookup by time, each partition is read from its first offset at or after
     ``start`` up to its first at or after ``end``, whatever the times in between. Null payloads are
-    left out.
+    left out. ``source``, or else ``spark.footfall.source``, may name a topic outside the folder.
     """
-    records = Inputs(spark, data_dir).records
-    pulled = within_ranges(records, ranges_between(records, start, end))
+    topic = _topic(spark, data_dir, source)
+    pulled = topic.read(spark, topic.ranges(spark, start, end))
     return pulled.where(F.col("payload").isNotNull()).select(*POSITION, "appended_at", "payload")
 
 
+def backlog_batch_plan(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    group: str = "loader",
+    batch_size: int = 1_000,
+    source: str | None = None,
+) -> DataFrame:
+    """Plan how a consumer group catches up in batches of ``batch_size`` offsets.
+
+    Returns the stored plan: for each batch and partition, a range of offsets with its records and
+    bytes. Only unread offsets are fetched, from the topic that :func:`bounded_pull` would use, and
+    the group's positions stay as they are.
+    """
+    topic = _topic(spark, data_dir, source)
+    positions = group_positions(Inputs(spark, data_dir).commits, group)
+    plan = plan_batches(spark, topic, unread_ranges(topic.ranges(spark), positions), batch_size)
+    return store(plan, folder or new_folder(spark, "backlog"), "batch_plan")
+
+
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell whether the topic's readers are keeping up.
 
@@ -144,3 +169,8 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     seen, and whether the event schema has ``declared`` it.
     """
     return topic_health.schema_drift(Inputs(spark, data_dir).messages)
+
+
+def _topic(spark: SparkSession, data_dir: str, source: str | None) -> LiveTopic:
+    source = source or spark.conf.get(SOURCE_SETTING, None)
+    return open_topic(spark, source) if source else Inputs(spark, data_dir).topic

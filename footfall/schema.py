@@ -139,6 +139,12 @@ DIM_TERRITORY = _dimension(
         "sub_region": "string",
         "intermediate_region": "string",
     },
+    country_code=10,
+    country_name=MAX_NAME_LENGTH,
+    iso_3166_2=30,
+    region=MAX_NAME_LENGTH,
+    sub_region=MAX_NAME_LENGTH,
+    intermediate_region=MAX_NAME_LENGTH,
 )
 DIM_PRODUCT = _dimension(
     "dim_product", "product_id", {"product_name": "string"}, product_name=MAX_NAME_LENGTH
@@ -173,5 +179,19 @@ FACT_BATCH_FIELDS = {
 INVALID_TABLE = _quarantine("invalid_table")
 REJECTED_TABLE = _quarantine("rejected_table")
 
+# A scheduler's log. The attempts of one run, its retries, share a run_id.
+JOB_ATTEMPTS = TableSpec(
+    "job_attempts",
+    {
+        "attempt_id": "bigint",
+        "run_id": "bigint",
+        "job_name": "string",
+        "started_at": "timestamp",
+        "ended_at": "timestamp",
+        "outcome": "string",
+    },
+    key=("attempt_id",),
+)
+
 # A table that stands in for a topic.
 MESSAGES = TableSpec("messages", {"record_key": "binary", "payload": "binary"})

@@ -46,17 +46,23 @@ def core_count(spark: SparkSession) -> int:
 
 
 @contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings within a short block, except those that the user has chosen."""
+def default_settings(
+    spark: SparkSession, settings: Mapping[str, str], force: bool = False
+) -> Iterator[None]:
+    """Apply settings within a short block; those that the user has chosen only by ``force``."""
     with _CHANGING_SETTINGS:
-        unset = [key for key in settings if spark.conf.get(key, None) is None]
-        for key in unset:
+        before = {key: spark.conf.get(key, None) for key in settings}
+        before = {key: value for key, value in before.items() if force or value is None}
+        for key in before:
             spark.conf.set(key, settings[key])
         try:
             yield
         finally:
-            for key in unset:
-                spark.conf.unset(key)
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
 
 
 @contextmanager

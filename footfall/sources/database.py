@@ -4,7 +4,8 @@ import logging
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import closing, contextmanager
-from functools import wraps
+from dataclasses import replace
+from functools import partial, wraps
 from itertools import pairwise
 from urllib.parse import urlsplit
 
@@ -13,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.rules import any_of
-from footfall.schema import TableSpec
-from footfall.session import is_single_process, small_frame
+from footfall.schema import POSITION, TableSpec
+from footfall.session import is_single_process
+from footfall.sources.tables import Table
 from footfall.sources.workspace import materialize, new_folder
 
 SETTINGS = "spark.footfall.database"
@@ -22,7 +24,10 @@ MAX_CONNECTIONS = 8
 INSERT_BATCH_ROWS = 5_000
 WRITE_ATTEMPTS = 3
 
-ADDED_LABELS = TableSpec("added_labels", {"label": "string"}, ("label",), (), {"label": 200})
+# For each table, a mark that says up to where its source has been sent.
+MARKS = TableSpec(
+    "published_marks", {"name": "string", "mark": "string"}, ("name",), max_lengths={"name": 100}
+)
 
 _DERBY_MAX_VARCHAR = 32_672
 # No log file in the working directory, and a page cache that holds the fact table's indexes.
@@ -53,6 +58,11 @@ def _repeated_on_failure(write: Callable[..., None]) -> Callable[..., None]:
     return attempt
 
 
+def has_address(spark: SparkSession) -> bool:
+    """True if the session's settings name a database."""
+    return bool(spark.conf.get(f"{SETTINGS}.url", None))
+
+
 class Database:
     """Tables of one database. ``properties`` are JDBC properties such as user and password."""
 
@@ -116,17 +126,17 @@ class Database:
         return self.spark.read.jdbc(self._url, f"({statement}) AS q", properties=self._properties)
 
     def read(self, spec: TableSpec) -> DataFrame:
-        """A whole table, read in parallel by ranges of its first key column."""
-        key, table = f'"{spec.key[0]}"', f'"{spec.name}"'
+        """A whole table, read in parallel by ranges of its first key column, or first column."""
+        key, table = f'"{next(iter(spec.key or spec.columns))}"', f'"{spec.name}"'
         low, high = (self._value(f"SELECT {end}({key}) FROM {table}") for end in ("MIN", "MAX"))
         if low is None:
-            return small_frame(self.spark, [], spec.columns)
+            return self.spark.read.jdbc(self._url, table, properties=self._properties)
         if isinstance(low, str):
             limits = [f"'{digit:x}'" for digit in range(0, 16, 16 // MAX_CONNECTIONS)][1:]
         else:
             limits = list(range(low, high + 1, (high - low) // MAX_CONNECTIONS + 1))
         parts = [f"{key} >= {lower} AND {key} < {upper}" for lower, upper in pairwise(limits)]
-        parts += [f"{key} < {limits[0]}", f"{key} >= {limits[-1]}"]
+        parts += [f"{key} < {limits[0]} OR {key} IS NULL", f"{key} >= {limits[-1]}"]
         return self.spark.read.jdbc(self._url, table, predicates=parts, properties=self._properties)
 
     @_repeated_on_failure
@@ -150,20 +160,56 @@ class Database:
             with self._staged(merges, spec) as staging:
                 self.execute(self._merge_statement(spec, staging))
 
+    def remove_absent(self, rows: DataFrame, spec: TableSpec) -> None:
+        """Delete the rows whose key, a single column, is not among those of the given rows."""
+        (key,) = spec.key
+        gone = materialize(self.read(spec).join(rows, key, "left_anti"))
+        if not gone.isEmpty():
+            with self._staged(gone, spec) as staging:
+                keys = f'SELECT "{key}" FROM "{staging}"'
+                self.execute(f'DELETE FROM "{spec.name}" WHERE "{key}" IN ({keys})')
+
+    def mark_of(self, spec: TableSpec) -> str | None:
+        """The mark that the table's last change carried."""
+        self.create_table(MARKS)
+        name = _text(spec.name)
+        return self._value(f'SELECT MAX("mark") FROM "{MARKS.name}" WHERE "name" = {name}')
+
+    def set_mark(self, spec: TableSpec, mark: str, *statements: str) -> None:
+        """Store a table's mark, in one transaction with the statements that change the table."""
+        self.execute(
+            *statements,
+            f'DELETE FROM "{MARKS.name}" WHERE "name" = {_text(spec.name)}',
+            f'INSERT INTO "{MARKS.name}" VALUES ({_text(spec.name)}, {_text(mark)})',
+        )
+
+    @_repeated_on_failure
+    def add(
+        self, rows: DataFrame, spec: TableSpec, measure: str, mark: str, afresh: bool = False
+    ) -> None:
+        """Insert new keys and add ``measure`` to stored ones, unless the table has this mark.
+
+        A row that a negative amount brings to zero is deleted. ``afresh`` empties the table first.
+        """
+        if self.mark_of(spec) == mark:
+            return
+        with self._staged(rows, spec) as staging:
+            merge = self._merge_statement(spec, staging, additive=measure)
+            self.set_mark(spec, mark, *_emptying(spec, afresh), merge)
+
     @_repeated_on_failure
-    def add_once(self, rows: DataFrame, spec: TableSpec, measure: str, label: str) -> None:
-        """Insert new keys and add ``measure`` to stored ones, unless this label has been added.
+    def extend(self, rows: DataFrame, spec: TableSpec, mark: str, afresh: bool = False) -> None:
+        """Insert rows into a table without a key, unless the table has this mark.
 
-        The label is recorded in the same transaction as the change, so a replay has no effect.
+        The rows have a position in a topic, which keeps a repeated task from staging them twice.
         """
-        self.create_table(ADDED_LABELS)
-        entry = "'{}'".format(f"{spec.name}/{label}".replace("'", "''"))
-        if not self._value(f'SELECT COUNT(*) FROM "{ADDED_LABELS.name}" WHERE "label" = {entry}'):
-            with self._staged(rows, spec) as staging:
-                self.execute(
-                    f'INSERT INTO "{ADDED_LABELS.name}" VALUES ({entry})',
-                    self._merge_statement(spec, staging, additive=measure),
-                )
+        if self.mark_of(spec) == mark:
+            return
+        keyed = replace(spec, columns={**POSITION, **spec.columns}, key=tuple(POSITION))
+        values = ", ".join(f'CAST("{n}" AS {self._sql_type(spec, n)})' for n in spec.columns)
+        with self._staged(rows, keyed) as staging:
+            insert = f'INSERT INTO "{spec.name}" SELECT {values} FROM "{staging}"'
+            self.set_mark(spec, mark, *_emptying(spec, afresh), insert)
 
     def _insert(self, rows: DataFrame, table: str) -> None:
         writer = rows.write.options(batchsize=INSERT_BATCH_ROWS, numPartitions=MAX_CONNECTIONS)
@@ -177,8 +223,10 @@ class Database:
             for name, value in new.items()
             if name not in spec.key
         ]
+        used_up = f's."{additive}" < 0 AND t."{additive}" + s."{additive}" = 0'
+        deletion = f" WHEN MATCHED AND {used_up} THEN DELETE" if additive else ""
         return (
-            f'MERGE INTO "{spec.name}" t USING "{staging}" s ON {same_key}'
+            f'MERGE INTO "{spec.name}" t USING "{staging}" s ON {same_key}{deletion}'
             f" WHEN MATCHED THEN UPDATE SET {', '.join(changes)}"
             f" WHEN NOT MATCHED THEN INSERT ({_quoted(new)}) VALUES ({', '.join(new.values())})"
         )
@@ -202,7 +250,8 @@ class Database:
             + (" NOT NULL" if name in (*spec.key, *spec.required) else "")
             for name in spec.columns
         ]
-        body = ", ".join([*columns, f"PRIMARY KEY ({_quoted(spec.key)})", *constraints])
+        primary_key = [f"PRIMARY KEY ({_quoted(spec.key)})"] if spec.key else []
+        body = ", ".join([*columns, *primary_key, *constraints])
         self.execute(f'CREATE TABLE "{table}" ({body})')
 
     def _sql_type(self, spec: TableSpec, name: str, staging: bool = False) -> str:
@@ -238,3 +287,39 @@ class Database:
 
 def _quoted(names: Iterable[str]) -> str:
     return ", ".join(f'"{name}"' for name in names)
+
+
+def _text(value: str) -> str:
+    return "'{}'".format(value.replace("'", "''"))
+
+
+def _emptying(spec: TableSpec, afresh: bool) -> list[str]:
+    return [f'DELETE FROM "{spec.name}"'] if afresh else []
+
+
+class FolderDatabase:
+    """Parquet tables that stand in for a :class:`Database` where tables only grow."""
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self.spark = spark
+        self._table = partial(Table, spark, root)
+
+    def create_table(self, spec: TableSpec) -> None:
+        """Create a table, with its types and limits in the files' schema, unless it exists."""
+        if not self._table(spec).exists():
+            self._table(spec).clear()
+
+    def read(self, spec: TableSpec) -> DataFrame:
+        """A whole table."""
+        return self._table(spec).read()
+
+    def mark_of(self, spec: TableSpec) -> str | None:
+        """The mark that the table's last change carried."""
+        return self._table(spec).state().notes.get("mark")
+
+    def extend(self, rows: DataFrame, spec: TableSpec, mark: str, afresh: bool = False) -> None:
+        """Add rows together with their mark; ``afresh`` empties the table first."""
+        if afresh:
+            self._table(spec).replace(rows, {"mark": mark})
+        else:
+            self._table(spec).append(rows, mark, {"mark": mark})

@@ -3,10 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.operators.decode import decode, documents_as_events, encode_documents
 from footfall.operators.ordered import number_rows
-from footfall.schema import DOCUMENT_FIELDS, ddl
+from footfall.schema import ddl
+from footfall.sizing import spread
 from footfall.sources.inputs import INPUT_TABLES
 
+_WRAPPED_VALUE = (
+    r'\{\s*+"\$(?:oid"\s*+:\s*+("\w*+")|number(?:Long|Int)"\s*+:\s*+"(0|-?[1-9][0-9]*+)")\s*+\}'
+)
+
 
 def read_country_file(spark: SparkSession, path: str) -> DataFrame:
     """The numbered lines of a country file in CSV; a ``.parquet`` path has them already."""
@@ -30,14 +36,32 @@ def read_product_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
-    """Documents from a dump with one JSON object per line, or from their ``.parquet`` table.
+    """Decoded events from a dump with one JSON object per line, or from their ``.parquet`` table.
+
+    A broken line gives an event without any field, which no load accepts.
+    """
+    if _is_parquet(path):
+        return documents_as_events(spread(_read_table(spark, path, "behavior_docs"), "_id"))
+    return decode(_dump_messages(spark, path))
 
-    An id that the dump wrote as ``{"$oid": "..."}`` becomes plain text.
+
+def read_messages(spark: SparkSession, path: str) -> DataFrame:
+    """The same documents as messages, each flagged ``malformed`` if it is no complete JSON object.
+
+    A dump's lines are passed on as text, so fields that the event schema lacks are kept.
     """
     if _is_parquet(path):
-        return _read_table(spark, path, "behavior_docs")
-    documents = spark.read.json(path, ddl(DOCUMENT_FIELDS))
-    return documents.withColumn("_id", F.coalesce(F.get_json_object("_id", "$['$oid']"), "_id"))
+        messages = encode_documents(_read_table(spark, path, "behavior_docs"))
+        return messages.withColumn("malformed", F.lit(False))
+    return decode(_dump_messages(spark, path), fields=())
+
+
+def _dump_messages(spark: SparkSession, path: str) -> DataFrame:
+    """Ids and integers that the dump wrapped, as in ``{"$oid": "5e"}``, become plain values."""
+    plain = F.regexp_replace("value", _WRAPPED_VALUE, "$1$2")
+    line = F.when(F.is_valid_utf8("value"), plain).otherwise(F.col("value"))
+    lines, no_key = spark.read.text(path).where(F.trim("value") != ""), F.lit(None).cast("binary")
+    return lines.select(no_key.alias("record_key"), line.cast("binary").alias("payload"))
 
 
 def _is_parquet(path: str) -> bool:

@@ -21,6 +21,7 @@ INPUT_TABLES = {
     "fact_batches": schema.FACT_BATCH_FIELDS,
     "stored_browsers": schema.DIM_BROWSER.columns,
     "stored_systems": schema.DIM_OS.columns,
+    "job_attempts": schema.JOB_ATTEMPTS.columns,
 }
 
 

@@ -1,56 +1,43 @@
 """Parquet tables that can be written again after a crash without doubling or losing rows.
 
-Every write goes to a new numbered folder and counts once Spark has marked it with ``_SUCCESS``,
-so a stopped write leaves the table as it was. An append carries a label, such as the number of a
-micro-batch, and a label that is already stored is skipped. Nothing is ever deleted. A table has
-one writer at a time.
+Spark writes every change to a new folder, which counts once a commit names it, so a stopped write
+leaves the table as it was. An append carries a label, such as the number of a micro-batch, and a
+label that is already stored is skipped. Nothing is ever deleted. A table has one writer at a time.
 """
 
 import re
-from collections.abc import Callable, Mapping
-from itertools import takewhile
-from typing import NamedTuple
+import uuid
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import replace
+from datetime import date
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.schema import TableSpec, ddl
 from footfall.session import cached, small_frame
-from footfall.sizing import MEBIBYTE
-from footfall.sources.workspace import Folder
+from footfall.sources.commits import ENTRIES_PER_FOLDER, Commit, CommitLog, Part
+from footfall.sources.workspace import Folder, read_partitioned
 
+DAY = "day"
 PARTS_PER_COMPACTION = 8
-MAX_COMPACTION_BYTES = 1_024 * MEBIBYTE
+# A day that so many writes have passed by is settled: an hour of a stream's usual batches.
+QUIET_WRITES = 180
 
-_SNAPSHOT = "snapshot"
-_CLEARED = "cleared"
-_COMPACTED = "compacted"
-_REPLACING = (_SNAPSHOT, _CLEARED)
-_RESERVED = (*_REPLACING, _COMPACTED)
-_LABEL = r"[\w-]+"
-_PART_NAME = re.compile(rf"([0-9]+)-([0-9]+)-({_LABEL})")
+_UNDIVIDED = ""
 
-
-class Part(NamedTuple):
-    """One write. It stands for all writes from number ``first`` up to its own."""
-
-    number: int
-    first: int
-    label: str
-
-    @property
-    def name(self) -> str:
-        """Name of the part's folder."""
-        return f"{self.number:08d}-{self.first:08d}-{self.label}"
+Notes = Mapping[str, Any]
+PartsByDay = Mapping[str, Sequence[Part]]
 
 
 class Table:
-    """A table in the folder ``<root>/<spec.name>``.
+    """A table in the folder ``<root>/<spec.name>``, partitioned by the date ``day`` if given.
 
     ``merge`` combines rows of different writes that share a key, for example by adding counts.
-    It is applied when several parts are read or compacted, so an append costs only its own size.
-    The rows of a single write must be merged already. ``bookkeeping`` declares further stored
-    columns that only ``merge`` sees.
+    It is applied when several parts of a day are read or compacted, so an append costs only its
+    own size, and a settled day, which has one part, is a plain scan. The rows of a single write
+    must be merged already. ``bookkeeping`` declares stored columns that readers do not see.
     """
 
     def __init__(
@@ -60,147 +47,161 @@ class Table:
         spec: TableSpec,
         merge: Callable[[DataFrame], DataFrame] | None = None,
         bookkeeping: Mapping[str, str] | None = None,
+        day: Column | None = None,
     ) -> None:
         self.spark = spark
         self.spec = spec
         self.path = f"{root}/{spec.name}"
         self._merge = merge
         self._stored_columns = {**spec.columns, **(bookkeeping or {})}
+        self._day = {} if day is None else {DAY: day}
         self._folder = Folder(spark, self.path)
+        self._log = CommitLog(self._folder)
+
+    def state(self) -> Commit:
+        """The latest commit, with the table's version, generation, notes and last label."""
+        return self._log.latest()
 
     def exists(self) -> bool:
         """True once a write has finished, even an empty one."""
-        return bool(self.parts())
-
-    def parts(self) -> list[Part]:
-        """The finished writes that make up the table now, oldest first."""
-        live: list[Part] = []
-        for part in self._newest_first():
-            if (not live or part.number < live[-1].first) and self._is_finished(part):
-                live.append(part)
-        return live[::-1]
-
-    def generation(self) -> int:
-        """A number that changes whenever the table is replaced."""
-        snapshots = (part for part in self._newest_first() if part.label in _REPLACING)
-        return next((part.number for part in snapshots if self._is_finished(part)), 0)
-
-    def labels(self) -> list[str]:
-        """Labels of the finished appends since the table was last replaced, oldest first."""
-        return [part.label for part in reversed(self._appends()) if self._is_finished(part)]
+        return self.state().version > 0
 
     def has(self, label: str) -> bool:
         """True if an append with this label has finished since the table was last replaced."""
-        return self._find(label) is not None
+        return self._log.find(label) is not None
+
+    def read(self, state: Commit | None = None) -> DataFrame:
+        """The rows now or in an earlier state; later writes do not change the DataFrame."""
+        return self._read((state or self.state()).parts).select(*self.spec.columns)
 
-    def read(self) -> DataFrame:
-        """The current rows; later writes do not change the returned DataFrame."""
-        return self._read(self.parts()).select(*self.spec.columns)
+    def read_days(self, first: date = date.min, last: date = date.max) -> DataFrame:
+        """The rows of a span of days, with their ``day``. No file of another day is looked at."""
+        span = f"/{DAY}={first}", f"/{DAY}={last}"
+        parts = {day: own for day, own in self.state().parts.items() if span[0] <= day <= span[1]}
+        rows = self._read(parts).select(*self.spec.columns, DAY)
+        return rows.where(F.col(DAY).between(str(first), str(last)))
 
     def read_append(self, label: str) -> DataFrame:
         """The rows that one append brought."""
-        part = self._find(label)
-        if part is None:
+        commit = self._log.find(label)
+        if commit is None:
             raise KeyError(f"{self.spec.name} has no append labelled {label!r}")
-        return self._read([part]).select(*self.spec.columns)
+        return self._scan([commit.added]).select(*self.spec.columns)
+
+    def read_appends(self, after: int, until: int) -> DataFrame:
+        """The rows, not merged, that were appended between two versions."""
+        commits = map(self._log.at, range(after + 1, until + 1))
+        return self._scan(filter(None, (c.added for c in commits))).select(*self.spec.columns)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make these rows the whole table."""
-        self._write(rows, _SNAPSHOT, first=0)
+    def replace(self, rows: DataFrame, notes: Notes | None = None) -> None:
+        """Make these rows the whole table. Its notes stay, unless others are given."""
+        old = self.state()
+        part, days = self._write(rows, old.version + 1)
+        parts = dict.fromkeys(days, [part])
+        self._log.add(Commit(part.version, _token(), parts, old.notes if notes is None else notes))
 
     def clear(self) -> None:
-        """Make the table exist without rows."""
-        self._write(self._read([]), _CLEARED, first=0)
+        """Make the table exist without rows and notes."""
+        self.replace(self._scan([]), notes={})
 
-    def append(self, rows: DataFrame, label: str) -> bool:
-        """Add rows unless the label is already stored. Returns whether they were written."""
-        if label in _RESERVED or not re.fullmatch(_LABEL, label):
+    def append(self, rows: DataFrame, label: str, notes: Notes | None = None) -> bool:
+        """Add rows and notes, both or neither, unless the label is stored. Tells if they were."""
+        if not re.fullmatch(r"[\w-]+", label):
             raise ValueError(f"{label!r} cannot be used as a label")
         if self.has(label):
             return False
-        self._write(rows, label)
-        self._compact_small_parts()
+        old = self.state()
+        part, days = self._write(rows, old.version + 1)
+        parts = {**old.parts, **{day: [*old.parts.get(day, []), part] for day in days}}
+        self._commit(old, notes, parts=parts, label=label, added=part.folder)
+        while self._rewrite(_due_for_compaction(self.state())):
+            pass
         return True
 
+    def annotate(self, notes: Notes) -> None:
+        """Add notes without rows."""
+        self._commit(self.state(), notes)
+
     def insert_absent(self, rows: DataFrame) -> None:
         """Add the rows, one per key, whose key is not stored yet. Stored rows never change."""
         with cached(rows.join(self.read(), list(self.spec.key), "left_anti")) as absent:
             if absent.count():
-                self._write(absent.hint("rebalance"), "members")
-                self._compact_small_parts()
+                self.append(absent.hint("rebalance"), _token())
 
     def compact(self) -> None:
-        """Rewrite the table as one part, so that reading it needs no merging."""
-        self._rewrite(self.parts())
-
-    def _compact_small_parts(self) -> None:
-        """Join the newest parts of like weight, so that a stream's small files do not pile up.
-
-        Large parts are left alone: no append waits for a rewrite of the whole table.
-        """
-        newest = self.parts()[-PARTS_PER_COMPACTION:]
-        writes = [part.number - part.first + 1 for part in newest]
-        if len(newest) < PARTS_PER_COMPACTION or writes[0] >= PARTS_PER_COMPACTION * writes[-1]:
-            return
-        if sum(self._folder.size_of(part.name) for part in newest) <= MAX_COMPACTION_BYTES:
-            self._rewrite(newest)
-            self._compact_small_parts()
-
-    def _rewrite(self, newest: list[Part]) -> None:
-        if len(newest) > 1:
-            self._write(self._read(newest), _COMPACTED, first=newest[0].first)
-
-    def _read(self, parts: list[Part]) -> DataFrame:
-        paths = [f"{self.path}/{part.name}" for part in parts if part.label != _CLEARED]
-        if not paths:
-            return small_frame(self.spark, [], self._stored_columns)
-        rows = self.spark.read.schema(ddl(self._stored_columns)).parquet(*paths)
-        return self._merge(rows) if self._merge and len(paths) > 1 else rows
-
-    def _write(self, rows: DataFrame, label: str, first: int | None = None) -> None:
-        number = self._next_number()
-        part = Part(number, number if first is None else first, label)
-        columns = [
-            F.col(name).cast(data_type).alias(name, metadata=self.spec.constraints_of(name))
-            for name, data_type in self._stored_columns.items()
-        ]
-        writer = rows.select(*columns).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{part.name}")
-
-    def _newest_first(self) -> list[Part]:
-        names = filter(None, map(_PART_NAME.fullmatch, self._folder.names()))
-        return sorted((Part(int(name[1]), int(name[2]), name[3]) for name in names), reverse=True)
-
-    def _next_number(self) -> int:
-        return max((part.number + 1 for part in self._newest_first()), default=0)
-
-    def _appends(self) -> list[Part]:
-        since_replaced = takewhile(
-            lambda part: part.label not in _REPLACING or not self._is_finished(part),
-            self._newest_first(),
-        )
-        return [part for part in since_replaced if part.label not in _RESERVED]
+        """Settle every day that has several parts, so that reading it needs no merging."""
+        self._rewrite({day: own for day, own in self.state().parts.items() if len(own) > 1})
 
-    def _find(self, label: str) -> Part | None:
-        attempts = (part for part in self._appends() if part.label == label)
-        return next(filter(self._is_finished, attempts), None)
+    def _rewrite(self, newest: PartsByDay) -> bool:
+        """Replace the newest parts of some days by one part each."""
+        if not newest:
+            return False
+        old = self.state()
+        part, days = self._write(self._read(newest), old.version + 1)
+        parts = {day: own[: len(own) - len(newest.get(day, []))] for day, own in old.parts.items()}
+        for day in days:
+            parts[day] = [*parts[day], part._replace(appends=sum(p.appends for p in newest[day]))]
+        self._commit(old, parts={day: own for day, own in parts.items() if own})
+        return True
 
-    def _is_finished(self, part: Part) -> bool:
-        return self._folder.contains(f"{part.name}/_SUCCESS")
+    def _commit(self, old: Commit, notes: Notes | None = None, **changes: Any) -> None:
+        following = {
+            "version": old.version + 1,
+            "generation": old.generation or _token(),
+            "notes": {**old.notes, **(notes or {})},
+            "added": None,
+        }
+        self._log.add(replace(old, **following | changes))
+
+    def _read(self, parts: PartsByDay) -> DataFrame:
+        def folders(days: Iterable[str]) -> list[str]:
+            return [part.folder + day for day in days for part in parts[day]]
+
+        unsettled = {day for day in parts if self._merge and len(parts[day]) > 1}
+        settled = self._scan(folders(parts.keys() - unsettled))
+        if not unsettled:
+            return settled
+        merged = self._merge(self._scan(folders(unsettled))).withColumns(self._day)
+        return settled.union(merged.select(*settled.columns))
+
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        columns = {**self._stored_columns, **dict.fromkeys(self._day, "date")}
+        paths = [f"{self.path}/{folder}" for folder in sorted(folders)]
+        if not paths:
+            return small_frame(self.spark, [], columns)
+        return read_partitioned(self.spark, ddl(columns), self.path, paths).select(*columns)
+
+    def _write(self, rows: DataFrame, version: int) -> tuple[Part, list[str]]:
+        """Write to a new folder; return it with the days, as subfolders, that it has rows of."""
+        folder = f"shelf={version // ENTRIES_PER_FOLDER}/write=v{version}-{_token()}"
+        rows = rows.select(
+            *(
+                F.col(name).cast(data_type).alias(name, metadata=self.spec.constraints_of(name))
+                for name, data_type in self._stored_columns.items()
+            )
+        )
+        if not self._day:
+            rows.write.parquet(f"{self.path}/{folder}")
+            return Part(folder, version, 1), [_UNDIVIDED]
+        dated = rows.withColumns(self._day).hint("rebalance", DAY)
+        dated.write.partitionBy(DAY).parquet(f"{self.path}/{folder}")
+        names = Folder(self.spark, f"{self.path}/{folder}").names()
+        return Part(folder, version, 1), [f"/{name}" for name in names if name.startswith(DAY)]
 
 
 class UpsertTable(Table):
     """A table in which an appended row replaces the stored row with the same key."""
 
-    def __init__(self, spark: SparkSession, root: str, spec: TableSpec) -> None:
-        super().__init__(spark, root, spec, self._latest, {"revision": "bigint"})
+    def __init__(
+        self, spark: SparkSession, root: str, spec: TableSpec, day: Column | None = None
+    ) -> None:
+        super().__init__(spark, root, spec, self._latest, {"revision": "bigint"}, day)
 
-    def _write(self, rows: DataFrame, label: str, first: int | None = None) -> None:
-        super()._write(rows.withColumn("revision", F.lit(self._next_number())), label, first)
+    def _write(self, rows: DataFrame, version: int) -> tuple[Part, list[str]]:
+        return super()._write(rows.withColumn("revision", F.lit(version)), version)
 
     def _latest(self, rows: DataFrame) -> DataFrame:
-        values = [name for name in self.spec.columns if name not in self.spec.key]
+        values = [name for name in self._stored_columns if name not in self.spec.key]
         return rows.groupBy(*self.spec.key).agg(
             *(F.max_by(name, "revision").alias(name) for name in values)
         )
@@ -211,3 +212,23 @@ def store(rows: DataFrame, root: str, name: str) -> DataFrame:
     table = Table(rows.sparkSession, root, TableSpec(name, dict(rows.dtypes)))
     table.replace(rows)
     return table.read()
+
+
+def _due_for_compaction(state: Commit) -> PartsByDay:
+    """All parts of the days that have gone quiet, and else the newest parts of like weight.
+
+    A row is so rewritten once each time that its day's appends have grown eightfold.
+    """
+    due = {}
+    for day, parts in state.parts.items():
+        newest = parts[-PARTS_PER_COMPACTION:]
+        are_alike = newest[0].appends < PARTS_PER_COMPACTION * newest[-1].appends
+        if len(parts) > 1 and state.version - parts[-1].version >= QUIET_WRITES:
+            due[day] = parts
+        elif len(newest) == PARTS_PER_COMPACTION and are_alike:
+            due[day] = newest
+    return due
+
+
+def _token() -> str:
+    return uuid.uuid4().hex[:12]

@@ -3,16 +3,21 @@
 Both give the columns of :data:`footfall.schema.RECORD_FIELDS`, as a batch or as a stream.
 """
 
-from collections.abc import Mapping
+import json
+from collections.abc import Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.schema import RECORD_FIELDS, ddl
-from footfall.session import core_count
+from footfall.functions.clock import epoch_seconds
+from footfall.operators.offsets import Moment, OffsetRange, offset_ranges, within_ranges
+from footfall.schema import RECORD_FIELDS, TableSpec, ddl
+from footfall.session import core_count, small_frame
 from footfall.sizing import MEBIBYTE, MIN_SPLIT_BYTES, estimated_bytes, spread
+from footfall.sources.tables import Table
 from footfall.sources.workspace import Folder
 
 # The size of a micro-batch when none is asked for.
@@ -20,6 +25,7 @@ BATCH_BYTES_PER_CORE = 128 * MEBIBYTE
 BATCH_RECORDS_PER_CORE = 500_000
 
 _KAFKA_SCHEME = "kafka://"
+_BYTES_AS_THEY_ARE = "org.apache.kafka.common.serialization.ByteArrayDeserializer"
 
 # Record columns and the names that Spark's Kafka connector has for them.
 _KAFKA_NAMES = {
@@ -34,10 +40,21 @@ _KAFKA_NAMES = {
 
 
 class Topic(Protocol):
-    """A log of records that can be read from its earliest retained offset."""
+    """A log of records that can be read by offsets."""
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """All records that the log holds now."""
+    def ranges(
+        self, spark: SparkSession, start: Moment | None = None, end: Moment | None = None
+    ) -> list[OffsetRange]:
+        """The retained offsets, or those from the first at ``start`` up to the first at ``end``."""
+
+    def read(self, spark: SparkSession, ranges: Sequence[OffsetRange] | None = None) -> DataFrame:
+        """The records in the ranges, or all that the log holds now."""
+
+
+class LiveTopic(Topic, Protocol):
+    """A topic that can also be followed as a stream."""
+
+    has_exact_batches: bool
 
     def stream(self, spark: SparkSession, batch_size: int | None = None) -> DataFrame:
         """The records as a stream of micro-batches of about ``batch_size`` records."""
@@ -50,14 +67,43 @@ class Outbox(Protocol):
         """Send the rows' ``record_key`` and ``payload``; return once all are stored."""
 
 
+class _StoredTopic:
+    """Finds and filters offsets for a topic whose records are Parquet rows."""
+
+    def ranges(
+        self, spark: SparkSession, start: Moment | None = None, end: Moment | None = None
+    ) -> list[OffsetRange]:
+        """The offsets that hold records, found without reading a payload."""
+        return offset_ranges(self._records(spark), start, end)
+
+    def read(self, spark: SparkSession, ranges: Sequence[OffsetRange] | None = None) -> DataFrame:
+        """The records in the ranges, or all of them."""
+        records = self._records(spark)
+        return records if ranges is None else within_ranges(records, ranges)
+
+    def _records(self, spark: SparkSession) -> DataFrame:
+        raise NotImplementedError
+
+
+class TableTopic(_StoredTopic):
+    """A table that stands in for a topic; its appends are complete or absent."""
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self.table = Table(spark, root, TableSpec("records", RECORD_FIELDS))
+
+    def _records(self, spark: SparkSession) -> DataFrame:
+        return self.table.read()
+
+
 @dataclass(frozen=True)
-class FileTopic:
+class FileTopic(_StoredTopic):
     """Records in one Parquet file or in a folder to which files keep being added."""
 
     path: str
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """All records that the files hold now."""
+    has_exact_batches = False
+
+    def _records(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(ddl(RECORD_FIELDS)).parquet(self.path)
 
     def stream(self, spark: SparkSession, batch_size: int | None = None) -> DataFrame:
@@ -103,6 +149,8 @@ class KafkaTopic:
     name: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
+    has_exact_batches = True
+
     def read_options(self, batch_size: int | None = None) -> dict[str, str]:
         """Connector options: start at the earliest offset and pass over offsets that are lost."""
         options = {
@@ -115,6 +163,21 @@ class KafkaTopic:
             options["maxOffsetsPerTrigger"] = str(batch_size)
         return {**options, **self.options}
 
+    def range_options(self, ranges: Sequence[OffsetRange]) -> dict[str, str]:
+        """Connector options that fetch these offsets and touch no other partition."""
+
+        def offsets(name: str) -> str:
+            return json.dumps({self.name: {s.partition_no: getattr(s, name) for s in ranges}})
+
+        options = {
+            **self.read_options(),
+            "assign": json.dumps({self.name: [span.partition_no for span in ranges]}),
+            "startingOffsets": offsets("first_offset"),
+            "endingOffsets": offsets("next_offset"),
+        }
+        del options["subscribe"]
+        return options
+
     def write_options(self) -> dict[str, str]:
         """Connector options: wait for all replicas and let the broker drop retried sends."""
         return {
@@ -125,13 +188,36 @@ class KafkaTopic:
             **self.options,
         }
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """All records that the topic retains now."""
-        return self._load(spark, spark.read, self.read_options())
+    def ranges(
+        self, spark: SparkSession, start: Moment | None = None, end: Moment | None = None
+    ) -> list[OffsetRange]:
+        """The offsets as the brokers give them, without fetching a record."""
+        with closing(self._consumer(spark)) as consumer:
+            partitions = self._partitions(spark, consumer)
+            ends = {p.partition(): offset for p, offset in consumer.endOffsets(partitions).items()}
+
+            def first_at(moment: Moment) -> dict[int, int]:
+                # Py4J would pass a smaller number as an Integer, where Kafka expects a Long.
+                millis = max(1_000 * epoch_seconds(moment), 2**31)
+                found = consumer.offsetsForTimes(dict.fromkeys(partitions, millis))
+                return ends | {p.partition(): at.offset() for p, at in found.items() if at}
+
+            earliest = {p.partition(): n for p, n in consumer.beginningOffsets(partitions).items()}
+            firsts, nexts = first_at(start) if start else earliest, first_at(end) if end else ends
+        ranges = (OffsetRange(self.name, no, firsts[no], nexts[no]) for no in sorted(ends))
+        return [span for span in ranges if span.length > 0]
+
+    def read(self, spark: SparkSession, ranges: Sequence[OffsetRange] | None = None) -> DataFrame:
+        """The records in the ranges, or all that the topic retains now."""
+        if ranges is None:
+            return self._load(spark, spark.read, self.read_options())
+        if not ranges:
+            return small_frame(spark, [], RECORD_FIELDS)
+        return self._load(spark, spark.read, self.range_options(ranges))
 
     def stream(self, spark: SparkSession, batch_size: int | None = None) -> DataFrame:
         """The records as a stream of at most ``batch_size`` records per batch."""
-        batch_size = batch_size or BATCH_RECORDS_PER_CORE * core_count(spark)
+        batch_size = batch_size or default_batch_size(spark)
         return self._load(spark, spark.readStream, self.read_options(batch_size))
 
     def append(self, rows: DataFrame, label: str) -> bool:
@@ -139,6 +225,20 @@ class KafkaTopic:
         to_kafka(rows).write.format("kafka").options(**self.write_options()).save()
         return True
 
+    def _consumer(self, spark: SparkSession):
+        """Kafka's own client, which comes with the connector. It joins no group."""
+        settings = {
+            key.removeprefix("kafka."): value
+            for key, value in self.read_options().items()
+            if key.startswith("kafka.")
+        }
+        settings |= dict.fromkeys(["key.deserializer", "value.deserializer"], _BYTES_AS_THEY_ARE)
+        return spark._jvm.org.apache.kafka.clients.consumer.KafkaConsumer(settings)
+
+    def _partitions(self, spark: SparkSession, consumer) -> list:
+        partition = spark._jvm.org.apache.kafka.common.TopicPartition
+        return [partition(self.name, p.partition()) for p in consumer.partitionsFor(self.name)]
+
     @staticmethod
     def _load(spark: SparkSession, reader, options: Mapping[str, str]) -> DataFrame:
         """Split the topic's few partitions into enough offset ranges to keep every core busy."""
@@ -146,7 +246,12 @@ class KafkaTopic:
         return from_kafka(reader.options(**options).load())
 
 
-def open_topic(spark: SparkSession, address: str) -> Topic:
+def default_batch_size(spark: SparkSession) -> int:
+    """The records of a batch that keeps all cores busy and fits their memory."""
+    return BATCH_RECORDS_PER_CORE * core_count(spark)
+
+
+def open_topic(spark: SparkSession, address: str) -> LiveTopic:
     """The topic at ``kafka://SERVERS/NAME``, or the Parquet records at any other path.
 
     Kafka's client settings, credentials included, come from ``spark.footfall.kafka.*``.

@@ -3,13 +3,17 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Sequence
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.session import is_single_process
+from footfall.session import default_settings, is_single_process
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_LIST_WITHOUT_A_JOB = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "256"}
+
 # The last piece of each path in a text like {file:/data/first,file:/data/second}.
 _NAME_IN_LISTING = re.compile(r"/([^/]+)(?:,[\w+.-]+:(?=/)|}\Z)")
 
@@ -39,20 +43,28 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return unused_path(f"{shared_folder(spark)}/footfall", purpose)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write rows to the shared folder and read them back.
+def materialize(rows: DataFrame, by: str | None = None) -> DataFrame:
+    """Write rows to the shared folder, in a subfolder for each value of ``by``, and read them back.
 
     This cuts the lineage in a way that survives lost executors, and it tells the optimizer the
     true size of the rows.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "scratch/step")
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=by)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def read_partitioned(
+    spark: SparkSession, schema: str, base: str, paths: Sequence[str]
+) -> DataFrame:
+    """Read some folders below ``base``. Listing a few months of days is not worth a Spark job."""
+    with default_settings(spark, _LIST_WITHOUT_A_JOB):
+        return spark.read.schema(schema).option("basePath", base).parquet(*paths)
+
+
 class Folder:
-    """A read-only look at a path on any file system that Spark is configured for."""
+    """A path, and the small files in it, on any file system that Spark is configured for."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._java = spark._jvm.org.apache
@@ -68,11 +80,6 @@ class Folder:
         paths = self._java.hadoop.fs.FileUtil.stat2Paths(self._file_system.listStatus(self._path))
         return _NAME_IN_LISTING.findall(self._java.commons.lang3.ArrayUtils.toString(paths))
 
-    def size_of(self, relative_path: str) -> int:
-        """Bytes in an entry and in everything below it."""
-        entry = self._path_type(self._path, relative_path)
-        return self._file_system.getContentSummary(entry).getLength()
-
     def contains(self, relative_path: str) -> bool:
         """True if the folder has such an entry."""
         return self._file_system.exists(self._path_type(self._path, relative_path))
@@ -80,3 +87,23 @@ class Folder:
     def is_single_file(self) -> bool:
         """True if the path names a file instead of a folder."""
         return self._file_system.isFile(self._path)
+
+    def read_text(self, relative_path: str) -> str | None:
+        """The content of a small file; None if there is no such file."""
+        if not self.contains(relative_path):
+            return None
+        with closing(self._file_system.open(self._path_type(self._path, relative_path))) as file:
+            return self._java.commons.io.IOUtils.toString(file, "UTF-8")
+
+    def write_text(self, relative_path: str, text: str) -> None:
+        """Write a small file. If the writer stops, the file may be left empty."""
+        with closing(self._file_system.create(self._path_type(self._path, relative_path))) as file:
+            file.write(text.encode())
+
+    def publish_text(self, relative_path: str, text: str) -> None:
+        """Write a new small file that appears whole or not at all."""
+        draft = f"{relative_path}.{uuid.uuid4().hex}.draft"
+        self.write_text(draft, text)
+        paths = (self._path_type(self._path, name) for name in (draft, relative_path))
+        if not self._file_system.rename(*paths):
+            raise OSError(f"Could not write {relative_path} in {self._path.toString()}.")

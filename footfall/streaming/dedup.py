@@ -2,8 +2,9 @@
 
 from functools import partial
 
+import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.operators.decode import decode
@@ -20,7 +21,7 @@ class Deduplication(StreamJob):
     """Stores one record per ``_id``, and records without an id in a side table.
 
     The state holds ids only, never payloads, and keeps them for good: a repeated export can send
-    an event again months later.
+    an event again months later. Records without an id bypass it.
     """
 
     state_settings = LARGE_STATE
@@ -31,11 +32,9 @@ class Deduplication(StreamJob):
         self.without_id = Table(spark, root, WITHOUT_ID)
 
     def transform(self, records: DataFrame) -> DataFrame:
-        identity = F.coalesce(
-            F.concat(F.lit("id:"), "_id"), F.concat_ws(":", F.lit("position"), *POSITION)
-        )
-        keyed = decode(records, ["_id"]).select(identity.alias("identity"), *FIRST_COPIES.columns)
-        return _drop_nearby_copies(keyed, "identity").dropDuplicates(["identity"])
+        keyed = decode(records, ["_id"]).select(*FIRST_COPIES.columns)
+        candidates = keyed.where(F.col("_id").isNotNull()).where(_is_first_nearby(F.col("_id")))
+        return candidates.dropDuplicates(["_id"]).union(keyed.where(F.col("_id").isNull()))
 
     def write_batch(self, rows: DataFrame, batch: BatchId) -> None:
         has_id = F.col("_id").isNotNull()
@@ -52,15 +51,14 @@ class Deduplication(StreamJob):
         return self.first_copies.read()
 
 
-def _drop_nearby_copies(rows: DataFrame, key: str) -> DataFrame:
-    """Drop repeated keys within each Arrow batch, before any shuffle.
+def _is_first_nearby(key: Column) -> Column:
+    """True for a key's first row within each Arrow batch; only the keys leave the JVM.
 
-    On a stream, ``dropDuplicates`` has no such step of its own, so a flood of one event would all
-    go to a single task.
+    On a stream, ``dropDuplicates`` thins nothing out before its shuffle, so a flood of one event
+    would all go to a single task.
     """
 
-    def first_rows(batches):
-        for batch in batches:
-            yield batch.take(pc.index_in(pc.unique(batch[key]), value_set=batch[key]))
+    def is_first(keys: pa.Array) -> pa.Array:
+        return pc.equal(pc.index_in(keys, value_set=keys), pa.array(range(len(keys))))
 
-    return rows.mapInArrow(first_rows, rows.schema)
+    return F.arrow_udf(is_first, "boolean").asNondeterministic()(key)

@@ -1,14 +1,25 @@
 """What all streaming jobs share: a checkpoint, a pace, and writes that survive a replay."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from functools import partial
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from footfall.session import core_count, default_settings
-from footfall.sources.topics import Topic
+from footfall.operators.offsets import OffsetRange, within_ranges
+from footfall.operators.ordered import number_rows
+from footfall.schema import PARTITION, POSITION
+from footfall.session import core_count, default_settings, is_single_process
+from footfall.sources.topics import LiveTopic
+from footfall.sources.workspace import Folder
+
+# A checkpoint keeps its number of state partitions for life, so a cluster starts with room to grow.
+STATE_PARTITIONS_SETTING = "spark.footfall.state.partitions"
+CLUSTER_STATE_PARTITIONS = 1_024
 
 # For state that grows with the data: keep it on disk and upload only each batch's changes.
 LARGE_STATE = {
@@ -21,21 +32,27 @@ LARGE_STATE = {
 
 
 class BatchId(NamedTuple):
-    """Names a micro-batch. The stream's id stays the same for as long as its checkpoint does."""
+    """Names a micro-batch or a piece of it. The stream's id lasts as long as its checkpoint."""
 
     stream_id: str
     number: int
+    piece: int = 0
 
     @property
     def label(self) -> str:
         """The label for the batch's appends; a replay of the batch has the same one."""
-        return f"{self.stream_id}-{self.number}"
+        return f"{self.stream_id}-{self.number}-{self.piece}"
 
 
 class StreamJob(ABC):
-    """A job that keeps its tables, and by default its checkpoint, in one folder."""
+    """A job that keeps its tables, and by default its checkpoint, in one folder.
+
+    A stream of files delivers whole files. A job that ``cuts_batches`` is given one that exceeds
+    the batch size in pieces, each a set of offset ranges with a label of its own.
+    """
 
     output_mode = "append"
+    cuts_batches = False
     state_settings: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, root: str, checkpoint: str | None = None) -> None:
@@ -56,25 +73,54 @@ class StreamJob(ABC):
         """The job's output so far, read from its tables."""
 
     def start(
-        self, source: Topic, batch_size: int | None = None, trigger_seconds: int | None = None
+        self, source: LiveTopic, batch_size: int | None = None, trigger_seconds: int | None = None
     ) -> StreamingQuery:
         """Start the job. Without a trigger interval it stops once it has caught up."""
         stream = self.transform(source.stream(self.spark, batch_size))
-        writer = stream.writeStream.outputMode(self.output_mode).foreachBatch(self._on_batch)
+        piece_size = 0 if source.has_exact_batches else batch_size or 0
+        writer = stream.writeStream.outputMode(self.output_mode)
+        writer = writer.foreachBatch(partial(self._on_batch, piece_size))
         if trigger_seconds is None:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{trigger_seconds} seconds")
-        cores = str(core_count(self.spark))
-        settings = {"spark.sql.shuffle.partitions": cores, **self.state_settings}
-        with default_settings(self.spark, settings):
+        chosen = self.spark.conf.get(STATE_PARTITIONS_SETTING, None)
+        least = 1 if is_single_process(self.spark) else CLUSTER_STATE_PARTITIONS
+        width = {"spark.sql.shuffle.partitions": chosen or str(max(least, core_count(self.spark)))}
+        with (
+            default_settings(self.spark, self.state_settings),
+            default_settings(self.spark, width, force=bool(chosen)),
+        ):
             return writer.start(checkpointLocation=self.checkpoint)
 
-    def catch_up(self, source: Topic, batch_size: int | None = None) -> DataFrame:
+    def catch_up(self, source: LiveTopic, batch_size: int | None = None) -> DataFrame:
         """Process all records that have arrived and return the :meth:`result`."""
         self.start(source, batch_size).awaitTermination()
         return self.result()
 
-    def _on_batch(self, rows: DataFrame, number: int) -> None:
+    def _on_batch(self, piece_size: int, rows: DataFrame, number: int) -> None:
         stream_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        self.write_batch(rows, BatchId(stream_id, number))
+        size = self._size_of_first_try(number, piece_size) if self.cuts_batches else 0
+        for piece, some_rows in enumerate(_pieces(rows, size)):
+            self.write_batch(some_rows, BatchId(stream_id, number, piece))
+
+    def _size_of_first_try(self, number: int, size: int) -> int:
+        """A replay must cut its batch as before, even if the batch size has been changed since."""
+        folder = Folder(self.spark, self.checkpoint)
+        tried, _, earlier_size = (folder.read_text("piece-size") or "").partition(" ")
+        if tried == str(number):
+            return int(earlier_size)
+        folder.write_text("piece-size", f"{number} {size}")
+        return size
+
+
+def _pieces(records: DataFrame, size: int) -> Iterator[DataFrame]:
+    """The records in the order of their positions, ``size`` at a time; all at once for size 0."""
+    if not size or records.count() <= size:
+        yield records
+        return
+    piece, offset = F.floor((F.col("place") - 1) / size).alias("piece"), F.col("record_offset")
+    numbered = number_rows(records.select(*POSITION), "place", list(POSITION))
+    bounds = numbered.groupBy(piece, *PARTITION).agg(F.min(offset), F.max(offset) + 1)
+    for _, rows in groupby(bounds.orderBy("piece").toLocalIterator(), lambda row: row.piece):
+        yield within_ranges(records, [OffsetRange(*row[1:]) for row in rows])

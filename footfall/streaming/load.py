@@ -8,9 +8,9 @@ from footfall.operators.validate import invalid_events
 from footfall.schema import EVENT_FIELDS, INVALID_TABLE, LOAD_FIELDS, POSITION, TableSpec
 from footfall.sources.database import Database
 from footfall.sources.tables import Table
-from footfall.sources.topics import Topic
+from footfall.sources.topics import LiveTopic
 from footfall.streaming.job import BatchId, StreamJob
-from footfall.warehouse.publish import publish_load
+from footfall.warehouse.publish import publish_warehouse
 from footfall.warehouse.star import Warehouse
 
 DECODED_EVENTS = TableSpec(
@@ -21,20 +21,22 @@ DECODED_EVENTS = TableSpec(
 class WarehouseLoad(StreamJob):
     """Counts or quarantines every record of a topic in a warehouse that has been set up."""
 
+    cuts_batches = True
+
     def __init__(self, warehouse: Warehouse, checkpoint: str | None = None) -> None:
         checkpoint = checkpoint or f"{warehouse.progress_folder}/checkpoint"
         super().__init__(warehouse.spark, warehouse.root, checkpoint)
         self.warehouse = warehouse
 
     def write_batch(self, rows: DataFrame, batch: BatchId) -> None:
-        self.warehouse.load(rows, batch.label)
+        self.warehouse.load(rows, batch.label, batch.stream_id)
 
     def result(self) -> DataFrame:
         return self.warehouse.fact_view.read()
 
 
 class DatabaseLoad(WarehouseLoad):
-    """A load that also adds every batch to a database which holds the published dimensions."""
+    """A load that brings a database up to date after every batch."""
 
     def __init__(
         self, warehouse: Warehouse, database: Database, checkpoint: str | None = None
@@ -44,7 +46,7 @@ class DatabaseLoad(WarehouseLoad):
 
     def write_batch(self, rows: DataFrame, batch: BatchId) -> None:
         super().write_batch(rows, batch)
-        publish_load(self.warehouse, batch.label, self.database)
+        publish_warehouse(self.warehouse, self.database)
 
 
 class InterruptedLoad(WarehouseLoad):
@@ -53,24 +55,25 @@ class InterruptedLoad(WarehouseLoad):
     It stops after a batch has written all its tables but before Spark records the batch as done.
     """
 
-    def __init__(self, warehouse: Warehouse, failing_batch: int) -> None:
+    def __init__(self, warehouse: Warehouse, written_batches: int) -> None:
         super().__init__(warehouse)
-        self.failing_batch = failing_batch
-        self.interrupted = False
+        self._writes_left = written_batches
 
     def write_batch(self, rows: DataFrame, batch: BatchId) -> None:
         super().write_batch(rows, batch)
-        if batch.number == self.failing_batch:
-            self.interrupted = True
+        self._writes_left -= 1
+        if self._writes_left == 0:
             raise RuntimeError(f"Planned stop before the commit of batch {batch.number}")
 
-    def run_until_failure(self, source: Topic, batch_size: int | None) -> None:
-        """Run up to the planned failure. Any other failure is raised."""
+    def run_until_failure(self, source: LiveTopic, batch_size: int | None) -> None:
+        """Run up to the planned failure. Any other failure is raised, and so is a lack of one."""
         try:
             self.start(source, batch_size).awaitTermination()
         except StreamingQueryException:
-            if not self.interrupted:
+            if self._writes_left:
                 raise
+        else:
+            raise RuntimeError("The stream ended before its planned stop.")
 
 
 class AppendJob(StreamJob):

@@ -3,19 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.operators.offsets import offset_ranges, unread_records
+from footfall.operators.offsets import Positions, ends_of, offset_ranges
 from footfall.schema import POSITION, TableSpec
+from footfall.sources.bookmarks import Bookmark
 from footfall.sources.tables import Table
 from footfall.sources.topics import Outbox
 from footfall.streaming.job import BatchId, StreamJob
-from footfall.warehouse.incremental import POSITIONS, PositionTable
 
 RELAYED = TableSpec(
     "relayed",
     {**POSITION, "target_topic": "string", "record_key": "binary", "payload": "binary"},
     tuple(POSITION),
 )
-START_POSITIONS = TableSpec("start_positions", POSITIONS.columns)
 
 
 class Relay(StreamJob):
@@ -25,26 +24,38 @@ class Relay(StreamJob):
     Positions move only after the messages are stored.
     """
 
+    cuts_batches = True
+
     def __init__(
         self, spark: SparkSession, root: str, target_topic: str, outbox: Outbox | None = None
     ) -> None:
         super().__init__(spark, root)
         self.target_topic = target_topic
         self.relayed = Table(spark, root, RELAYED)
-        self.outbox = outbox or self.relayed
-        self.positions = PositionTable(spark, root)
-        self._start_positions = Table(spark, root, START_POSITIONS)
+        self.outbox = outbox
+
+    def positions(self) -> Positions:
+        """The first offsets that have not been relayed."""
+        return Bookmark(self.relayed).reached
+
+    def start_from(self, positions: Positions) -> None:
+        """Take over a consumer group's positions, unless the relay has positions of its own."""
+        Bookmark(self.relayed).start_from(positions)
 
     def write_batch(self, rows: DataFrame, batch: BatchId) -> None:
-        # Files need not arrive in offset order, so a stream keeps filtering by the positions at
-        # which its checkpoint began. From there on, the checkpoint knows what has been read.
-        self._start_positions.append(self.positions.read(), batch.stream_id)
-        unread = unread_records(rows, self._start_positions.read_append(batch.stream_id))
-        messages = unread.where(F.col("payload").isNotNull()).withColumns(
-            {"target_topic": F.lit(self.target_topic), "record_key": F.lit(None).cast("binary")}
+        bookmark = Bookmark(self.relayed, batch.stream_id)
+        messages = (
+            bookmark.unread(rows)
+            .where(F.col("payload").isNotNull())
+            .withColumn("target_topic", F.lit(self.target_topic))
+            .withColumn("record_key", F.lit(None).cast("binary"))
         )
-        self.outbox.append(messages, batch.label)
-        self.positions.append(offset_ranges(unread), batch.label)
+        moved = bookmark.moved_to(ends_of(offset_ranges(rows)))
+        if self.outbox is None:
+            self.relayed.append(messages, batch.label, moved)
+        elif not self.relayed.has(batch.label):
+            self.outbox.append(messages, batch.label)
+            self.relayed.append(messages.limit(0), batch.label, moved)
 
     def result(self) -> DataFrame:
         return self.relayed.read()

@@ -5,16 +5,25 @@ windows and stream joins put all of a device's events in one task. These jobs th
 pre-aggregated state in tables, which gives the same answer for any order of arrival.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.clock import HOUR, period_no
+from footfall.functions.clock import DAY, HOUR, date_of, period_no, utc_date
 from footfall.functions.text import is_filled
 from footfall.operators.decode import decode
-from footfall.operators.joins import join_summary
-from footfall.operators.sessions import CART, VIEW, count_of, is_kind, merge_stretches, sessionize
+from footfall.operators.joins import join_salted, join_summary
+from footfall.operators.sessions import (
+    CART,
+    MAX_PAUSE_SECONDS,
+    VIEW,
+    count_of,
+    is_kind,
+    merge_stretches,
+    sessionize,
+)
 from footfall.schema import POSITION, TableSpec
 from footfall.session import cached, side_by_side
 from footfall.sources.tables import Table, UpsertTable
@@ -43,7 +52,7 @@ VIEW_COUNTS = TableSpec("view_counts", {**_MOMENT, "views": "bigint"})
 CARTS = TableSpec("carts", {**POSITION, **_MOMENT}, key=tuple(POSITION))
 CART_MATCHES = TableSpec(
     "cart_matches",
-    {**POSITION, **_INTEREST, "views": "bigint", "seconds_to_cart": "bigint"},
+    {**POSITION, **_MOMENT, "views": "bigint", "seconds_to_cart": "bigint"},
     key=tuple(POSITION),
 )
 
@@ -58,14 +67,16 @@ def is_timely() -> Column:
 class LiveSessions(StreamJob):
     """Sessions of timely events; other records go to the side table ``untimely``.
 
-    Each batch stores its own sessions, and the table joins those that touch, so an event that
-    arrives out of order can bridge two sessions.
+    Each batch stores its own sessions, cut at midnight, and the table joins those of a day that
+    touch, so an event that arrives out of order can bridge two sessions. Settled days are read as
+    they are, and only the sessions near midnight are joined across days.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
         self._measures = {"events": count_of(F.lit(True)), "product_views": count_of(is_kind(VIEW))}
-        self.sessions = Table(spark, root, SESSIONS, partial(merge_stretches, **self._measures))
+        merge = partial(self._day_by_day, merge_stretches, "start_ts")
+        self.sessions = Table(spark, root, SESSIONS, merge, day=utc_date(F.col("start_ts")))
         self.untimely = Table(spark, root, UNTIMELY)
 
     def transform(self, records: DataFrame) -> DataFrame:
@@ -78,24 +89,35 @@ class LiveSessions(StreamJob):
         with cached(rows) as events:
             usable = events.where(is_timely() & is_filled(F.col("device_id")))
             self.untimely.append(events.where(~is_timely()), batch.label)
-            self.sessions.append(sessionize(usable, **self._measures), batch.label)
+            self.sessions.append(self._day_by_day(sessionize, "time_stamp", usable), batch.label)
 
     def result(self) -> DataFrame:
-        return self.sessions.read()
+        sessions, pause = self.sessions.read(), MAX_PAUSE_SECONDS
+        earliest, latest = F.col("start_ts") - pause, F.col("end_ts") + pause
+        is_final = period_no(earliest, DAY) == period_no(latest, DAY)
+        nightly = merge_stretches(sessions.where(~is_final), **self._measures)
+        return sessions.where(is_final).union(nightly.select(*SESSIONS.columns))
+
+    def _day_by_day(self, build: Callable[..., DataFrame], time: str, rows: DataFrame) -> DataFrame:
+        """Build sessions as if a device were another one every day."""
+        daily = F.struct("device_id", period_no(F.col(time), DAY))
+        sessions = build(rows.withColumn("device_id", daily), **self._measures)
+        return sessions.withColumn("device_id", F.col("device_id.device_id"))
 
 
 class ViewToCart(StreamJob):
     """Matches each timely cart event with the same device's recent views of its product.
 
     A batch revisits only the carts that it can affect: those of its own devices and products
-    within its own span of time.
+    within its own span of time. The tables are partitioned by day, and it opens no other days.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        self.views = Table(spark, root, VIEW_COUNTS)
-        self.carts = Table(spark, root, CARTS)
-        self.matches = UpsertTable(spark, root, CART_MATCHES)
+        day = utc_date(F.col("time_stamp"))
+        self.views = Table(spark, root, VIEW_COUNTS, day=day)
+        self.carts = Table(spark, root, CARTS, day=day)
+        self.matches = UpsertTable(spark, root, CART_MATCHES, day)
 
     def transform(self, records: DataFrame) -> DataFrame:
         return (
@@ -116,14 +138,19 @@ class ViewToCart(StreamJob):
                 partial(self.views.append, views, batch.label),
                 partial(self.carts.append, events.where(is_kind(CART)), batch.label),
             )
-            near = F.col("time_stamp").between(first - LOOK_BACK_SECONDS, last + LOOK_BACK_SECONDS)
-            carts = self.carts.read().where(near & (F.col("time_stamp") >= first))
+            views = _between(self.views, first - LOOK_BACK_SECONDS, last + LOOK_BACK_SECONDS)
+            carts = _between(self.carts, first, last + LOOK_BACK_SECONDS)
             touched = events.select(*_INTEREST).distinct()
             affected = join_summary(carts, touched, list(_INTEREST), "left_semi")
-            self.matches.append(match_carts(affected, self.views.read().where(near)), batch.label)
+            self.matches.append(match_carts(affected, views), batch.label)
 
     def result(self) -> DataFrame:
-        return self.matches.read()
+        return self.matches.read().drop("time_stamp")
+
+
+def _between(table: Table, first: int, last: int) -> DataFrame:
+    days = table.read_days(date_of(first), date_of(last))
+    return days.where(F.col("time_stamp").between(first, last)).select(*table.spec.columns)
 
 
 def match_carts(carts: DataFrame, view_counts: DataFrame) -> DataFrame:
@@ -159,4 +186,4 @@ def match_carts(carts: DataFrame, view_counts: DataFrame) -> DataFrame:
         sum(map(F.zeroifnull, counts)).alias("views"),
         (F.col("cart_ts") - first_view).alias("seconds_to_cart"),
     )
-    return carts.join(matched, list(_MOMENT))
+    return join_salted(carts, matched, list(_MOMENT), "record_offset")

@@ -4,13 +4,22 @@ An alert has a kind, the ``subject`` it is about, the time ``since`` which it ho
 ``amount`` that says how bad it is. Sending alerts on is left to whoever schedules the job.
 """
 
+import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import replace
+from datetime import UTC, datetime
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.analytics import topic_health
 from footfall.functions.clock import DAY, HOUR
-from footfall.schema import PARTITION, TableSpec
+from footfall.operators.offsets import Moment
+from footfall.schema import JOB_ATTEMPTS, PARTITION, TableSpec
+from footfall.session import small_frame
 from footfall.sources.tables import Table
 
 ALERTS = TableSpec(
@@ -18,6 +27,12 @@ ALERTS = TableSpec(
     {"alert": "string", "subject": "string", "since": "timestamp", "amount": "bigint"},
     key=("alert", "subject", "since"),
 )
+OPEN_INCIDENTS = replace(ALERTS, name="open_incidents")
+
+MIN_LOST = 10
+MAX_PENDING = 1_000
+
+_BEHIND = "consumer_behind"
 
 
 def stalled_ingestion(hourly_flow: DataFrame) -> DataFrame:
@@ -37,7 +52,7 @@ def lagging_consumers(lag: DataFrame, max_pending: int) -> DataFrame:
     """Readers with more than ``max_pending`` unread records, which is how a dead job shows."""
     behind, subject = lag.where(F.col("pending_records") > max_pending), ("group_name", *PARTITION)
     since = F.col("oldest_pending_at")
-    return _alerts(behind, "consumer_behind", subject, since, "pending_records")
+    return _alerts(behind, _BEHIND, subject, since, "pending_records")
 
 
 def failed_checks(daily_checks: DataFrame) -> DataFrame:
@@ -47,11 +62,66 @@ def failed_checks(daily_checks: DataFrame) -> DataFrame:
     return _alerts(failed, "quality_failed", ("check_name",), since, "rows_failed")
 
 
+def failed_runs(attempts: DataFrame) -> DataFrame:
+    """Runs whose last attempt failed and none succeeded; the amount is in failed attempts."""
+    has_failed, ended = F.col("outcome") == "failed", F.col("ended_at")
+    runs = attempts.groupBy("job_name", "run_id").agg(
+        F.max_by("outcome", F.struct(ended, "attempt_id")).alias("last_outcome"),
+        F.count_if(F.col("outcome") == "succeeded").alias("successes"),
+        F.count_if(has_failed).alias("failures"),
+        F.min(F.when(has_failed, ended)).alias("since"),
+    )
+    failed = runs.where("last_outcome = 'failed' AND successes = 0")
+    return _alerts(failed, "job_failed", ("job_name", "run_id"), F.col("since"), "failures")
+
+
+def current_alerts(
+    records: DataFrame,
+    commits: DataFrame,
+    daily_checks: DataFrame,
+    attempts: DataFrame,
+    as_of: Moment | None = None,
+    min_lost: int = MIN_LOST,
+    max_pending: int = MAX_PENDING,
+) -> DataFrame:
+    """Everything that is wrong with a topic, its readers, its data and its jobs at ``as_of``."""
+    found = [
+        stalled_ingestion(topic_health.hourly_flow(records, as_of=as_of)),
+        lost_offsets(topic_health.offset_gaps(records), min_lost),
+        lagging_consumers(topic_health.consumer_lag(records, commits), max_pending),
+        failed_checks(daily_checks),
+        failed_runs(attempts),
+    ]
+    return reduce(DataFrame.union, found)
+
+
 def record_new(alerts: DataFrame, root: str) -> DataFrame:
-    """Store and return the alerts that no earlier run has raised, so that each is sent once."""
-    table, label = Table(alerts.sparkSession, root, ALERTS), uuid.uuid4().hex
-    table.append(alerts.join(table.read(), list(ALERTS.key), "left_anti").hint("rebalance"), label)
-    return table.read_append(label)
+    """Store and return the alerts that no earlier run has raised, so that each is sent once.
+
+    A reader that is behind is one incident for as long as every run finds it so, even if it moves.
+    """
+    spark, label = alerts.sparkSession, uuid.uuid4().hex
+    raised, incidents = Table(spark, root, ALERTS), Table(spark, root, OPEN_INCIDENTS)
+    began = incidents.read().where(F.col("alert") == _BEHIND)
+    began = began.select("alert", "subject", F.col("since").alias("began"))
+    continued = alerts.join(began, ["alert", "subject"], "left")
+    incidents.replace(continued.withColumn("since", F.coalesce("began", "since")).hint("rebalance"))
+    raised.append(incidents.read().join(raised.read(), list(ALERTS.key), "left_anti"), label)
+    return raised.read_append(label)
+
+
+@contextmanager
+def recording_failure(spark: SparkSession, root: str, job_name: str) -> Iterator[None]:
+    """If the block fails, enter that in the folder's ``job_attempts`` as a run of its own."""
+    started = datetime.now(UTC)
+    try:
+        yield
+    except Exception:
+        number = time.time_ns()
+        attempt = number, number, job_name, started, datetime.now(UTC), "failed"
+        rows = small_frame(spark, [attempt], JOB_ATTEMPTS.columns)
+        Table(spark, root, JOB_ATTEMPTS).append(rows, str(number))
+        raise
 
 
 def _alerts(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.operators.constraints import accepted_batch_rows, refused_batch_rows
-from footfall.operators.facts import INHERITED, merge_by_grain
+from footfall.operators.facts import merge_by_grain, with_origin
 from footfall.schema import FACT_BATCH_FIELDS, GRAIN, TableSpec
 from footfall.session import side_by_side
 from footfall.sources.tables import Table
@@ -37,11 +37,9 @@ class FactInbox:
 
     def merge(self, batch_rows: DataFrame) -> None:
         """Merge the rows of any number of batches, quarantining those the table cannot hold."""
+        self._pass_on_last_entry()
         self.received.append(self._unseen(batch_rows), uuid.uuid4().hex)
-        passed_on = set(self.facts.labels()) & set(self.refused.labels())
-        for label in self.received.labels():
-            if label not in passed_on:
-                self._pass_on(self.received.read_append(label), label)
+        self._pass_on_last_entry()
 
     def _unseen(self, batch_rows: DataFrame) -> DataFrame:
         distinct_rows = batch_rows.distinct()
@@ -52,8 +50,12 @@ class FactInbox:
         seen = earlier.select(F.struct(*_ROW_KEY).alias("seen"))
         return distinct_rows.join(seen, F.struct(*_ROW_KEY) == F.col("seen"), "left_anti")
 
-    def _pass_on(self, rows: DataFrame, label: str) -> None:
-        views = merge_by_grain(accepted_batch_rows(rows).withColumn(INHERITED, F.lit(False)))
+    def _pass_on_last_entry(self) -> None:
+        label = self.received.state().label
+        if not label or (self.facts.has(label) and self.refused.has(label)):
+            return
+        rows = self.received.read_append(label)
+        views = merge_by_grain(with_origin(accepted_batch_rows(rows)))
         side_by_side(
             self.spark,
             partial(self.refused.append, refused_batch_rows(rows), label),

@@ -1,5 +1,6 @@
 """Give rejected events a second chance once the dimensions have caught up with them."""
 
+import uuid
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -22,8 +23,7 @@ class RejectRetry:
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.warehouse = warehouse
-        folder = f"{warehouse.root}/retries-{warehouse.fact_view.generation()}"
-        self.recovered = Table(warehouse.spark, folder, RECOVERED)
+        self.recovered = Table(warehouse.spark, warehouse.ledger_folder, RECOVERED)
 
     def open_rejects(self) -> DataFrame:
         """The rejected events that have not been recovered, with their original reasons."""
@@ -32,11 +32,16 @@ class RejectRetry:
 
     def run(self, extend_calendar: bool = False) -> None:
         """Check the open rejects again, after adding their hours to the calendar if asked to."""
+        self.finish()
         warehouse, waiting = self.warehouse, self.open_rejects().drop("reasons")
         if extend_calendar:
             warehouse.extend_calendar(waiting)
         screened = screen(waiting, warehouse.dim_product.read(), warehouse.dim_date.read())
         passed = screened.where(F.col("outcome") == ACCEPTED)
-        self.recovered.append(passed, f"retry-{len(self.recovered.labels())}")
-        for label in self.recovered.labels():
-            warehouse.load_events(self.recovered.read_append(label), label)
+        self.recovered.append(passed, f"retry-{uuid.uuid4().hex}")
+        self.finish()
+
+    def finish(self) -> None:
+        """Count the ledger's last entry, unless that has been done."""
+        if label := self.recovered.state().label:
+            self.warehouse.count_recovered(self.recovered.read_append(label), label)

@@ -1,21 +1,25 @@
 """The star schema: five dimensions, the view counts, and tables for what could not be loaded."""
 
 import logging
+import uuid
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall import schema
+from footfall.functions.keys import day_of_hour_key
 from footfall.operators import dimensions
 from footfall.operators.constraints import ACCEPTED, INVALID, REJECTED, screen
-from footfall.operators.decode import decode, documents_as_events
-from footfall.operators.enrich import with_dimension_keys
-from footfall.operators.facts import INHERITED, count_views, merge_by_grain
-from footfall.schema import LOAD_FIELDS, POSITION, TableSpec
+from footfall.operators.decode import decode
+from footfall.operators.enrich import DEFAULT_CATALOG, with_dimension_keys
+from footfall.operators.facts import CORRECTED, INHERITED, count_views, merge_by_grain, with_origin
+from footfall.operators.offsets import Positions
+from footfall.schema import LOAD_FIELDS, PARTITION, POSITION, TableSpec
 from footfall.session import cached, side_by_side, small_frame
-from footfall.sizing import spread
-from footfall.sources.tables import Table
+from footfall.sources.bookmarks import Bookmark
+from footfall.sources.tables import Notes, Table
 from footfall.sources.workspace import materialize
 
 COUNTRY_PROBLEMS = TableSpec(
@@ -48,22 +52,28 @@ log = logging.getLogger(__name__)
 
 
 class FactTable(Table):
-    """The view counts. Rows of different loads add up by grain."""
+    """The view counts, partitioned by the day of their hour. Different loads add up by grain."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        super().__init__(spark, root, schema.FACT_VIEW, merge_by_grain, {INHERITED: "boolean"})
+        flags = dict.fromkeys([INHERITED, CORRECTED], "boolean")
+        day = day_of_hour_key(F.col("date_id"))
+        super().__init__(spark, root, schema.FACT_VIEW, merge_by_grain, flags, day)
 
     def inherit(self, facts: DataFrame) -> None:
         """Start from the rows of an existing warehouse, unchecked and keeping their ids."""
-        self.replace(merge_by_grain(facts.withColumn(INHERITED, F.lit(True))))
+        self.replace(merge_by_grain(with_origin(facts, inherited=True)))
 
     def rebuild(self, views: DataFrame) -> None:
         """Make these counts, one row per grain, the whole table."""
-        self.replace(views.withColumn(INHERITED, F.lit(False)))
+        self.replace(with_origin(views))
 
-    def add(self, views: DataFrame, label: str) -> bool:
+    def add(self, views: DataFrame, label: str, notes: Notes | None = None) -> bool:
         """Add counts, one row per grain, unless a load with this label has added them."""
-        return self.append(views.withColumn(INHERITED, F.lit(False)), label)
+        return self.append(with_origin(views), label, notes)
+
+    def correct(self, changes: DataFrame, label: str, notes: Notes | None = None) -> bool:
+        """Like :meth:`add`, but counts may be negative, and a grain without views disappears."""
+        return self.append(with_origin(changes, corrected=True), label, notes)
 
 
 class Warehouse:
@@ -103,8 +113,32 @@ class Warehouse:
 
     @property
     def progress_folder(self) -> str:
-        """Where loads keep their checkpoints and positions; a new one after every reset."""
-        return f"{self.root}/progress-{self.invalid_table.generation()}"
+        """Where streams keep their checkpoints; a new one after every reset."""
+        return f"{self.root}/progress-{self.invalid_table.state().generation}"
+
+    @property
+    def ledger_folder(self) -> str:
+        """Where retries and corrections are recorded; a new one whenever the facts are replaced."""
+        return f"{self.root}/ledgers-{self.fact_view.state().generation}"
+
+    @property
+    def catalog(self) -> str:
+        """The catalogue by which loads name browsers and systems."""
+        return self.fact_view.state().notes.get("catalog", DEFAULT_CATALOG)
+
+    def positions(self) -> Positions:
+        """The offsets before which every record has been counted or quarantined, by any loader."""
+        facts, invalid = Bookmark(self.fact_view).reached, Bookmark(self.invalid_table).reached
+        return {key: min(facts[key], invalid[key]) for key in facts.keys() & invalid.keys()}
+
+    def has_positions(self) -> bool:
+        """True once the warehouse has loaded from a topic or taken over a group's positions."""
+        return Bookmark(self.fact_view).exists
+
+    def start_from(self, positions: Positions) -> None:
+        """Take over a consumer group's positions, unless the warehouse has its own."""
+        for table in (self.invalid_table, self.rejected_table, self.fact_view):
+            Bookmark(table).start_from(positions)
 
     def read_star(self) -> dict[str, DataFrame]:
         """The facts and their five dimensions, by table name."""
@@ -113,9 +147,13 @@ class Warehouse:
         return {table.spec.name: table.read() for table in tables}
 
     def create_views(self) -> None:
-        """Let Spark SQL query the tables, as they are now, by their names."""
+        """Let Spark SQL query the tables, as they are now, by their names.
+
+        ``daily_views`` is the fact table with a ``day``, by which a query skips the other days.
+        """
         quarantines = {t.spec.name: t.read() for t in (self.invalid_table, self.rejected_table)}
-        for name, rows in {**self.read_star(), **quarantines}.items():
+        by_day = {"daily_views": self.fact_view.read_days()}
+        for name, rows in {**by_day, **self.read_star(), **quarantines}.items():
             rows.createOrReplaceTempView(name)
 
     def set_up(
@@ -145,8 +183,9 @@ class Warehouse:
         _refresh(self.dim_date, dimensions.hourly_calendar(self.spark))
 
     def extend_calendar(self, events: DataFrame) -> DataFrame:
-        """Add the hours that valid events need and return them, each with its ``events``."""
-        missing = materialize(dimensions.missing_hours(events, self.dim_date.read()))
+        """Add the hours outside the standard calendar that valid events need, and return them."""
+        standard = dimensions.hourly_calendar(self.spark)
+        missing = materialize(dimensions.missing_hours(events, standard))
         self.dim_date.insert_absent(missing)
         return missing
 
@@ -175,56 +214,92 @@ class Warehouse:
             partial(self.dim_os.replace, systems),
         )
 
-    def load(self, records: DataFrame, label: str) -> None:
-        """Decode a topic's records and load them as in :meth:`load_events`."""
-        self.load_events(decode(records, LOAD_FIELDS), label)
-
-    def load_events(self, events: DataFrame, label: str) -> None:
-        """Count or quarantine every decoded record. Loading a label again changes no table twice.
+    def load(
+        self,
+        records: DataFrame,
+        label: str,
+        stream: str | None = None,
+        ends: Positions | None = None,
+    ) -> None:
+        """Count or quarantine each record of a batch that no load has dealt with.
 
-        The facts are written last, so they never point to a missing member, and their label
-        shows that the whole load is done.
+        ``stream`` names the stream that the batch is from, if any. The positions move past the
+        batch's records, or to ``ends``. The facts are written last, so they never point to a
+        missing member, and their label shows that the whole load is done.
         """
-        if self.fact_view.has(label):
-            return
-        screened = self._screen(events.select(*POSITION, "payload", *LOAD_FIELDS))
-        with cached(_without_bulk(screened, "payload", "user_agent", "ip")) as batch:
-            browsers, systems = _take_stock(batch, f"Load {label}")
-            invalid, rejected = (batch.where(batch.outcome == name) for name in (INVALID, REJECTED))
-            is_first_try, *_ = side_by_side(
-                self.spark,
-                partial(self.rejected_table.append, rejected, label),
-                partial(self.invalid_table.append, invalid, label),
-                partial(self.dim_browser.insert_absent, browsers),
-                partial(self.dim_os.insert_absent, systems),
-            )
-            # The dimensions may have grown since an earlier try; what that rejected stays rejected.
-            if not is_first_try:
-                stored = self.rejected_table.read_append(label)
-                batch = batch.join(stored, list(POSITION), "left_anti")
-            self.fact_view.add(count_views(batch), label)
-
-    def rebuild(self, documents: DataFrame) -> None:
-        """Replace the facts, browsers and systems by those of a whole document collection.
+        if not self.fact_view.has(label):
+            with cached(self._screen(decode(records, LOAD_FIELDS), *POSITION, "payload")) as batch:
+                self._store(batch, label, [self.rejected_table, self.invalid_table], stream, ends)
+
+    def load_valid(self, events: DataFrame) -> None:
+        """Load a topic's valid events alone, and leave its invalid records to a later load."""
+        unread = Bookmark(self.fact_view).unread(events)
+        if not unread.isEmpty():
+            screened = self._screen(unread, *POSITION, "payload")
+            self._store(screened, f"restore-{uuid.uuid4().hex}", [self.rejected_table])
+
+    def count_recovered(self, events: DataFrame, label: str) -> None:
+        """Count events that were rejected and pass now, once per label."""
+        if not self.fact_view.has(label):
+            screened = self._screen(events)
+            side_by_side(self.spark, *self._member_writes(screened))
+            self.fact_view.add(count_views(screened), label)
+
+    def rebuild(self, events: DataFrame) -> None:
+        """Replace the facts, browsers and systems by those of a whole collection's events.
 
         The rejects of the replaced loads go with them, so that no retry counts them on top.
         """
-        if self.rejected_table.labels():
-            self.rejected_table.clear()
-        events = documents_as_events(spread(documents, "_id")).select("_id", *LOAD_FIELDS)
-        with cached(_without_bulk(self._screen(events), "user_agent", "ip")) as batch:
-            browsers, systems = _take_stock(batch, "Rebuild")
-            side_by_side(
-                self.spark,
-                partial(self.refused_documents.replace, batch.where(batch.outcome != ACCEPTED)),
-                partial(self.dim_browser.replace, browsers),
-                partial(self.dim_os.replace, systems),
-            )
-            self.fact_view.rebuild(count_views(batch))
-
-    def _screen(self, events: DataFrame) -> DataFrame:
+        if self.rejected_table.state().label:
+            self.rejected_table.replace(self.rejected_table.read().limit(0))
+        screened = materialize(self._screen(events, "_id"), by="outcome")
+        side_by_side(
+            self.spark,
+            partial(self.refused_documents.replace, screened.where(F.col("outcome") != ACCEPTED)),
+            *self._member_writes(screened, Table.replace),
+        )
+        self.fact_view.rebuild(count_views(screened))
+
+    def _screen(self, events: DataFrame, *kept: str) -> DataFrame:
+        """Decide each event's outcome and add its keys; accepted events shed what is bulky."""
+        events = events.select(*kept, *LOAD_FIELDS)
         screened = screen(events, self.dim_product.read(), self.dim_date.read())
-        return with_dimension_keys(screened, self.dim_territory.read())
+        screened = _blanked(screened, "payload")
+        keyed = with_dimension_keys(screened, self.dim_territory.read(), self.catalog)
+        return _blanked(keyed, "user_agent", "ip")
+
+    def _store(
+        self,
+        batch: DataFrame,
+        label: str,
+        quarantines: list[Table],
+        stream: str | None = None,
+        ends: Positions | None = None,
+    ) -> None:
+        ends = {**_take_stock(batch, label), **(ends or {})}
+        facts, rejects = Bookmark(self.fact_view, stream), Bookmark(self.rejected_table, stream)
+        is_second_try = rejects.reached != facts.reached or self.rejected_table.has(label)
+        outcomes = {self.invalid_table: INVALID, self.rejected_table: REJECTED}
+
+        def set_aside(table: Table) -> None:
+            refused = batch.where(F.col("outcome") == outcomes[table])
+            Bookmark(table, stream).append(refused, label, ends)
+
+        writes = [partial(set_aside, table) for table in quarantines]
+        side_by_side(self.spark, *writes, *self._member_writes(batch))
+        counted = facts.unread(batch)
+        if is_second_try:
+            # The dimensions may have grown meanwhile; what the first try rejected stays rejected.
+            stored = facts.unread(self.rejected_table.read())
+            counted = counted.drop("payload").join(stored, list(POSITION), "left_anti")
+        self.fact_view.add(count_views(counted), label, facts.moved_to(ends))
+
+    def _member_writes(
+        self, screened: DataFrame, write: Callable[[Table, DataFrame], None] = Table.insert_absent
+    ) -> list[partial]:
+        """Actions that store the browsers and the systems of the valid events."""
+        valid, tables = screened.where(F.col("outcome") != INVALID), (self.dim_browser, self.dim_os)
+        return [partial(write, table, dimensions.members_of(valid, table.spec)) for table in tables]
 
 
 def table_sizes(tables: list[Table]) -> DataFrame:
@@ -254,24 +329,18 @@ def _refresh(table: Table, members: DataFrame) -> None:
     table.replace(members)
 
 
-def _take_stock(screened: DataFrame, title: str) -> list[DataFrame]:
-    """Log the outcomes of cached events, and return the browsers and systems of the valid ones.
-
-    This one pass also fills the cache for the writes that follow. It collects a few hundred
-    counts at most, because the rule tables fix the number of families.
-    """
-    specs = schema.DIM_BROWSER, schema.DIM_OS
-    counts = screened.groupBy("outcome", *specs[0].columns, *specs[1].columns).count()
-    tally = counts.collect()
+def _take_stock(screened: DataFrame, label: str) -> Positions:
+    """Log a batch's outcomes and return the positions after it. This pass also fills its cache."""
+    end = (F.max("record_offset") + 1).alias("end")
+    counts = [F.count_if(F.col("outcome") == n).alias(n) for n in (ACCEPTED, INVALID, REJECTED)]
+    tally = screened.groupBy(*PARTITION).agg(end, *counts).collect()
     for outcome in (ACCEPTED, INVALID, REJECTED):
-        events = sum(row["count"] for row in tally if row.outcome == outcome)
-        log.info("%s: %d events %s", title, events, outcome)
-    valid = [row for row in tally if row.outcome != INVALID]
-    families = small_frame(screened.sparkSession, valid, dict(counts.dtypes))
-    return [dimensions.members_of(families, spec) for spec in specs]
+        log.info("Load %s: %d events %s", label, sum(row[outcome] for row in tally), outcome)
+    return {(row.topic, row.partition_no): row.end for row in tally}
 
 
-def _without_bulk(screened: DataFrame, *columns: str) -> DataFrame:
-    """Blank, in accepted events, the columns that only the quarantine needs."""
+def _blanked(screened: DataFrame, *columns: str) -> DataFrame:
+    """Blank, in accepted events, those of the columns that only the quarantine needs."""
     refused = F.col("outcome") != ACCEPTED
-    return screened.withColumns({name: F.when(refused, F.col(name)) for name in columns})
+    present = [name for name in columns if name in screened.columns]
+    return screened.withColumns({name: F.when(refused, F.col(name)) for name in present})

@@ -3,7 +3,11 @@ from pathlib import Path
 
 import pytest
 
+from footfall.plans.inputs import Inputs
 from footfall.session import build_session
+from footfall.sources.tables import Table
+from footfall.sources.topics import FileTopic
+from footfall.warehouse.star import Warehouse
 from tests import made_up
 
 
@@ -101,3 +105,62 @@ def folder(tmp_path):
 def data_of(tmp_path_factory):
     """Write the given tables to a new data folder; all other tables are empty."""
     return lambda **tables: made_up.write_folder(tmp_path_factory.mktemp("data"), **tables)
+
+
+@pytest.fixture
+def shop_with(data_of):
+    """A data folder of a small shop whose topic holds these events."""
+    return lambda *events, first_offset=0: data_of(
+        topic_records=made_up.records(events, first_offset),
+        country_lines=made_up.COUNTRY_LINES,
+        product_files=made_up.PRODUCT_FILES,
+    )
+
+
+@pytest.fixture
+def topic_with(spark, shop_with):
+    return lambda *events, **options: Inputs(spark, shop_with(*events, **options)).topic
+
+
+@pytest.fixture
+def warehouse(spark, shop_with, folder):
+    """The small shop's warehouse, set up and empty."""
+    inputs, empty = Inputs(spark, shop_with()), Warehouse(spark, folder)
+    empty.set_up(inputs.country_lines, inputs.product_files)
+    return empty
+
+
+class PlannedCrashError(Exception):
+    pass
+
+
+@pytest.fixture
+def crash_before_writing(monkeypatch):
+    """Run an action that stops at its first write to the named table."""
+    write = Table._write
+
+    def run(table_name, action):
+        def failing(table, *args, **kwargs):
+            if table.spec.name == table_name:
+                raise PlannedCrashError
+            return write(table, *args, **kwargs)
+
+        with monkeypatch.context() as patch, pytest.raises(PlannedCrashError):
+            patch.setattr(Table, "_write", failing)
+            action()
+
+    return run
+
+
+@pytest.fixture
+def arrive(tmp_path):
+    """Add a file of messages to a growing topic, and give the topic."""
+    sent = []
+
+    def add(*payloads):
+        rows = made_up.records(payloads, len(sent))
+        made_up.write_table(tmp_path / "topic" / f"{len(sent)}.parquet", "topic_records", rows)
+        sent.extend(rows)
+        return FileTopic(str(tmp_path / "topic"))
+
+    return add

@@ -1,9 +1,11 @@
-"""Read the physical plan of a DataFrame."""
+"""Look at the physical plan of a DataFrame, and at what a job has stored."""
 
 import io
+import re
 from contextlib import redirect_stdout
+from pathlib import Path
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
@@ -16,3 +18,18 @@ def executed_plan(rows: DataFrame) -> str:
     """The plan as adaptive execution left it."""
     rows.collect()
     return plan_of(rows, "simple").partition("== Initial Plan ==")[0]
+
+
+def stored_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The rows of all writes to a table, read without knowing its columns."""
+    return spark.read.parquet(f"{root}/{name}/shelf=*/write=*")
+
+
+def shuffled_columns(rows: DataFrame) -> set[str]:
+    """The names of the columns that cross a shuffle."""
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan_of(rows))
+    return set(re.findall(r"(\w+)#", " ".join(inputs)))
+
+
+def files_in(folder: str) -> set[Path]:
+    return {path for path in Path(folder).rglob("*") if path.is_file()}

@@ -2,6 +2,7 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from footfall import cli
 from footfall.plans.catalog import all_jobs
@@ -10,6 +11,7 @@ from footfall.warehouse.publish import published_sizes
 from footfall.warehouse.star import Warehouse
 from tests import made_up
 from tests.comparing import assert_rows
+from tests.inspecting import stored_table
 from tests.made_up import KEYS, event
 
 
@@ -78,7 +80,7 @@ def test_backfill_reads_a_dump(spark, run, folder):
 )
 def test_commands_that_copy_every_event(spark, run, folder, line, table):
     assert run(line) == 0
-    assert spark.read.parquet(f"{folder}/{table}/*").count() == 4
+    assert stored_table(spark, folder, table).count() == 4
 
 
 def test_jobs_are_listed_and_take_parameters(spark, run, shop_data, folder, capsys):
@@ -109,11 +111,47 @@ def test_a_new_product_is_retried_compacted_and_queried(spark, run, tmp_path, ca
 def test_an_archive_restores_the_facts_once(spark, run, folder):
     places = "--warehouse {dir}/output --archive {dir}/archive"
     run(f"init {SET_UP}")
-    run(f"archive --source {{dir}}/topic {places} --first-day 2020-12-07 --last-day 2020-12-07")
-    run(f"restore {places}")
+    run(f"archive --source {{dir}}/topic {places}")
+    load = f"load --source {{dir}}/topic {SET_UP} --once"
+    for line in (f"restore {places}", f"restore {places}", load, f"restate {places}"):
+        run(line)
+        assert_two_french_views(spark, folder)
+
+
+def test_a_restore_on_top_of_a_backfill_is_refused(run):
+    run(f"backfill --documents {{dir}}/dump.json {SET_UP}")
     with pytest.raises(SystemExit, match="count twice"):
-        run(f"restore {places}")
-    assert_two_french_views(spark, folder)
+        run("restore --warehouse {dir}/output --archive {dir}/archive")
+
+
+def test_an_export_loses_no_line_and_no_field(spark, run, tmp_path, folder):
+    # The second line is cut off on purpose.
+    whole = '{"_id": {"$oid": "5e"}, "time_stamp": {"$numberLong": "12"}, "extra": [1.50]}'
+    (tmp_path / "dump.json").write_text(f'{whole}\n{{"_id": "cut\n')
+    run("export --documents {dir}/dump.json --target {dir}/output")
+    sent = b'{"_id": "5e", "time_stamp": 12, "extra": [1.50]}'
+    assert_rows(stored_table(spark, folder, "messages"), [(None, sent)])
+    assert_rows(stored_table(spark, folder, "broken_lines"), [(b'{"_id": "cut',)])
+
+
+def test_a_failed_check_is_the_exit_status_of_a_job_and_of_a_scheduled_run(run, shop_with, capsys):
+    assert run(f"run quality_gate --data {shop_with(event())}") == 0
+    assert run(f"run quality_gate --data {shop_with(None)}") == 1
+    run(f"init {SET_UP}")
+    places = "--local {dir}/local --warehouse {dir}/output --archive {dir}/archive"
+    assert run(f"schedule --source {{dir}}/topic {places}") == 1
+    assert "Failed checks: 2020-12-07/rejected" in capsys.readouterr().out
+
+
+def test_a_failed_load_a_lag_and_a_dead_topic_alert_once(spark, run, tmp_path):
+    run(f"init {SET_UP}")
+    with pytest.raises(AnalysisException):
+        run("load-new --source {dir}/missing --warehouse {dir}/output")
+    watch = "alerts --source {dir}/topic --warehouse {dir}/output --max-pending 3"
+    assert run(watch + " --output {dir}/alerts") == 1
+    kinds = sorted(row.alert for row in spark.read.parquet(f"{tmp_path}/alerts").collect())
+    assert kinds == ["consumer_behind", "ingestion_stalled", "job_failed", "quality_failed"]
+    assert run(watch) == 0
 
 
 def test_the_readme_names_every_job():

@@ -4,13 +4,19 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
+from footfall.operators.decode import decode
 from footfall.plans.inputs import Inputs
+from footfall.plans.loads.jobs import invalid_table_publish
 from footfall.schema import TableSpec
 from footfall.session import small_frame
 from footfall.sources import database as database_module
 from footfall.sources.database import Database
 from footfall.warehouse import publish
-from tests.comparing import assert_rows, rows_of
+from footfall.warehouse.corrections import Retraction
+from footfall.warehouse.incremental import load_unread
+from tests.comparing import assert_as_stated, assert_rows, rows_of
+from tests.inspecting import stored_table
+from tests.made_up import IPHONE, event
 
 COUNTS = TableSpec("counts", {"k": "bigint", "name": "string", "n": "bigint"}, ("k",))
 
@@ -29,7 +35,7 @@ def rows(spark, database):
 def test_every_fact_is_published_unchanged_or_quarantined(spark, awkward_data, database, folder):
     star = Inputs(spark, awkward_data).star
     publish.publish(publish.publishable(star, folder), database)
-    left_out = spark.read.parquet(f"{folder}/left_out_fact_view/*")
+    left_out = stored_table(spark, folder, "left_out_fact_view")
     reasons = {row[0] for row in left_out.select(F.explode("reasons")).collect()}
     assert reasons >= {"id_long", "current_url_long", "browser_id_unknown", "date_id_unknown"}
     published = database.read(publish.PUBLISHED_FACTS)
@@ -56,7 +62,7 @@ def test_upsert_inserts_and_updates(database, rows):
 
 def test_a_label_is_added_once(database, rows):
     for label in ("first", "first", "second"):
-        database.add_once(rows((1, "a", 2), (len(label), None, 1)), COUNTS, "n", label)
+        database.add(rows((1, "a", 2), (len(label), None, 1)), COUNTS, "n", label)
     assert_rows(database.read(COUNTS), [(1, "a", 4), (5, None, 1), (6, None, 1)])
 
 
@@ -77,3 +83,36 @@ def test_a_cluster_needs_a_database_address(spark, monkeypatch):
     monkeypatch.setattr(database_module, "is_single_process", lambda _: False)
     with pytest.raises(ValueError, match="database.url"):
         Database.from_settings(spark)
+
+
+def test_the_database_follows_loads_corrections_and_a_backfill(
+    spark, warehouse, arrive, topic_with, database
+):
+    def publish_and_compare():
+        publish.publish_warehouse(warehouse, database)
+        for spec in (publish.PUBLISHED_FACTS, warehouse.dim_browser.spec):
+            assert_rows(database.read(spec), rows_of(warehouse.read_star()[spec.name]))
+
+    crawler = event(device_id="c", user_agent="Madeupbot/1.0")
+    load_unread(warehouse, arrive(event(_id="a"), crawler, None))
+    publish_and_compare()
+    load_unread(warehouse, topic := arrive(event(_id="a"), event(), event(ip="")))
+    Retraction(warehouse).run(topic.read(spark))
+    publish_and_compare()
+    assert_rows(database.read(publish.PUBLISHED_FACTS).select("total_view"), [(2,)])
+    warehouse.rebuild(decode(topic_with(event(user_agent=IPHONE, product_id="8")).read(spark)))
+    publish_and_compare()
+    assert_rows(database.read(publish.PUBLISHED_INVALID).select("ip"), [(None,), ("",)])
+
+
+def test_invalid_events_are_published_once_or_left_out(
+    spark, awkward_data, database, folder, settings
+):
+    settings({"spark.footfall.database.url": database._url})
+    published = invalid_table_publish(spark, awkward_data, folder)
+    assert_as_stated(published, awkward_data, "invalid_table_publish")
+    left_out = stored_table(spark, folder, "left_out_invalid_table")
+    assert left_out.count()
+    assert left_out.where("payload IS NULL OR size(reasons) = 0").isEmpty()
+    invalid = stored_table(spark, folder, "invalid_table")
+    assert published.count() + left_out.count() == invalid.count()

@@ -3,7 +3,7 @@
 import pytest
 
 from footfall.plans.catalog import all_jobs
-from tests.inspecting import plan_of
+from tests.inspecting import plan_of, shuffled_columns
 
 JOBS = all_jobs()
 REPORTS = [name for name, job in JOBS.items() if ".reports." in job.__module__]
@@ -45,3 +45,8 @@ def test_nothing_is_broadcast_unchecked_crossed_or_sent_to_python(plan, name):
 
 def test_top_products_are_cut_before_the_shuffle(plan):
     assert ", 10, Partial" in plan("top_products_daily")
+
+
+def test_records_are_not_shuffled_to_meet_the_positions(spark, large_shop_data, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "5000"})
+    assert "record_offset" not in shuffled_columns(JOBS["consumer_lag"](spark, large_shop_data))

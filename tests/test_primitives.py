@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall import sizing
-from footfall.operators import ordered, overlap
-from footfall.operators.joins import lookup, with_group_totals
+from footfall.operators import joins, ordered, overlap
+from footfall.operators.joins import flag_members, join_salted, lookup, with_group_totals
 from footfall.operators.offsets import offset_ranges, within_ranges
 from footfall.plans.inputs import Inputs
 from footfall.session import small_frame
@@ -51,6 +51,34 @@ def test_a_table_too_large_to_copy_still_lets_a_hot_key_be_split(spark, skewed):
     assert_rows(joined, rows_of(skewed.join(sizes, "key", "left")))
 
 
+@pytest.mark.usefixtures("like_a_cluster")
+@pytest.mark.parametrize("hot_key", [0, None])
+def test_only_hot_keys_are_cut_into_pieces(spark, skewed, hot_key):
+    rows = skewed.withColumn("key", F.when(F.col("key") == 0, hot_key).otherwise(F.col("key")))
+    names = spark.range(900).select(F.col("id").cast("int").alias("key"), F.hex("id").alias("name"))
+    joined = join_salted(rows, names, ["key"], "id", "left", rows_per_salt=200)
+    assert_rows(joined, rows_of(rows.join(names, "key", "left")))
+    tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("name")).collect()
+    assert max(task[1] for task in tasks) < 60_000 / 8 * 1.5
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+@pytest.mark.parametrize("max_listed", [10, 1_000])
+def test_members_of_a_large_table_are_flagged(spark, skewed, monkeypatch, max_listed):
+    monkeypatch.setattr(joins, "MAX_LISTED_KEYS", max_listed)
+    flagged = flag_members(skewed, spark.range(900).toDF("key"), "key", "known")
+    expected = skewed.select("id", (F.col("key") < 900).eqNullSafe(True))
+    assert_rows(flagged.select("id", "known"), rows_of(expected))
+
+
+def test_a_guessed_size_does_not_allow_a_broadcast(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "10000"})
+    seeds = spark.range(100)
+    grown = seeds.select(F.explode(F.sequence("id", F.lit(10**6))))
+    assert sizing.estimated_bytes(grown) < 10_000
+    assert (sizing.fits_broadcast(seeds), sizing.fits_broadcast(grown)) == (True, False)
+
+
 @pytest.mark.usefixtures("small_skew_limits")
 def test_group_totals_let_a_hot_group_be_split(skewed):
     sized = with_group_totals(skewed, ["key"], size=F.count("*"))
@@ -163,3 +191,26 @@ def test_overlap_never_lists_the_pairs_of_huge_groups(spark):
     items = range(60_000)
     twos = [(item, item + 1) for item in items[::2]]
     assert_rows(pairs_sharing(spark, [items, items, *twos], 3), [(*pair, 3) for pair in twos])
+
+
+def test_similar_pairs_of_wide_groups_are_found_without_listing_all_their_pairs(spark, monkeypatch):
+    rng, candidates = random.Random(9), []
+    groups_of = {item: set(rng.sample(range(100), 8)) for item in range(1_200)}
+    groups_of |= {1_200 + n: groups_of[n] | {1_000 + n // 2} for n in range(40)}
+    add_wide = overlap._add_wide
+    monkeypatch.setattr(
+        overlap, "_add_wide", lambda pairs, wide: candidates.append(pairs) or add_wide(pairs, wide)
+    )
+    rows = [(item, group) for item, groups in groups_of.items() for group in groups]
+    memberships = small_frame(spark, rows, {"item": "bigint", "group": "bigint"})
+    found = set(rows_of(overlap.similar_pairs(memberships, 3, 0.3, block_size=10)))
+
+    sharing = [
+        (a, b, len(left), len(right), len(left & right))
+        for (a, left), (b, right) in combinations(groups_of.items(), 2)
+        if left & right
+    ]
+    wanted = {row for row in sharing if 10 * row[4] >= 3 * (row[2] + row[3] - row[4])}
+    assert found <= wanted
+    assert len(found) >= 0.97 * len(wanted)
+    assert candidates[0].count() < len(sharing) / 5

@@ -1,9 +1,19 @@
+import json
+from datetime import date
+from unittest.mock import Mock
+
 import pytest
 
+from footfall.functions.clock import epoch_seconds
+from footfall.operators.offsets import OffsetRange, unread_records, within_ranges
 from footfall.plans.inputs import Inputs
+from footfall.plans.topics.jobs import backlog_batch_plan, bounded_pull
 from footfall.schema import RECORD_FIELDS
 from footfall.sources import files, topics
+from footfall.warehouse.incremental import load_unread, read_planned_batch
+from tests import made_up
 from tests.comparing import assert_rows, rows_of
+from tests.inspecting import plan_of
 
 
 def test_a_kafka_address_takes_client_settings_from_the_session(spark, settings):
@@ -63,3 +73,67 @@ def test_object_ids_of_a_dump_become_text(spark, tmp_path):
         documents.select("_id", "utm_source", "time_stamp"),
         [("5e", "false", None), ("plain", None, 3)],
     )
+
+
+def test_a_pull_without_a_late_enough_record_runs_to_the_end(spark, data_of):
+    days = [(11, 30), (12, 2), (11, 30), (12, 3), (11, 30), (11, 29)]
+    times = [epoch_seconds(date(2020, *day)) for day in days]
+    records = [made_up.record(offset, "{}", time) for offset, time in enumerate(times, 1)]
+    pulled = bounded_pull(spark, data_of(topic_records=records))
+    assert sorted(row.record_offset for row in pulled.collect()) == [2, 3, 4, 5, 6]
+
+
+def test_the_offsets_of_very_many_partitions_still_reach_the_scan(spark, data_of):
+    rows = [made_up.record(n, "{}", partition_no=no) for no in range(200) for n in (1, 5, 9)]
+    records = Inputs(spark, data_of(topic_records=rows)).records
+    middle = within_ranges(records, [OffsetRange("behavior", no, 3, 7) for no in range(150)])
+    assert "GreaterThanOrEqual(record_offset,3)" in plan_of(middle)
+    assert middle.count() == 150
+    assert unread_records(records, {("behavior", no): 6 for no in range(150)}).count() == 300
+
+
+def test_a_planned_batch_is_read_by_its_offsets(spark, awkward_data):
+    plan = backlog_batch_plan(spark, awkward_data, batch_size=100)
+    first = plan.first()
+    planned = plan.where((plan.topic == first.topic) & (plan.batch_no == first.batch_no)).collect()
+    batch = read_planned_batch(Inputs(spark, awkward_data).topic, plan, first.topic, first.batch_no)
+    assert batch.count() == sum(row.records for row in planned)
+
+
+@pytest.fixture
+def fetches(spark, topic_with, monkeypatch):
+    """Stands in for a broker with offsets 3 to 7 in one partition, and notes what is fetched."""
+    stored, asked = topic_with(*[made_up.event()] * 5, first_offset=3), []
+    partition = Mock(**{"partition.return_value": 0})
+    consumer = Mock()
+    consumer.beginningOffsets.return_value = {partition: 3}
+    consumer.endOffsets.return_value = {partition: 8}
+    consumer.offsetsForTimes.side_effect = [
+        {partition: Mock(**{"offset.return_value": 5})},
+        {partition: None},
+    ]
+
+    def load(_, __, options):
+        assert "subscribe" not in options
+        assert json.loads(options["assign"]) == {"behavior": [0]}
+        ends = (json.loads(options[name]) for name in ("startingOffsets", "endingOffsets"))
+        asked.append(tuple(end["behavior"]["0"] for end in ends))
+        return stored.read(spark, [OffsetRange("behavior", 0, *asked[-1])])
+
+    monkeypatch.setattr(topics.KafkaTopic, "_consumer", lambda *_: consumer)
+    monkeypatch.setattr(topics.KafkaTopic, "_partitions", lambda *_: [partition])
+    monkeypatch.setattr(topics.KafkaTopic, "_load", staticmethod(load))
+    return asked
+
+
+def test_kafka_is_asked_only_for_unread_offsets(spark, warehouse, fetches):
+    topic = topics.open_topic(spark, "kafka://one.example:9092/behavior")
+    warehouse.start_from({("behavior", 0): 6})
+    assert [load_unread(warehouse, topic) for _ in range(2)] == [True, False]
+    assert fetches == [(6, 8)]
+    assert_rows(warehouse.fact_view.read().select("total_view"), [(2,)])
+
+
+def test_a_pull_from_kafka_looks_its_offsets_up_by_time(spark, empty_data, fetches):
+    assert bounded_pull(spark, empty_data, source="kafka://one.example:9092/behavior").count() == 3
+    assert fetches == [(5, 8)]

@@ -29,20 +29,6 @@ def segments(spark, awkward_data, tmp_path_factory):
     return write_segments(Inputs(spark, awkward_data).records, path, BATCH_SIZE)
 
 
-@pytest.fixture
-def arrive(tmp_path):
-    """Add a file of messages to a growing topic, and give the topic."""
-    sent = []
-
-    def add(*payloads):
-        rows = made_up.records(payloads, len(sent))
-        made_up.write_table(tmp_path / "topic" / f"{len(sent)}.parquet", "topic_records", rows)
-        sent.extend(rows)
-        return FileTopic(str(tmp_path / "topic"))
-
-    return add
-
-
 def committed_batches(job):
     return sorted(path.name for path in Path(job.checkpoint, "commits").glob("[0-9]"))
 
@@ -118,7 +104,7 @@ def test_dedup_remembers_ids_across_a_crash(spark, awkward_data, segments, folde
 def test_the_relay_sends_nothing_twice(spark, awkward_data, segments, folder):
     def make_relay():
         relay = Relay(spark, folder, "airflow")
-        relay.positions.start_from(group_positions(Inputs(spark, awkward_data).commits, "relay"))
+        relay.start_from(group_positions(Inputs(spark, awkward_data).commits, "relay"))
         return relay
 
     assert_as_stated(crash_and_resume(make_relay, segments).result(), awkward_data, "topic_relay")
@@ -172,3 +158,58 @@ def test_starting_a_job_leaves_the_session_settings_alone(spark, arrive, folder)
     before = spark.conf.getAll
     aggregates.DeviceState(spark, folder).catch_up(arrive(event()))
     assert spark.conf.getAll == before
+
+
+class RecordingOutbox:
+    """Notes the offsets of each pull, and fails instead of sending the one with this number."""
+
+    def __init__(self, failing_pull=None):
+        self.pulls, self.failing_pull = [], failing_pull
+
+    def append(self, rows, label):
+        if len(self.pulls) == self.failing_pull:
+            self.failing_pull = None
+            raise RuntimeError("planned crash")
+        self.pulls.append(sorted(row.record_offset for row in rows.collect()))
+
+
+def test_one_large_file_is_relayed_in_pulls_of_the_batch_size(spark, arrive, folder):
+    topic, outbox = arrive(*[event()] * 25), RecordingOutbox(failing_pull=1)
+    with pytest.raises(StreamingQueryException, match="planned crash"):
+        Relay(spark, folder, "copy", outbox).catch_up(topic, 10)
+    relay = Relay(spark, folder, "copy", outbox)
+    relay.catch_up(topic, 7)
+    assert outbox.pulls == [list(range(10)), list(range(10, 20)), list(range(20, 25))]
+    assert relay.positions() == {("behavior", 0): 25}
+
+
+def test_the_state_has_the_partitions_asked_for_and_no_record_without_an_id(
+    spark, arrive, folder, settings
+):
+    settings({"spark.footfall.state.partitions": "3"})
+    job = Deduplication(spark, folder)
+    query = job.start(arrive(event(_id="a"), event(_id="a"), event(), event()))
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert (state.numShufflePartitions, state.numRowsUpdated) == (3, 1)
+    assert (job.result().count(), job.without_id.read().count()) == (1, 2)
+
+
+def test_a_session_across_midnight_is_one_session(spark, arrive, folder):
+    job = visits.LiveSessions(spark, folder)
+    job.catch_up(arrive(event(time_stamp=START - 3_000), event(time_stamp=START + 600)))
+    sessions = job.catch_up(arrive(event(time_stamp=START - 1_200)))
+    assert_rows(sessions, [("d", START - 3_000, START + 600, 3, 3)])
+
+
+def test_a_batch_of_carts_opens_no_file_of_an_earlier_day(spark, tmp_path, folder):
+    job, topic = visits.ViewToCart(spark, folder), tmp_path / "topic"
+    for number, moment in enumerate([START - 5 * 86_400, START]):
+        pair = [event(time_stamp=moment), event(time_stamp=moment, collection="add_to_cart")]
+        records = [made_up.record(2 * number + n, one, moment) for n, one in enumerate(pair)]
+        made_up.write_table(topic / f"{number}.parquet", "topic_records", records)
+        matches = job.catch_up(FileTopic(str(topic)))
+        for table in (job.views, job.carts):
+            for file in Path(table.path).rglob("*.parquet"):
+                file.write_text("damaged on purpose, so that reading it fails")
+    assert_rows(matches.select("views"), [(1,), (1,)])

@@ -1,3 +1,7 @@
+import json
+from collections import Counter
+from dataclasses import asdict, replace
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -8,6 +12,7 @@ from footfall.session import small_frame
 from footfall.sources import tables, workspace
 from footfall.sources.tables import Table, UpsertTable
 from tests.comparing import assert_rows
+from tests.inspecting import plan_of, stored_table
 
 COUNTS = TableSpec("counts", {"name": "string", "n": "bigint"}, ("name",), ("n",), {"name": 9})
 
@@ -16,6 +21,10 @@ def add_up(rows):
     return rows.groupBy("name").agg(F.sum("n").alias("n"))
 
 
+def part_count(table):
+    return sum(map(len, table.state().parts.values()))
+
+
 @pytest.fixture
 def rows(spark):
     return lambda *values: small_frame(spark, values, COUNTS.columns)
@@ -31,7 +40,7 @@ def test_a_label_is_appended_once(spark, folder, rows):
     assert_rows(table.read_append("second"), [("a", 2)])
 
 
-@pytest.mark.parametrize("label", ["snapshot", "a/b", ""])
+@pytest.mark.parametrize("label", ["a b", "a/b", ""])
 def test_unusable_labels_are_refused(spark, folder, rows, label):
     with pytest.raises(ValueError, match="label"):
         Table(spark, folder, COUNTS).append(rows(), label)
@@ -49,7 +58,19 @@ def test_a_failed_write_changes_nothing_and_can_be_repeated(spark, folder, rows)
             write(failing)
         assert_rows(table.read(), [("a", 1)])
     assert table.append(rows(("b", 2)), "second")
-    assert table.labels() == ["first", "second"]
+    assert table.has("first") and table.has("second")
+    assert_rows(table.read(), [("a", 1), ("b", 2)])
+
+
+def test_a_claimed_label_counts_only_once_it_is_committed(spark, folder, rows, monkeypatch):
+    table = Table(spark, folder, COUNTS)
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(workspace.Folder, "publish_text", None)
+        table.append(rows(("a", 1)), "first")
+    assert table.append(rows(("b", 1)), "second")
+    assert table.append(rows(("a", 1)), "first", {"note": 1})
+    assert_rows(table.read(), [("a", 1), ("b", 1)])
+    assert Table(spark, folder, COUNTS).state().notes == {"note": 1}
 
 
 def test_replacing_forgets_labels_but_not_earlier_readers(spark, folder, rows):
@@ -68,22 +89,68 @@ def test_compaction_keeps_sums_and_labels(spark, folder, rows, monkeypatch):
     table = Table(spark, folder, COUNTS, add_up)
     for number in range(13):
         table.append(rows(("a", 1), (f"b{number % 2}", number)), f"batch-{number}")
-        assert len(table.parts()) <= 5
+        assert part_count(table) <= 5
     expected = [("a", 13), ("b0", 42), ("b1", 36)]
     assert_rows(table.read(), expected)
     table.compact()
-    assert len(table.parts()) == 1
+    assert part_count(table) == 1
     assert not table.append(rows(("a", 1)), "batch-0")
     assert_rows(table.read(), expected)
 
 
-def test_an_append_never_rewrites_large_parts(spark, folder, rows, monkeypatch):
+def test_an_append_never_rewrites_parts_that_outweigh_it(spark, folder, rows, monkeypatch):
     monkeypatch.setattr(tables, "PARTS_PER_COMPACTION", 2)
-    monkeypatch.setattr(tables, "MAX_COMPACTION_BYTES", 100)
     table = Table(spark, folder, COUNTS)
-    for label in "abc":
+    for label in "abcdefg":
         table.append(rows((label, 1)), label)
-    assert [part.label for part in table.parts()] == ["a", "b", "c"]
+    (parts,) = table.state().parts.values()
+    assert [part.appends for part in parts] == [4, 2, 1]
+
+
+def test_an_append_costs_the_same_after_any_number_of_batches(spark, tmp_path, rows, monkeypatch):
+    def file_system_calls(history):
+        table = Table(spark, str(tmp_path / str(history)), COUNTS)
+        table.append(rows(("a", 1)), "first")
+        first = table.state()
+        for version in range(2, history + 1):
+            path = Path(table.path, "_commits", str(version // 1_000), f"_{version}.json")
+            path.parent.mkdir(exist_ok=True)
+            path.write_text(json.dumps(asdict(replace(first, version=version, added=None))))
+        assert table.state().version == history
+        calls = Counter()
+        with monkeypatch.context() as patch:
+            for name in ("names", "contains", "read_text", "write_text"):
+                real = getattr(workspace.Folder, name)
+                patch.setattr(
+                    workspace.Folder, name, lambda *a, f=real: calls.update([f.__name__]) or f(*a)
+                )
+            assert table.append(rows(("b", 1)), "next")
+            assert not table.append(rows(("a", 1)), "first")
+        return calls
+
+    few = file_system_calls(10)
+    assert few == file_system_calls(30_000)
+    assert not few["names"]
+
+
+def test_only_touched_days_are_merged_and_quiet_days_settle(spark, folder, rows, monkeypatch):
+    monkeypatch.setattr(tables, "QUIET_WRITES", 2)
+    table = Table(spark, folder, COUNTS, add_up, day=F.col("name").try_cast("date"))
+    monday, tuesday = date(2020, 12, 7), date(2020, 12, 8)
+    table.append(rows((str(monday), 1), (str(tuesday), 1), ("undated", 1)), "first")
+    table.append(rows((str(tuesday), 2)), "second")
+
+    settled = table.read_days(monday, monday)
+    assert "Exchange" not in plan_of(settled)
+    assert "PartitionFilters: [isnotnull(day" in plan_of(settled)
+    assert len(settled.inputFiles()) == 1
+    assert "Exchange" in plan_of(table.read_days(tuesday, tuesday))
+
+    for label in ("third", "fourth"):
+        table.append(rows(("undated", 1)), label)
+    assert "Exchange" not in plan_of(table.read_days(monday, tuesday))
+    assert table.read_days(monday, monday).inputFiles() == settled.inputFiles()
+    assert_rows(table.read(), [(str(monday), 1), (str(tuesday), 3), ("undated", 3)])
 
 
 @pytest.mark.parametrize("names", [[], ["only"], ["a,b", "c}", "d e"]])
@@ -107,7 +174,7 @@ def test_upserts_keep_the_latest_row_even_if_it_has_nulls(spark, folder, rows):
 def test_constraints_are_stored_with_the_files(spark, folder):
     table = Table(spark, folder, COUNTS)
     table.clear()
-    schema = spark.read.parquet(f"{table.path}/{table.parts()[0].name}").schema
+    schema = stored_table(spark, folder, COUNTS.name).schema
     assert schema["name"].metadata == {"key": True, "max_length": 9}
     assert schema["n"].metadata == {"required": True}
 

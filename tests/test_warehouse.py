@@ -1,64 +1,32 @@
 """Loads can be repeated and interrupted without losing or doubling anything."""
 
-from datetime import date
-from pathlib import Path
+from datetime import UTC, date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
+from footfall.operators.constraints import screen
+from footfall.operators.decode import decode
 from footfall.operators.enrich import enrich
 from footfall.plans.catalog import all_jobs
 from footfall.plans.inputs import Inputs
 from footfall.plans.loads import jobs
 from footfall.plans.topics.jobs import document_export
-from footfall.schema import DIMENSIONS, FACT_VIEW
-from footfall.sources.tables import Table
+from footfall.schema import DIMENSIONS, FACT_VIEW, POSITION
+from footfall.streaming.load import InterruptedLoad, WarehouseLoad
 from footfall.warehouse import archive, audits
 from footfall.warehouse.handover import FactInbox
+from footfall.warehouse.incremental import load_unread
 from footfall.warehouse.recovery import RejectRetry
 from footfall.warehouse.star import Warehouse, table_sizes
 from tests import made_up
 from tests.comparing import assert_as_stated, assert_rows, rows_of
-from tests.made_up import COUNTRY_LINES, PRODUCT_FILES, event
+from tests.inspecting import files_in, shuffled_columns
+from tests.made_up import COUNTRY_LINES, START, event
 
 JOBS = all_jobs()
 
 
-class PlannedCrashError(Exception):
-    pass
-
-
-@pytest.fixture
-def crash_before_writing(monkeypatch):
-    """Run an action that stops at its first write to the named table."""
-    write = Table._write
-
-    def run(table_name, action):
-        def failing(table, *args, **kwargs):
-            if table.spec.name == table_name:
-                raise PlannedCrashError
-            write(table, *args, **kwargs)
-
-        with monkeypatch.context() as patch, pytest.raises(PlannedCrashError):
-            patch.setattr(Table, "_write", failing)
-            action()
-
-    return run
-
-
-@pytest.fixture
-def shop_with(data_of):
-    return lambda *events: data_of(
-        topic_records=made_up.records(events),
-        country_lines=COUNTRY_LINES,
-        product_files=PRODUCT_FILES,
-    )
-
-
-def files_in(folder):
-    return {path for path in Path(folder).rglob("*") if path.is_file()}
-
-
 @pytest.mark.parametrize(
     "name",
     [
@@ -111,8 +79,8 @@ def test_a_backfill_equals_streaming_the_export(spark, awkward_data, data_of):
 
 def test_an_extended_calendar_lets_its_events_load(spark, shop_with, folder):
     data_dir = shop_with(event(local_time="2021-03-01 00:30:00"))
-    assert JOBS["calendar_extension"](spark, data_dir, folder).count() == 1
-    JOBS["calendar_extension"](spark, data_dir, folder)
+    for _ in range(2):
+        assert JOBS["calendar_extension"](spark, data_dir, folder).count() == 1
     facts = jobs.warehouse_stream_load(spark, data_dir, folder)
     assert_rows(facts.select("date_id", "total_view"), [(1032021, 1)])
     assert Warehouse(spark, folder).dim_date.read().count() == 8785
@@ -133,7 +101,7 @@ def test_records_that_arrive_after_a_crash_count_once(
         return jobs.load_on_new_data(spark, shop_with(*[event()] * records), folder)
 
     load(1)
-    crash_before_writing("positions", lambda: load(3))
+    crash_before_writing("fact_view", lambda: load(3))
     assert_rows(load(7).select("total_view"), [(7,)])
 
 
@@ -215,3 +183,110 @@ def test_a_product_that_appears_during_a_crash_counts_once(
     warehouse.load(inputs.records, "batch")
     RejectRetry(warehouse).run()
     assert_rows(warehouse.fact_view.read().select("product_id", "total_view"), [(9, 1)])
+
+
+def sizes_of(warehouse):
+    """The views, the invalid events and the rejected events."""
+    views = sum(row.total_view for row in warehouse.fact_view.read().collect())
+    return views, warehouse.invalid_table.read().count(), warehouse.rejected_table.read().count()
+
+
+def test_archived_events_outlive_the_topic(spark, shop_with, folder):
+    jobs.event_archive(spark, shop_with(*[event()] * 5), folder)
+    summary = jobs.event_archive(spark, shop_with(*[event()] * 2, first_offset=4), folder)
+    assert_rows(summary.select("event_date", "events"), [(date(2020, 12, 7), 6)])
+
+
+def test_restores_streams_and_pulls_can_be_mixed(spark, warehouse, arrive, tmp_path):
+    three = event(), event(ip="invalid"), event(product_id="404")
+    archive.archive_unread(warehouse, arrive(*three), str(tmp_path / "archive"))
+    archive.restore(archive.read_archive(spark, str(tmp_path / "archive")), warehouse)
+    assert sizes_of(warehouse) == (1, 0, 1)
+    WarehouseLoad(warehouse).catch_up(arrive(*three))
+    assert load_unread(warehouse, arrive(*three))
+    WarehouseLoad(warehouse).catch_up(topic := arrive(*three))
+    assert not load_unread(warehouse, topic)
+    assert sizes_of(warehouse) == (4, 4, 4)
+
+
+def test_a_stream_finishes_what_a_pull_left_half_done(warehouse, arrive, crash_before_writing):
+    topic = arrive(event(), None, event(product_id="404"))
+    crash_before_writing("fact_view", lambda: load_unread(warehouse, topic))
+    WarehouseLoad(warehouse).catch_up(arrive(None))
+    assert sizes_of(warehouse) == (1, 2, 1)
+
+
+def test_a_backlog_is_pulled_in_bounded_batches_across_any_gap(spark, warehouse, data_of):
+    records = [*made_up.records([event()] * 5), made_up.record(10**15, event())]
+    before = warehouse.fact_view.state().version
+    load_unread(warehouse, Inputs(spark, data_of(topic_records=records)).topic, batch_size=3)
+    loads = warehouse.fact_view.read_appends(before, warehouse.fact_view.state().version)
+    assert sorted(row.total_view for row in loads.collect()) == [1, 2, 3]
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_a_large_dictionary_is_joined_with_keys_and_not_with_payloads(spark, warehouse, topic_with):
+    events = decode(topic_with(event(), event(product_id="404"), None).read(spark))
+    screened = screen(events, warehouse.dim_product.read(), warehouse.dim_date.read())
+    assert shuffled_columns(screened) == set()
+    assert_rows(screened.select("outcome"), [("accepted",), ("rejected",), ("invalid",)])
+
+
+def test_a_rehearsal_without_its_planned_stop_fails(warehouse, topic_with):
+    with pytest.raises(RuntimeError, match="before its planned stop"):
+        InterruptedLoad(warehouse, written_batches=2).run_until_failure(topic_with(event()), 10)
+
+
+def test_rejected_events_keep_their_payloads(spark, awkward_data, folder):
+    jobs.warehouse_stream_load(spark, awkward_data, folder)
+    stored = Warehouse(spark, folder).rejected_table.read()
+    rejected = stored.select(*POSITION, "reasons", "payload")
+    wanted = JOBS["constraint_rejects"](spark, awkward_data)
+    wanted = wanted.join(Inputs(spark, awkward_data).records, list(POSITION))
+    assert rejected.count()
+    assert_rows(rejected, rows_of(wanted.select(*rejected.columns)))
+
+
+def test_doubtful_countries_and_unusable_products_are_listed(spark, data_of, folder):
+    lines = ["Again,fr,FRA,250,ISO,Europe,West,,150,155,", "Short,SH", "Codeless,,,1,,,,,,,"]
+    countries = [*COUNTRY_LINES, *({"line_no": n, "line_text": t} for n, t in enumerate(lines, 3))]
+    bodies = ['{"7": "Ring"', f'{{"x": "Ring", "8": 8, "9": "{"n" * 101}", "10": "Fine"}}']
+    files = [{"file_no": number, "body": body} for number, body in enumerate(bodies)]
+    jobs.warehouse_init(spark, data_of(country_lines=countries, product_files=files), folder)
+    warehouse = Warehouse(spark, folder)
+    assert_rows(
+        warehouse.country_problems.read(),
+        zip((3, 4, 5), lines, (["code_repeated"], ["malformed"], ["code_missing"]), strict=True),
+    )
+    assert_rows(
+        warehouse.product_problems.read(),
+        [
+            (0, None, None, bodies[0], ["file_unreadable"]),
+            (1, 0, "x", "Ring", ["id_not_number"]),
+            (1, 1, "8", "8", ["name_not_text"]),
+            (1, 2, "9", "n" * 101, ["name_long"]),
+        ],
+    )
+
+
+def test_a_lagging_reader_is_one_incident_until_it_catches_up(spark, data_of, folder):
+    def raised(position):
+        moment = datetime.fromtimestamp(START, UTC)
+        commit = dict(commit_id=1, group_name="loader", topic="behavior", partition_no=0)
+        data_dir = data_of(
+            topic_records=[made_up.record(n, event(), START + n) for n in range(10)],
+            group_commits=[commit | {"next_offset": position, "committed_at": moment}],
+        )
+        found = jobs.health_alerts(spark, data_dir, folder, max_pending=3)
+        return [row.amount for row in found.where("alert = 'consumer_behind'").collect()]
+
+    assert [raised(position) for position in (1, 2, 10, 5)] == [[9], [], [], [5]]
+
+
+def test_a_topic_that_stops_altogether_raises_one_alert(spark, shop_with, folder):
+    def raised(hours_later):
+        as_of = datetime.fromtimestamp(START + 3_600 * hours_later, UTC)
+        return jobs.health_alerts(spark, shop_with(event()), folder, as_of=as_of).drop("since")
+
+    assert_rows(raised(5), [("ingestion_stalled", "behavior/0", 4)])
+    assert_rows(raised(9), [])
