@@ -22,8 +22,6 @@ from footfall.operators.sessions import VIEW, is_kind
 
 # A week weighs this much in the level, compared with the week after it.
 WEEKLY_DECAY = 0.7
-# A day counts at most this many times the store's median day, so that a sale is not repeated.
-SALE_CAP = 2.0
 # Evenly spread views that are added to a store's own; they flatten the rhythm of small stores.
 WEEKDAY_PRIOR_VIEWS = 300.0
 HOUR_PRIOR_VIEWS = 24.0
@@ -61,8 +59,11 @@ def hourly_views(documents: DataFrame, horizon: Horizon) -> DataFrame:
     )
 
 
-def fit(hourly: DataFrame, horizon: Horizon) -> DataFrame:
-    """Per store: its daily ``level``, its views ``by_weekday`` and ``by_hour``, and their sums."""
+def fit(hourly: DataFrame, horizon: Horizon, sale_factor: float) -> DataFrame:
+    """Per store: its daily ``level``, its views ``by_weekday`` and ``by_hour``, and their sums.
+
+    A day counts as ``sale_factor`` times the store's median day at most.
+    """
     hour_no, day_no, views = F.col("hour_no"), F.col("day_no"), F.col("views")
     training = hourly.where(hour_no < horizon.training_hours)
     weeks_ago = horizon.training_weeks - 1 - F.floor(day_no / WEEK_DAYS)
@@ -71,7 +72,7 @@ def fit(hourly: DataFrame, horizon: Horizon) -> DataFrame:
     weekly = (
         training.groupBy("store_id", F.floor(hour_no / DAY_HOURS).alias("day_no"))
         .agg(F.sum(views).alias("views"))
-        .withColumn("views", F.least(views, usual_day * SALE_CAP))
+        .withColumn("views", F.least(views, usual_day * sale_factor))
         .groupBy("store_id")
         .agg(
             (F.sum(views * F.pow(WEEKLY_DECAY, weeks_ago)) / all_weights).alias("level"),

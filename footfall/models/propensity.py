@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from footfall.functions.text import is_filled, tidy
 from footfall.functions.urls import clean_host
 from footfall.functions.user_agents import os_family
+from footfall.operators.ordered import range_chunks, running_sum
 from footfall.operators.sessions import CART, first_of, holds_any, is_kind, sessionize, tracked
 from footfall.session import small_frame, value_of
 from footfall.sources.workspace import materialize
@@ -25,14 +26,20 @@ FEATURES = [
     "earlier_carts",
 ]
 HASHED_FEATURES = 4_096
+MANY_SESSIONS = 3
+MANY_CARTS = 2
 
 # The ridge penalty counts as this many sessions, so it tames rare values and fades with more data.
 PENALTY_SESSIONS = 10.0
-SCORE_BINS = 10_000
 
 
-def session_features(documents: DataFrame) -> DataFrame:
-    """Each session with ``carted`` and the :data:`FEATURES` that were known when it began."""
+def session_features(
+    documents: DataFrame, many_sessions: int = MANY_SESSIONS, many_carts: int = MANY_CARTS
+) -> DataFrame:
+    """Each session with ``carted`` and the :data:`FEATURES` that were known when it began.
+
+    Earlier sessions from ``many_sessions`` on are one category, as are carts from ``many_carts``.
+    """
     first = F.col("first")
     earlier = (
         Window.partitionBy("device_id")
@@ -58,8 +65,8 @@ def session_features(documents: DataFrame) -> DataFrame:
         clean_host(first.referrer_url).alias("referrer_host"),
         "first.os_name",
         "first.signed_in",
-        F.least(F.col("session_no") - 1, F.lit(3)).alias("earlier_sessions"),
-        F.least(F.count_if("carted").over(earlier), F.lit(2)).alias("earlier_carts"),
+        F.least(F.col("session_no") - 1, F.lit(many_sessions)).alias("earlier_sessions"),
+        F.least(F.count_if("carted").over(earlier), F.lit(many_carts)).alias("earlier_carts"),
     )
 
 
@@ -100,20 +107,16 @@ def score(model: PipelineModel, sessions: DataFrame) -> DataFrame:
 
 
 def quality(scored: DataFrame) -> DataFrame:
-    """One row: the cart rate, the mean score and the area under the ROC curve.
-
-    The curve is drawn through :data:`SCORE_BINS` steps, which bounds the rows of its window.
-    """
+    """One row: the cart rate, the mean score and the exact area under the ROC curve."""
     carts, others = F.col("carts"), F.col("others")
-    others_below = F.sum(others).over(Window.orderBy("bin")) - others / 2
+    by_score = scored.groupBy("score").agg(
+        F.count_if("carted").alias("carts"),
+        F.count_if(~F.col("carted")).alias("others"),
+        F.sum("score").alias("scores"),
+    )
     return (
-        scored.groupBy(F.floor(F.col("score") * SCORE_BINS).alias("bin"))
-        .agg(
-            F.count_if("carted").alias("carts"),
-            F.count_if(~F.col("carted")).alias("others"),
-            F.sum("score").alias("scores"),
-        )
-        .withColumn("ranked_right", carts * others_below)
+        running_sum(range_chunks(by_score, ["score"]), "others_so_far", others, ["score"])
+        .withColumn("ranked_right", carts * (F.col("others_so_far") - others / 2))
         .agg(
             F.zeroifnull(F.sum(carts + others)).alias("sessions"),
             (F.sum(carts) / F.sum(carts + others)).alias("cart_rate"),

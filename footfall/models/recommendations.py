@@ -1,24 +1,30 @@
-"""Recommend products that are viewed close to the ones a device has seen."""
+"""Recommend the popular products of the clusters that a device has shown interest in.
+
+Clusters are found by label propagation between devices and products (Barber and Clark, Physical
+Review E 2009), which learns from every view at a cost linear in the views. A product's score is the
+expected number of views if each of the device's views were followed by one more from the same
+cluster, and a few more came from the whole shop.
+"""
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.analytics.audiences import human_events, is_product_view
 from footfall.functions.clock import epoch_seconds
-from footfall.operators.joins import lookup, with_group_totals
-from footfall.operators.ordered import number_rows, top_per_group
+from footfall.operators.joins import join_summary, lookup, with_group_totals
+from footfall.operators.ordered import CHUNK, range_chunks, running_sum, top_per_group
+from footfall.sources.workspace import materialize
 
 RECOMMENDATIONS = 10
-FOLLOWING_VIEWS = 4
+PROPAGATION_STEPS = 3
 
-# Added to a product's total of co-views, so that a few chance meetings weigh little.
-SHRINKAGE = 100
-# A smaller share of a product's co-views is noise. As shares sum to 1 at most, few reach it.
-MIN_SHARE = 0.01
-# The score of the most popular product; small, as popularity only fills gaps and breaks ties.
-POPULARITY_SCORE = 1e-4
+# Every device is taken to have this many views of the whole shop, as if that were a cluster.
+WHOLE_SHOP = ""
+SHOP_VIEWS = 2
+# Added to a cluster's views, so that a small cluster's products are not overrated.
+SHRINKAGE = 50
 
 _VIEW = ("device_id", "product_id")
 
@@ -34,66 +40,71 @@ def first_views(documents: DataFrame, cutoff: date) -> DataFrame:
     )
 
 
-def neighbours(views: DataFrame) -> DataFrame:
-    """For each product, those that make up a notable share of the views just before or after it.
+def product_clusters(views: DataFrame, steps: int = PROPAGATION_STEPS) -> DataFrame:
+    """A ``cluster`` for each product that shares a device with another product.
 
-    A view is paired only with the next few of its device, so the work is linear in the views.
+    In each step every device joins the cluster that it has most of, compared with what the
+    cluster's size would suggest, and then every product does the same.
+    """
+    linking = with_group_totals(views.select(*_VIEW), ["device_id"], device_views=F.count("*"))
+    linking = linking.where("device_views > 1")
+    edges = materialize(with_group_totals(linking, ["product_id"], product_views=F.count("*")))
+    total = max(edges.count(), 1)
+
+    def choose(side: str, votes: DataFrame) -> DataFrame:
+        counts = votes.groupBy(f"{side}_id", f"{side}_views", "cluster").count()
+        counts = with_group_totals(counts, ["cluster"], volume=F.sum("count"))
+        surplus = F.col("count") - F.col(f"{side}_views") * (F.col("volume") / total)
+        # Rounding lets a common hash settle close calls, so that neighbours agree on a name.
+        best = F.max_by("cluster", F.struct(F.round(surplus, 0), F.xxhash64("cluster")))
+        return materialize(counts.groupBy(f"{side}_id").agg(best.alias("cluster")))
+
+    clusters = edges.select("product_id", F.col("product_id").alias("cluster")).distinct()
+    for _ in range(steps):
+        of_devices = choose("device", lookup(edges, clusters, ["product_id"], "inner"))
+        clusters = choose("product", join_summary(edges, of_devices, ["device_id"]))
+    return clusters
+
+
+def popularity(views: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Each product's ``rank`` and ``share`` of the devices, in its ``cluster`` and in the shop.
+
+    Ties go to the lower id.
     """
-    in_order = Window.partitionBy("device_id").orderBy("time_stamp", "product_id")
-    following = [F.lead("product_id", step + 1).over(in_order) for step in range(FOLLOWING_VIEWS)]
-    both_ways = F.array(
-        F.struct(F.col("product_id").alias("seen"), F.col("next").alias("neighbour")),
-        F.struct(F.col("next").alias("seen"), F.col("product_id").alias("neighbour")),
-    )
-    meetings = (
-        views.select("product_id", F.array(*following).alias("following"))
-        .select("product_id", F.explode("following").alias("next"))
-        .dropna()
-        .select(F.inline(both_ways))
-        .groupBy("seen", "neighbour")
-        .count()
-        .transform(with_group_totals, ["seen"], total=F.sum("count"))
-    )
-    return meetings.select(
-        F.col("seen").alias("product_id"),
-        "neighbour",
-        (F.col("count") / (F.col("total") + SHRINKAGE)).alias("score"),
-    ).where(F.col("score") >= MIN_SHARE)
-
-
-def popularity(views: DataFrame) -> DataFrame:
-    """Each product's ``rank`` by its number of devices; ties go to the lower id."""
     audiences = views.groupBy("product_id").count()
-    return number_rows(audiences, "rank", [F.desc("count"), "product_id"]).drop("count")
+    members = audiences.join(clusters, "product_id").union(audiences.select("*", F.lit(WHOLE_SHOP)))
+    order = [F.desc("count"), "product_id"]
+    members = range_chunks(members, ["cluster", *order])
+    ranked = running_sum(members, "rank", F.lit(1), order, ["cluster"]).drop(CHUNK)
+    share = F.col("count") / (F.col("volume") + SHRINKAGE)
+    ranked = with_group_totals(ranked, ["cluster"], volume=F.sum("count"))
+    return ranked.select("cluster", "rank", "product_id", share.alias("share"))
 
 
-def recommend(
-    views: DataFrame,
-    ranks: DataFrame,
-    similar: DataFrame | None = None,
-    size: int = RECOMMENDATIONS,
-) -> DataFrame:
-    """The ``size`` best unseen products of each device; without ``similar``, the most popular.
+def recommend(views: DataFrame, ranks: DataFrame, size: int = RECOMMENDATIONS) -> DataFrame:
+    """The ``size`` best unseen products of each device, by the clusters that ``ranks`` has.
 
-    Candidates are the neighbours of the products a device has seen, and just enough of the most
-    popular products to fill its list whatever it has seen.
+    From each of a device's clusters come just enough of the first products to fill its list
+    whatever it has seen. No product further down can score higher, so the lists are exact.
     """
-    popular = (
-        views.groupBy("device_id")
+    in_shop = F.col("cluster") == WHOLE_SHOP
+    weight = F.when(in_shop, 0).otherwise(F.col("count"))
+    candidates = (
+        lookup(views.select(*_VIEW), ranks.select("product_id", "cluster"), ["product_id"], "inner")
+        .groupBy("device_id", "cluster")
         .count()
-        .select("device_id", F.explode(F.sequence(F.lit(1), F.col("count") + size)).alias("rank"))
-        .transform(lookup, ranks, ["rank"], "inner")
+        .withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("count") + size)))
+        .transform(lookup, ranks, ["cluster", "rank"], "inner")
+        .select(*_VIEW, (weight * F.col("share")).alias("score"))
     )
-    candidates = popular.select(*_VIEW, (POPULARITY_SCORE / F.col("rank")).alias("score"))
-    if similar is not None:
-        near = lookup(views.select(*_VIEW), similar, ["product_id"], "inner")
-        candidates = candidates.union(near.select("device_id", "neighbour", "score"))
     # A seen product enters without a score, which marks it for removal in the same shuffle.
     unseen = (
         candidates.unionByName(views.select(*_VIEW), allowMissingColumns=True)
         .groupBy(*_VIEW)
         .agg(F.sum("score").alias("score"), F.bool_or(F.col("score").isNull()).alias("seen"))
         .where(~F.col("seen"))
+        .transform(lookup, ranks.where(in_shop).select("product_id", "share"), ["product_id"])
+        .withColumn("score", F.col("score") + SHOP_VIEWS * F.col("share"))
     )
     best = top_per_group(unseen, ["device_id"], [F.desc("score"), "product_id"], size)
     return best.select("device_id", "place", "product_id", "score")
@@ -106,7 +117,8 @@ def hit_rates(views: DataFrame, ranks: DataFrame, recommended: DataFrame) -> Dat
     """
     later = views.where(~F.col("training")).select(*_VIEW)
     tested = views.where("training").join(later, "device_id", "left_semi")
-    lists = {"model": recommended, "popular": recommend(tested, ranks)}
+    popular = recommend(tested, ranks.where(F.col("cluster") == WHOLE_SHOP))
+    lists = {"model": recommended, "popular": popular}
     outcomes = tested.select("device_id", F.lit("tested").alias("outcome"))
     for name, listed in lists.items():
         hits = listed.join(later, list(_VIEW), "left_semi")

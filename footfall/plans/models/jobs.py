@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from footfall.functions.clock import epoch_seconds
 from footfall.models import forecast, propensity, recommendations, segments
 from footfall.plans.inputs import Inputs
-from footfall.session import side_by_side
 from footfall.sources.tables import store
 from footfall.sources.workspace import materialize, new_folder, unused_path
 
@@ -20,15 +19,22 @@ log = logging.getLogger(__name__)
 
 
 def cart_propensity(
-    spark: SparkSession, data_dir: str, folder: str | None = None, cutoff: date = TRAINING_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    cutoff: date = TRAINING_CUTOFF,
+    many_sessions: int = propensity.MANY_SESSIONS,
+    many_carts: int = propensity.MANY_CARTS,
 ) -> DataFrame:
     """Score, from a visit's first event and the device's past, its chance of filling a cart.
 
     A logistic regression is learnt from the visits before ``cutoff`` and stored. Returns the later
-    visits with their ``score`` and real outcome.
+    visits with their ``score`` and real outcome. A device's earlier visits and carts are
+    categories, of which ``many_sessions`` and ``many_carts`` stand for that many or more.
     """
     folder = folder or new_folder(spark, "cart-propensity")
-    sessions = materialize(propensity.session_features(Inputs(spark, data_dir).documents))
+    documents = Inputs(spark, data_dir).documents
+    sessions = materialize(propensity.session_features(documents, many_sessions, many_carts))
     is_training = F.col("start_ts") < epoch_seconds(cutoff)
     model_path = unused_path(folder, "model")
     propensity.train(sessions.where(is_training)).save(model_path)
@@ -43,18 +49,15 @@ def product_recommendations(
 ) -> DataFrame:
     """Choose ten products for each device that it has not seen, from the views before ``cutoff``.
 
-    Products viewed close to the device's own come first, and popular ones fill the list. The
+    Products of the same clusters as the device's own compete with the shop's most popular. The
     quality report compares the later hits with those of recommending only what is popular.
     """
     folder = folder or new_folder(spark, "recommendations")
     views = materialize(recommendations.first_views(Inputs(spark, data_dir).documents, cutoff))
     training = views.where("training")
-    ranks, similar = side_by_side(
-        spark,
-        lambda: store(recommendations.popularity(training), folder, "popularity"),
-        lambda: store(recommendations.neighbours(training), folder, "neighbours"),
-    )
-    stored = store(recommendations.recommend(training, ranks, similar), folder, "recommendations")
+    clusters = recommendations.product_clusters(training)
+    ranks = store(recommendations.popularity(training, clusters), folder, "popularity")
+    stored = store(recommendations.recommend(training, ranks), folder, "recommendations")
     _report(recommendations.hit_rates(views, ranks, stored), folder)
     return stored
 
@@ -78,16 +81,18 @@ def traffic_forecast(
     folder: str | None = None,
     first_day: date = date(2020, 11, 6),
     training_weeks: int = 7,
+    sale_factor: float = 2.0,
 ) -> DataFrame:
     """Predict each store's product views for every hour of the week after the training weeks.
 
     Returns the ``forecast`` beside the ``actual`` views. The quality report compares its error with
-    that of a flat mean.
+    that of a flat mean. So that a sale is not repeated, a day counts as ``sale_factor`` times the
+    store's median day at most.
     """
     folder = folder or new_folder(spark, "forecast")
     horizon = forecast.Horizon(first_day, training_weeks)
     hourly = materialize(forecast.hourly_views(Inputs(spark, data_dir).documents, horizon))
-    predicted = forecast.predict(forecast.fit(hourly, horizon), hourly, horizon)
+    predicted = forecast.predict(forecast.fit(hourly, horizon, sale_factor), hourly, horizon)
     stored = store(predicted, folder, "forecasts")
     _report(forecast.errors(stored), folder)
     return stored.drop("flat")

@@ -16,13 +16,14 @@ from footfall.plans.inputs import Inputs
 from footfall.plans.models import jobs
 from tests import made_up
 from tests.comparing import assert_rows, rows_of, run_sql, stated_result
+from tests.inspecting import stored_table
 
 CUTOFF = epoch_seconds(jobs.TRAINING_CUTOFF)
 FIRST_HOUR, FORECAST_START = epoch_seconds(date(2020, 11, 6)), epoch_seconds(date(2020, 12, 25))
 
 
 def reported(spark, folder):
-    return spark.read.parquet(f"{folder}/quality/*").first()
+    return stored_table(spark, folder, "quality").first()
 
 
 @pytest.fixture
@@ -123,6 +124,19 @@ def test_recommendations_fill_short_lists_and_ignore_the_future(
     assert_rows(changed, rows_of(recommended))
 
 
+def test_recommendations_learn_from_views_however_far_apart(spark, data_of):
+    # Made-up visits: products a and b are always viewed together, but twenty views apart.
+    visits = {f"d{n}": ["a", *(f"only-{n}-{k}" for k in range(20)), "b"] for n in range(12)}
+    visits |= {f"crowd{n}": [f"popular-{k}" for k in range(15)] for n in range(14)}
+    events = [
+        made_up.event(device_id=device, product_id=product, time_stamp=made_up.START + 60 * place)
+        for device, products in (visits | {"new": ["a"]}).items()
+        for place, product in enumerate(products)
+    ]
+    lists = jobs.product_recommendations(spark, data_of(behavior_docs=made_up.documents(events)))
+    assert lists.where("device_id = 'new' AND place = 1").first().product_id == "b"
+
+
 def checked_segments(segmented, data_dir):
     kinds = ("view_product_detail", "select_product_option", "add_to_cart", "purchase")
     counts = ", ".join(f"count(*) FILTER (collection = '{kind}')" for kind in kinds)
@@ -144,7 +158,7 @@ def test_segments_are_tight(spark, large_shop_data, folder):
     assert (distances.argmin(axis=1) == segment).mean() >= 0.95
     spread = ((points - points.mean(axis=0)) ** 2).sum()
     assert ((points - means[segment]) ** 2).sum() <= 0.45 * spread
-    stored = sorted(spark.read.parquet(f"{folder}/segments/*").collect())
+    stored = sorted(stored_table(spark, folder, "segments").collect())
     assert np.allclose([row.centre for row in stored], means)
     assert [row.devices for row in stored] == np.bincount(segment).tolist()
 
