@@ -1,4 +1,4 @@
-"""An exact Jaccard self-join of word shingles by partitioning the universe (Deng et al., VLDB 2015).
+"""An exact Jaccard self-join of word shingles, by partitioning their universe (Deng et al. 2015).
 
 1. Documents with equal shingle sets become one class, so copies cost nothing further.
 2. A screen keeps the classes that share enough segments with others to have a partner at all.
@@ -40,11 +40,13 @@ def near_duplicate_groups(
     Words are separated by ASCII white space, with A to Z in lower case. Two documents are linked
     if the Jaccard similarity of their shingle sets is ``threshold`` or more. A text with fewer
     words than a shingle is one shingle. A null or blank text has none and is linked with nothing.
-    Repeated rows stay, and are linked like any other copies.
+    Repeated rows stay, and are linked like any other copies. Texts are compared whole, rows without
+    a ``doc_id`` and other columns are ignored, and an empty table gives no rows.
 
-    ``count_links`` adds ``n_links``, the number of other rows linked with a row. That takes
-    comparing all different texts of a group with each other; without it, those that are linked
-    with the group's most typical text are compared with that text only.
+    Texts that are linked with their group's most typical text are compared with that text only.
+    ``count_links`` adds ``n_links``, the number of other rows linked with a row. Then only texts
+    within half the allowed distance of the typical one are spared comparing with each other, as
+    they are sure to be linked; the rest of a group is compared tile by tile.
     """
     texts, scheme = texts_of(documents), Partitioning(shingle_words, threshold)
     with Steps(documents.sparkSession) as steps:
@@ -57,9 +59,11 @@ def near_duplicate_groups(
         suspects = steps.store(_screened(texts, classes, scheme))
         sets = steps.store(_sets_of(texts, suspects, scheme))
         meetings = _meetings(steps, sets, scheme)
-        clusters = _clusters(steps, meetings, sets, None if count_links else threshold)
-        stars = clusters.where("settled").select("node", "anchor", F.lit(0))
-        forest = steps.store(_verified(_tiles(steps, meetings, clusters), sets, scheme).union(stars))
+        close_enough = (1 + threshold) / 2 if count_links else threshold
+        clusters = _clusters(steps, meetings, sets, close_enough)
+        stars = clusters.where("settled").select("node", "anchor", "other_copies")
+        tiles = _tiles(steps, meetings, clusters)
+        forest = steps.store(_verified(tiles, sets, scheme).union(stars))
         groups = _labelled(steps, members, classes, forest)
         return steps.keep(groups if count_links else groups.drop("n_links"))
 
@@ -197,7 +201,8 @@ def _meetings(steps: Steps, sets: DataFrame, scheme: Partitioning) -> DataFrame:
         )
         .where("entries > 1")
     )
-    sides = steps.store(_allocated(join_salted(entries, lists, ["signature"], "node", size="entries")))
+    listed = join_salted(entries, lists, ["signature"], "node", size="entries")
+    sides = steps.store(_allocated(listed))
     steps.release(entries, lists)
     buckets = steps.store(
         sides.groupBy("bucket")
@@ -211,7 +216,8 @@ def _meetings(steps: Steps, sets: DataFrame, scheme: Partitioning) -> DataFrame:
         .where("is_mixed AND 0 < probers AND probers < members")
         .drop("probers", "is_mixed")
     )
-    meetings = steps.store(join_salted(sides.drop("pull"), buckets, ["bucket"], "node", size="members"))
+    meetings = join_salted(sides.drop("pull"), buckets, ["bucket"], "node", size="members")
+    meetings = steps.store(meetings)
     steps.release(sides, buckets)
     return meetings
 
@@ -252,32 +258,40 @@ def _allocated(entries: DataFrame) -> DataFrame:
     )
 
 
-def _clusters(
-    steps: Steps, meetings: DataFrame, sets: DataFrame, settle_at: float | None
-) -> DataFrame:
+def _clusters(steps: Steps, meetings: DataFrame, sets: DataFrame, close_enough: float) -> DataFrame:
     """Gather the sets around the most typical set that each has met, in blocks of bounded size.
 
-    Those that are more similar to this ``anchor`` than ``settle_at`` are ``settled``: they are
-    known to be in its component, and form a cluster of their own.
+    Those whose similarity to this ``anchor`` is above ``close_enough`` are ``settled``, and form a
+    cluster of their own. ``other_copies`` counts the documents of a cluster's other sets.
     """
     anchors = steps.store(meetings.groupBy("node").agg(F.max_by("anchor", "pull").alias("anchor")))
-    placed, settled = sets.join(anchors, "node"), F.lit(False)
-    if settle_at is not None:
-        centres = sets.select(F.col("node").alias("anchor"), F.col("shingles").alias("centre"))
-        centres = centres.join(anchors.groupBy("anchor").count(), "anchor")
-        placed = join_salted(
-            placed, centres, ["anchor"], "node", size="count", rows_per_salt=SETS_PER_BLOCK
-        )
-        united = F.size(F.array_union("shingles", "centre"))
-        settled = (F.col("size") + F.size("centre") - united) / united > settle_at
-    cluster = 2 * F.col("anchor") + F.col("settled").cast("long")
-    placed = placed.select("node", "anchor", "size", settled.alias("settled"))
-    placed = steps.store(placed.withColumn("cluster", cluster))
-    load = F.greatest(F.count("*") / SETS_PER_BLOCK, F.sum("size") / SHINGLES_PER_BLOCK)
-    loads = placed.groupBy("cluster").agg(F.count("*").alias("sets"), F.ceil(load).alias("blocks"))
-    block = F.xxhash64("cluster", F.pmod(F.xxhash64("node"), "blocks"))
-    placed = join_salted(placed, loads, ["cluster"], "node", size="sets")
-    return steps.store(placed.withColumn("block", block))
+    followers = steps.store(anchors.groupBy("anchor").count())
+    centres = sets.select(F.col("node").alias("anchor"), F.col("shingles").alias("centre"))
+    beside_centre = join_salted(
+        sets.join(anchors, "node"),
+        centres.join(followers, "anchor"),
+        ["anchor"],
+        "node",
+        size="count",
+        rows_per_salt=SETS_PER_BLOCK,
+    )
+    united = F.size(F.array_union("shingles", "centre"))
+    settled = (F.col("size") + F.size("centre") - united) / united > close_enough
+    placed = beside_centre.select("node", "anchor", "size", "copies", settled.alias("settled"))
+    placed = steps.store(placed).withColumn("cluster", F.expr("2 * anchor + int(settled)"))
+
+    count = F.count("*")
+    load = F.greatest(count / SETS_PER_BLOCK, F.sum("size") / SHINGLES_PER_BLOCK)
+    loads = placed.groupBy("cluster").agg(
+        count.alias("sets"),
+        F.sum("copies").alias("all_copies"),
+        F.least(F.ceil(load), count).alias("blocks"),
+    )
+    return steps.store(
+        join_salted(placed, loads, ["cluster"], "node", size="sets")
+        .withColumn("block", F.xxhash64("cluster", F.pmod(F.xxhash64("node"), "blocks")))
+        .withColumn("other_copies", F.col("all_copies") - F.col("copies"))
+    )
 
 
 def _tiles(steps: Steps, meetings: DataFrame, clusters: DataFrame) -> DataFrame:
@@ -337,16 +351,18 @@ def _labelled(steps: Steps, members: DataFrame, classes: DataFrame, forest: Data
     edges = forest.select(F.col("node").alias("source"), F.col("root").alias("target"))
     links = forest.groupBy("node").agg(F.sum("links").alias("links"))
     classes = steps.store(
-        classes.join(connected_components(edges), "node", "left")
+        classes.select(*_DIGEST, "node", "first_id", "copies")
+        .join(connected_components(edges), "node", "left")
         .join(links, "node", "left")
-        .select(*_DIGEST, "first_id", "copies", "links", F.nvl("component", "node").alias("component"))
+        .withColumn("component", F.coalesce("component", "node"))
     )
-    names = classes.groupBy("component").agg(F.min("first_id").alias("name"), F.count("*").alias("n"))
-    classes = join_salted(classes, names, ["component"], "key", size="n")
-    has_words, doc_id = F.col("size") > 0, F.col("doc_id")
-    return join_salted(members, classes, _DIGEST, doc_id, size="copies").select(
+    lowest_id, doc_id, has_words = F.min("first_id"), F.col("doc_id"), F.col("size") > 0
+    names = classes.groupBy("component").agg(lowest_id.alias("name"), F.count("*").alias("sets"))
+    classes = join_salted(classes, names, ["component"], "key", size="sets")
+    n_links = F.col("copies") - 1 + F.zeroifnull("links")
+    return join_salted(members, classes, _DIGEST, doc_id).select(
         doc_id,
         F.col("size").alias("n_shingles"),
         F.when(has_words, F.col("name")).otherwise(doc_id).alias("component_id"),
-        F.when(has_words, F.col("copies") - 1 + F.zeroifnull("links")).otherwise(0).alias("n_links"),
+        F.when(has_words, n_links).otherwise(0).alias("n_links"),
     )

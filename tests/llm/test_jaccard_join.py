@@ -78,8 +78,8 @@ def test_neither_boilerplate_nor_a_large_group_is_compared_pair_by_pair(corpus,
     boilerplate, original = prose(150), prose(200)
     rows = [(n, f"{boilerplate} {prose(60)}") for n in range(1_000)]
     rows += [(n, f"{original} {prose(3)}") for n in range(1_000, 2_000)]
-    kept = drop_near_duplicates(corpus(rows)).select("doc_id").collect()
-    assert sorted(row.doc_id for row in kept) == list(range(1_001))
+    groups = near_duplicate_groups(corpus(rows), count_links=True).drop("n_shingles").collect()
+    assert sorted(groups) == [(n, min(n, 1_000), 999 * (n >= 1_000)) for n in range(2_000)]
     assert comparisons.value < len(rows)
 
 
