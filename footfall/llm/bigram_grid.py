@@ -13,7 +13,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 
-from footfall.llm.vectors import groups, narrowed, offsets_of, pack, part_of, runs, unpack
+from footfall.llm.vectors import groups, narrowed, pack, part_of, runs, unpack
 from footfall.llm.words import hash_strings, lower_words, slices
 
 TEXT_BYTES_PER_PARCELLING = 10 << 20
@@ -52,7 +52,7 @@ class Bigrams(NamedTuple):
         """The pairs of several parcels, one parcel after the other."""
         parts = [cls.of_parcel(parcel.as_py()) for parcel in parcels]
         words, places = np.unique(np.concatenate([p.words for p in parts]), return_inverse=True)
-        renamings = np.split(places.astype(np.int32), offsets_of([len(p.words) for p in parts])[1:-1])
+        renamings = np.split(places.astype(np.int32), np.cumsum([len(p.words) for p in parts])[:-1])
         columns = [(new[p.left], new[p.right], *p.values) for new, p in zip(renamings, parts)]
         left, right, *values = map(np.concatenate, zip(*columns, strict=True))
         return cls(words, left, right, values)

@@ -36,9 +36,10 @@ def format_conversations(
     in one task; its segments in ascending order give the whole. Most conversations have just one.
 
     Null roles and texts are empty, turns without a number come last, and rows without a
-    ``conv_id`` are left out. Rows with the same number all stay, ordered by role and text.
+    ``conv_id`` are left out. Rows with the same number all stay, ordered by role and text. Texts
+    are kept whole, other columns are ignored, and an empty table gives no rows.
     """
-    segment = F.coalesce(F.shiftright(F.col("turn").cast("long"), segment_bits), F.lit(_LAST_SEGMENT))
+    segment = F.shiftright(F.col("turn").cast("long"), segment_bits)
     turn = F.struct("turn", readable("role").alias("role"), readable("text").alias("text"))
     messages = F.aggregate("turns", F.array().cast(_NO_MESSAGES), _add_turn)
     pieces = F.flatten(F.transform(messages, lambda message: _pieces(message, trained_roles)))
@@ -46,7 +47,7 @@ def format_conversations(
     ends = running_totals(F.transform(whole, lambda piece: F.length(piece)))
     return (
         turns.where(F.col("conv_id").isNotNull())
-        .select("conv_id", segment.alias("segment"), turn.alias("turn"))
+        .select("conv_id", F.nvl(segment, F.lit(_LAST_SEGMENT)).alias("segment"), turn.alias("turn"))
         .groupBy("conv_id", "segment")
         .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
         .select("conv_id", "segment", computed_once(pieces.alias("pieces")))

@@ -75,7 +75,8 @@ def find_leaks(
     to 1), and its ``start_word`` and ``end_word`` (from 0, exclusive); of equally good alignments
     the first is given. Case and punctuation are ignored. Null texts hold nothing, items of fewer
     than ``min_item_words`` words cannot be told from chance and are skipped, and repeated rows of
-    either table are reported once.
+    either table are reported once. Texts are searched whole, rows without a ``doc_id`` and other
+    columns are ignored, and if either table is empty there are no leaks.
     """
     texts = texts_of(documents)
     with Steps(documents.sparkSession) as steps:
@@ -139,7 +140,8 @@ class _SeedIndex:
         owners = np.repeat(np.arange(len(items)), np.diff(offsets))
         is_used = self.lengths[owners] >= rules.min_item_words
         self.seeds, numbers = np.unique(hashes[is_used], return_inverse=True)
-        numbers, self.holders = np.divmod(np.unique(numbers * len(items) + owners[is_used]), len(items))
+        pairs = np.unique(numbers * len(items) + owners[is_used])
+        numbers, self.holders = np.divmod(pairs, len(items))
         self.holder_counts = np.bincount(numbers, minlength=len(self.seeds))
         self.holder_offsets = offsets_of(self.holder_counts)
         seed_counts = np.bincount(self.holders, minlength=len(items))

@@ -76,7 +76,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each document is taken when the sources share all words by :func:`cycled_weights`."""
+    """How often each document is taken when the sources share all words by cycling weights."""
     documents = read_documents(spark, data_dir)
     return plan_mix(documents, cycled_weights(documents))
 
@@ -144,7 +144,8 @@ def _span_report(
     )
 
     def listed(some: Column) -> Column:
-        return F.concat_ws(",", F.transform(some, lambda s: F.concat_ws(":", s.kind, s.start, s.end)))
+        texts = F.transform(some, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.concat_ws(",", texts)
 
     base = F.filter("found", lambda span: span["rank"] <= len(base_kinds))
     return (

@@ -36,6 +36,8 @@ def plan_mix(
 
     Null is a source like any other. A source without a positive weight is not taken, and repeated
     weights add up. A null text has size 0. Repeated rows all count and get equally many copies.
+    Texts are counted whole, rows without a ``doc_id`` and other columns are ignored, and an empty
+    table gives no rows.
     """
     with Steps(documents.sparkSession) as steps:
         sizes = steps.keep(_sizes(documents, seed))
@@ -136,10 +138,11 @@ def _thresholds(steps: Steps, sizes: DataFrame, wanted: DataFrame) -> DataFrame:
     words, found = F.col("words"), []
     before = F.sum(words).over(Window.partitionBy("key").orderBy("bucket")) - words
     for shift in reversed(range(0, POSITION_BITS, BUCKET_BITS)):
-        rows = sizes.select("key", "position", "size", F.shiftright("position", shift).alias("bucket"))
+        bucket = F.shiftright("position", shift).alias("bucket")
+        rows = sizes.select("key", "position", "size", bucket)
         boundaries = steps.store(
             rows.groupBy("key", "bucket")
-            .agg(F.sum("size").alias("words"), (F.min("position") < F.max("position")).alias("open"))
+            .agg(F.sum("size").alias("words"), F.expr("min(position) < max(position) AS open"))
             .join(wanted, "key")
             .withColumn("wanted", F.col("wanted") - before)
             .where("0 <= wanted AND wanted < words")

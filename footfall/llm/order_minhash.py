@@ -64,7 +64,11 @@ def as_hex(slots: Column | str) -> Column:
 
 
 def fingerprint_documents(documents: DataFrame, **shape: int | str) -> DataFrame:
-    """``doc_id`` and :func:`fingerprint` of each row; repeated rows stay repeated."""
+    """``doc_id`` and :func:`fingerprint` of each row; repeated rows stay repeated.
+
+    Texts are read whole, and k-mers whose hashes tie count as occurrences of one. Rows without a
+    ``doc_id`` and other columns are ignored, and an empty table gives no rows.
+    """
     return texts_of(documents).select("doc_id", fingerprint("text", **shape).alias("fingerprint"))
 
 

@@ -57,7 +57,8 @@ def find_personal_data(
 
     Positions are code points from 0, the end exclusive. Seeds of different kinds may overlap; a
     discovered span, of kind ``identifier``, overlaps nothing. A null or empty text has no spans.
-    Repeated rows give their spans once, and copies cannot lend a pattern support.
+    Repeated rows give their spans once, and copies cannot lend a pattern support. Texts are searched
+    whole, rows without a ``doc_id`` and other columns are ignored, and an empty table has no spans.
     """
     texts = texts_of(documents)
     is_seed = F.col("kind") != DISCOVERED_KIND
@@ -102,7 +103,7 @@ def _instance(kind: str, value: str) -> int:
 def _pattern_graph(
     steps: Steps, texts: DataFrame, mentions: DataFrame, min_support: int
 ) -> DataFrame:
-    """For a ``pattern`` and an ``instance``, the ``share`` of the pattern's occurrences they have."""
+    """For each ``pattern`` and ``instance``, their ``share`` of the pattern's occurrences."""
     edges = steps.store(
         mentions.select(F.explode("patterns").alias("pattern"), "instance")
         .groupBy("pattern", "instance")
@@ -115,7 +116,7 @@ def _pattern_graph(
     )
     size = F.octet_length("pattern") + 8
     batches = bounded_batches(candidates.select("pattern"), "pattern", size, PATTERN_BYTES_PER_SCAN)
-    counted = [steps.store(_occurrences(texts, batch["pattern"].combine_chunks())) for batch in batches]
+    counted = [steps.store(_occurrences(texts, some[0].combine_chunks())) for some in batches]
     totals = reduce(DataFrame.union, counted, candidates.select("pattern", "filled"))
     totals = totals.groupBy("pattern").agg(F.max("filled").alias("occurrences"))
     totals = totals.join(candidates, "pattern")
@@ -143,7 +144,8 @@ def _occurrences(texts: DataFrame, patterns: pa.Array) -> DataFrame:
                 counts = np.bincount(hits, minlength=len(phrases))[places]
                 yield pa.record_batch({"pattern": names, "n": counts}).filter(counts > 0)
 
-    return texts.mapInArrow(count, "pattern string, n long").groupBy("pattern").agg(F.sum("n").alias("n"))
+    counts = texts.mapInArrow(count, "pattern string, n long")
+    return counts.groupBy("pattern").agg(F.sum("n").alias("n"))
 
 
 def _trusted(

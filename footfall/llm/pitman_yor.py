@@ -72,7 +72,9 @@ def score_documents(
 
     A null or blank text is just the end token. Where ``trains`` is null, a row is only scored.
     Rows with the same ``doc_id`` are separate texts whose figures are added up in one row.
-    Without training rows every token is the unknown word, whose probability is then 1.
+    Without training rows every token is the unknown word, whose probability is then 1. Texts are
+    scored whole, rows without a ``doc_id`` and other columns are ignored, and an empty table gives
+    no rows.
     """
     texts = texts_of(documents, trains=F.coalesce(F.lit(trains), F.lit(False)))
     grid = grid or _grid_for(texts)

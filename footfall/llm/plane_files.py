@@ -132,7 +132,8 @@ def _resolve(location: str) -> tuple[fs.FileSystem, str]:
 def _chunks(pieces: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:
     rest = np.zeros(0, np.uint32)
     for piece in pieces:
-        *full, rest = np.split(np.concatenate([rest, piece]), range(size, len(rest) + len(piece), size))
+        ids = np.concatenate([rest, piece])
+        *full, rest = np.split(ids, range(size, len(ids), size))
         yield from full
     if len(rest):
         yield rest

@@ -71,7 +71,9 @@ def find_secrets(
     and ``shared`` in between.
 
     ``repository`` and ``owner`` name columns; null counts as one more name. A null or empty text
-    has no findings, and repeated rows give their findings once and add nothing to the counts.
+    has no findings, and repeated rows give their findings once and add nothing to the counts. Texts
+    are searched whole, rows without a ``doc_id`` and other columns are ignored, and an empty table
+    has no findings.
     """
     texts = texts_of(documents, repository=F.col(repository), owner=F.col(owner))
     owners, repositories = F.col("owners"), F.col("repositories")
@@ -86,7 +88,7 @@ def find_secrets(
         return steps.keep(
             join_salted(candidates, spread, ["secret_hash"], "doc_id", size="mentions")
             .where(~F.col("loose") | (F.col("verdict") != "example"))
-            .select("doc_id", "kind", "start", "end", "secret_hash", repositories, owners, "verdict")
+            .select("doc_id", "kind", "start", "end", *spread.drop("mentions").columns)
         )
 
 

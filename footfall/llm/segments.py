@@ -154,7 +154,8 @@ def _distances(sets: ShingleSets) -> np.ndarray:
     rows = np.repeat(np.arange(count), sets.sizes)
     _, columns, holders = np.unique(sets.hashes, return_inverse=True, return_counts=True)
     is_disputed = (holders > 1) & (holders < count)
-    rows, columns = rows[is_disputed[columns]], offsets_of(is_disputed)[columns[is_disputed[columns]]]
+    matters = is_disputed[columns]
+    rows, columns = rows[matters], offsets_of(is_disputed)[columns[matters]]
     common = np.full((count, count), np.count_nonzero(holders == count))
     disputed, width = np.count_nonzero(is_disputed), _MATRIX_CELLS // count
     for first in range(0, disputed, width):

@@ -54,7 +54,8 @@ def write_token_shards(
     shard, which is several times faster and gives the same ids.
 
     A null or empty text is just the end id. Repeated rows are all written, next to each other;
-    different texts with the same ``doc_id`` are ordered by their hash.
+    different texts with the same ``doc_id`` are ordered by their hash. Texts are encoded whole, rows
+    without a ``doc_id`` and other columns are ignored, and an empty table gives no shards.
     """
     spark, texts = documents.sparkSession, texts_of(documents)
     tokenizer = Tokenizer.from_file(tokenizer_file)
@@ -125,7 +126,8 @@ def read_token_shards(spark: SparkSession, folder: str) -> DataFrame:
                 for _, some in groupby(of_file, lambda row: row["offset"] // _IDS_PER_BATCH):
                     yield pa.RecordBatch.from_pylist([_with_ids(file, **row) for row in some])
 
-    ordered = places.repartitionByRange(max(1, shards.count()), "start").sortWithinPartitions("start")
+    tasks = max(1, shards.count())
+    ordered = places.repartitionByRange(tasks, "start").sortWithinPartitions("start")
     return ordered.mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
 
 

@@ -114,7 +114,11 @@ def train_toxicity(
 def score_toxicity(
     documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
 ) -> DataFrame:
-    """``doc_id``, ``score`` and ``predicted`` (1 from the threshold on) for each row."""
+    """``doc_id``, ``score`` and ``predicted`` (1 from the threshold on) for each row.
+
+    Texts are scored whole, a null text like an empty one, and repeated rows each time. Rows without
+    a ``doc_id`` and other columns are ignored, and an empty table gives no rows.
+    """
     scores = texts_of(documents).select("doc_id", model.score("text").alias("score"))
     return scores.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
@@ -127,7 +131,7 @@ def drop_toxic(
 
 
 class Swaps:
-    """Makes counterfactual sentences; the choice of the other term depends on the sentence alone."""
+    """Makes counterfactual sentences; which other term is chosen depends on the sentence alone."""
 
     def __init__(self, identity_terms: Sequence[str]) -> None:
         lines = [line.lower().split() for line in identity_terms]

@@ -62,7 +62,7 @@ def test_an_endless_conversation_is_cut_into_segments(turns):
 
 def test_nulls_ties_repeats_and_very_long_texts(turns):
     long_text = "#\\" * 300_000
-    rows = [(1, None, "user", "last"), (1, 5, "user", "b"), (1, 5, "user", "a"), (1, 5, "user", "a")]
+    rows = [(1, None, "user", "last"), (1, 5, "user", "b"), *[(1, 5, "user", "a")] * 2]
     rows += [(1, 0, None, None), (None, 0, "user", "lost"), (2, 0, "assistant", long_text)]
     assert read_back(format_conversations(turns(rows))) == {
         1: ([("", ""), ("user", "a"), ("user", "a"), ("user", "b"), ("user", "last")], []),

@@ -26,7 +26,8 @@ def textbook_score(item, passage):
     for word in item:
         row = [0]
         for n, other in enumerate(passage):
-            row.append(max(0, above[n] + (2 if word == other else -1), above[n + 1] - 1, row[n] - 1))
+            diagonal = above[n] + (2 if word == other else -1)
+            row.append(max(0, diagonal, above[n + 1] - 1, row[n] - 1))
         above, best = row, max(best, *row)
     return best
 

@@ -39,7 +39,8 @@ def assert_near_targets(rows, weights):
 
 def test_the_sample_is_mixed_to_its_targets(spark, shop_data, sample_texts):
     rows = source_mix(spark, shop_data).collect()
-    assert {r.doc_id: r.size for r in rows} == {n: len(words_of(t)) for n, t in sample_texts.items()}
+    sizes = {doc_id: len(words_of(text)) for doc_id, text in sample_texts.items()}
+    assert {row.doc_id: row.size for row in rows} == sizes
     sources = sorted({row.source for row in rows})
     assert_near_targets(rows, {source: (5, 2, 1)[n % 3] for n, source in enumerate(sources)})
 

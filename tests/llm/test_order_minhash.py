@@ -6,13 +6,19 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from footfall.llm.order_minhash import CHARACTER, as_hex, fingerprint, fingerprint_documents, likeness
+from footfall.llm.order_minhash import (
+    CHARACTER,
+    as_hex,
+    fingerprint,
+    fingerprint_documents,
+    likeness,
+)
 from footfall.session import small_frame
 from tests.inspecting import plan_of
 
 
 def picked_by_brute_force(text):
-    """For each slot, the hashes of the two k-mers that its permutation ranks lowest, in text order."""
+    """Per slot, the hashes of the two k-mers that its permutation ranks lowest, in text order."""
     words, seen, hashes = text.split(), Counter(), []
     for place in range(max(len(words) - 1, 1)):
         content = 42
@@ -54,7 +60,7 @@ def test_fingerprints_agree_with_brute_force(spark, prose):
 
 def test_likeness_falls_with_the_number_of_edits(alike, prose):
     words = prose(1_000).split()
-    edited = [[prose(1) if n % gap == 0 else w for n, w in enumerate(words)] for gap in (50, 8, 3, 1)]
+    edited = [[w if n % gap else prose(1) for n, w in enumerate(words)] for gap in (50, 8, 3, 1)]
     shares = alike([(" ".join(words), " ".join(other)) for other in [words, *edited]], slots=256)
     assert shares == sorted(set(shares), reverse=True)
     assert (shares[0], shares[-1]) == (1, 0)
@@ -62,7 +68,8 @@ def test_likeness_falls_with_the_number_of_edits(alike, prose):
 
 def test_reordering_and_repetition_show_although_the_sets_are_equal(alike, prose):
     first, second = prose(500), prose(500)
-    swapped, repeated = alike([(f"{first} {second}", f"{second} {first}"), ("a b " * 50, "a b " * 900)])
+    pairs = [(f"{first} {second}", f"{second} {first}"), ("a b " * 50, "a b " * 900)]
+    swapped, repeated = alike(pairs)
     assert 0.3 < swapped < 0.7
     assert repeated < 0.1
 

@@ -26,7 +26,8 @@ def tables_by_enumeration(level, customers, other_tables, parent):
             opening = (level.strength + level.discount * (other_tables + len(sizes))) * parent
             following[(*sizes, 1)] += weight * opening
             for n, size in enumerate(sizes):
-                following[(*sizes[:n], size + 1, *sizes[n + 1 :])] += weight * (size - level.discount)
+                joined = (*sizes[:n], size + 1, *sizes[n + 1 :])
+                following[joined] += weight * (size - level.discount)
         ways = following
     weights = np.bincount(list(map(len, ways)), list(ways.values()))
     return weights / weights.sum()
@@ -40,7 +41,9 @@ def test_a_reseating_follows_the_chinese_restaurant_process(customers):
     assert shares == pytest.approx(tables_by_enumeration(level, customers, 7, 0.2), abs=0.01)
 
 
-@pytest.mark.parametrize(("others", "parent"), [(50, 0.001), (3_000, 0.02), (100, 0.4), (10**6, 0.01)])
+@pytest.mark.parametrize(
+    ("others", "parent"), [(50, 0.001), (3_000, 0.02), (100, 0.4), (10**6, 0.01)]
+)
 def test_the_draw_for_crowds_is_close_to_the_exact_one(monkeypatch, others, parent):
     def mean_tables():
         chance = np.random.default_rng(0)
