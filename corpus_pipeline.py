@@ -4,8 +4,8 @@ Each stage takes the session, the documents that the stage before it kept and th
 which holds ``labels`` and ``benchmark``. Its result is stored as Parquet before the next stage
 reads it. All stages but the last return the documents' own columns, whatever those are.
 
-A null text is an empty text, which no filter rejects. Rows without a ``doc_id`` are left out,
-repeated rows are reduced to one with the near duplicates, and no documents give no shards.
+Every stage reads texts whole, takes a null text for an empty one, leaves out rows without a
+``doc_id``, and passes an empty table on as it is.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,27 +19,42 @@ from footfall.llm.toxicity import drop_toxic, train_toxicity
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn from the labelled documents what is toxic, and drop what the model rejects."""
+    """Learn from the labelled documents what is toxic, and drop what the model rejects.
+
+    Null labels are ignored. Empty texts stay, and repeated rows stay or go together.
+    """
     return drop_toxic(docs, train_toxicity(docs, read_table(spark, sf_dir, "labels")))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that a similarity of 0.8 between 5-word shingles links."""
+    """Keep one document of each group that a similarity of 0.8 between 5-word shingles links.
+
+    The lowest ``doc_id`` stays, once even if its row is repeated. Blank texts are linked with none.
+    """
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a copy of a benchmark item."""
+    """Drop the documents that hold a copy of a benchmark item.
+
+    Null and very short items match nothing. Rows that share a ``doc_id`` stay or go together.
+    """
     return drop_leaks(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop and repeat documents until the sources have their shares of the words."""
+    """Drop and repeat documents until the sources have their shares of the words.
+
+    Null is a source of its own. A repeat is the same row again, with the same ``doc_id``.
+    """
     return mix_sources(docs, cycled_weights(docs))
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write the mix, repeats included, as token shards, and report what the files hold."""
+    """Write the mix, repeats included, as token shards, and report what the files hold.
+
+    An empty text is just the end id, and repeated rows lie next to each other.
+    """
     return export_tokens(docs)
 
 
