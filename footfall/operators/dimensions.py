@@ -165,14 +165,14 @@ def product_entries(files: DataFrame) -> DataFrame:
 def product_members(files: DataFrame) -> DataFrame:
     """The product dimension: for each id, the name of its last usable entry."""
     last_name = F.max_by("entry_value", F.struct("file_no", "entry_no"))
-    return _usable_entries(files).groupBy("product_id").agg(last_name.alias("product_name"))
+    return usable_entries(files).groupBy("product_id").agg(last_name.alias("product_name"))
 
 
 def product_history(files: DataFrame) -> DataFrame:
     """Each name a product has had, from its ``first_file`` until it was ``replaced_in_file``."""
     product, first_file = ["product_id"], F.col("first_file")
     names = materialize(
-        _usable_entries(files)
+        usable_entries(files)
         .groupBy(*product, F.col("file_no").alias("first_file"))
         .agg(F.max_by("entry_value", "entry_no").alias("product_name"))
     )
@@ -184,7 +184,8 @@ def product_history(files: DataFrame) -> DataFrame:
     return with_previous(changes, "replaced_in_file", "first_file", -first_file, product)
 
 
-def _usable_entries(files: DataFrame) -> DataFrame:
+def usable_entries(files: DataFrame) -> DataFrame:
+    """The dictionary entries that have a whole number as id and a name that fits."""
     return product_entries(files).where(F.size("reasons") == 0)
 
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from footfall.analytics.operations import early_events
 from footfall.operators.decode import decode
 from footfall.operators.dimensions import members_of, parse_countries, product_history
 from footfall.operators.enrich import with_families
@@ -71,6 +72,16 @@ def product_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return product_history(Inputs(spark, data_dir).product_files)
 
 
+def late_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the products that were viewed before the dictionary had them, to decide when to retry.
+
+    A load rejects such events. Returns each product with the time since which it is known, its
+    events before that and the longest wait. Files without a logged arrival are not considered.
+    """
+    inputs = Inputs(spark, data_dir)
+    return early_events(inputs.messages, inputs.product_files, inputs.product_arrivals)
+
+
 def dim_browser_upsert(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Bring the browser dimension up to date with the topic's valid events, and return all of it.
 

@@ -27,6 +27,7 @@ class Inputs:
     commits = _table("group_commits", "The log of consumer groups' positions.")
     country_lines = _table("country_lines", "The lines of the country file.")
     product_files = _table("product_files", "The files of the product dictionary.")
+    product_arrivals = _table("product_arrivals", "When each dictionary file arrived.")
     facts = _table("stored_facts", "The fact table of an existing warehouse.")
     browsers = _table("stored_browsers", "The browser dimension of an existing warehouse.")
     systems = _table("stored_systems", "The system dimension of an existing warehouse.")

@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.analytics.operations import daily_reliability
 from footfall.operators.decode import documents_as_events
 from footfall.operators.enrich import enrich
 from footfall.operators.joins import lookup
@@ -208,6 +209,15 @@ def health_alerts(
     return alerts.record_new(found, folder or new_folder(spark, "alerts"))
 
 
+def job_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show from the scheduler's log which jobs fail, and whether retrying them helps.
+
+    Returns a row per job and day with its runs and attempts, the runs that succeeded, did so only
+    after a failure or failed for good, and the longest time from a run's start to its end.
+    """
+    return daily_reliability(Inputs(spark, data_dir).attempts)
+
+
 def event_archive(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Keep enriched events beyond the topic's retention, filed under the date of their local time.
 

@@ -16,6 +16,7 @@ INPUT_TABLES = {
         "committed_at": "timestamp",
     },
     "product_files": {"file_no": "bigint", "body": "string"},
+    "product_arrivals": {"file_no": "bigint", "arrived_at": "timestamp"},
     "country_lines": {"line_no": "bigint", "line_text": "string"},
     "stored_facts": schema.FACT_VIEW.columns,
     "fact_batches": schema.FACT_BATCH_FIELDS,

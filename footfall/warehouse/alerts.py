@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.analytics import topic_health
+from footfall.analytics.operations import job_runs
 from footfall.functions.clock import DAY, HOUR
 from footfall.operators.offsets import Moment
 from footfall.schema import JOB_ATTEMPTS, PARTITION, TableSpec
@@ -64,15 +65,8 @@ def failed_checks(daily_checks: DataFrame) -> DataFrame:
 
 def failed_runs(attempts: DataFrame) -> DataFrame:
     """Runs whose last attempt failed and none succeeded; the amount is in failed attempts."""
-    has_failed, ended = F.col("outcome") == "failed", F.col("ended_at")
-    runs = attempts.groupBy("job_name", "run_id").agg(
-        F.max_by("outcome", F.struct(ended, "attempt_id")).alias("last_outcome"),
-        F.count_if(F.col("outcome") == "succeeded").alias("successes"),
-        F.count_if(has_failed).alias("failures"),
-        F.min(F.when(has_failed, ended)).alias("since"),
-    )
-    failed = runs.where("last_outcome = 'failed' AND successes = 0")
-    return _alerts(failed, "job_failed", ("job_name", "run_id"), F.col("since"), "failures")
+    failed, since = job_runs(attempts).where("outcome = 'failed'"), F.col("first_failure_at")
+    return _alerts(failed, "job_failed", ("job_name", "run_id"), since, "failures")
 
 
 def current_alerts(

@@ -125,7 +125,25 @@ def awkward_tables(seed: int = 11, size: int = 700) -> dict[str, list[dict]]:
     }
     for rows in tables.values():
         rng.shuffle(rows)
-    return tables
+    return tables | _awkward_logs(rng)
+
+
+def _awkward_logs(rng: random.Random) -> dict[str, list[dict]]:
+    def moment() -> datetime:
+        return datetime.fromtimestamp(START + 43_200 * rng.randrange(-2, 6), UTC)
+
+    attempts = [
+        dict(zip(("started_at", "ended_at"), sorted([moment(), moment()]), strict=True))
+        | {
+            "attempt_id": number,
+            "run_id": rng.randrange(15),
+            "job_name": rng.choice(["load", "relay"]),
+            "outcome": rng.choice(["succeeded", "failed", "failed", "failed", "cancelled", None]),
+        }
+        for number in range(80)
+    ]
+    arrivals = [{"file_no": number, "arrived_at": moment()} for number in range(12) if number != 3]
+    return {"job_attempts": attempts, "product_arrivals": arrivals}
 
 
 def _mostly(rng: random.Random, usual: list, odd: list):
