@@ -40,6 +40,7 @@ def format_conversations(
     are kept whole, other columns are ignored, and an empty table gives no rows.
     """
     segment = F.shiftright(F.col("turn").cast("long"), segment_bits)
+    segment = F.coalesce(segment, F.lit(_LAST_SEGMENT))
     turn = F.struct("turn", readable("role").alias("role"), readable("text").alias("text"))
     messages = F.aggregate("turns", F.array().cast(_NO_MESSAGES), _add_turn)
     pieces = F.flatten(F.transform(messages, lambda message: _pieces(message, trained_roles)))
@@ -47,7 +48,7 @@ def format_conversations(
     ends = running_totals(F.transform(whole, lambda piece: F.length(piece)))
     return (
         turns.where(F.col("conv_id").isNotNull())
-        .select("conv_id", F.nvl(segment, F.lit(_LAST_SEGMENT)).alias("segment"), turn.alias("turn"))
+        .select("conv_id", segment.alias("segment"), turn.alias("turn"))
         .groupBy("conv_id", "segment")
         .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
         .select("conv_id", "segment", computed_once(pieces.alias("pieces")))

@@ -57,7 +57,7 @@ def find_personal_data(
 
     Positions are code points from 0, the end exclusive. Seeds of different kinds may overlap; a
     discovered span, of kind ``identifier``, overlaps nothing. A null or empty text has no spans.
-    Repeated rows give their spans once, and copies cannot lend a pattern support. Texts are searched
+    Repeated rows give their spans once, and copies cannot lend a pattern support. Texts are read
     whole, rows without a ``doc_id`` and other columns are ignored, and an empty table has no spans.
     """
     texts = texts_of(documents)

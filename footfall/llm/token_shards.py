@@ -54,8 +54,8 @@ def write_token_shards(
     shard, which is several times faster and gives the same ids.
 
     A null or empty text is just the end id. Repeated rows are all written, next to each other;
-    different texts with the same ``doc_id`` are ordered by their hash. Texts are encoded whole, rows
-    without a ``doc_id`` and other columns are ignored, and an empty table gives no shards.
+    different texts with the same ``doc_id`` are ordered by their hash. Texts are encoded whole,
+    rows without a ``doc_id`` and other columns are ignored, and an empty table gives no shards.
     """
     spark, texts = documents.sparkSession, texts_of(documents)
     tokenizer = Tokenizer.from_file(tokenizer_file)
