@@ -1,7 +1,8 @@
 """How far into a topic a table's rows reach, stored in the same commit as the rows.
 
 Whoever fills the table next, a stream, a scheduled pull or a restore, goes on from there. So the
-ways of loading can be mixed, and any of them can finish what another has left half done.
+ways of loading can be mixed, and any of them can finish what another has left half done. Such
+a handover relies on what every log guarantees: a partition gains no record below one it has shown.
 """
 
 from pyspark.sql import DataFrame

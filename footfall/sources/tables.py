@@ -22,6 +22,7 @@ from footfall.sources.workspace import Folder, read_partitioned
 
 DAY = "day"
 PARTS_PER_COMPACTION = 8
+MAX_APPENDS_PER_PART = 512
 # A day that so many writes have passed by is settled: an hour of a stream's usual batches.
 QUIET_WRITES = 180
 
@@ -140,7 +141,7 @@ class Table:
         part, days = self._write(self._read(newest), old.version + 1)
         parts = {day: own[: len(own) - len(newest.get(day, []))] for day, own in old.parts.items()}
         for day in days:
-            parts[day] = [*parts[day], part._replace(appends=sum(p.appends for p in newest[day]))]
+            parts[day] = [*parts[day], part._replace(appends=_appends(newest[day]))]
         self._commit(old, parts={day: own for day, own in parts.items() if own})
         return True
 
@@ -215,20 +216,29 @@ def store(rows: DataFrame, root: str, name: str) -> DataFrame:
 
 
 def _due_for_compaction(state: Commit) -> PartsByDay:
-    """All parts of the days that have gone quiet, and else the newest parts of like weight.
+    """The parts that an append should join, so that no batch pays for the table's history.
 
-    A row is so rewritten once each time that its day's appends have grown eightfold.
+    The newest parts of like weight are joined up to :data:`MAX_APPENDS_PER_PART`. A day that has
+    gone quiet is settled, unless that means rewriting it for the sake of a few late appends.
     """
     due = {}
     for day, parts in state.parts.items():
         newest = parts[-PARTS_PER_COMPACTION:]
-        are_alike = newest[0].appends < PARTS_PER_COMPACTION * newest[-1].appends
-        if len(parts) > 1 and state.version - parts[-1].version >= QUIET_WRITES:
+        is_quiet = state.version - parts[-1].version >= QUIET_WRITES
+        if is_quiet and PARTS_PER_COMPACTION * _appends(parts[1:]) >= parts[0].appends:
             due[day] = parts
-        elif len(newest) == PARTS_PER_COMPACTION and are_alike:
+        elif (
+            len(newest) == PARTS_PER_COMPACTION
+            and newest[0].appends < PARTS_PER_COMPACTION * newest[-1].appends
+            and _appends(newest) <= MAX_APPENDS_PER_PART
+        ):
             due[day] = newest
     return due
 
 
+def _appends(parts: Iterable[Part]) -> int:
+    return sum(part.appends for part in parts)
+
+
 def _token() -> str:
     return uuid.uuid4().hex[:12]

@@ -17,7 +17,7 @@ from footfall.session import core_count, default_settings, is_single_process
 from footfall.sources.topics import LiveTopic
 from footfall.sources.workspace import Folder
 
-# A checkpoint keeps its number of state partitions for life, so a cluster starts with room to grow.
+# A checkpoint keeps its number of state partitions for life, so large state needs room to grow.
 STATE_PARTITIONS_SETTING = "spark.footfall.state.partitions"
 CLUSTER_STATE_PARTITIONS = 1_024
 
@@ -85,7 +85,8 @@ class StreamJob(ABC):
         else:
             writer = writer.trigger(processingTime=f"{trigger_seconds} seconds")
         chosen = self.spark.conf.get(STATE_PARTITIONS_SETTING, None)
-        least = 1 if is_single_process(self.spark) else CLUSTER_STATE_PARTITIONS
+        may_grow = self.state_settings and not is_single_process(self.spark)
+        least = CLUSTER_STATE_PARTITIONS if may_grow else 1
         width = {"spark.sql.shuffle.partitions": chosen or str(max(least, core_count(self.spark)))}
         with (
             default_settings(self.spark, self.state_settings),

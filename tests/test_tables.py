@@ -98,13 +98,14 @@ def test_compaction_keeps_sums_and_labels(spark, folder, rows, monkeypatch):
     assert_rows(table.read(), expected)
 
 
-def test_an_append_never_rewrites_parts_that_outweigh_it(spark, folder, rows, monkeypatch):
+def test_an_append_never_rewrites_large_parts(spark, folder, rows, monkeypatch):
     monkeypatch.setattr(tables, "PARTS_PER_COMPACTION", 2)
+    monkeypatch.setattr(tables, "MAX_APPENDS_PER_PART", 4)
     table = Table(spark, folder, COUNTS)
-    for label in "abcdefg":
+    for label in "abcdefghijk":
         table.append(rows((label, 1)), label)
     (parts,) = table.state().parts.values()
-    assert [part.appends for part in parts] == [4, 2, 1]
+    assert [part.appends for part in parts] == [4, 4, 2, 1]
 
 
 def test_an_append_costs_the_same_after_any_number_of_batches(spark, tmp_path, rows, monkeypatch):
