@@ -23,6 +23,8 @@ def spark():
             "spark.buffer.pageSize": "1m",
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.ui.explainMode": "simple",
+            # As on a cluster, Python workers cannot import from the working directory.
+            "spark.executorEnv.PYTHONSAFEPATH": "1",
             "spark.log.level": "OFF",
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             "spark.sql.shuffle.partitions": "8",
