@@ -6,9 +6,9 @@ are, other columns are ignored whatever their names, and an empty table gives an
 Each operator says what it does with ties and repeated rows.
 """
 
-import sys
-
 from pyspark import cloudpickle
 
-# Tasks carry the code that they need, so the package need not be installed on the executors.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+import footfall
+
+# Tasks carry the code that they need, so the library need not be installed on the executors.
+cloudpickle.register_pickle_by_value(footfall)

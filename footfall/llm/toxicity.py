@@ -16,13 +16,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from footfall.llm.corpus import Steps, identified, readable, texts_of
 from footfall.llm.vectors import find, mix, offsets_of, runs
 from footfall.llm.words import Words, hash_strings, plain_words, slices
+from footfall.session import small_frame
 from footfall.sizing import estimated_bytes, task_count
 
 # Names of groups of people. Those on one line can stand in for each other.
@@ -45,6 +46,7 @@ THRESHOLD = 0.3
 MIN_EVIDENCE = 15.1
 
 _SENTENCE_END = re.compile(r"[.!?\n]+")
+_STORED = {"features": "array<long>", "weights": "array<double>"}
 _EXAMPLES = StructType().add("label", "double").add("weight", "double").add("features", VectorUDT())
 
 
@@ -55,14 +57,26 @@ class ToxicityModel:
     features: np.ndarray
     weights: np.ndarray
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model as a new Parquet table of one row."""
+        row = self.features.view(np.int64).tolist(), self.weights.tolist()
+        small_frame(spark, [row], _STORED).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
+        """The model that :meth:`save` stored."""
+        features, weights = spark.read.parquet(path).select(*_STORED).first()
+        return cls(np.array(features, np.int64).view(np.uint64), np.array(weights))
+
     def score(self, text: Column | str) -> Column:
         """The probability that a text is toxic. Null and empty texts get that of the bias."""
+        features, weights = self.features, self.weights
 
         def probabilities(texts: pa.Array) -> pa.Array:
             logits = [np.zeros(0)]
             for batch in slices([pa.record_batch({"text": texts})]):
-                rows, columns, values = _encode(batch["text"], self.features)
-                logits.append(np.bincount(rows, values * self.weights[columns]))
+                rows, columns, values = _encode(batch["text"], features)
+                logits.append(np.bincount(rows, values * weights[columns]))
             return pa.array(0.5 + 0.5 * np.tanh(np.concatenate(logits) / 2))
 
         return F.arrow_udf(probabilities, "double")(readable(text))

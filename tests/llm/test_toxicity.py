@@ -4,7 +4,14 @@ import pyarrow as pa
 import pytest
 
 from footfall.llm.jobs import read_table, toxicity_scores
-from footfall.llm.toxicity import IDENTITY_TERMS, Swaps, drop_toxic, score_toxicity, train_toxicity
+from footfall.llm.toxicity import (
+    IDENTITY_TERMS,
+    Swaps,
+    ToxicityModel,
+    drop_toxic,
+    score_toxicity,
+    train_toxicity,
+)
 from footfall.session import small_frame
 from tests.llm.plain import by_id
 
@@ -47,13 +54,14 @@ def test_only_whole_terms_are_swapped_and_only_within_their_line():
     assert swapped in {f" the {term} poet won" for term in ("blind", "disabled", "autistic")}
 
 
-def test_nulls_repeats_and_very_long_texts(corpus, labels, prose):
+def test_nulls_repeats_and_very_long_texts(spark, corpus, labels, prose, folder):
     rows = [(n, f"{prose(20)} {'blockhead' * (n < 30)}") for n in range(200)]
     marks = [(n, int(n < 30)) for n in range(200)] + [(0, 0), (None, 1), (300, None), (301, 0)]
     long_text = prose(100_000)
     odd = [(300, None), (301, ""), (301, ""), (None, "x"), (302, long_text)]
     odd += [(303, long_text + " blockhead" * 100)]
-    model = train_toxicity(corpus(rows + odd), labels(marks))
+    train_toxicity(corpus(rows + odd), labels(marks)).save(spark, folder)
+    model = ToxicityModel.load(spark, folder)
 
     scores = score_toxicity(corpus(odd), model).collect()
     predictions = sorted((row.doc_id, row.predicted) for row in scores)
