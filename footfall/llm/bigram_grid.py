@@ -12,9 +12,11 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from footfall.llm.vectors import groups, narrowed, pack, part_of, runs, unpack
 from footfall.llm.words import hash_strings, lower_words, slices
+from footfall.session import small_frame
 
 TEXT_BYTES_PER_PARCELLING = 10 << 20
 FAN_OUT = 512
@@ -112,6 +114,14 @@ class Grid:
             texts, lambda batch: Bigrams.of_texts(batch["text"], batch["doc_id"].to_numpy())
         )
 
+    def addressed(self, rows: DataFrame) -> DataFrame:
+        """Each row once for every ``address`` of its ``cell``."""
+        lasts = [(cell, cell + (count - 1) * self.cells) for cell, count in self.copies.items()]
+        lasts = small_frame(rows.sparkSession, lasts, {"cell": "long", "last": "long"})
+        addresses = F.sequence("cell", F.nvl("last", "cell"), F.lit(self.cells).cast("long"))
+        rows = rows.join(F.broadcast(lasts), "cell", "left")
+        return rows.withColumn("address", F.explode(addresses)).drop("last")
+
     def _delivered(self, texts: DataFrame, read: Callable[[pa.RecordBatch], Bigrams]) -> DataFrame:
         """On a large grid, parcels go to ranges of cells first, so that they never get tiny."""
         spans = [1]
@@ -139,7 +149,8 @@ class Grid:
         """One parcel for each range of ``span`` cells, sent to one of the range's addresses."""
         stripes = part_of(pairs.words, self.side)
         addresses, parcels = [], []
-        for number, rows in groups((stripes[pairs.left] * self.side + stripes[pairs.right]) // span):
+        cells = stripes[pairs.left] * self.side + stripes[pairs.right]
+        for number, rows in groups(cells // span):
             parcels.append(pairs.take(rows).to_parcel())
             salt = xxhash.xxh3_64_intdigest(parcels[-1])
             copy = salt % self.copies.get(number, 1) if span == 1 else 0

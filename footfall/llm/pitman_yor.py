@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 from footfall.llm.bigram_grid import Bigrams, Grid
 from footfall.llm.corpus import Steps, texts_of
 from footfall.llm.seating import Restaurants
-from footfall.llm.vectors import offsets_of, pack, part_of, runs, sum_by, unpack
-from footfall.session import small_frame, value_of
+from footfall.llm.vectors import groups, mix, offsets_of, pack, part_of, runs, sum_by, unpack
+from footfall.llm.words import slices
+from footfall.session import value_of
 
 TEXT_BYTES_PER_CELL = 24 << 20
 BASE_SMOOTHING = 0.1
@@ -35,6 +36,8 @@ BASE_SMOOTHING = 0.1
 _UNITS_PER_DECADE = 2.0**30
 _MESSAGES = "cell long, block long, data binary"
 _STATE = f"{_MESSAGES}, tokens long, vocabulary long, customers long, tables long"
+_FIGURES = ["doc_id", "n_tokens", "n_known", "base", "model"]
+_SHARES = pa.schema({"home": pa.int64(), "parcel": pa.binary()})
 
 
 class _Totals(NamedTuple):
@@ -209,34 +212,42 @@ def _scores(
     sampler: Sampler,
     grid: Grid,
 ) -> DataFrame:
-    """Send every token to its cell. A cell with a very frequent pair is copied to share the work."""
+    """Send every token to its cell; a cell with a very frequent pair shares them with copies."""
     fair_share = 2 * (value_of(cells, F.sum("tokens")) or 1) / grid.cells
     copies = cells.select("cell", F.ceil(F.col("tokens") / fair_share).alias("copies"))
-    crowded = dict(copies.where("copies > 1").collect())
-    parcels = replace(grid, copies=crowded).token_parcels(texts)
-
+    grid = replace(grid, copies=dict(copies.where("copies > 1").collect()))
     samples = [state.select("cell", "block", "data", F.lit(n)) for n, state in enumerate(states)]
     counts = cells.select("cell", F.lit(0).alias("block"), "data", F.lit(-1).alias("sample"))
-    extra = small_frame(texts.sparkSession, list(crowded.items()), {"cell": "long", "n": "long"})
-    last_address = F.col("cell") + (F.coalesce("n", F.lit(1)) - 1) * grid.cells
-    model = (
-        reduce(DataFrame.union, samples, counts)
-        .join(F.broadcast(extra), "cell", "left")
-        .withColumn("address", F.explode(F.sequence("cell", last_address, F.lit(grid.cells).cast("long"))))
-    )
+    model = grid.addressed(reduce(DataFrame.union, samples, counts))
 
     def score(tokens: pa.Table, known: pa.Table) -> pa.Table:
+        """The cell's share of each document's figures, in one parcel per range of documents."""
         parts = list(_score_parcels(tokens["parcel"], known, totals, sampler))
-        columns = np.concatenate([np.zeros((5, 0), np.int64), *parts], axis=1)
-        return pa.table(list(columns), ["doc_id", "n_tokens", "n_known", "base", "model"])
+        figures = np.concatenate([np.zeros((len(_FIGURES), 0), np.int64), *parts], axis=1)
+        scrambled_ids = mix(figures[0].view(np.uint64))
+        homes = dict(groups(part_of(scrambled_ids, min(grid.cells, grid.fan_out))))
+        parcels = [pack(*figures[:, rows]) for rows in homes.values()]
+        return pa.table([list(homes), parcels], schema=_SHARES)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, column="parcel"):
+            figures = np.concatenate([unpack(p.as_py()) for p in batch["parcel"]], axis=1)
+            doc_ids, *shares = figures[:, np.argsort(figures[0])]
+            starts, _ = runs(doc_ids)
+            sums = [np.add.reduceat(share, starts) for share in shares]
+            yield pa.record_batch([doc_ids[starts], *sums], names=_FIGURES)
 
     def decades(name: str) -> Column:
         return F.sum(name) / -_UNITS_PER_DECADE
 
     return (
-        parcels.groupBy("address")
+        grid.token_parcels(texts)
+        .groupBy("address")
         .cogroup(model.groupBy("address"))
-        .applyInArrow(score, "doc_id long, n_tokens long, n_known long, base long, model long")
+        .applyInArrow(score, "home long, parcel binary")
+        .hint("rebalance", "home")
+        .sortWithinPartitions("home")
+        .mapInArrow(add_up, ", ".join(f"{name} long" for name in _FIGURES))
         .groupBy("doc_id")
         .agg(
             F.sum("n_tokens").alias("n_tokens"),
