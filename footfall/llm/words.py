@@ -11,6 +11,7 @@ from footfall.llm.vectors import mix, offsets_of, ranges
 
 SLICE_BYTES = 4 << 20
 
+_HASHED_AT_ONCE = 4_096
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _WIDE_PUNCTUATION = r"[^\x00-\x7F\pL\pN\pM]"
 _PUNCTUATION_TO_SPACE = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
@@ -83,6 +84,9 @@ def plain_words(texts: pa.Array) -> Words:
 
 def hash_strings(strings: pa.Array) -> np.ndarray:
     """64-bit hashes: the sum of one pseudo-random number for each byte and its position."""
+    if len(strings) > _HASHED_AT_ONCE:
+        firsts = range(0, len(strings), _HASHED_AT_ONCE)
+        return np.concatenate([hash_strings(strings.slice(at, _HASHED_AT_ONCE)) for at in firsts])
     ends, content = _bytes_of(strings)
     positions = ranges(np.zeros(len(strings), np.int64), np.diff(ends)).view(np.uint64)
     sums = np.zeros(len(content) + 1, np.uint64)
