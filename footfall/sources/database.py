@@ -199,15 +199,16 @@ class Database:
 
     @_repeated_on_failure
     def extend(self, rows: DataFrame, spec: TableSpec, mark: str, afresh: bool = False) -> None:
-        """Insert rows into a table without a key, unless the table has this mark.
+        """Insert rows unless the table has this mark; ``afresh`` empties the table first.
 
-        The rows have a position in a topic, which keeps a repeated task from staging them twice.
+        Rows for a table without a key need a position in a topic, which keeps a repeated task from
+        staging them twice.
         """
         if self.mark_of(spec) == mark:
             return
-        keyed = replace(spec, columns={**POSITION, **spec.columns}, key=tuple(POSITION))
+        placed = replace(spec, columns={**POSITION, **spec.columns}, key=tuple(POSITION))
         values = ", ".join(f'CAST("{n}" AS {self._sql_type(spec, n)})' for n in spec.columns)
-        with self._staged(rows, keyed) as staging:
+        with self._staged(rows, spec if spec.key else placed) as staging:
             insert = f'INSERT INTO "{spec.name}" SELECT {values} FROM "{staging}"'
             self.set_mark(spec, mark, *_emptying(spec, afresh), insert)
 
