@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from footfall.operators.constraints import accepted_batch_rows, refused_batch_rows
 from footfall.operators.facts import merge_by_id
 from footfall.plans.inputs import Inputs
-from footfall.session import value_of
+from footfall.session import side_by_side, value_of
 from footfall.sources.tables import store
 from footfall.sources.workspace import new_folder
 from footfall.warehouse import audits
@@ -21,10 +21,12 @@ def fact_upsert(spark: SparkSession, data_dir: str, folder: str | None = None) -
     """
     inputs = Inputs(spark, data_dir)
     inbox = FactInbox(spark, folder or new_folder(spark, "warehouse"))
-    if not inbox.facts.exists():
-        inbox.facts.inherit(inputs.facts)
     rows, batch_id = inputs.fact_batches, F.col("batch_id")
-    middle = value_of(rows, F.percentile_approx(batch_id, 0.5, 100))
+    middle, *_ = side_by_side(
+        spark,
+        lambda: value_of(rows, F.percentile_approx(batch_id, 0.5, 100)),
+        lambda: inbox.facts.exists() or inbox.facts.inherit(inputs.facts),
+    )
     inbox.merge(rows.where(batch_id <= middle))
     inbox.merge(rows.where(batch_id >= middle))
     return inbox.facts.read()

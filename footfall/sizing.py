@@ -61,6 +61,17 @@ def partitioned_by(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(max(tasks, 2), *keys).sortWithinPartitions(*keys)
 
 
+def by_folder(rows: DataFrame, column: str) -> DataFrame:
+    """Arrange rows for a write that is partitioned by ``column``.
+
+    A rare value gets one file and a frequent one many tasks. Rebalancing would leave all folders
+    of a small input to a single task, so such an input is dealt out to the cores instead.
+    """
+    if input_bytes(rows) > MAX_TASK_BYTES:
+        return rows.hint("rebalance", column)
+    return rows.repartition(core_count(rows.sparkSession), column)
+
+
 def spread(rows: DataFrame, key: str, size: int | None = None) -> DataFrame:
     """Before costly work on each row, deal out a scan that would leave most cores idle.
 

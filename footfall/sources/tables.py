@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from footfall.schema import TableSpec, ddl
 from footfall.session import cached, small_frame
+from footfall.sizing import by_folder
 from footfall.sources.commits import ENTRIES_PER_FOLDER, Commit, CommitLog, Part
 from footfall.sources.workspace import Folder, read_partitioned
 
@@ -184,7 +185,7 @@ class Table:
         if not self._day:
             rows.write.parquet(f"{self.path}/{folder}")
             return Part(folder, version, 1), [_UNDIVIDED]
-        dated = rows.withColumns(self._day).hint("rebalance", DAY)
+        dated = by_folder(rows.withColumns(self._day), DAY)
         dated.write.partitionBy(DAY).parquet(f"{self.path}/{folder}")
         names = Folder(self.spark, f"{self.path}/{folder}").names()
         return Part(folder, version, 1), [f"/{name}" for name in names if name.startswith(DAY)]

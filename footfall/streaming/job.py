@@ -123,5 +123,6 @@ def _pieces(records: DataFrame, size: int) -> Iterator[DataFrame]:
     piece, offset = F.floor((F.col("place") - 1) / size).alias("piece"), F.col("record_offset")
     numbered = number_rows(records.select(*POSITION), "place", list(POSITION))
     bounds = numbered.groupBy(piece, *PARTITION).agg(F.min(offset), F.max(offset) + 1)
-    for _, rows in groupby(bounds.orderBy("piece").toLocalIterator(), lambda row: row.piece):
+    in_order = bounds.repartition(1).sortWithinPartitions("piece").toLocalIterator()
+    for _, rows in groupby(in_order, lambda row: row.piece):
         yield within_ranges(records, [OffsetRange(*row[1:]) for row in rows])
