@@ -122,9 +122,8 @@ class PlaneFile:
 
 
 def _resolve(location: str) -> tuple[fs.FileSystem, str]:
-    parts = urlparse(location)
-    if parts.scheme in ("", "file"):
-        return fs.LocalFileSystem(), parts.path if parts.scheme else location
+    if urlparse(location).scheme in ("", "file"):
+        return fs.LocalFileSystem(), location.removeprefix("file://").removeprefix("file:")
     # Hadoop and Arrow have different names for the same object store.
     return fs.FileSystem.from_uri(location.replace("s3a://", "s3://", 1))
 
