@@ -11,8 +11,11 @@ from footfall.session import value_of
 from footfall.sources.workspace import new_folder
 
 WORD = r"[^\x20\x09-\x0D]+"
+MAX_FILTER_WORDS = 1 << 21
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
 
 
 def identified(documents: DataFrame) -> DataFrame:
@@ -46,6 +49,21 @@ def bounded_batches(rows: DataFrame, key: str, size: Column, limit: int) -> Iter
             yield batch
 
 
+def split_by_ids(rows: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """By a Bloom filter: the rows whose ``doc_id`` may be in ``ids``, and those whose is not.
+
+    Ahead of an exact join this keeps most texts out of the shuffle. The filter's size is bounded,
+    so beyond some tens of millions of ids the first part takes more and more of the rows.
+    """
+    words = min(ids.count() // 4 + 1, MAX_FILTER_WORDS)
+    position = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(64 * words))
+    word = F.shiftright(position, 6)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (position % 64).cast("int"))
+    filled = F.broadcast(ids.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")))
+    is_set = (filled["word"] == word) & (filled["bits"].bitwiseAND(bit) != 0)
+    return rows.join(filled, is_set, "left_semi"), rows.join(filled, is_set, "left_anti")
+
+
 class Steps:
     """The intermediate tables of one operator, in a new folder under ``spark.checkpoint.dir``.
 
@@ -82,12 +100,12 @@ class Steps:
 
     def _write(self, rows: DataFrame) -> tuple[DataFrame, str]:
         folder, settings = new_folder(self._spark, "scratch/step"), self._spark.conf
-        is_unset = settings.get(_FREE_SHUFFLES, None) is None
-        if is_unset:
-            settings.set(_FREE_SHUFFLES, "true")
+        unset = [key for key in _STEP_SETTINGS if settings.get(key, None) is None]
+        for key in unset:
+            settings.set(key, _STEP_SETTINGS[key])
         try:
             rows.write.parquet(folder)
         finally:
-            if is_unset:
-                settings.unset(_FREE_SHUFFLES)
+            for key in unset:
+                settings.unset(key)
         return self._spark.read.schema(rows.schema).parquet(folder), folder

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.llm.corpus import Steps, texts_of
+from footfall.llm.corpus import Steps, split_by_ids, texts_of
 from footfall.llm.segments import Partitioning, ShingleSets
 from footfall.llm.vectors import ranges, runs
 from footfall.llm.words import slices
@@ -159,7 +159,8 @@ def _sets_of(texts: DataFrame, suspects: DataFrame, scheme: Partitioning) -> Dat
             yield rows.append_column("shingles", sets.to_column()).filter(is_of_class)
 
     columns = "node long, copies long, size long, shingles array<long>"
-    return texts.join(suspects, "doc_id").mapInArrow(shingle, columns).dropDuplicates(["node"])
+    wanted = split_by_ids(texts, suspects)[0].join(suspects, "doc_id")
+    return wanted.mapInArrow(shingle, columns).dropDuplicates(["node"])
 
 
 def _entries(sets: DataFrame, scheme: Partitioning, whole: bool) -> DataFrame:
