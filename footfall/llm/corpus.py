@@ -15,6 +15,8 @@ MAX_FILTER_WORDS = 1 << 21
 
 _STEP_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch of texts is held several times outside the JVM's heap on its way to Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
 }
 
 

@@ -25,7 +25,7 @@ from footfall.operators.graph import connected_components
 from footfall.operators.joins import join_salted
 from footfall.session import core_count, value_of
 
-SIGNATURES_PER_TASK = 2_000_000
+SIGNATURES_PER_TASK = 1_000_000
 SETS_PER_BLOCK = 500
 SHINGLES_PER_BLOCK = 500_000
 
