@@ -238,6 +238,7 @@ def _set_up(spark: SparkSession, arguments: Arguments, reset: bool = False) -> W
     warehouse = Warehouse(spark, arguments.warehouse)
     country_lines = files.read_country_file(spark, arguments.countries)
     warehouse.set_up(country_lines, files.read_product_files(spark, arguments.products), reset)
+    warehouse.choose_catalog(arguments.catalog)
     return warehouse
 
 
@@ -297,6 +298,8 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(action=action)
         for path in required:
             subparser.add_argument(f"--{path}", required=True, help=paths[path])
+        if "products" in required:
+            subparser.add_argument("--catalog", choices=CATALOGS, help="how to name user agents")
         return subparser
 
     def add_pace(subparser: argparse.ArgumentParser, batch_size: int) -> None:

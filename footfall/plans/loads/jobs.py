@@ -47,17 +47,24 @@ def warehouse_init(
 
 
 def warehouse_stream_load(
-    spark: SparkSession, data_dir: str, folder: str | None = None, batch_size: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    batch_size: int | None = None,
+    catalog: str | None = None,
 ) -> DataFrame:
     """Stream the topic into the star schema and return the stored fact table.
 
     Each micro-batch is decoded, checked and keyed. An event that cannot be counted goes with its
     reasons to ``invalid_table`` or ``rejected_table``; every other one adds 1 to the ``total_view``
     of its product, territory, hour, system, browser, URLs and store. The job ends when it has
-    caught up; ``python -m footfall load`` runs the same stream without end.
+    caught up; ``python -m footfall load`` runs the same stream without end. With the ``catalog``
+    ``full``, a new warehouse also tells crawlers, apps and televisions apart.
     """
     inputs = Inputs(spark, data_dir)
-    return WarehouseLoad(_set_up(inputs, folder)).catch_up(inputs.topic, batch_size)
+    warehouse = _set_up(inputs, folder)
+    warehouse.choose_catalog(catalog)
+    return WarehouseLoad(warehouse).catch_up(inputs.topic, batch_size)
 
 
 def warehouse_stream_restart(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:

@@ -13,7 +13,7 @@ from footfall.functions.keys import day_of_hour_key
 from footfall.operators import dimensions
 from footfall.operators.constraints import ACCEPTED, INVALID, REJECTED, screen
 from footfall.operators.decode import decode
-from footfall.operators.enrich import DEFAULT_CATALOG, with_dimension_keys
+from footfall.operators.enrich import CATALOGS, DEFAULT_CATALOG, with_dimension_keys
 from footfall.operators.facts import CORRECTED, INHERITED, count_views, merge_by_grain, with_origin
 from footfall.operators.offsets import Positions
 from footfall.schema import LOAD_FIELDS, PARTITION, POSITION, TableSpec
@@ -126,6 +126,16 @@ class Warehouse:
         """The catalogue by which loads name browsers and systems."""
         return self.fact_view.state().notes.get("catalog", DEFAULT_CATALOG)
 
+    def choose_catalog(self, catalog: str | None) -> None:
+        """Set the :attr:`catalog` of a warehouse without facts; None keeps the present one."""
+        if catalog in (None, self.catalog):
+            return
+        if catalog not in CATALOGS:
+            raise ValueError(f"The catalogues are {', '.join(CATALOGS)}, not {catalog!r}.")
+        if not self.fact_view.read().isEmpty():
+            raise ValueError("The facts are keyed by another catalogue; restate them instead.")
+        self.fact_view.annotate({"catalog": catalog})
+
     def positions(self) -> Positions:
         """The offsets before which every record has been counted or quarantined, by any loader."""
         facts, invalid = Bookmark(self.fact_view).reached, Bookmark(self.invalid_table).reached

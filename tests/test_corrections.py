@@ -3,8 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from footfall.plans.inputs import Inputs
-from footfall.plans.loads.jobs import agent_family_restatement
+from footfall.plans.loads.jobs import agent_family_restatement, warehouse_stream_load
 from footfall.warehouse import archive
 from footfall.warehouse.corrections import MissingViewsError, Retraction, restate_families
 from footfall.warehouse.incremental import load_unread
@@ -45,13 +44,12 @@ def test_views_that_were_never_counted_are_not_taken_back(spark, warehouse, topi
 
 
 def test_a_restated_warehouse_equals_one_that_always_had_the_catalogue(spark, shop_data, folder):
-    inputs, fresh = Inputs(spark, shop_data), Warehouse(spark, folder)
-    fresh.set_up(inputs.country_lines, inputs.product_files)
-    restate_families(fresh, archive.read_archive(spark, f"{folder}/no-archive"))
-    load_unread(fresh, inputs.topic)
+    fresh = warehouse_stream_load(spark, shop_data, folder, catalog="full")
+    with pytest.raises(ValueError, match="restate them"):
+        Warehouse(spark, folder).choose_catalog("short")
     restated = agent_family_restatement(spark, shop_data)
     assert restated.where("browser_name IS NULL OR os_name IS NULL").isEmpty()
-    assert_rows(restated.drop("browser_name", "os_name"), rows_of(fresh.fact_view.read()))
+    assert_rows(restated.drop("browser_name", "os_name"), rows_of(fresh))
 
 
 def test_a_restatement_moves_only_views_that_are_counted_and_archived(
