@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.corpus import Steps, bounded_batches, identified, readable, texts_of
+from footfall.llm.corpus import Steps, bounded_batches, identified, readable, split_by_ids, texts_of
 from footfall.llm.vectors import find, groups, offsets_of, ranges
 from footfall.llm.words import ngrams, plain_words, slices
 from footfall.operators.joins import lookup
@@ -104,8 +104,9 @@ def drop_leaks(
     documents: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()
 ) -> DataFrame:
     """The rows, unchanged, of the documents in which :func:`find_leaks` finds nothing."""
-    leaks, rows = find_leaks(documents, benchmark, rules).select("doc_id"), identified(documents)
-    return rows.join(leaks, rows["doc_id"] == leaks["doc_id"], "left_anti")
+    leaks = find_leaks(documents, benchmark, rules).select("doc_id")
+    doubtful, clean = split_by_ids(identified(documents), leaks)
+    return clean.union(doubtful.join(leaks, doubtful["doc_id"] == leaks["doc_id"], "left_anti"))
 
 
 def smith_waterman(item: np.ndarray, passage: np.ndarray) -> Alignment:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.llm.corpus import Steps, split_by_ids, texts_of
+from footfall.llm.corpus import Steps, identified, split_by_ids, texts_of
 from footfall.llm.segments import Partitioning, ShingleSets
 from footfall.llm.vectors import ranges, runs
 from footfall.llm.words import slices
@@ -73,9 +73,14 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Of each group, the row with the lowest ``doc_id``, unchanged; once even if it is repeated."""
     groups = near_duplicate_groups(documents, shingle_words, threshold)
-    firsts = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    kept = documents.join(firsts, documents["doc_id"] == firsts["doc_id"], "left_semi")
-    return kept.dropDuplicates(["doc_id", "text"])
+    stays = F.bool_or(F.col("doc_id") == F.col("component_id")).alias("stays")
+    fates = groups.groupBy("doc_id").agg(stays, F.count("*").alias("rows"))
+    with Steps(documents.sparkSession) as steps:
+        affected = steps.keep(fates.where("NOT stays OR rows > 1"))
+    doubtful, untouched = split_by_ids(identified(documents), affected)
+    dropped = affected.where("NOT stays")
+    kept = doubtful.join(dropped, doubtful["doc_id"] == dropped["doc_id"], "left_anti")
+    return untouched.union(kept.dropDuplicates(["doc_id", "text"]))
 
 
 def _described(texts: DataFrame, scheme: Partitioning) -> DataFrame:
