@@ -66,6 +66,19 @@ def split_by_ids(rows: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]
     return rows.join(filled, is_set, "left_semi"), rows.join(filled, is_set, "left_anti")
 
 
+def write_table(rows: DataFrame, folder: str) -> None:
+    """Write rows to a new folder, with small batches for Python and no shuffle files left over."""
+    settings = rows.sparkSession.conf
+    unset = [key for key in _STEP_SETTINGS if settings.get(key, None) is None]
+    for key in unset:
+        settings.set(key, _STEP_SETTINGS[key])
+    try:
+        rows.write.parquet(folder)
+    finally:
+        for key in unset:
+            settings.unset(key)
+
+
 class Steps:
     """The intermediate tables of one operator, in a new folder under ``spark.checkpoint.dir``.
 
@@ -101,13 +114,6 @@ class Steps:
                 self._made = [made for made in self._made if made[0] is not step]
 
     def _write(self, rows: DataFrame) -> tuple[DataFrame, str]:
-        folder, settings = new_folder(self._spark, "scratch/step"), self._spark.conf
-        unset = [key for key in _STEP_SETTINGS if settings.get(key, None) is None]
-        for key in unset:
-            settings.set(key, _STEP_SETTINGS[key])
-        try:
-            rows.write.parquet(folder)
-        finally:
-            for key in unset:
-                settings.unset(key)
+        folder = new_folder(self._spark, "scratch/step")
+        write_table(rows, folder)
         return self._spark.read.schema(rows.schema).parquet(folder), folder

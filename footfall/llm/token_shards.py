@@ -20,10 +20,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from footfall.llm.corpus import texts_of
+from footfall.llm.corpus import texts_of, write_table
 from footfall.llm.plane_files import Layout, PlaneFile, write_plane_file
 from footfall.llm.vectors import offsets_of, ranges
-from footfall.llm.words import slices, split_words
+from footfall.llm.words import release_memory, slices, split_words
 from footfall.operators.joins import lookup
 from footfall.session import value_of
 from footfall.sizing import task_count
@@ -31,7 +31,8 @@ from footfall.sizing import task_count
 MAX_REMEMBERED_WORDS = 2_000_000
 
 _TEXT_BYTES_PER_STORED_BYTE = 2
-_ENCODED_AT_ONCE = 256 << 10
+_SPLIT_AT_ONCE = 4 << 20
+_ENCODED_AT_ONCE = 64 << 10
 _IDS_PER_BATCH = 1 << 20
 _DOCUMENTS = "doc_id long, shard long, file string, offset long, n_tokens long"
 _SHARDS = "shard long, file string, n_documents long, n_ids long, first_id long"
@@ -67,19 +68,21 @@ def write_token_shards(
     folder = _qualified(spark, folder)
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending = slices(batches, 8 << 20)
+        pending = slices(batches, _SPLIT_AT_ONCE)
         if (first := next(pending, None)) is None:
             return
-        shard, encoder, placed = TaskContext.get().partitionId(), Encoder(definition.value), []
+        shard, placed = TaskContext.get().partitionId(), []
         name = f"shard-{shard:06}-{uuid.uuid4().hex}.planes"
 
         def encoded() -> Iterator[np.ndarray]:
+            encoder = Encoder(definition.value)
             for batch in chain([first], pending):
                 ids, offsets = (encoder.by_word if by_word else encoder.whole)(batch["text"])
                 placed.append((batch["doc_id"].to_numpy().copy(), np.diff(offsets) + 1))
                 yield np.insert(ids, offsets[1:], end_id)
 
         write_plane_file(f"{folder}/planes/{name}", encoded(), layout)
+        release_memory()
         doc_ids, counts = map(np.concatenate, zip(*placed, strict=True))
         yield pa.record_batch(
             {
@@ -96,7 +99,7 @@ def write_token_shards(
         shards = task_count(spark, size // _TEXT_BYTES_PER_STORED_BYTE)
     order = ["doc_id", F.xxhash64("text")]
     ordered = texts.repartitionByRange(shards, *order).sortWithinPartitions(*order)
-    ordered.mapInArrow(write_shard, _DOCUMENTS).write.parquet(f"{folder}/documents")
+    write_table(ordered.mapInArrow(write_shard, _DOCUMENTS), f"{folder}/documents")
     (
         spark.read.schema(_DOCUMENTS)
         .parquet(f"{folder}/documents")

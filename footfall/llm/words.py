@@ -1,5 +1,7 @@
 """Inside a task: cut a batch of texts into words and hash them, without a loop over the words."""
 
+import ctypes
+import platform
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -33,6 +35,14 @@ def slices(
                 waiting, filled = [], 0
     if waiting:
         yield pa.concat_batches(waiting)
+    release_memory()
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system; a worker outlives its task and would keep its peak."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
 
 
 class Words(NamedTuple):
