@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.llm.corpus import Steps, identified, split_by_ids, texts_of
-from footfall.llm.segments import Partitioning, ShingleSets
+from footfall.llm.segments import Partitioning, ShingleSets, sharing_owners
 from footfall.llm.vectors import ranges, runs
 from footfall.llm.words import slices
 from footfall.operators.graph import connected_components
@@ -119,24 +119,16 @@ def _screened(texts: DataFrame, classes: DataFrame, scheme: Partitioning) -> Dat
                 owners = keys[cut.rows[found.owners[filled]]] | is_own
                 yield pa.record_batch({"signature": signatures, "owner": owners})
 
-    def count_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if batches := list(batches):
-            signatures, owners = (c.to_numpy() for c in pa.Table.from_batches(batches).columns)
-            order = np.argsort(signatures)
-            owners, (starts, lengths) = owners[order], runs(signatures[order])
-            is_shared = np.minimum.reduceat(owners, starts) < np.maximum.reduceat(owners, starts)
-            owners, counts = np.unique(owners[np.repeat(is_shared, lengths)], return_counts=True)
-            own = counts * (owners & 1)
-            yield pa.record_batch({"key": owners & -2, "own": own, "lower": counts - own})
-
     posted = value_of(classes, F.sum(F.col("segments") * F.col("copies"))) or 0
     tasks = max(core_count(texts.sparkSession), posted // SIGNATURES_PER_TASK + 1)
+    in_own_band = F.col("owner").bitwiseAND(1) == 1
     shared = (
         texts.mapInArrow(post, "signature long, owner long")
         .repartition(tasks, "signature")
-        .mapInArrow(count_shared, "key long, own long, lower long")
-        .groupBy("key")
-        .agg(F.sum("own").alias("own"), F.sum("lower").alias("lower"))
+        .sortWithinPartitions("signature")
+        .mapInArrow(sharing_owners, "owner long")
+        .groupBy(F.col("owner").bitwiseAND(-2).alias("key"))
+        .agg(F.count_if(in_own_band).alias("own"), F.count_if(~in_own_band).alias("lower"))
     )
     return (
         classes.join(shared, "key", "left")

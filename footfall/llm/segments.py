@@ -7,7 +7,7 @@ a pair is looked for in the band of its smaller set.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from fractions import Fraction
 from itertools import pairwise
 from typing import NamedTuple
@@ -145,6 +145,26 @@ class Partitioning:
         return linked
 
 
+def sharing_owners(postings: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of postings sorted by ``signature``, each ``owner`` of a signature that has several owners.
+
+    Only one posting is carried from batch to batch, so a signature may have any number of them.
+    Equal postings that follow each other count once.
+    """
+    signatures = owners = np.zeros(0, np.int64)
+    is_reported = False
+    for batch in filter(len, postings):
+        signatures = np.append(signatures[-1:], batch["signature"].to_numpy())
+        owners = np.append(owners[-1:], batch["owner"].to_numpy())
+        distinct, _ = runs(signatures, owners)
+        _, lengths = runs(signatures[distinct])
+        is_due = np.repeat(lengths > 1, lengths)
+        is_due[0] &= not is_reported
+        yield pa.record_batch({"owner": owners[distinct[is_due]]})
+        if len(distinct) > 1:
+            is_reported = is_due[-1]
+
+
 def _distances(sets: ShingleSets) -> np.ndarray:
     """The size of the symmetric difference of every two sets.
 

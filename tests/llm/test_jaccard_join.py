@@ -1,13 +1,17 @@
 import random
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, groupby, pairwise
+from operator import itemgetter
 
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from footfall.llm import jaccard_join
 from footfall.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
 from footfall.llm.jobs import near_duplicates
-from footfall.llm.segments import Partitioning
+from footfall.llm.segments import Partitioning, sharing_owners
 from tests.llm.plain import words_of
 
 
@@ -61,6 +65,24 @@ def test_borderline_pairs_agree_with_brute_force_across_small_blocks(
     assert sorted(found) == [row[: 3 + count_links] for row in wanted]
 
 
+@settings(deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 6), st.integers(0, 2))), st.lists(st.integers(0, 20)))
+def test_shared_signatures_are_found_wherever_the_batches_end(postings, cuts):
+    postings.sort(key=itemgetter(0))
+    rows = pa.record_batch(
+        [pa.array(map(itemgetter(place), postings), pa.int64()) for place in (0, 1)],
+        names=["signature", "owner"],
+    )
+    ends = sorted(min(cut, len(rows)) for cut in [0, *cuts, len(rows)])
+    found = sharing_owners(rows[start:end] for start, end in pairwise(ends))
+    wanted = [
+        owner
+        for (signature, owner), _ in groupby(postings)
+        if len({other for same, other in postings if same == signature}) > 1
+    ]
+    assert [owner for batch in found for owner in batch["owner"].to_pylist()] == wanted
+
+
 @pytest.fixture
 def comparisons(spark, monkeypatch):
     """Counts the pairs of sets that are compared in tiles."""
