@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 
 from footfall.llm.vectors import mix, offsets_of, ranges
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 _HASHED_AT_ONCE = 4_096
 _ODD = np.uint64(0x9E3779B97F4A7C15)
