@@ -36,6 +36,7 @@ _ENCODED_AT_ONCE = 64 << 10
 _IDS_PER_BATCH = 1 << 20
 _DOCUMENTS = "doc_id long, shard long, file string, offset long, n_tokens long"
 _SHARDS = "shard long, file string, n_documents long, n_ids long, first_id long"
+_KNOWN_WORDS = pa.schema({"word": pa.string(), "ids": pa.list_(pa.uint32())})
 
 
 def write_token_shards(
@@ -151,9 +152,10 @@ class Encoder:
         # Spark runs a task on every core already.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
-        self._forget()
+        self._known = _KNOWN_WORDS.empty_table()
 
     def whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Hand each text to the tokenizer as it is."""
         parts, counts = [np.zeros(0, np.uint32)], []
         for some in slices([pa.record_batch({"text": texts})], _ENCODED_AT_ONCE):
             found = self._tokenizer.encode_batch_fast(
@@ -165,26 +167,22 @@ class Encoder:
         return np.concatenate(parts), offsets_of(np.array(counts, np.int64))
 
     def by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Put each text together from the ids of its words."""
         words = split_words(texts)
-        places = self._remember(words.distinct.cast(pa.large_string()))[words.codes]
-        counts = np.diff(self._offsets)[places]
-        return self._ids[ranges(self._offsets[places], counts)], offsets_of(counts)[words.offsets]
-
-    def _remember(self, words: pa.Array) -> np.ndarray:
-        """Encode the words that are new, and tell where each of the words is kept."""
-        if len(self._words) > MAX_REMEMBERED_WORDS:
-            self._forget()
-        asked = pc.index_in(self._words, words).fill_null(-1).to_numpy()
-        places = np.full(len(words), -1)
-        places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
+        ids = self._ids_of(words.distinct.cast(pa.string())).take(words.codes)
+        return ids.flatten().to_numpy(), ids.offsets.to_numpy()[words.offsets].astype(np.int64)
+
+    def _ids_of(self, words: pa.Array) -> pa.ListArray:
+        """The ids of distinct words. New ones are encoded and added without copying the others."""
+        if len(self._known) > MAX_REMEMBERED_WORDS:
+            self._known = _KNOWN_WORDS.empty_table()
+        asked = pc.index_in(self._known["word"], words)
+        found = asked.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(words)), found)
+        new = words.take(missing)
         ids, offsets = self.whole(new)
-        self._words = pa.concat_arrays([self._words, new])
-        self._offsets = np.append(self._offsets, len(self._ids) + offsets[1:])
-        self._ids = np.append(self._ids, ids)
-        return places
-
-    def _forget(self) -> None:
-        self._words = pa.array([], pa.large_string())
-        self._ids, self._offsets = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        learnt = pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
+        both = pa.concat_arrays([*self._known["ids"].filter(asked.is_valid()).chunks, learnt])
+        if len(new):
+            self._known = pa.concat_tables([self._known, pa.table({"word": new, "ids": learnt})])
+        return both.take(np.argsort(np.append(found, missing)))
