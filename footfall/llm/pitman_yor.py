@@ -34,6 +34,7 @@ BASE_SMOOTHING = 0.1
 
 # Log probabilities are added up as integers, which gives the same sum in any order.
 _UNITS_PER_DECADE = 2.0**30
+_PARCEL_BYTES_ADDED_AT_ONCE = 2 << 20
 _MESSAGES = "cell long, block long, data binary"
 _STATE = f"{_MESSAGES}, tokens long, vocabulary long, customers long, tables long"
 _FIGURES = ["doc_id", "n_tokens", "n_known", "base", "model"]
@@ -230,7 +231,7 @@ def _scores(
         return pa.table([list(homes), parcels], schema=_SHARES)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, column="parcel"):
+        for batch in slices(batches, _PARCEL_BYTES_ADDED_AT_ONCE, "parcel"):
             figures = np.concatenate([unpack(p.as_py()) for p in batch["parcel"]], axis=1)
             doc_ids, *shares = figures[:, np.argsort(figures[0])]
             starts, _ = runs(doc_ids)
