@@ -136,13 +136,16 @@ def _occurrences(texts: DataFrame, patterns: pa.Array) -> DataFrame:
     shared = texts.sparkSession.sparkContext.broadcast(wanted)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = {size: np.zeros(len(phrases), np.int64) for size, phrases, *_ in shared.value}
         for batch in slices(batches):
             found = plain_words(batch["text"])
             word_hashes = found.hashes()
-            for size, phrases, places, names in shared.value:
+            for size, phrases, *_ in shared.value:
                 _, hits = find(phrases, ngrams(word_hashes, found.offsets, size)[0])
-                counts = np.bincount(hits, minlength=len(phrases))[places]
-                yield pa.record_batch({"pattern": names, "n": counts}).filter(counts > 0)
+                np.add.at(totals[size], hits, 1)
+        for size, _, places, names in shared.value:
+            counts = totals[size][places]
+            yield pa.record_batch({"pattern": names, "n": counts}).filter(counts > 0)
 
     counts = texts.mapInArrow(count, "pattern string, n long")
     return counts.groupBy("pattern").agg(F.sum("n").alias("n"))
