@@ -28,6 +28,8 @@ from footfall.warehouse.star import Warehouse
 
 RETRACTED = TableSpec("retracted", {**POSITION, **GRAIN, "reason": "string"}, tuple(POSITION))
 
+_OLD_KEYS = {"browser_id": "old_browser_id", "os_id": "old_os_id"}
+
 
 class MissingViewsError(RuntimeError):
     """A correction would remove views that the fact table does not have."""
@@ -87,17 +89,13 @@ def restate_families(warehouse: Warehouse, archive: DataFrame, catalog: str = "f
         return
     retraction = Retraction(warehouse)
     retraction.finish()
+    renamed = _renamed_agents(archive, warehouse.catalog, catalog)
     events = archive.select(*POSITION, *LOAD_FIELDS)
+    events = lookup(events, renamed.select("user_agent"), ["user_agent"], "left_semi")
     before = with_grain(retraction.not_retracted(counted_events(warehouse, events)))
-    old_keys = {f"old_{name}": F.col(name) for name in ("browser_id", "os_id")}
-    moves = materialize(
-        before.groupBy(*GRAIN, "user_agent")
-        .count()
-        .withColumns(old_keys)
-        .transform(with_families, catalog)
-        .where("browser_id != old_browser_id OR os_id != old_os_id")
-    )
-    leaving = moves.withColumns({name.removeprefix("old_"): F.col(name) for name in old_keys})
+    views = before.groupBy(*GRAIN, "user_agent").count().withColumnsRenamed(_OLD_KEYS)
+    moves = materialize(lookup(views, renamed, ["user_agent"], "inner"))
+    leaving = moves.withColumns({name: F.col(old) for name, old in _OLD_KEYS.items()})
     _require_views(warehouse, count_by_grain(leaving, F.col("count")))
     side_by_side(
         warehouse.spark,
@@ -122,6 +120,17 @@ def counted_events(warehouse: Warehouse, events: DataFrame) -> DataFrame:
     return with_dimension_keys(counted, warehouse.dim_territory.read(), warehouse.catalog)
 
 
+def _renamed_agents(events: DataFrame, old_catalog: str, new_catalog: str) -> DataFrame:
+    """The user agents on whose browser or system two catalogues differ, with the new families."""
+    agents = materialize(events.select("user_agent").distinct())
+    before = with_families(agents, old_catalog).withColumnsRenamed(_OLD_KEYS)
+    return materialize(
+        with_families(before, new_catalog)
+        .where("browser_id != old_browser_id OR os_id != old_os_id")
+        .drop(*_OLD_KEYS.values())
+    )
+
+
 def _unwanted(counted: DataFrame, crawling: DataFrame) -> DataFrame:
     """The events of crawlers, and those whose id an earlier event has, with that ``reason``."""
     arrival = F.struct("appended_at", *POSITION)

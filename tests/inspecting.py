@@ -5,7 +5,24 @@ import re
 from contextlib import redirect_stdout
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+class Turnstile:
+    """Passes a column's values on unchanged, and counts how many Spark has computed."""
+
+    def __init__(self, spark: SparkSession, data_type: str) -> None:
+        self.passed = passed = spark.sparkContext.accumulator(0)
+
+        def pass_on(value):
+            passed.add(1)
+            return value
+
+        self._pass_on = F.udf(pass_on, data_type)
+
+    def __call__(self, column: Column) -> Column:
+        return self._pass_on(column)
 
 
 def plan_of(rows: DataFrame, mode: str = "formatted") -> str:

@@ -3,12 +3,14 @@
 import pytest
 from pyspark.sql import functions as F
 
+from footfall.operators.enrich import CATALOGS
 from footfall.plans.loads.jobs import agent_family_restatement, warehouse_stream_load
 from footfall.warehouse import archive
 from footfall.warehouse.corrections import MissingViewsError, Retraction, restate_families
 from footfall.warehouse.incremental import load_unread
 from footfall.warehouse.star import Warehouse
 from tests.comparing import assert_rows, rows_of
+from tests.inspecting import Turnstile
 from tests.made_up import CHROME, event
 
 CRAWLER = event(device_id="crawler", user_agent=f"{CHROME} Madeupbot/1.0", product_id="8")
@@ -71,3 +73,23 @@ def test_a_restatement_moves_only_views_that_are_counted_and_archived(
         assert views_by(warehouse, "browser_name") == {"Chrome": 2, "Facebook": 1}
     load_unread(warehouse, arrive(IN_APP))
     assert views_by(warehouse, "browser_name") == {"Chrome": 2, "Facebook": 2}
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_the_full_catalogue_is_asked_once_per_user_agent(
+    spark, warehouse, arrive, tmp_path, monkeypatch, settings, broadcast_limit
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    asked, (browser, system) = Turnstile(spark, "string"), CATALOGS["full"]
+    monkeypatch.setitem(CATALOGS, "full", (lambda agent: browser(asked(agent)), system))
+    path, visitors = str(tmp_path / "archive"), [IN_APP, event(), event(user_agent=None)]
+    load_unread(warehouse, topic := arrive(*visitors * 10))
+    archive.archive_unread(warehouse, topic, path)
+
+    restate_families(warehouse, archive.read_archive(spark, path))
+    assert views_by(warehouse, "browser_name") == {"Chrome": 10, "Facebook": 10, "Other": 10}
+    assert asked.passed.value == len(visitors)
+
+    load_unread(warehouse, arrive(*visitors * 10))
+    assert views_by(warehouse, "browser_name") == {"Chrome": 20, "Facebook": 20, "Other": 20}
+    assert asked.passed.value == 2 * len(visitors)

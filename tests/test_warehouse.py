@@ -21,7 +21,7 @@ from footfall.warehouse.recovery import RejectRetry
 from footfall.warehouse.star import Warehouse, table_sizes
 from tests import made_up
 from tests.comparing import assert_as_stated, assert_rows, rows_of
-from tests.inspecting import files_in, shuffled_columns
+from tests.inspecting import Turnstile, files_in, shuffled_columns
 from tests.made_up import COUNTRY_LINES, START, event
 
 JOBS = all_jobs()
@@ -232,6 +232,16 @@ def test_a_large_dictionary_is_joined_with_keys_and_not_with_payloads(spark, war
     assert_rows(screened.select("outcome"), [("accepted",), ("rejected",), ("invalid",)])
 
 
+@pytest.mark.usefixtures("like_a_cluster")
+def test_a_load_with_a_large_dictionary_reads_each_payload_once(spark, warehouse, topic_with):
+    read = Turnstile(spark, "binary")
+    records = topic_with(event(), event(product_id="404"), event(ip="")).read(spark)
+    warehouse.load(records.withColumn("payload", read(F.col("payload"))), "first")
+    assert read.passed.value == 3
+    tables = [warehouse.fact_view, warehouse.rejected_table, warehouse.invalid_table]
+    assert [table.read().count() for table in tables] == [1, 1, 1]
+
+
 def test_a_rehearsal_without_its_planned_stop_fails(warehouse, topic_with):
     with pytest.raises(RuntimeError, match="before its planned stop"):
         InterruptedLoad(warehouse, written_batches=2).run_until_failure(topic_with(event()), 10)
